@@ -1,0 +1,55 @@
+"""Remembering what earlier micro-batches held, without keeping it in operator state.
+
+Each batch stores its rows, and per shard the span of their sequence numbers. A log moves forward,
+so a new batch normally overlaps no earlier span and no old row is read. Late or repeated input
+makes a job read just the batches that it overlaps.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from shardtide.functions.sequence import highest, is_after, lowest
+from shardtide.sources.journal import BATCH, Draft, Journal
+from shardtide.sources.tables import empty_table
+
+
+class Ledger:
+    """The rows with a `sequence_number` that the given `batches` of a journal have recorded."""
+
+    def __init__(
+        self, journal: Journal, batches: Sequence[int], group: list[str], schema: StructType
+    ) -> None:
+        self._journal = journal
+        self._batches = batches
+        self._group = group
+        self._schema = schema
+
+    def record(self, draft: Draft, rows: DataFrame) -> DataFrame:
+        """Store the rows of a new batch, and return them."""
+        stored = draft.write("ledger", rows.select(*self._schema.names))
+        draft.write("spans", self._spans_of(stored))
+        return stored
+
+    def spans(self) -> DataFrame:
+        """The `low` and `high` sequence number of each group in each batch."""
+        schema = self._spans_of(empty_table(self._journal.spark, self._schema)).schema
+        return self._journal.read("spans", schema, self._batches)
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The recorded rows of every batch that overlaps `rows` in some group."""
+        batches = []
+        if self._batches:
+            wanted = self._spans_of(rows).toDF(*self._group, "wanted_low", "wanted_high")
+            overlapping = (
+                self.spans()
+                .join(wanted, self._group)
+                .where(~is_after("low", "wanted_high") & ~is_after("wanted_low", "high"))
+            )
+            batches = overlapping.agg(F.collect_set(BATCH)).first()[0]
+        return self._journal.read("ledger", self._schema, batches).drop(BATCH)
+
+    def _spans_of(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._group).agg(lowest().alias("low"), highest().alias("high"))
