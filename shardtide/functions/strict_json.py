@@ -1,8 +1,12 @@
 """Standard JSON, read with Spark's parser but without its leniency.
 
-`from_json` ignores whatever follows the first value, and cannot say whether a member was `12` or
-`"12"`. Here a mark is put at the start of every string before parsing. Each member can then be
-read as text, and its first character tells its type.
+`from_json` cannot say whether a member was `12` or `"12"`. So a mark is put at the start of every
+string, names included, before parsing. Each member can then be read as text, and its first
+character tells its type.
+
+`from_json` also ignores whatever follows the first value. So the text is parsed inside an
+envelope, which comes out intact only if the text is exactly one value. The text cannot imitate
+the envelope, whose names have no mark.
 """
 
 from collections.abc import Iterable
@@ -14,6 +18,7 @@ from pyspark.sql.types import (
     DataType,
     FractionalType,
     IntegralType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -21,43 +26,40 @@ from pyspark.sql.types import (
 
 _MARK = "s"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
-_CORRUPT = "corrupt"
 _STANDARD_SYNTAX = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": _CORRUPT,
+    "columnNameOfCorruptRecord": "corrupt",
 }
 
 
-def parse_object(text: Column, names: Iterable[str]) -> Column:
-    """Parse JSON text for use with `is_object` and `member`, keeping the members `names`."""
-    return parse_nested(F.regexp_replace(text, _STRING_LITERAL, f'"{_MARK}$1'), names)
+def _members(names: Iterable[str]) -> StructType:
+    return StructType([StructField(_MARK + name, StringType()) for name in dict.fromkeys(names)])
 
 
-def parse_nested(value: Column, names: Iterable[str]) -> Column:
-    """Like `parse_object`, for a `member` that is itself an object."""
-    fields = [*dict.fromkeys(_MARK + name for name in names), _CORRUPT]
-    schema = StructType([StructField(name, StringType()) for name in fields])
-    return F.from_json(value, schema, _STANDARD_SYNTAX)
+def parse(text: Column, names: Iterable[str]) -> Column:
+    """Parse JSON text, keeping the members `names`. Store the result for use with `the_object`."""
+    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_MARK}$1')
+    enveloped = F.concat(F.lit('{"envelope":{"content":'), marked, F.lit(',"end":{}}}'))
+    schema = StructType().add("envelope", MapType(StringType(), _members(names)))
+    return F.from_json(enveloped, schema.add("corrupt", StringType()), _STANDARD_SYNTAX)
 
 
-def is_object(text: Column, parsed: Column) -> Column:
-    """Whether `text`, which `parsed` came from, holds exactly one JSON object. Never null."""
-    # In the array [text, proof] the proof comes second only if the text is one whole value.
-    # It is a hash of the text, so the text cannot bring its own.
-    proof = F.xxhash64(text).cast("string")
-    pair = F.concat(F.lit("["), text, F.lit(","), proof, F.lit("]"))
-    return (
-        text.isNotNull()
-        & text.rlike(r"\A[ \t\r\n]*+\{")
-        & parsed[_CORRUPT].isNull()
-        & F.get_json_object(pair, "$[1]").eqNullSafe(proof)
-    )
+def the_object(parsed: Column) -> Column:
+    """The object that `parse` found; null unless the text was exactly one JSON object."""
+    envelope = parsed["envelope"]
+    is_intact = parsed["corrupt"].isNull() & (F.map_keys(envelope) == F.lit(["content", "end"]))
+    return F.when(is_intact, envelope["content"])
 
 
-def member(parsed: Column, name: str) -> Column:
+def member(json_object: Column, name: str) -> Column:
     """The last member of that name, still untyped; null if it is missing or JSON null."""
-    return parsed[_MARK + name]
+    return json_object[_MARK + name]
+
+
+def nested_object(value: Column, names: Iterable[str]) -> Column:
+    """A `member` as an object with the members `names`; null if it is something else."""
+    return F.when(value.startswith("{"), F.from_json(value, _members(names)))
 
 
 def typed(value: Column, data_type: DataType) -> Column:
@@ -65,10 +67,10 @@ def typed(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StringType):
         return F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))
     if isinstance(data_type, IntegralType):
-        return value.try_cast(data_type)
+        return F.when(value.rlike(r"\A-?[0-9]+\z"), value.try_cast(data_type))
     if isinstance(data_type, FractionalType):
         # The parser writes a number beyond the range of a double as "Infinity", in quotes.
-        return F.btrim(value, F.lit('"')).try_cast(data_type)
+        return F.when(value.rlike(r'\A[-0-9"]'), F.btrim(value, F.lit('"')).try_cast(data_type))
     if isinstance(data_type, BooleanType):
         return F.when(value.isin("true", "false"), value == "true")
     raise ValueError(f"a JSON member cannot be read as {data_type.simpleString()}")

@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardtide.functions.columns import empty_as_null
+from shardtide.functions.payloads import payload_bytes
 from shardtide.functions.sequence import is_after, lowest, sequence_key
+from shardtide.functions.times import elapsed_ms
 from shardtide.operators.deliveries import ACKED, is_settled
 from shardtide.operators.ordered import previous, running_count, running_max, scan
 from shardtide.operators.records import distinct_records
-from shardtide.operators.skew import join_groups, reusable
+from shardtide.operators.skew import join_groups, reusable, with_group_totals
 from shardtide.schemas import CONSUMER_RECORD, CONSUMER_SHARD, DELIVERY, RECORD, SHARD, SHARD_EPOCH
 from shardtide.scratch import materialize
 
@@ -54,6 +56,63 @@ def duplicate_processing(status: DataFrame) -> DataFrame:
     )
 
 
+def resent_payloads(records: DataFrame) -> DataFrame:
+    """The records that repeat an earlier one's key and non-empty payload under a new number.
+
+    Producers that retry a write cause these, and no checkpoint can keep them from a processor.
+    The original is the first to arrive, and `delay_ms` is the time since then.
+    """
+    digests = records.where(payload_bytes() > 0).select(
+        *RECORD, "partition_key", "arrival_ts", F.unhex(F.sha2("record_data", 256)).alias("digest")
+    )
+    arrival = F.struct(
+        F.col("arrival_ts").isNull(), "arrival_ts", "shard_id", sequence_key(), "sequence_number"
+    )
+    content = ["digest", "stream_name", "partition_key"]
+    return (
+        with_group_totals(digests, content, original=F.min(arrival))
+        .where(arrival != F.col("original"))
+        .transform(distinct_records)
+        .select(
+            *RECORD,
+            "partition_key",
+            F.col("original.shard_id").alias("original_shard_id"),
+            F.col("original.sequence_number").alias("original_sequence_number"),
+            elapsed_ms("original.arrival_ts", "arrival_ts").alias("delay_ms"),
+        )
+    )
+
+
+def restart_history(status: DataFrame) -> DataFrame:
+    """What each epoch of each shard did, and what the restart that began it cost.
+
+    `repeated` counts its deliveries that an earlier epoch had emitted already. `pause_ms` is the
+    time from the previous epoch's last emit or settling row to this one's first emit.
+    """
+    status = reusable(status.select(*DELIVERY, "emitted_ts", "settled_ts"))
+    firsts = (
+        status.groupBy(*CONSUMER_RECORD)
+        .agg(F.min("epoch").alias("epoch"))
+        .groupBy(*SHARD_EPOCH)
+        .agg(F.count("*").alias("first_time"))
+    )
+    epochs = status.groupBy(*SHARD_EPOCH).agg(
+        F.min("emitted_ts").alias("started_ts"),
+        F.max(F.greatest("emitted_ts", "settled_ts")).alias("ended_ts"),
+        F.count("*").alias("emitted"),
+        F.count_if(F.col("settled_ts").isNull()).alias("left_open"),
+    )
+    return (
+        scan(epochs, CONSUMER_SHARD, ["epoch"], stopped_ts=previous("ended_ts"))
+        .join(firsts, SHARD_EPOCH, "left")
+        .select(
+            *epochs.columns,
+            (F.col("emitted") - F.coalesce("first_time", F.lit(0))).alias("repeated"),
+            elapsed_ms("stopped_ts", "started_ts").alias("pause_ms"),
+        )
+    )
+
+
 def key_order_breaks(status: DataFrame, records: DataFrame) -> DataFrame:
     """The deliveries that were acked after a later record with the same partition key.
 

@@ -5,14 +5,18 @@ from there would lose every open record below it. The *frontier* is the highest
 number with no open one below it. All functions here take the rows of `record_status`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardtide.functions.sequence import is_after, sequence_key
+from shardtide.functions.times import as_instant
 from shardtide.operators.deliveries import ACKED, EXHAUSTED, IN_FLIGHT, RETRY_QUEUED, is_settled
 from shardtide.operators.ordered import previous, running_count, running_max, running_sum, scan
 from shardtide.operators.skew import join_groups, with_group_totals
-from shardtide.schemas import CONSUMER_SHARD, DELIVERY, SHARD_EPOCH
+from shardtide.options import require_at_least
+from shardtide.schemas import CONSUMER_SHARD, DELIVERY, SHARD_EPOCH, SUBSCRIPTION
 
 
 def _keyed(status: DataFrame, *columns: str) -> DataFrame:
@@ -159,6 +163,28 @@ def checkpoint_timeline(status: DataFrame) -> DataFrame:
     )
 
 
+def sweep_commit_intervals(timeline: DataFrame, intervals_ms: Sequence[int]) -> DataFrame:
+    """Per subscription, what committing a `checkpoint_timeline` at each interval would mean.
+
+    `commits` counts the shard checkpoints written. `most_uncommitted` is the largest number of
+    records that one of them covers, which a crash just before it would repeat.
+    """
+    for interval_ms in intervals_ms:
+        require_at_least("interval_ms", interval_ms, 1)
+    period = F.floor(F.unix_millis(as_instant("logged_ts")) / F.col("interval_ms"))
+    return (
+        timeline.withColumn("interval_ms", F.explode(F.lit(list(intervals_ms))))
+        .groupBy(*SHARD_EPOCH, "interval_ms", period)
+        .agg(F.sum("records_passed").alias("covered"))
+        .groupBy(*SUBSCRIPTION, "interval_ms")
+        .agg(
+            F.sum("covered").alias("records_passed"),
+            F.count("*").alias("commits"),
+            F.max("covered").alias("most_uncommitted"),
+        )
+    )
+
+
 def peak_pending(status: DataFrame) -> DataFrame:
     """The most deliveries pending at once, where that was first reached, and how many remain."""
     changes = F.array(

@@ -35,17 +35,18 @@ def parse_state_nodes(nodes: DataFrame) -> DataFrame:
     )
     owner = {name: F.element_at(segments, i) for i, name in enumerate(CONSUMER_SHARD, start=-4)}
 
-    value = strict_json.member(F.col("parsed"), CHECKPOINT_MEMBER)
+    content = strict_json.the_object(F.col("parsed"))
+    value = strict_json.member(content, CHECKPOINT_MEMBER)
     text = strict_json.typed(value, StringType())
     status = (
-        F.when(~strict_json.is_object(body, F.col("parsed")), CORRUPT)
+        F.when(content.isNull(), CORRUPT)
         .when(value.isNull() | (text == ""), "none")
         .when(is_sequence_number(text, MAX_RECORD_DIGITS), "ok")
         .otherwise(CORRUPT)
     )
     return (
         nodes.where(is_state_node)
-        .withColumns({**owner, "parsed": strict_json.parse_object(body, [CHECKPOINT_MEMBER])})
+        .withColumns({**owner, "parsed": strict_json.parse(body, [CHECKPOINT_MEMBER])})
         .withColumn("legacy_status", status)
         .withColumn("legacy_seq", F.when(F.col("legacy_status") == "ok", text))
         .drop("parsed")

@@ -21,7 +21,6 @@ from shardtide.schemas import CONSUMER_SHARD, SHARD, SUBSCRIPTION
 from shardtide.scratch import materialize
 
 _ANCESTOR = ["stream_name", "ancestor_shard_id"]
-_MAX_DISTANCE = 2**30
 
 
 def _parent_links(listing: DataFrame) -> DataFrame:
@@ -75,8 +74,9 @@ def _double_paths(listing: DataFrame, thin: Callable[[DataFrame, int], DataFrame
     and returns the ones worth keeping.
     """
     paths, reach = materialize(_parent_links(listing)), 1
+    links = paths.count()
     while not (longest := paths.where(F.col("distance") == reach)).isEmpty():
-        if reach >= _MAX_DISTANCE:
+        if reach > links:
             raise DataError("the parent links of the shard listing form a cycle")
         onward = paths.toDF(*_ANCESTOR, "end_shard_id", "further")
         continued = longest.join(onward, _ANCESTOR).select(

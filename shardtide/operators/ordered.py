@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shardtide.functions.columns import ColumnOrName, as_column
-from shardtide.operators.skew import is_small
+from shardtide.operators.skew import is_small, reusable
 from shardtide.scratch import materialize
 
 _SLICES_PER_PARTITION = 16
@@ -96,11 +96,12 @@ def scan(
     The group columns must not be null, and the new columns need new names. Rows that tie in
     `order` are taken in no particular order.
     """
+    rows = reusable(rows)
     if is_small(rows):
         return scan_in_one_task(rows, group, order, **values)
 
     position = F.struct(*(as_column(column).alias(f"_{i}") for i, column in enumerate(order)))
-    sliced = _cut_into_slices(materialize(rows), list(group), position)
+    sliced = _cut_into_slices(rows, list(group), position)
     slice_key = [*group, "_slice"]
 
     summaries = (

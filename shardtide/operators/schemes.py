@@ -105,25 +105,21 @@ def json_scheme(fields: str, paths: Mapping[str, str] | None = None) -> Scheme:
         def member_at(route: tuple[str, ...]) -> Column:
             return strict_json.member(F.col(objects[route[:-1]]), route[-1])
 
-        rows, text = _with_text(records), F.col("_text")
+        parsed = strict_json.parse(F.col("_text"), wanted[()])
+        rows = _with_text(records).withColumn("_parsed", parsed)
         for route, names in wanted.items():
             if route:
-                parsed = strict_json.parse_nested(member_at(route), names)
+                found = strict_json.nested_object(member_at(route), names)
             else:
-                parsed = strict_json.parse_object(text, names)
-            rows = rows.withColumn(objects[route], parsed)
-        is_object = strict_json.is_object(text, F.col(objects[()]))
+                found = strict_json.the_object(F.col("_parsed"))
+            rows = rows.withColumn(objects[route], found)
         values = {
-            field.name: F.when(
-                F.col(ERROR).isNull(),
-                strict_json.typed(member_at(routes[field.name]), field.dataType),
-            )
+            field.name: strict_json.typed(member_at(routes[field.name]), field.dataType)
             for field in schema
         }
-        return (
-            rows.withColumn(ERROR, _text_error(is_object, "not one JSON object"))
-            .withColumns(values)
-            .drop("_text", *objects.values())
+        error = _text_error(F.col(objects[()]).isNotNull(), "not one JSON object")
+        return rows.withColumns({**values, ERROR: error}).drop(
+            "_text", "_parsed", *objects.values()
         )
 
     return Scheme(fields, decode, can_fail=True)

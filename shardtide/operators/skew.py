@@ -50,10 +50,10 @@ def join_groups(
 
 def with_group_totals(rows: DataFrame, group: list[str], **totals: Column) -> DataFrame:
     """Add aggregates over each row's whole group. The group columns must not be null."""
+    rows = reusable(rows)
     if is_small(rows):
         whole_group = Window.partitionBy(*group)
         return rows.withColumns({name: total.over(whole_group) for name, total in totals.items()})
-    rows = materialize(rows)
     per_group = rows.groupBy(*group).agg(*(total.alias(name) for name, total in totals.items()))
     return join_groups(rows, per_group, group)
 

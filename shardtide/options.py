@@ -39,8 +39,8 @@ class ConsumerOptions:
         task_count: Workers that share a batch. By default, the session's shuffle partitions.
         route_by_key: Whether records with equal partition keys go to the same worker, in order.
             A hot key then sets the pace of every batch; otherwise records are spread evenly.
-        max_batch_bytes: Cap on the input of one micro-batch. By default it follows the size of
-            the cluster.
+        max_batch_bytes: Cap on the input of one micro-batch. By default it grows with the
+            number of workers.
         remembered_batches: How many batches back a repeated record is recognised. An older
             repeat is processed again. By default all batches count.
     """

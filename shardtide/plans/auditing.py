@@ -17,6 +17,16 @@ def duplicate_processing(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicate_processing(Inputs(spark, data_dir).status())
 
 
+def resent_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the records that a producer sent again, which every consumer processes again."""
+    return audits.resent_payloads(Inputs(spark, data_dir)["log_records"])
+
+
+def restart_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every epoch of every shard, with the pause before it and the work that it repeated."""
+    return audits.restart_history(Inputs(spark, data_dir).status())
+
+
 def unsafe_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the commits after which a crash would have lost records."""
     inputs = Inputs(spark, data_dir)

@@ -37,6 +37,36 @@ FROM statuses WHERE status = 'acked'
 GROUP BY ALL HAVING count(*) >= 2
 """
 
+RESENT_PAYLOADS = f"""
+WITH {RECORDS}
+SELECT {RECORD}, partition_key, first_value(shard_id) OVER sent AS original_shard_id,
+       first_value(sequence_number) OVER sent AS original_sequence_number,
+       (epoch_us(arrival_ts) - epoch_us(first_value(arrival_ts) OVER sent)) // 1000 AS delay_ms
+FROM records WHERE bytes > 0
+WINDOW sent AS (PARTITION BY stream_name, partition_key, record_data
+                ORDER BY arrival_ts NULLS LAST, shard_id, n)
+QUALIFY row_number() OVER sent > 1
+"""
+
+RESTART_HISTORY = f"""
+WITH {STATUS},
+marked AS (
+    SELECT *, epoch > min(epoch) OVER (PARTITION BY {CONSUMER_RECORD}) AS is_repeat FROM statuses
+),
+summed AS (
+    SELECT {SHARD_EPOCH}, min(emitted_ts) AS started_ts,
+           greatest(max(emitted_ts), max(settled_ts)) AS ended_ts, count(*) AS emitted,
+           count(*) FILTER (NOT settled) AS left_open, count(*) FILTER (is_repeat) AS repeated
+    FROM marked GROUP BY ALL
+),
+paused AS (
+    SELECT *, epoch_us(started_ts)
+              - epoch_us(lag(ended_ts) OVER (PARTITION BY {CONSUMER_SHARD} ORDER BY epoch)) AS pause
+    FROM summed
+)
+SELECT * EXCLUDE (pause), if(pause < 0, 0, pause // 1000) AS pause_ms FROM paused
+"""
+
 UNSAFE_COMMITS = f"""
 WITH {STATUS}, {_COMMITS},
 spans AS (

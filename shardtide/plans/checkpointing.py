@@ -4,6 +4,7 @@ The ones that commit use `work_dir` as the state folder. If it holds no checkpoi
 starts from the `checkpoint_commits` table.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from shardtide.sources.state import CheckpointStore
 
 
 def _open_store(spark: SparkSession, inputs: Inputs, state: str) -> CheckpointStore:
-    return CheckpointStore(spark, state).start_from(inputs["checkpoint_commits"])
+    return CheckpointStore(spark, state).start_from(inputs.or_empty("checkpoint_commits"))
 
 
 def _reachable(inputs: Inputs) -> DataFrame:
@@ -91,6 +92,13 @@ def checkpoint_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return frontier.checkpoint_timeline(Inputs(spark, data_dir).status())
 
 
+def checkpoint_interval_sweep(
+    spark: SparkSession, data_dir: str, intervals_ms: Sequence[int] = (5_000, 60_000, 300_000)
+) -> DataFrame:
+    """Weigh the commits that each checkpoint interval takes against the work a crash repeats."""
+    return frontier.sweep_commit_intervals(checkpoint_timeline(spark, data_dir), intervals_ms)
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what lies between each stored checkpoint and the end of its shard."""
     inputs = Inputs(spark, data_dir)

@@ -105,6 +105,18 @@ FROM passed JOIN signals USING ({SHARD_EPOCH}, log_pos)
 GROUP BY ALL
 """
 
+CHECKPOINT_INTERVAL_SWEEP = f"""
+WITH periods AS (
+    SELECT {SHARD_EPOCH}, interval_ms, epoch_us(logged_ts) // (1000 * interval_ms) AS period,
+           sum(records_passed)::BIGINT AS covered
+    FROM (SELECT *, unnest([5000, 60000, 300000]) AS interval_ms FROM ({CHECKPOINT_TIMELINE}))
+    GROUP BY ALL
+)
+SELECT consumer, stream_name, interval_ms, sum(covered)::BIGINT AS records_passed,
+       count(*) AS commits, max(covered) AS most_uncommitted
+FROM periods GROUP BY ALL
+"""
+
 CONSUMER_LAG = f"""
 WITH {RECORDS}, {STORED},
 marked AS (

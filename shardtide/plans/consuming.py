@@ -20,7 +20,7 @@ from shardtide.sources.journal import BATCH
 from shardtide.sources.recorded import RecordedService
 from shardtide.sources.service import Service
 from shardtide.sources.state import CheckpointStore
-from shardtide.streaming.consumer import Consumer, consume
+from shardtide.streaming.consumer import Consumer
 from shardtide.streaming.subscriptions import LiveSubscribers, Subscribers
 
 _DRILL_FAILURE = "failure injected by the recovery drill"
@@ -32,18 +32,15 @@ def _output_and_state(spark: SparkSession, work_dir: str | None) -> tuple[str, s
 
 
 def consume_text_log(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, name: str = "text-reader"
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    name: str = "text-reader",
+    options: ConsumerOptions = ConsumerOptions(initial_position=TRIM_HORIZON, route_by_key=True),
 ) -> DataFrame:
     """Stream the log from its oldest record, route it by key and write it out as text."""
-    consumer = consume(
-        spark,
-        name,
-        Inputs(spark, data_dir).path("log_records"),
-        *_output_and_state(spark, work_dir),
-        ConsumerOptions(initial_position=TRIM_HORIZON, route_by_key=True),
-        TEXT_SCHEME,
-        drain=True,
-    )
+    consumer = Consumer(spark, name, *_output_and_state(spark, work_dir), options, TEXT_SCHEME)
+    consumer.drain(Inputs(spark, data_dir).path("log_records"))
     return consumer.output.records().select(*RECORD, "partition_key", "text")
 
 
@@ -70,16 +67,10 @@ def consume_with_retries(
     retry_limit: int = RETRY_LIMIT,
 ) -> DataFrame:
     """Stream the log through a processor that can fail, and list how each record ended."""
-    consumer = consume(
-        spark,
-        name,
-        Inputs(spark, data_dir).path("log_records"),
-        *_output_and_state(spark, work_dir),
-        ConsumerOptions(initial_position=TRIM_HORIZON, retry_limit=retry_limit),
-        scheme,
-        processor or growing_buffer(),
-        drain=True,
-    )
+    output, state = _output_and_state(spark, work_dir)
+    options = ConsumerOptions(initial_position=TRIM_HORIZON, retry_limit=retry_limit)
+    consumer = Consumer(spark, name, output, state, options, scheme, processor or growing_buffer())
+    consumer.drain(Inputs(spark, data_dir).path("log_records"))
 
     def ended(rows: DataFrame, outcome: str) -> DataFrame:
         return rows.select(*RECORD, "partition_key", F.lit(outcome).alias("outcome"), "attempts")
@@ -105,22 +96,22 @@ def consume_crash_recovery(
 
     Reports per shard what the output holds in the end, and how much of that was replayed.
     """
-    inputs, (output, state) = Inputs(spark, data_dir), _output_and_state(spark, work_dir)
+    source = Inputs(spark, data_dir).path("log_records")
+    output, state = _output_and_state(spark, work_dir)
     options = ConsumerOptions(initial_position=TRIM_HORIZON)
 
     doomed = Consumer(spark, name, output, state, options, FLAT_SCHEME)
     doomed.checkpoint_store = _FailingStore(spark, state)
     uncommitted = []
     try:
-        query = doomed.start(inputs.stream("log_records"), inputs["log_records"], drain=True)
-        query.awaitTermination()
+        doomed.drain(source)
     except StreamingQueryException as error:
         if _DRILL_FAILURE not in str(error):
             raise
         uncommitted = doomed.output.journal.batches()[-1:]
 
-    source = inputs.path("log_records")
-    restarted = consume(spark, name, source, output, state, options, FLAT_SCHEME, drain=True)
+    restarted = Consumer(spark, name, output, state, options, FLAT_SCHEME)
+    restarted.drain(source)
     return (
         restarted.output.records()
         .groupBy(*SHARD)
@@ -134,6 +125,11 @@ def consume_crash_recovery(
     )
 
 
+def validate_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the options in effect for each subscription, and the `problem` that stops it running."""
+    return Inputs(spark, data_dir).subscriptions()
+
+
 def _subscribers(
     spark: SparkSession, inputs: Inputs, work_dir: str | None, processor: Processor | None
 ) -> Subscribers:

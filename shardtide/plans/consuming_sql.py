@@ -31,6 +31,23 @@ SELECT {RECORD}, partition_key, if({ATTEMPTS_NEEDED} <= 4, 'acked', 'exhausted')
 FROM records
 """
 
+VALIDATE_SUBSCRIPTIONS = """
+SELECT consumer, stream_name,
+       if(s.initial_position = 'TRIM_HORIZON', 'TRIM_HORIZON', 'LATEST') AS initial_position,
+       if(s.retry_limit >= 0, s.retry_limit, 3) AS retry_limit,
+       if(s.max_records > 0, s.max_records, 10000) AS max_records,
+       if(s.checkpoint_interval_ms > 0, s.checkpoint_interval_ms, 60000) AS checkpoint_interval_ms,
+       if(s.task_count > 0, s.task_count, 2) AS task_count,
+       nullif(concat_ws('; ',
+           if(s.initial_position NOT IN ('LATEST', 'TRIM_HORIZON'),
+              'initial_position must be LATEST or TRIM_HORIZON', NULL),
+           if(s.retry_limit < 0, 'retry_limit must be at least 0', NULL),
+           if(s.max_records < 1, 'max_records must be at least 1', NULL),
+           if(s.checkpoint_interval_ms < 1, 'checkpoint_interval_ms must be at least 1', NULL),
+           if(s.task_count < 1, 'task_count must be at least 1', NULL)), '') AS problem
+FROM subscriptions s
+"""
+
 CONSUME_SUBSCRIPTIONS = f"""
 WITH {UNREAD},
 tried AS (

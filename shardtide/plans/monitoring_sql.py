@@ -10,6 +10,10 @@ from shardtide.plans.common_sql import (
     SHARD_EPOCH,
 )
 
+STREAM_RECORDS_JSON = f"""
+SELECT {RECORD}, partition_key, base64(record_data) AS data_base64, arrival_ts FROM log_records
+"""
+
 STREAM_TRACK_FRONTIER = f"""
 WITH {FRONTIERS}
 SELECT {SHARD_EPOCH}, frontier, arg_min(sequence_number, n) FILTER (NOT settled) AS lowest_open,

@@ -2,7 +2,7 @@
 
 from shardtide.plans.common_sql import CATALOG, CONSUMER_SHARD, RECORD, RECORDS, SHARD, STORED
 
-_PINNED = "pinned AS (SELECT *, true AS is_pinned FROM pinned_shards)"
+_PINNED = "pinned AS (SELECT DISTINCT *, true AS is_pinned FROM pinned_shards)"
 
 _DRAINED = f"""{STORED},
 landed AS (

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shardtide.functions.payloads import payload_hex
 from shardtide.operators import landing
 from shardtide.operators.positions import positions_after
-from shardtide.operators.shards import listed_shards
+from shardtide.operators.shards import listed_shards, shard_catalog
 from shardtide.plans.common import Inputs, work_folder
 from shardtide.schemas import RECORD, SHARD
 from shardtide.sources import exports
@@ -14,6 +14,36 @@ from shardtide.sources.recorded import RecordedService
 from shardtide.sources.service import Service
 
 
+def _recording(inputs: Inputs) -> Service:
+    return RecordedService(inputs["fetch_pages"], inputs["shard_listing"])
+
+
+def list_service_shards(
+    spark: SparkSession, data_dir: str, service: Service | None = None
+) -> DataFrame:
+    """Page through the shard list of every declared stream, and build the catalog from it.
+
+    The default service plays back `shard_listing`.
+    """
+    inputs = Inputs(spark, data_dir)
+    return shard_catalog((service or _recording(inputs)).list_shards(inputs["log_streams"]))
+
+
+def land_from_service(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, service: Service | None = None
+) -> DataFrame:
+    """Make one landing run: list the shards, fetch the open ones and extend `landed_log`.
+
+    Lists the records that have come from the service, by default a playback of `fetch_pages`.
+    """
+    inputs = Inputs(spark, data_dir)
+    log = LandedLog(spark, f"{work_folder(spark, work_dir)}/landed_log")
+    log.start_from(inputs["log_records"]).status.start_from(inputs["fetch_status"])
+    log.ingest(service or _recording(inputs), inputs["log_streams"])
+    fetched = log.records().dropna(subset="page_id")
+    return fetched.select(*RECORD, "partition_key", payload_hex(), "fetch_pos")
+
+
 def fetch_shards(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, service: Service | None = None
 ) -> DataFrame:

@@ -2,6 +2,30 @@
 
 from shardtide.plans.common_sql import CATALOG, ENTRIES, RECORD, RECORDS, SHARD
 
+LIST_SERVICE_SHARDS = f"""
+WITH {CATALOG}
+SELECT * FROM catalog SEMI JOIN log_streams USING (stream_name)
+"""
+
+LAND_FROM_SERVICE = f"""
+WITH {ENTRIES},
+open_shards AS (
+    SELECT {SHARD} FROM shard_listing SEMI JOIN log_streams USING (stream_name)
+    EXCEPT SELECT {SHARD} FROM fetch_status WHERE end_of_shard
+),
+fresh AS (
+    SELECT *
+    FROM entries SEMI JOIN open_shards USING ({SHARD}) ANTI JOIN log_records USING ({RECORD})
+    WHERE partition_key IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY {RECORD} ORDER BY page_id, place) = 1
+),
+ends AS (SELECT {SHARD}, max(fetch_pos) AS last_pos FROM log_records GROUP BY ALL)
+SELECT {RECORD}, partition_key, hex(record_data) AS data_hex,
+       coalesce(last_pos, 0)
+       + row_number() OVER (PARTITION BY {SHARD} ORDER BY page_id, place) AS fetch_pos
+FROM fresh LEFT JOIN ends USING ({SHARD})
+"""
+
 FETCH_SHARDS = f"""
 WITH {ENTRIES},
 positions AS (

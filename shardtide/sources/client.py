@@ -4,10 +4,10 @@ The library holds no credentials and opens no connections. Region, credentials a
 belong to the client, which the user builds on the executors.
 """
 
-import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from time import sleep
 from typing import NamedTuple, Protocol
 
 from shardtide.options import MAX_RECORDS, require_at_least
@@ -23,8 +23,8 @@ class IteratorExpired(ServiceError):
 
     REASON = "iterator_expired"
 
-    def __init__(self) -> None:
-        super().__init__(self.REASON)
+    def __init__(self, reason: str = REASON) -> None:
+        super().__init__(reason)
 
 
 class InvalidRequest(ServiceError):
@@ -141,7 +141,7 @@ def read_shard(
         except ServiceError as error:
             failures += 1
             yield Reply((), False, str(error), iterator)
-            time.sleep(options.error_backoff_ms / 1000)
+            sleep(options.error_backoff_ms / 1000)
         else:
             failures, iterator = 0, page.next_iterator
             if last_number := _last_number(page.entries):
@@ -168,7 +168,7 @@ def read_listing(client: ShardClient, stream_name: str, options: FetchOptions) -
             failures += 1
             if isinstance(error, InvalidRequest) or failures == options.max_failures:
                 raise
-            time.sleep(options.error_backoff_ms / 1000)
+            sleep(options.error_backoff_ms / 1000)
         else:
             yield from shards
             after, failures = shards[-1].shard_id if shards else None, 0

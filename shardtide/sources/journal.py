@@ -57,6 +57,10 @@ class Journal:
         paths = matching_paths(self.spark, pattern)
         return sorted(int(re.findall(rf"/{BATCH}=(-?\d+)", path)[-1]) for path in paths)
 
+    def has(self, number: int) -> bool:
+        """Whether that batch has been published."""
+        return bool(matching_paths(self.spark, f"{self.path}/{BATCH}={number}"))
+
     def next_number(self) -> int:
         """One more than the highest batch number; 1 at first."""
         return max(self.batches(), default=0) + 1

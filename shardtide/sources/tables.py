@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from shardtide.filesystem import is_file, matching_paths
 from shardtide.schemas import TABLES
 
-BATCH_BYTES_PER_CORE = 64 * 2**20
+BATCH_BYTES_PER_TASK = 64 * 2**20
 
 Schema = StructType | str
 
@@ -47,7 +47,7 @@ def stream_table(
         # A file stream accepts a folder or a pattern, so a single file is named as a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    cap = max_batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    cap = max_batch_bytes or BATCH_BYTES_PER_TASK * spark.sparkContext.defaultParallelism
     schema = as_struct(TABLES[table])
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", cap)
     return reader.parquet(path).select(*schema.names)

@@ -17,7 +17,12 @@ from shardtide.options import ConsumerOptions
 from shardtide.schemas import LATEST, RECORD, SHARD
 from shardtide.sources.journal import BATCH, Journal
 from shardtide.sources.state import CheckpointStore, ShardListStore
-from shardtide.sources.tables import as_struct, read_table_or_empty, stream_table
+from shardtide.sources.tables import (
+    BATCH_BYTES_PER_TASK,
+    as_struct,
+    read_table_or_empty,
+    stream_table,
+)
 from shardtide.streaming.ledger import Ledger
 from shardtide.streaming.output import ConsumerOutput
 from shardtide.streaming.queries import DRAIN, every, for_each_batch
@@ -59,6 +64,7 @@ class Consumer:
         self.output = ConsumerOutput(spark, output, scheme, processor)
         self.checkpoint_store = CheckpointStore(spark, state)
         self.shard_lists = ShardListStore(spark, state)
+        self._spark = spark
         self._home = f"{state}/consumer-{quote(name, safe='')}"
         self._epochs = Journal(spark, f"{self._home}/epochs")
         self._runs = Journal(spark, f"{self._home}/runs")
@@ -106,13 +112,28 @@ class Consumer:
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             number = epoch * _BATCHES_PER_EPOCH + batch_id
-            if number not in self.output.journal.batches():
+            if not self.output.journal.has(number):
                 self._deliver(batch, number, run)
             self._commit(number)
 
         trigger = DRAIN if drain else every(self.options.checkpoint_interval_ms)
         return for_each_batch(records, handle, f"{self._home}/epoch-{epoch}", trigger)
 
+    def start_on_log(
+        self, source: str, listing: DataFrame | None = None, drain: bool = False
+    ) -> StreamingQuery:
+        """`start` on the Parquet log in the file, folder or glob pattern `source`."""
+        cap = self.options.max_batch_bytes
+        if cap is None and self.options.task_count is not None:
+            cap = self.options.task_count * BATCH_BYTES_PER_TASK
+        records = stream_table(self._spark, "log_records", source, cap)
+        landed = read_table_or_empty(self._spark, "log_records", source)
+        return self.start(records, landed, listing, drain)
+
+    def drain(self, source: str, listing: DataFrame | None = None) -> None:
+        """Run on the Parquet log at `source` to its present end, and stop cleanly there."""
+        self.start_on_log(source, listing, drain=True).awaitTermination()
+
     def _deliver(self, batch: DataFrame, number: int, run: int) -> None:
         epoch, batch_id = divmod(number, _BATCHES_PER_EPOCH)
         remembered = min(batch_id, self.options.remembered_batches or batch_id)
@@ -175,22 +196,3 @@ class Consumer:
             .dropDuplicates([*RECORD, "partition_key"])
             .sortWithinPartitions(*SHARD, sequence_key())
         )
-
-
-def consume(
-    spark: SparkSession,
-    name: str,
-    source: str,
-    output: str,
-    state: str,
-    options: ConsumerOptions = ConsumerOptions(),
-    scheme: Scheme = KEYED_SCHEME,
-    processor: Processor | None = None,
-    drain: bool = False,
-) -> Consumer:
-    """Run a `Consumer` on the Parquet log at `source`, for ever or, with `drain`, to its end."""
-    consumer = Consumer(spark, name, output, state, options, scheme, processor)
-    records = stream_table(spark, "log_records", source, options.max_batch_bytes)
-    landed = read_table_or_empty(spark, "log_records", source)
-    consumer.start(records, landed, drain=drain).awaitTermination()
-    return consumer

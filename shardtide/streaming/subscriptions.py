@@ -1,8 +1,8 @@
 """Running all the consumers of a subscriptions table together, each with its own options."""
 
 import logging
-import time
 from collections.abc import Callable
+from time import sleep
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -128,7 +128,7 @@ class LiveSubscribers:
                 continue
             if drain:
                 return
-            time.sleep(self._service.options.idle_backoff_ms / 1000)
+            sleep(self._service.options.idle_backoff_ms / 1000)
 
     def refresh_shards(self) -> None:
         """Replace the stored shard lists with the service's, as is needed after a reshard."""
