@@ -10,7 +10,7 @@ from shardtide.functions.times import elapsed_ms
 from shardtide.operators.deliveries import ACKED, is_settled
 from shardtide.operators.ordered import previous, running_count, running_max, scan
 from shardtide.operators.records import distinct_records
-from shardtide.operators.skew import join_groups, reusable, with_group_totals
+from shardtide.operators.skew import join_groups, reusable
 from shardtide.schemas import CONSUMER_RECORD, CONSUMER_SHARD, DELIVERY, RECORD, SHARD, SHARD_EPOCH
 from shardtide.scratch import materialize
 
@@ -62,15 +62,22 @@ def resent_payloads(records: DataFrame) -> DataFrame:
     Producers that retry a write cause these, and no checkpoint can keep them from a processor.
     The original is the first to arrive, and `delay_ms` is the time since then.
     """
-    digests = records.where(payload_bytes() > 0).select(
-        *RECORD, "partition_key", "arrival_ts", F.unhex(F.sha2("record_data", 256)).alias("digest")
+    digest = F.unhex(F.sha2("record_data", 256)).alias("digest")
+    digests = reusable(
+        records.where(payload_bytes() > 0).select(*RECORD, "partition_key", "arrival_ts", digest)
     )
     arrival = F.struct(
         F.col("arrival_ts").isNull(), "arrival_ts", "shard_id", sequence_key(), "sequence_number"
     )
     content = ["digest", "stream_name", "partition_key"]
+    originals = (
+        digests.groupBy(*content)
+        .agg(F.min(arrival).alias("original"), F.max(arrival).alias("last"))
+        .where(F.col("original") != F.col("last"))
+        .drop("last")
+    )
     return (
-        with_group_totals(digests, content, original=F.min(arrival))
+        join_groups(digests, originals, content)
         .where(arrival != F.col("original"))
         .transform(distinct_records)
         .select(

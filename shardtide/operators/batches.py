@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from shardtide.functions.sequence import highest, sequence_key
 from shardtide.operators.deliveries import RETRY_QUEUED
-from shardtide.operators.ordered import rank
+from shardtide.operators.ordered import first_rows, rank
 from shardtide.operators.positions import positions_after, seek
 from shardtide.operators.records import attach_records, distinct_records
 from shardtide.operators.shards import number_shards
 from shardtide.operators.skew import join_groups, reusable
-from shardtide.options import MAX_RECORDS, option_or_default, require_at_least
+from shardtide.options import MAX_RECORDS, option_or_default
 from shardtide.schemas import (
     CONSUMER_RECORD,
     CONSUMER_SHARD,
@@ -22,23 +22,13 @@ from shardtide.schemas import (
 )
 
 
-def _first(
-    rows: DataFrame, group: list[str], order: list[Column | str], limit: int | Column, name: str
-) -> DataFrame:
-    """The first `limit` rows of each group, numbered from 1 in the int column `name`."""
-    if not isinstance(limit, Column):
-        require_at_least("limit", limit, 1)
-    ranked = rank(rows, group, order, name).where(F.col(name) <= limit)
-    return ranked.withColumn(name, F.col(name).cast("int"))
-
-
 def take_per_shard(records: DataFrame, limit: int | Column = MAX_RECORDS) -> DataFrame:
     """The lowest `limit` of each shard's distinct `records`, numbered in `take_rank`.
 
     If the records have a `consumer` column, each consumer gets its own.
     """
     group = CONSUMER_SHARD if "consumer" in records.columns else SHARD
-    return _first(records, group, [sequence_key()], limit, "take_rank")
+    return first_rows(records, group, [sequence_key()], limit, "take_rank")
 
 
 def fair_take(records: DataFrame, limit: int) -> DataFrame:
@@ -49,8 +39,9 @@ def fair_take(records: DataFrame, limit: int) -> DataFrame:
     # Every shard gives a record in the first turn, so shards beyond the limit never get one.
     shards = number_shards(records.select(*SHARD).distinct()).where(F.col("ordinal") < limit)
     candidates = distinct_records(join_groups(records, shards, SHARD))
-    turns = _first(candidates, SHARD, [sequence_key()], limit, "turn")
-    return _first(turns, ["stream_name"], ["turn", "ordinal"], limit, "take_rank").drop("ordinal")
+    turns = first_rows(candidates, SHARD, [sequence_key()], limit, "turn")
+    taken = first_rows(turns, ["stream_name"], ["turn", "ordinal"], limit, "take_rank")
+    return taken.drop("ordinal")
 
 
 def retry_queue(status: DataFrame) -> DataFrame:
@@ -84,6 +75,6 @@ def next_batch(status: DataFrame, records: DataFrame, subscriptions: DataFrame)
         .unionByName(fresh.select(*CONSUMER_RECORD), allowMissingColumns=True)
         .join(subscriptions.select(*SUBSCRIPTION, "max_records"), SUBSCRIPTION, "left")
     )
-    order = [~is_retry, "queued_pos", sequence_key()]
-    batch = _first(waiting, CONSUMER_SHARD, order, option_or_default("max_records"), "batch_rank")
+    order, limit = [~is_retry, "queued_pos", sequence_key()], option_or_default("max_records")
+    batch = first_rows(waiting, CONSUMER_SHARD, order, limit, "batch_rank")
     return batch.select(*CONSUMER_RECORD, is_retry.alias("is_retry"), "batch_rank")

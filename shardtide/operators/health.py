@@ -61,17 +61,17 @@ def shard_habits(activity: DataFrame, fetch_status: DataFrame) -> DataFrame:
     """
     busy_hour = F.when(F.col("records") > 0, F.col("hour_start"))
     traffic = F.percentile_approx(F.log("records"), [0.25, 0.5, 0.75])
+    spread = F.greatest((traffic[2] - traffic[0]) / _NORMAL_IQR, F.lit(_MIN_TRAFFIC_SPREAD))
+    commits_when_working = F.when(F.col("acks") > 0, F.col("commits"))
     habits = activity.groupBy(*SHARD).agg(
         F.count(busy_hour).alias("busy_hours"),
         F.min(busy_hour).alias("first_hour"),
         F.max(busy_hour).alias("last_hour"),
         F.exp(traffic[1]).alias("usual_records"),
-        F.greatest((traffic[2] - traffic[0]) / _NORMAL_IQR, F.lit(_MIN_TRAFFIC_SPREAD)).alias(
-            "traffic_spread"
-        ),
+        spread.alias("traffic_spread"),
         F.sum("acks").alias("total_acks"),
         F.sum("fails").alias("total_fails"),
-        F.percentile_approx(F.when(F.col("acks") > 0, F.col("commits")), 0.5).alias("usual_commits"),
+        F.percentile_approx(commits_when_working, 0.5).alias("usual_commits"),
         F.try_divide(F.sum("commits"), F.sum("acks")).alias("commits_per_ack"),
     )
     fetching = (

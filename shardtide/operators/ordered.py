@@ -5,7 +5,7 @@ large groups into consecutive slices, runs the window over each slice by itself,
 what the earlier slices of the group contribute. The result is exactly that of the window.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shardtide.functions.columns import ColumnOrName, as_column
 from shardtide.operators.skew import is_small, reusable
+from shardtide.options import require_at_least
 from shardtide.scratch import materialize
 
 _SLICES_PER_PARTITION = 16
@@ -96,42 +97,74 @@ def scan(
     The group columns must not be null, and the new columns need new names. Rows that tie in
     `order` are taken in no particular order.
     """
+    return _scan(rows, list(group), order, values)
+
+
+def rank(
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], name: str
+) -> DataFrame:
+    """Number each group's rows from 1 in ascending order, as a bigint column `name`."""
+    return scan(rows, group, order, **{name: running_sum(F.lit(1))})
+
+
+def first_rows(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[ColumnOrName],
+    limit: int | Column,
+    name: str,
+) -> DataFrame:
+    """The first `limit` rows of each group, numbered from 1 in the int column `name`.
+
+    The slices of a large group that begin beyond the limit are neither shuffled nor sorted.
+    """
+    if not isinstance(limit, Column):
+        require_at_least("limit", limit, 1)
+    begins_in_time = F.coalesce(F.col("_carried")[name], F.lit(0)) < limit
+    ranked = _scan(rows, list(group), order, {name: running_sum(F.lit(1))}, begins_in_time)
+    return ranked.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("int"))
+
+
+def _scan(
+    rows: DataFrame,
+    group: list[str],
+    order: Sequence[ColumnOrName],
+    values: Mapping[str, Running],
+    keep_slice: Column | None = None,
+) -> DataFrame:
     rows = reusable(rows)
     if is_small(rows):
         return scan_in_one_task(rows, group, order, **values)
 
     position = F.struct(*(as_column(column).alias(f"_{i}") for i, column in enumerate(order)))
-    sliced = _cut_into_slices(rows, list(group), position)
+    sliced = _cut_into_slices(rows, group, position)
+    carries = F.broadcast(_carries(sliced, group, position, values))
     slice_key = [*group, "_slice"]
+    if keep_slice is None:
+        scanned = scan_in_one_task(sliced, slice_key, order, **values)
+        scanned = scanned.join(carries, slice_key, "left")
+    else:
+        kept = sliced.join(carries, slice_key, "left").where(keep_slice)
+        scanned = scan_in_one_task(kept, slice_key, order, **values)
+    combined = (
+        value.combine(F.col(name), F.col("_carried")[name]).alias(name)
+        for name, value in values.items()
+    )
+    return scanned.select(*rows.columns, *combined)
+
 
+def _carries(
+    sliced: DataFrame, group: list[str], position: Column, values: Mapping[str, Running]
+) -> DataFrame:
+    """One row per slice of a group that was cut, with what is `_carried` into it."""
     summaries = (
         sliced.where("_is_cut")
-        .groupBy(*slice_key)
+        .groupBy(*group, "_slice")
         .agg(*(value.summary(position).alias(name) for name, value in values.items()))
     )
     slices = Window.partitionBy(*group).orderBy("_slice")
-    carried = F.struct(
-        *(value.carried(F.col(name), slices).alias(name) for name, value in values.items())
-    )
-    carries = summaries.select(*slice_key, carried.alias("_carried"))
-    return (
-        scan_in_one_task(sliced, slice_key, order, **values)
-        .join(F.broadcast(carries), slice_key, "left")
-        .select(
-            *rows.columns,
-            *(
-                value.combine(F.col(name), F.col("_carried")[name]).alias(name)
-                for name, value in values.items()
-            ),
-        )
-    )
-
-
-def rank(
-    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], name: str
-) -> DataFrame:
-    """Number each group's rows from 1 in ascending order, as a bigint column `name`."""
-    return scan(rows, group, order, **{name: running_sum(F.lit(1))})
+    carried = (value.carried(F.col(name), slices).alias(name) for name, value in values.items())
+    return summaries.select(*group, "_slice", F.struct(*carried).alias("_carried"))
 
 
 def _cut_into_slices(rows: DataFrame, group: list[str], position: Column) -> DataFrame:

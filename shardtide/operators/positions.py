@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardtide.errors import require_none
-from shardtide.functions.sequence import checked_sequence_key, is_after, lowest, sequence_key
+from shardtide.functions.sequence import checked_sequence_key, lowest, sequence_key
 from shardtide.functions.times import elapsed_ms, timestamp
 from shardtide.operators.ordered import running_max, scan
 from shardtide.operators.records import shard_tips, with_sizes

@@ -34,7 +34,7 @@ def unsafe_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checkpoint_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the commits that lowered or cleared a checkpoint, and count the records they reopened."""
+    """Find the commits that lowered or cleared a checkpoint, and the records that each reopened."""
     inputs = Inputs(spark, data_dir)
     return audits.checkpoint_rewinds(inputs["checkpoint_commits"], inputs["log_records"])
 

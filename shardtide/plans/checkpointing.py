@@ -120,7 +120,9 @@ def rewind_to_time(
     """
     inputs, state = Inputs(spark, data_dir), work_folder(spark, work_dir)
     store = _open_store(spark, inputs, state)
-    rewinds = materialize(checkpoints.plan_rewind(store.checkpoints(), inputs["log_records"], moment))
+    rewinds = materialize(
+        checkpoints.plan_rewind(store.checkpoints(), inputs["log_records"], moment)
+    )
     write_report(rewinds.where(F.col("new_checkpoint").isNull()), state, "cleared_checkpoints")
     store.commit(rewinds.select(*CONSUMER_SHARD, F.col("new_checkpoint").alias("checkpoint_seq")))
     return rewinds

@@ -54,7 +54,8 @@ FRAME_SCHEME = schemes.python_scheme(
 def _decode(inputs: Inputs, payload_format: str, scheme: Scheme) -> DataFrame:
     """Decode first and drop the copies afterwards, so that no payload is shuffled."""
     chosen = schemes.records_in_format(inputs["log_records"], inputs["log_streams"], payload_format)
-    return distinct_records(apply_scheme(chosen, scheme).select(*RECORD, ERROR, *scheme.schema.names))
+    decoded = apply_scheme(chosen, scheme)
+    return distinct_records(decoded.select(*RECORD, ERROR, *scheme.schema.names))
 
 
 def keyed_tuples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ def retry_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def retry_limit_sweep(
     spark: SparkSession, data_dir: str, limits: Sequence[int] = (0, 1, 2, 3)
 ) -> DataFrame:
-    """Replay the delivery log under other retry limits, to weigh skipped records against retries."""
+    """Judge the delivery log under other retry limits, to weigh skips against retries."""
     return deliveries.sweep_retry_limits(Inputs(spark, data_dir)["deliveries"], limits)
 
 

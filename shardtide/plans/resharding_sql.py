@@ -160,8 +160,9 @@ held AS (
 blockers AS (
     SELECT {CONSUMER_SHARD}, count(DISTINCT ancestor_shard_id) AS unfinished
     FROM paths
-    JOIN (SELECT consumer, stream_name, shard_id AS ancestor_shard_id FROM held WHERE NOT is_drained)
+    JOIN (SELECT consumer, stream_name, shard_id AS ancestor_shard_id, is_drained FROM held)
     USING (stream_name, ancestor_shard_id)
+    WHERE NOT is_drained
     GROUP BY ALL
 )
 SELECT {CONSUMER_SHARD},

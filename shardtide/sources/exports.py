@@ -25,7 +25,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def write_report(rows: DataFrame, folder: str, name: str) -> None:
-    """Add this run's rows to the report `<folder>/reports/<name>`, which keeps those of all runs."""
+    """Add this run's rows to the report `<folder>/reports/<name>`, as its next batch."""
     with Journal(rows.sparkSession, f"{folder}/reports/{name}").publish() as draft:
         draft.write(name, rows)
 

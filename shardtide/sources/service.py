@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import replace
 from functools import cache
 from itertools import islice
 from typing import Any, Protocol
@@ -16,10 +17,11 @@ from shardtide.scratch import materialize, ship_package
 from shardtide.sources.client import FetchOptions, ShardClient, read_listing, read_shard
 from shardtide.sources.tables import as_struct
 
-# `consumer` and `iterator` may be left out. An iterator, where given, is used before seeking.
+# `consumer` and the last two columns may be left out. An iterator is used before seeking, and
+# `max_records` overrides the service's option.
 POSITIONS = (
     "consumer string, stream_name string, shard_id string, seek_type string,"
-    " sequence_number string, iterator string"
+    " sequence_number string, iterator string, max_records int"
 )
 REPLIES = f"consumer string, {TABLES['fetch_pages']}, next_iterator string, possible_gap boolean"
 
@@ -89,7 +91,8 @@ def poll_shards(requests: DataFrame, clients: Clients, options: FetchOptions) ->
     def replies(client: ShardClient, request: Request) -> Iterator[dict]:
         shard = {name: request[name] for name in SHARD}
         position = (request["seek_type"], request["sequence_number"])
-        read = read_shard(client, *shard.values(), position, request["iterator"], options)
+        own = replace(options, max_records=request["max_records"] or options.max_records)
+        read = read_shard(client, *shard.values(), position, request["iterator"], own)
         numbered = enumerate(islice(read, request["max_pages"]), request["first_page_id"])
         for page_id, reply in numbered:
             yield {"consumer": request["consumer"], "page_id": page_id, **shard, **reply._asdict()}

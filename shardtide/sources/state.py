@@ -11,6 +11,8 @@ from shardtide.operators.shards import listed_shards
 from shardtide.schemas import CONSUMER_SHARD, SUBSCRIPTION, TABLES
 from shardtide.sources.journal import BATCH, DELETED, UpsertTable
 
+_TIPS = "request_id bigint, stream_name string, shard_id string, tip_sequence_number string"
+
 
 class CheckpointStore:
     """Every commit of every consumer. Commits are only ever added.
@@ -134,8 +136,7 @@ class TipStore:
     """What `LATEST` meant for each seek request. It is resolved once and never moves."""
 
     def __init__(self, spark: SparkSession, state: str) -> None:
-        schema = "request_id bigint, stream_name string, shard_id string, tip_sequence_number string"
-        self._table = UpsertTable(spark, f"{state}/tips", schema, ["request_id"])
+        self._table = UpsertTable(spark, f"{state}/tips", _TIPS, ["request_id"])
 
     def resolve(self, requests: DataFrame, records: DataFrame) -> DataFrame:
         """The stored tips of the `LATEST` requests, after adding those of the new ones."""

@@ -150,11 +150,8 @@ class Consumer:
             ledger.record(draft, self.output.deliver(draft, fresh.withColumns(context), first_pos))
 
     def _commit(self, number: int) -> None:
-        reached = (
-            self._ledger([number])
-            .spans()
-            .select(F.lit(self.name).alias("consumer"), *SHARD, F.col("high").alias("checkpoint_seq"))
-        )
+        spans = self._ledger([number]).spans()
+        reached = spans.withColumns({"consumer": F.lit(self.name), "checkpoint_seq": F.col("high")})
         self.checkpoint_store.commit(reached, forward_only=True)
 
     def _ledger(self, batches: range | list[int]) -> Ledger:

@@ -39,7 +39,8 @@ def exactly_once_feed(
     return (
         _first_sightings(handed_over, CONSUMER_RECORD, "logged_ts", lateness)
         .join(reusable(distinct_records(details)), RECORD, "left")
-        .select(*CONSUMER_RECORD, message_id().alias("message_id"), "partition_key", "payload_bytes")
+        .withColumn("message_id", message_id())
+        .select(*CONSUMER_RECORD, "message_id", "partition_key", "payload_bytes")
     )
 
 

@@ -1,8 +1,9 @@
 """Starting streaming queries."""
 
 from collections.abc import Callable, Mapping
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shardtide.options import DEFAULTS
@@ -18,6 +19,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = Lock()
 
 
 def every(interval_ms: int) -> Trigger:
@@ -30,20 +32,26 @@ EVERY_MINUTE = every(DEFAULTS["checkpoint_interval_ms"])
 DRAIN: Trigger = {"availableNow": True}
 
 
-def start(rows: DataFrame, writer: DataStreamWriter, state: str, trigger: Trigger) -> StreamingQuery:
-    """Start a writer of `rows` that keeps its progress under `state` and resumes from there.
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, state: str, trigger: Trigger
+) -> StreamingQuery:
+    """Start a writer that keeps its progress under `state` and resumes from there.
 
-    State store settings that the session leaves open are chosen for this query only.
+    Settings for operator state that the session leaves open are chosen for this query only, which
+    copies them as it starts.
     """
-    conf = rows.sparkSession.conf
-    unset = [name for name in _STATE_SETTINGS if conf.get(name, None) is None]
-    for name in unset:
-        conf.set(name, _STATE_SETTINGS[name])
-    try:
-        return writer.option("checkpointLocation", f"{state}/progress").trigger(**trigger).start()
-    finally:
-        for name in unset:
-            conf.unset(name)
+    writer = writer.option("checkpointLocation", f"{state}/progress").trigger(**trigger)
+    one_store_per_core = str(spark.sparkContext.defaultParallelism)
+    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": one_store_per_core}
+    with _starting:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, defaults[name])
+            return writer.start()
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def for_each_batch(
@@ -58,7 +66,8 @@ def for_each_batch(
         with scratch_scope(rows.sparkSession):
             handle(batch, batch_id)
 
-    return start(rows, rows.writeStream.outputMode("update").foreachBatch(in_scope), state, trigger)
+    writer = rows.writeStream.outputMode("update").foreachBatch(in_scope)
+    return _start(rows.sparkSession, writer, state, trigger)
 
 
 def to_sink(
@@ -71,4 +80,6 @@ def to_sink(
 ) -> StreamingQuery:
     """Append a stream to one of Spark's sinks, such as `parquet`, `json` or `console`."""
     writer = rows.writeStream.format(sink_format).options(**options)
-    return start(rows, writer.option("path", path) if path else writer, state, trigger)
+    if path is not None:
+        writer = writer.option("path", path)
+    return _start(rows.sparkSession, writer, state, trigger)

@@ -27,7 +27,7 @@ LINEAGE = [
 ]
 BUSY_SHARDS = ["shard-0", "shard-2", "shard-10", "imported", "shard-77"]
 NUMBERS = ["0", "1", "02", "9", "10", "0011", "99", "100", "9" * 19, "1" + "0" * 40, "9" * 129]
-KEYS = ["k", "K", "k ", "", "é", "é", "￿", "\U0001f6a7", 'a"\n\\b', "x" * 256]
+KEYS = ["k", "K", "k ", "", "\u00e9", "e\u0301", "\uffff", "\U0001f6a7", 'a"\n\\b', "x" * 256]
 MIDNIGHT = datetime(2024, 3, 5)
 TIMES = [
     *(MIDNIGHT + timedelta(seconds=shift) for shift in (-3600, -30, -1e-6, 0, 1e-3, 30, 30.000001)),
@@ -50,7 +50,7 @@ def frame_bytes(samples, version=1, probe_id=2**32 - 1):
     return body + struct.pack(">I", zlib.crc32(body))
 
 
-ANY_PAYLOADS = [None, b"", b"\xc3\x28", b"\xed\xa0\x80", b"\xc0\xaf", b"\xef\xbb\xbf\x00\xef\xbf\xbd"]
+ANY_PAYLOADS = [None, b"", b"\xc3\x28", b"\xed\xa0\x80", b"\xc0\xaf", "\ufeff\x00\ufffd".encode()]
 ANY_PAYLOADS += [b"p" * size for size in (256, 257, 1024, 1025, 1500, 70_000)]
 PAYLOADS = {
     "events": [b'{"event_id":1,"type":" A","amount":1.5e3,"client":{"build":7}}', b"[1]", b"{}x"],
@@ -67,7 +67,7 @@ PAYLOADS = {
     ],
     "probes": [frame_bytes([]), frame_bytes([-32768, 32767]), frame_bytes([1], version=2)],
 }
-MANGLED_NUMBERS = [None, "", "-1", "+9", " 9", "9\n", "٩", "1e3", "1" * 130, "1" * 1000]
+MANGLED_NUMBERS = [None, "", "-1", "+9", " 9", "9\n", "\u0669", "1e3", "1" * 130, "1" * 1000]
 
 
 def _with_repeats(rng, rows):

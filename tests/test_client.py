@@ -54,9 +54,9 @@ def test_an_iterator_that_expires_before_the_first_record_at_latest_is_a_possibl
 
 
 def test_a_failed_fetch_keeps_the_position_and_backs_off(pauses):
-    twice = [ServiceError("throttled")] * 2
+    twice = [ServiceError("busy")] * 2
     client = StubClient({"a": [1, 2, 3]}, faults={"a/0": twice, "a/2": twice})
-    assert outline(read(client)) == ["throttled", "throttled", [1, 2], "throttled", "throttled", [3]]
+    assert outline(read(client)) == ["busy", "busy", [1, 2], "busy", "busy", [3]]
     assert client.seeks == [OLDEST]
     assert pauses == [0.5] * 4
 

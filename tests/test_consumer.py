@@ -66,7 +66,8 @@ def test_latest_is_resolved_once_and_consumers_do_not_disturb_each_other(spark,
 def test_a_new_epoch_starts_from_rewound_checkpoints(spark, folder):
     source, consumer = land_numbers(folder, 1, 2, 3), consumer_in(spark, folder)
     consumer.drain(source)
-    consumer.checkpoint_store.commit(consumer.checkpoints().withColumn("checkpoint_seq", F.lit("1")))
+    rewound = consumer.checkpoints().withColumn("checkpoint_seq", F.lit("1"))
+    consumer.checkpoint_store.commit(rewound)
     consumer.begin_epoch(frame(spark, "log_records", []))
     consumer.drain(source)
     assert written(consumer, "epoch") == [(0, 1), (0, 2), (0, 3), (1, 2), (1, 3)]

@@ -28,8 +28,9 @@ def test_keys_compare_like_their_numbers(spark, numbers):
 
 
 def test_only_plain_digits_get_a_key(spark):
-    invalid = [None, "", "12x", "12\n", " 1", "-1", "+1", "٩", "1" * 1000]
-    keys = evaluate(spark, "string", ["000", "01", "10", *invalid], sequence.checked_sequence_key("x"))
+    invalid = [None, "", "12x", "12\n", " 1", "-1", "+1", "\u0669", "1" * 1000]
+    texts = ["000", "01", "10", *invalid]
+    keys = evaluate(spark, "string", texts, sequence.checked_sequence_key("x"))
     assert keys == ["000", "0011", "00210"] + [None] * len(invalid)
 
 
@@ -61,7 +62,7 @@ def test_text_is_strict_utf8(spark):
     corrupt = [b"\xc3\x28", b"\xed\xa0\x80", b"\xc0\xaf", b"a\xe2\x82"]
     inputs = [b"\xc3\xa9", b"", b"\xef\xbb\xbf\x00 ", None, *corrupt]
     texts = evaluate(spark, "binary", inputs, payloads.payload_text("x"))
-    assert texts == ["é", "", "﻿\x00 ", None, None, None, None, None]
+    assert texts == ["\u00e9", "", "\ufeff\x00 ", None, None, None, None, None]
 
 
 def test_base64_has_no_line_breaks(spark):

@@ -15,10 +15,11 @@ from shardtide.plans.common_sql import CONSUMER_RECORD, DELIVERY, RECORD, RECORD
 from shardtide.sources.tables import Tables
 from tests.helpers import NOON, assert_matches_sql, frame, land, query, rows, values
 
+FIRST_DELAY_MS = "greatest(arg_min(epoch_us(logged_ts) - epoch_us(emitted_ts), log_pos), 0) // 1000"
 EXAMPLES = f"""
 WITH {STEPS}
 SELECT {CONSUMER_RECORD}, arg_min(kind, log_pos) = 'fail' AS failed,
-       greatest(arg_min(epoch_us(logged_ts) - epoch_us(emitted_ts), log_pos), 0) // 1000 AS answer_ms
+       {FIRST_DELAY_MS} AS answer_ms
 FROM (FROM steps QUALIFY epoch = min(epoch) OVER (PARTITION BY {CONSUMER_RECORD}))
 SEMI JOIN log_records USING ({RECORD})
 WHERE kind IN ('ack', 'fail')
@@ -74,7 +75,8 @@ def assert_hot_keys(found, exact):
 def test_hot_keys_are_within_their_bounds(spark, data_dir):
     _, exact = query(
         data_dir,
-        """SELECT stream_name, partition_key, count(*), sum(count(*)) OVER (PARTITION BY stream_name)
+        """SELECT stream_name, partition_key, count(*),
+                  sum(count(*)) OVER (PARTITION BY stream_name)
            FROM log_records GROUP BY stream_name, partition_key""",
     )
     assert_hot_keys(insights.approx_hot_keys(spark, data_dir), {row[:2]: row[2:] for row in exact})
@@ -104,7 +106,7 @@ def test_latency_quantiles_are_within_their_rank_bounds(spark, data_dir):
         data_dir,
         f"""WITH {STEPS}
             SELECT consumer, stream_name,
-                   greatest(arg_min(epoch_us(logged_ts) - epoch_us(emitted_ts), log_pos), 0) // 1000
+                   {FIRST_DELAY_MS}
             FROM steps WHERE kind = 'ack' GROUP BY {DELIVERY} ORDER BY ALL""",
     )
     latencies = defaultdict(list)
@@ -232,7 +234,8 @@ def test_hourly_activity_counts_repeated_rows_once(spark, data_dir):
                count_if(kind = 'fail') AS fails, count_if(kind = 'commit') AS commits
         FROM (SELECT *, arrival_ts AS moment, 'record' AS kind FROM log_records
               UNION BY NAME SELECT *, logged_ts AS moment FROM deliveries
-              UNION BY NAME SELECT *, committed_ts AS moment, 'commit' AS kind FROM checkpoint_commits)
+              UNION BY NAME SELECT *, committed_ts AS moment, 'commit' AS kind
+              FROM checkpoint_commits)
         WHERE moment IS NOT NULL AND kind NOT IN ('emit', 'retry') GROUP BY ALL"""
     assert_matches_sql(activity, data_dir, counted)
     scores = values(health.shard_anomalies(activity, tables["fetch_status"]), "score")

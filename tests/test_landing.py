@@ -56,7 +56,8 @@ def test_runs_against_a_faulty_service_land_every_record_once(spark, folder):
 
     def ingest(shards, faults):
         log.ingest(RemoteService(lambda: StubClient(shards, ["closed"], faults), options), streams)
-        return rows(log.status.last_run(), "shard_id", "last_sequence_number", "fetch_error", "pages")
+        status = log.status.last_run()
+        return rows(status, "shard_id", "last_sequence_number", "fetch_error", "pages")
 
     shards = {"busy": [8, 9, 10, 11, 12, 13], "closed": [1], "down": [5]}
     faults = {"busy/2": [IteratorExpired()], "down/0": [ServiceError("unavailable")] * 2}

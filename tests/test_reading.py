@@ -111,7 +111,7 @@ def test_every_file_of_the_ordered_log_is_in_shard_order(spark, folder, large_in
 
 
 def test_equal_keys_reach_the_worker_that_they_were_assigned(spark):
-    keyed = [record(n, key=f"k{n % 20}", shard=f"s-{n % 3}", stream=f"t{n % 7}") for n in range(200)]
+    keyed = [record(n, key=f"k{n % 20}", shard=f"s{n % 3}", stream=f"t{n % 7}") for n in range(200)]
     routed = routing.group_by_key(routing.assign_workers(frame(spark, "log_records", keyed), 5), 5)
     places = set(rows(routed, "partition_key", "worker", F.spark_partition_id()))
     assert len(places) == 20

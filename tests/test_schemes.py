@@ -118,7 +118,8 @@ def test_frames_of_the_sample_tables(spark, sample_dir):
 
 
 def test_frame_corner_cases_and_mutations(spark, folder):
-    corners = [None, b"", frame_bytes([]), frame_bytes([-32768] * 65535), frame_bytes([], version=0)]
+    longest = frame_bytes([-32768] * 65535)
+    corners = [None, b"", frame_bytes([]), longest, frame_bytes([], version=0)]
     write_log(folder, "frame", [*corners, *mutations(frame_bytes([5, -7]), range(3), 300)])
     assert_decodes_like(spark, decoding.decode_binary_frames, expected_frame, folder, "frame")
 

@@ -75,7 +75,8 @@ def test_the_hot_key_of_a_join_is_split_even_between_aggregations(spark, skewed,
 
 
 def test_a_side_that_turns_out_small_is_broadcast_without_a_shuffle(skewed, large_input_plans):
-    plan = executed_plan(skew.join_groups(skewed, skewed.groupBy("g").count(), ["g"]).where("id < 9"))
+    joined = skew.join_groups(skewed, skewed.groupBy("g").count(), ["g"])
+    plan = executed_plan(joined.where("id < 9"))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 

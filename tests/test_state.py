@@ -173,13 +173,15 @@ def test_migration_of_odd_nodes_quarantines_the_corrupt_and_can_be_repeated(spar
         ("/p/c/s/cleared/state", good, NOON),
     ]
     land(folder, "state_nodes", nodes)
-    land(folder, "checkpoint_commits", [("c", "s", shard, "", 1, NOON) for shard in ("cleared", "y")])
+    cleared = [("c", "s", shard, "", 1, NOON) for shard in ("cleared", "without a node")]
+    land(folder, "checkpoint_commits", cleared)
 
     migrated = checkpointing.migrate_legacy_state(spark, folder, folder)
     assert rows(migrated) == list(expected_migration(folder))
     assert set(values(report(spark, folder, "corrupt_state_nodes"), "node_body")) == set(corrupt)
     checkpointing.migrate_legacy_state(spark, folder, folder)
-    assert values(CheckpointStore(spark, folder).history(), "checkpoint_seq") == ["", "", "007", "3"]
+    history = CheckpointStore(spark, folder).history()
+    assert values(history, "checkpoint_seq") == ["", "", "007", "3"]
 
 
 def test_exported_nodes_import_as_the_same_checkpoints(spark):

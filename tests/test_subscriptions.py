@@ -70,6 +70,17 @@ def test_live_consumers_hold_their_place_between_polls(spark, folder):
     ]
 
 
+def test_each_subscription_fetches_with_its_own_record_limit(spark, folder):
+    limits = {"small": 1, "large": 2}
+    subscriptions = [(name, "s", "TRIM_HORIZON", None, limit) for name, limit in limits.items()]
+    subscribers = subscribers_in(spark, folder, subscriptions)
+    one_fetch = RemoteService(lambda: StubClient({"a": [1, 2, 3]}), FetchOptions(max_pages=1))
+    live = LiveSubscribers(subscribers, one_fetch)
+    live.refresh_shards()
+    live.poll()
+    assert dict(rows(subscribers.progress(), "consumer", "acked")) == limits
+
+
 def test_an_idle_consumer_backs_off_and_remembers_a_possible_gap(spark, folder, monkeypatch):
     pauses = []
     monkeypatch.setattr("shardtide.streaming.subscriptions.sleep", pauses.append)
