@@ -7,7 +7,7 @@ number with no open one below it. All functions here take the rows of `record_st
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardtide.functions.sequence import is_after, sequence_key
@@ -25,6 +25,16 @@ def _keyed(status: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def _open_key(settled: Column) -> Column:
+    return F.when(~settled, F.col("seq_key"))
+
+
+def _highest_below(barrier: str) -> Column:
+    """Aggregate: the highest number whose key is below the barrier, if there is one, or of all."""
+    is_below = F.col(barrier).isNull() | (F.col("seq_key") < F.col(barrier))
+    return F.max_by("sequence_number", F.when(is_below, F.col("seq_key")))
+
+
 def _number_runs(status: DataFrame, *columns: str) -> DataFrame:
     """Add `run`, the count of open deliveries at or below each one.
 
@@ -46,17 +56,32 @@ def shard_frontiers(status: DataFrame) -> DataFrame:
     `emitted` counts its deliveries, `open_records` the open ones, and `held_back` the settled
     ones above the frontier.
     """
-    key, settled = F.col("seq_key"), F.col("settled")
-    open_key = F.when(~settled, key)
-    marked = with_group_totals(_keyed(status), SHARD_EPOCH, barrier=F.min(open_key))
-    passed = F.col("barrier").isNull() | (key < F.col("barrier"))
+    settled = F.col("settled")
+    marked = with_group_totals(_keyed(status), SHARD_EPOCH, barrier=F.min(_open_key(settled)))
     return marked.groupBy(*SHARD_EPOCH).agg(
-        F.max_by("sequence_number", F.when(passed, key)).alias("frontier"),
-        F.min_by("sequence_number", open_key).alias("lowest_open"),
+        _highest_below("barrier").alias("frontier"),
+        F.min_by("sequence_number", _open_key(settled)).alias("lowest_open"),
         F.count("*").alias("emitted"),
         F.count_if(~settled).alias("open_records"),
-        F.count_if(settled & ~passed).alias("held_back"),
+        F.count_if(settled & (F.col("seq_key") > F.col("barrier"))).alias("held_back"),
+    )
+
+
+def frontier_moves(status: DataFrame, epochs: DataFrame) -> DataFrame:
+    """For each of `epochs`, the frontier before and after the changes of `apply_signals`."""
+    settled, was_settled = F.col("settled"), F.col("was_settled")
+    marked = with_group_totals(
+        _keyed(status, "was_settled"),
+        SHARD_EPOCH,
+        old_barrier=F.min(_open_key(was_settled)),
+        new_barrier=F.min(_open_key(settled)),
+    )
+    moves = marked.groupBy(*SHARD_EPOCH).agg(
+        _highest_below("old_barrier").alias("frontier_before"),
+        _highest_below("new_barrier").alias("frontier_after"),
+        F.count_if(settled & ~was_settled).alias("newly_settled"),
     )
+    return epochs.join(moves, SHARD_EPOCH, "left").drop("epoch").fillna(0)
 
 
 def restart_report(status: DataFrame, epochs: DataFrame) -> DataFrame:

@@ -96,16 +96,16 @@ def fetched_records(pages: DataFrame, positions: DataFrame) -> DataFrame:
     return rank(first_copies(fresh, RECORD), SHARD, order, "fetch_rank")
 
 
-def new_records(pages: DataFrame, landed: DataFrame) -> DataFrame:
+def new_records(pages: DataFrame, landed: DataFrame, used_positions: DataFrame) -> DataFrame:
     """The valid records of `pages` that are not in `landed`, with the `page_id` that gave each.
 
-    Their `fetch_pos` continues above the shard's earlier ones, in the order received.
+    Their `fetch_pos` continues, in the order received, above the shard's in `used_positions`.
     """
     offered = reusable(first_copies(valid_entries(pages), RECORD))
     # The log is far larger than one run, so it is matched against the run, not the reverse.
     known = landed.select(*RECORD).join(offered, RECORD, "left_semi").distinct()
     fresh = rank(offered.join(known, RECORD, "left_anti"), SHARD, [COPY_ORDER], "received")
-    last_positions = landed.groupBy(*SHARD).agg(F.max("fetch_pos").alias("last_pos"))
+    last_positions = used_positions.groupBy(*SHARD).agg(F.max("fetch_pos").alias("last_pos"))
     return join_groups(fresh, last_positions, SHARD, "left").select(
         *RECORD,
         "partition_key",

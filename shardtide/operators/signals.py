@@ -7,9 +7,8 @@ from shardtide.errors import require_none
 from shardtide.functions.identifiers import message_sequence_number, message_shard_id
 from shardtide.functions.sequence import is_sequence_number
 from shardtide.operators.deliveries import ACKED, EXHAUSTED, RETRY_QUEUED, is_settled, kind_is
-from shardtide.operators.frontier import shard_frontiers
 from shardtide.options import RETRY_LIMIT
-from shardtide.schemas import CONSUMER_RECORD, CONSUMER_SHARD, DELIVERY, SHARD_EPOCH
+from shardtide.schemas import CONSUMER_RECORD, DELIVERY
 
 
 def parse_signals(signals: DataFrame, strict: bool = False) -> DataFrame:
@@ -50,7 +49,8 @@ def apply_signals(
 ) -> DataFrame:
     """The status of each delivery after the parsed signals, taken in `signal_id` order.
 
-    Message ids name no epoch, so `status` must hold only one epoch per consumer and shard.
+    `was_settled` says whether it had settled before them. Message ids name no epoch, so `status`
+    must hold only one epoch per consumer and shard.
     """
     answers = signals.groupBy(*CONSUMER_RECORD).agg(
         F.min_by(kind_is("fail"), "signal_id").alias("fails_first"),
@@ -63,24 +63,5 @@ def apply_signals(
         .otherwise(RETRY_QUEUED)
     )
     return status.join(answers, CONSUMER_RECORD, "left").select(
-        *DELIVERY, new_status.alias("status"), "retries"
-    )
-
-
-def frontier_moves(before: DataFrame, after: DataFrame, epochs: DataFrame) -> DataFrame:
-    """For each of `epochs`, the frontier under two states of the same deliveries."""
-
-    def frontiers(status: DataFrame, when: str) -> DataFrame:
-        return shard_frontiers(status).select(
-            *SHARD_EPOCH,
-            F.col("frontier").alias(f"frontier_{when}"),
-            F.col("open_records").alias(f"open_{when}"),
-        )
-
-    newly_settled = F.coalesce(F.col("open_before") - F.col("open_after"), F.lit(0))
-    return (
-        epochs.join(frontiers(before, "before"), SHARD_EPOCH, "left")
-        .join(frontiers(after, "after"), SHARD_EPOCH, "left")
-        .withColumn("newly_settled", newly_settled)
-        .select(*CONSUMER_SHARD, "frontier_before", "frontier_after", "newly_settled")
+        *DELIVERY, new_status.alias("status"), "retries", is_settled().alias("was_settled")
     )

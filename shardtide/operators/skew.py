@@ -17,9 +17,17 @@ HOT_GROUP_ROWS = 200_000
 _SAMPLED_ROWS_OF_A_HOT_GROUP = 20
 
 
+def _small_input_bytes(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether every table behind `rows` is known to be too small for skew to matter."""
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
+    limit = _small_input_bytes(rows)
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (tables.apply(index).computeStats().sizeInBytes() for index in range(tables.size()))
     return all(size < limit for size in sizes)
@@ -43,9 +51,11 @@ def join_groups(
     """
     if is_small(rows):
         return rows.join(per_group, on, how)
+    if _estimated_bytes(per_group) >= _small_input_bytes(rows):
+        per_group = materialize(per_group)
     digest = F.xxhash64(*on).alias("_digest")
-    per_group = materialize(per_group).select("*", digest)
-    return rows.select("*", digest).join(per_group, ["_digest", *on], how).drop("_digest")
+    joined = rows.select("*", digest).join(per_group.select("*", digest), ["_digest", *on], how)
+    return joined.drop("_digest")
 
 
 def with_group_totals(rows: DataFrame, group: list[str], **totals: Column) -> DataFrame:

@@ -41,8 +41,6 @@ class ConsumerOptions:
             A hot key then sets the pace of every batch; otherwise records are spread evenly.
         max_batch_bytes: Cap on the input of one micro-batch. By default it grows with the
             number of workers.
-        remembered_batches: How many batches back a repeated record is recognised. An older
-            repeat is processed again. By default all batches count.
     """
 
     initial_position: str = LATEST
@@ -51,7 +49,6 @@ class ConsumerOptions:
     task_count: int | None = None
     route_by_key: bool = False
     max_batch_bytes: int | None = None
-    remembered_batches: int | None = None
 
     def __post_init__(self) -> None:
         if self.initial_position not in INITIAL_POSITIONS:
@@ -61,7 +58,7 @@ class ConsumerOptions:
             )
         for name in ("retry_limit", "checkpoint_interval_ms"):
             require_at_least(name, getattr(self, name), MINIMUMS[name])
-        for name in ("task_count", "max_batch_bytes", "remembered_batches"):
+        for name in ("task_count", "max_batch_bytes"):
             if getattr(self, name) is not None:
                 require_at_least(name, getattr(self, name), 1)
 

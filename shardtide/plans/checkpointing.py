@@ -74,7 +74,7 @@ def commit_late_signals(
     write_report(signals.unusable_signals(late, before), state, "unusable_signals")
 
     after = signals.apply_signals(before, late)
-    moves = materialize(signals.frontier_moves(before, after, inputs.current_epochs()))
+    moves = materialize(frontier.frontier_moves(after, inputs.current_epochs()))
     moved = moves.where(~F.col("frontier_after").eqNullSafe(F.col("frontier_before")))
     store = _open_store(spark, inputs, state)
     store.commit(checkpoints.frontier_checkpoints(moved, "frontier_after"))

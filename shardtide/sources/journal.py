@@ -61,9 +61,13 @@ class Journal:
         """Whether that batch has been published."""
         return bool(matching_paths(self.spark, f"{self.path}/{BATCH}={number}"))
 
+    def last_number(self) -> int | None:
+        """The highest batch number, if there is a batch."""
+        return max(self.batches(), default=None)
+
     def next_number(self) -> int:
         """One more than the highest batch number; 1 at first."""
-        return max(self.batches(), default=0) + 1
+        return (self.last_number() or 0) + 1
 
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[Draft]:
@@ -93,6 +97,10 @@ class Journal:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*schema.names)
 
+    def read_batch(self, table: str, schema: Schema, number: int | None) -> DataFrame:
+        """A table's rows in one batch; no rows if `number` is None."""
+        return self.read(table, schema, [] if number is None else [number]).drop(BATCH)
+
 
 class UpsertTable:
     """A table with one row per key, kept as a journal of its changes.

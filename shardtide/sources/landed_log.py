@@ -9,6 +9,7 @@ from shardtide.operators.records import distinct_records
 from shardtide.operators.shards import listed_shards
 from shardtide.schemas import SHARD, TABLES
 from shardtide.sources.journal import BATCH, Journal
+from shardtide.sources.ledger import Ledger
 from shardtide.sources.service import Service
 
 _PAGE = "stream_name string, shard_id string, page_id bigint"
@@ -41,7 +42,7 @@ class FetchStatusTable:
 
     def last_run(self) -> DataFrame:
         """The latest batch. It is enough to resume from, since each run carries every shard on."""
-        return self._journal.read("runs", _STATUS, self._journal.batches()[-1:]).drop(BATCH)
+        return self._journal.read_batch("runs", _STATUS, self._journal.last_number())
 
     def advance(self, pages: DataFrame) -> None:
         """Add the positions after these pages as the next run."""
@@ -55,13 +56,15 @@ class LandedLog:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._journal = Journal(spark, f"{path}/runs")
+        self._ledger = Ledger(self._journal, "records", _RECORDS, SHARD, maxima=["fetch_pos"])
         self.status = FetchStatusTable(spark, f"{path}/status")
 
     def start_from(self, records: DataFrame) -> "LandedLog":
         """Fill a new log with a copy of existing records. A log that is in use stays as it is."""
         if not self._journal.batches():
-            with self._journal.publish() as draft:
-                draft.write("records", distinct_records(records))
+            copies = distinct_records(records).withColumn("page_id", F.lit(None).cast("bigint"))
+            with self._journal.publish(1) as draft:
+                self._ledger.record(draft, copies, last_batch=None)
         return self
 
     @property
@@ -82,16 +85,22 @@ class LandedLog:
         return self._journal.read("failures", _FAILURES).drop(BATCH)
 
     def merge(self, pages: DataFrame) -> None:
-        """Add one run of pages, whole or not at all. Merging pages again changes nothing."""
-        page = [*SHARD, "page_id"]
+        """Add one run of pages, whole or not at all. Merging pages again changes nothing.
+
+        Of the log, only the runs that the pages overlap are read.
+        """
+        last_run, page = self._journal.last_number(), [*SHARD, "page_id"]
+        overlapped = self._ledger.near(landing.valid_entries(pages), last_run)
+        records = landing.new_records(pages, overlapped, self._ledger.spans(last_run))
         rejected = landing.rejected_entries(pages)
-        additions = {
-            "records": landing.new_records(pages, self.records()),
-            "quarantine": rejected.join(self.quarantine(), [*page, "place"], "left_anti"),
-            "failures": landing.failed_pages(pages).join(self.failures(), page, "left_anti"),
-        }
-        with self._journal.publish() as draft:
-            written = [draft.write(table, rows) for table, rows in additions.items()]
+        rejected = rejected.join(self.quarantine(), [*page, "place"], "left_anti")
+        failed = landing.failed_pages(pages).join(self.failures(), page, "left_anti")
+        with self._journal.publish((last_run or 0) + 1) as draft:
+            written = [
+                self._ledger.record(draft, records, last_run),
+                draft.write("quarantine", rejected),
+                draft.write("failures", failed),
+            ]
             if all(rows.isEmpty() for rows in written):
                 draft.abandon()
 

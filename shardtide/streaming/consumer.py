@@ -15,15 +15,10 @@ from shardtide.operators.schemes import KEYED_SCHEME, Scheme
 from shardtide.operators.skew import join_groups
 from shardtide.options import ConsumerOptions
 from shardtide.schemas import LATEST, RECORD, SHARD
-from shardtide.sources.journal import BATCH, Journal
+from shardtide.sources.journal import Journal
+from shardtide.sources.ledger import Ledger
 from shardtide.sources.state import CheckpointStore, ShardListStore
-from shardtide.sources.tables import (
-    BATCH_BYTES_PER_TASK,
-    as_struct,
-    read_table_or_empty,
-    stream_table,
-)
-from shardtide.streaming.ledger import Ledger
+from shardtide.sources.tables import BATCH_BYTES_PER_TASK, read_table_or_empty, stream_table
 from shardtide.streaming.output import ConsumerOutput
 from shardtide.streaming.queries import DRAIN, every, for_each_batch
 
@@ -68,6 +63,9 @@ class Consumer:
         self._home = f"{state}/consumer-{quote(name, safe='')}"
         self._epochs = Journal(spark, f"{self._home}/epochs")
         self._runs = Journal(spark, f"{self._home}/runs")
+        self._handled = Ledger(self.output.journal, "handled", _HANDLED, SHARD)
+        if self.output.journal.has(0) and not self._epochs.has(0):
+            raise ValueError(f"{output} is the output of another consumer or state folder")
 
     def checkpoints(self) -> DataFrame:
         """This consumer's checkpoints in force."""
@@ -103,12 +101,12 @@ class Consumer:
             listing: The current shards. If given, they replace the stored shard lists.
             drain: Whether to stop at the present end of the stream.
         """
-        if not self._epochs.batches():
+        if not self._epochs.has(0):
             self.begin_epoch(landed)
         if listing is not None:
             subscriptions = listing.select(F.lit(self.name).alias("consumer"), "stream_name")
             self.shard_lists.refresh(subscriptions.distinct(), listing)
-        epoch, run = self._epochs.batches()[-1], self._runs.mark()
+        epoch, run = self._epochs.last_number(), self._runs.mark()
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             number = epoch * _BATCHES_PER_EPOCH + batch_id
@@ -136,9 +134,8 @@ class Consumer:
 
     def _deliver(self, batch: DataFrame, number: int, run: int) -> None:
         epoch, batch_id = divmod(number, _BATCHES_PER_EPOCH)
-        remembered = min(batch_id, self.options.remembered_batches or batch_id)
-        ledger = self._ledger(range(number - remembered, number))
-        fresh = self._route(self._unhandled(self._after_start(batch, epoch), ledger))
+        last_batch = number - 1 if batch_id else None
+        fresh = self._route(self._unhandled(self._after_start(batch, epoch), last_batch))
         context = {
             "consumer": F.lit(self.name),
             "epoch": F.lit(epoch),
@@ -147,32 +144,29 @@ class Consumer:
         }
         with self.output.journal.publish(number) as draft:
             first_pos = batch_id * _POSITIONS_PER_BATCH
-            ledger.record(draft, self.output.deliver(draft, fresh.withColumns(context), first_pos))
+            settled = self.output.deliver(draft, fresh.withColumns(context), first_pos)
+            self._handled.record(draft, settled, last_batch)
 
     def _commit(self, number: int) -> None:
-        spans = self._ledger([number]).spans()
+        spans = self._handled.spans(number).where(F.col("last_batch") == number)
         reached = spans.withColumns({"consumer": F.lit(self.name), "checkpoint_seq": F.col("high")})
         self.checkpoint_store.commit(reached, forward_only=True)
 
-    def _ledger(self, batches: range | list[int]) -> Ledger:
-        return Ledger(self.output.journal, batches, SHARD, as_struct(_HANDLED))
-
     def _after_start(self, batch: DataFrame, epoch: int) -> DataFrame:
-        starts = self._epochs.read("starts", _STARTS, [epoch]).drop(BATCH)
+        starts = self._epochs.read_batch("starts", _STARTS, epoch)
         return (
             join_groups(batch, starts, SHARD, "left")
             .where(is_after("sequence_number", "start_after"))
             .drop("start_after")
         )
 
-    @staticmethod
-    def _unhandled(batch: DataFrame, ledger: Ledger) -> DataFrame:
+    def _unhandled(self, batch: DataFrame, last_batch: int | None) -> DataFrame:
         """The rows whose record no earlier batch has handled.
 
         Copies from raw pages may differ, and the one received first counts. If that one turns up
         after a later copy, it is delivered as a correction.
         """
-        handled = ledger.near(batch)
+        handled = self._handled.near(batch, last_batch)
         is_handled = [batch[column] == handled[column] for column in RECORD]
         if COPY_ORDER in batch.columns:
             is_handled.append(handled[COPY_ORDER] <= batch[COPY_ORDER])

@@ -10,8 +10,8 @@ from shardtide.functions.columns import is_true
 from shardtide.operators.deliveries import kind_is
 from shardtide.schemas import DELIVERY, SHARD_EPOCH, SIGNAL, TABLES
 from shardtide.scratch import materialize
-from shardtide.sources.journal import BATCH, DELETED, Journal, UpsertTable
-from shardtide.streaming.ledger import Ledger
+from shardtide.sources.journal import DELETED, Journal, UpsertTable
+from shardtide.sources.ledger import Ledger
 from shardtide.streaming.queries import EVERY_MINUTE, Trigger, for_each_batch
 
 
@@ -36,6 +36,7 @@ class TimeoutWatch:
         self.alerts = UpsertTable(spark, output, TABLES["deliveries"], SIGNAL)
         self._state = state
         self._journal = Journal(spark, f"{state}/waits")
+        self._answers = Ledger(self._journal, "answers", TABLES["deliveries"], SHARD_EPOCH)
         self._timeout = timeout
 
     def start(self, deliveries: DataFrame, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
@@ -44,28 +45,25 @@ class TimeoutWatch:
 
     def close_waits(self) -> None:
         """At the end of the input, raise the alerts of the hand-overs that still had time."""
-        self.alerts.upsert(self._waiting())
+        self.alerts.upsert(self._waiting(self._journal.last_number()))
 
-    def _waiting(self) -> DataFrame:
-        last_batch = self._journal.batches()[-1:]
-        return self._journal.read("waiting", TABLES["deliveries"], last_batch).drop(BATCH)
+    def _waiting(self, batch_id: int | None) -> DataFrame:
+        return self._journal.read_batch("waiting", TABLES["deliveries"], batch_id)
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self._journal.batches()
-        if batch_id in earlier:
+        if self._journal.has(batch_id):
             return
+        last_batch = batch_id - 1 if batch_id else None
         handed_over = batch.where(kind_is("emit", "retry"))
-        answers = batch.where(kind_is("ack", "fail")).select(*DELIVERY, "log_pos", "logged_ts")
-        ledger = Ledger(self._journal, earlier, SHARD_EPOCH, answers.schema)
         stream_time = batch.agg(F.max("logged_ts")).scalar()
         is_overdue = is_true(F.col("logged_ts") + self._timeout < stream_time)
 
         # The alerts are written before the state, so a crash in between only repeats them.
         with self._journal.publish(batch_id) as draft:
-            answers = ledger.record(draft, answers)
+            answers = self._answers.record(draft, batch.where(kind_is("ack", "fail")), last_batch)
             unanswered = self._join_answers(
-                handed_over.unionByName(self._waiting()),
-                answers.union(ledger.near(handed_over)),
+                handed_over.unionByName(self._waiting(last_batch)),
+                answers.union(self._answers.near(handed_over, last_batch)),
                 "left_anti",
             )
             unanswered = materialize(unanswered.distinct().withColumn("is_overdue", is_overdue))

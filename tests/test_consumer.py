@@ -61,6 +61,8 @@ def test_latest_is_resolved_once_and_consumers_do_not_disturb_each_other(spark,
     tail.drain(source)
     assert written(tail) == [(2, 1), (2, 6)]
     assert rows(other.checkpoints()) == [("other", "s", "shard-1", "5")]
+    with pytest.raises(ValueError, match="another consumer"):
+        Consumer(spark, "intruder", other.output.journal.path, f"{folder}/state")
 
 
 def test_a_new_epoch_starts_from_rewound_checkpoints(spark, folder):

@@ -9,14 +9,13 @@ import pytest
 from shardtide.plans import monitoring
 from shardtide.plans.catalog import defining_sql
 from shardtide.schemas import SHARD
-from shardtide.sources.journal import Journal, UpsertTable
+from shardtide.sources.journal import UpsertTable
 from shardtide.sources.tables import Tables
 from shardtide.streaming import monitors
 from shardtide.streaming.frontier_tracker import FrontierTracker
-from shardtide.streaming.ledger import Ledger
 from shardtide.streaming.queries import DRAIN
 from shardtide.streaming.timeouts import TimeoutWatch
-from tests.helpers import NOON, assert_matches_sql, frame, land, record, rows, trace, values
+from tests.helpers import NOON, assert_matches_sql, land, record, rows, trace, values
 
 
 def forget_last_commit(work_dir):
@@ -90,16 +89,3 @@ def test_a_lateness_bound_ignores_older_rows(spark, folder):
     counted = [NOON + timedelta(minutes=n) for n in (0, 59, 60, 61)]
     assert values(table.current(), "minute_start") == counted
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
-
-
-def test_a_ledger_reads_only_the_batches_that_overlap(spark, folder):
-    def numbers(*numbered, shard="shard-1"):
-        return frame(spark, "log_records", [record(number, shard=shard) for number in numbered])
-
-    journal = Journal(spark, folder)
-    ledger = Ledger(journal, [1, 2, 3], SHARD, numbers().schema)
-    for batch in (numbers(1, 9), numbers(10, 20), numbers(15, shard="shard-2")):
-        with journal.publish() as draft:
-            ledger.record(draft, batch)
-    assert values(ledger.near(numbers(15, 30)), "sequence_number") == ["10", "20"]
-    assert ledger.near(numbers(21, 30)).inputFiles() == []
