@@ -7,8 +7,8 @@ from shardtide.functions.columns import empty_as_null
 from shardtide.functions.payloads import payload_bytes
 from shardtide.functions.sequence import is_after, lowest, sequence_key
 from shardtide.functions.times import elapsed_ms
-from shardtide.operators.deliveries import ACKED, is_settled
-from shardtide.operators.ordered import previous, running_count, running_max, scan
+from shardtide.operators.deliveries import ACKED, SLICE, across_epochs, is_settled
+from shardtide.operators.ordered import previous, running_count, running_max, scan, scan_in_one_task
 from shardtide.operators.records import distinct_records
 from shardtide.operators.skew import join_groups, reusable
 from shardtide.schemas import CONSUMER_RECORD, CONSUMER_SHARD, DELIVERY, RECORD, SHARD, SHARD_EPOCH
@@ -43,8 +43,7 @@ def lost_records(records: DataFrame, checkpoints: DataFrame, status: DataFrame)
 def duplicate_processing(status: DataFrame) -> DataFrame:
     """The records that a consumer acked in more than one epoch."""
     return (
-        status.where(F.col("status") == ACKED)
-        .groupBy(*CONSUMER_RECORD)
+        across_epochs(status.where(F.col("status") == ACKED))
         .agg(
             F.count("*").cast("int").alias("times_acked"),
             F.min("epoch").alias("first_epoch"),
@@ -53,6 +52,7 @@ def duplicate_processing(status: DataFrame) -> DataFrame:
             F.max_by("settled_ts", "epoch").alias("last_ack_ts"),
         )
         .where(F.col("times_acked") > 1)
+        .drop(SLICE)
     )
 
 
@@ -96,27 +96,18 @@ def restart_history(status: DataFrame) -> DataFrame:
     `repeated` counts its deliveries that an earlier epoch had emitted already. `pause_ms` is the
     time from the previous epoch's last emit or settling row to this one's first emit.
     """
-    status = reusable(status.select(*DELIVERY, "emitted_ts", "settled_ts"))
-    firsts = (
-        status.groupBy(*CONSUMER_RECORD)
-        .agg(F.min("epoch").alias("epoch"))
-        .groupBy(*SHARD_EPOCH)
-        .agg(F.count("*").alias("first_time"))
+    numbered = scan_in_one_task(
+        status, ["sequence_number", *CONSUMER_SHARD, SLICE], ["epoch"], last_epoch=previous("epoch")
     )
-    epochs = status.groupBy(*SHARD_EPOCH).agg(
+    epochs = numbered.groupBy(*SHARD_EPOCH).agg(
         F.min("emitted_ts").alias("started_ts"),
         F.max(F.greatest("emitted_ts", "settled_ts")).alias("ended_ts"),
         F.count("*").alias("emitted"),
         F.count_if(F.col("settled_ts").isNull()).alias("left_open"),
+        F.count("last_epoch").alias("repeated"),
     )
-    return (
-        scan(epochs, CONSUMER_SHARD, ["epoch"], stopped_ts=previous("ended_ts"))
-        .join(firsts, SHARD_EPOCH, "left")
-        .select(
-            *epochs.columns,
-            (F.col("emitted") - F.coalesce("first_time", F.lit(0))).alias("repeated"),
-            elapsed_ms("stopped_ts", "started_ts").alias("pause_ms"),
-        )
+    return scan(epochs, CONSUMER_SHARD, ["epoch"], stopped_ts=previous("ended_ts")).select(
+        *epochs.columns, elapsed_ms("stopped_ts", "started_ts").alias("pause_ms")
     )
 
 
@@ -229,7 +220,7 @@ def _place_among_commits(commits: DataFrame, status: DataFrame) -> DataFrame:
         F.col("committed_ts").alias("start_ts"),
         F.col("committed_ts").alias("end_ts"),
     )
-    spans = status.groupBy(*CONSUMER_RECORD).agg(
+    spans = across_epochs(status).agg(
         F.min("emitted_ts").alias("start_ts"), F.min("settled_ts").alias("end_ts")
     )
     # At equal times a record, which has no commit id, sorts before the commits.

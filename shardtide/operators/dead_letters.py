@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardtide.operators.deliveries import ACKED, EXHAUSTED
+from shardtide.operators.deliveries import ACKED, EXHAUSTED, across_epochs
 from shardtide.operators.processing import Processor, process_with_retry
 from shardtide.operators.records import attach_records
 from shardtide.operators.schemes import ERROR
@@ -31,7 +31,7 @@ def dead_letters(status: DataFrame, records: DataFrame) -> DataFrame:
 def never_processed(status: DataFrame, records: DataFrame) -> DataFrame:
     """One dead letter per consumer and record that was exhausted and is acked in no epoch."""
     skipped = (
-        status.groupBy(*CONSUMER_RECORD)
+        across_epochs(status)
         .agg(*(F.bool_or(F.col("status") == name).alias(name) for name in (ACKED, EXHAUSTED)))
         .where(F.col(EXHAUSTED) & ~F.col(ACKED))
         .select(*CONSUMER_RECORD)

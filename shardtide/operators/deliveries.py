@@ -8,21 +8,39 @@ four attempts. Until then it is *open*. Repeated rows count once.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shardtide.operators.ordered import previous, running_count, scan, scan_in_one_task
-from shardtide.operators.skew import hot_groups, join_groups
+from shardtide.functions.sequence import sequence_key
+from shardtide.operators.ordered import (
+    cut_into_slices,
+    previous,
+    running_count,
+    scan,
+    scan_in_one_task,
+)
+from shardtide.operators.skew import hot_groups, is_small, join_groups, sample_keys
 from shardtide.options import RETRY_LIMIT, require_at_least
-from shardtide.schemas import CONSUMER_SHARD, DELIVERY, SHARD_EPOCH, SIGNAL, SUBSCRIPTION
+from shardtide.schemas import (
+    CONSUMER_RECORD,
+    CONSUMER_SHARD,
+    DELIVERY,
+    SHARD_EPOCH,
+    SIGNAL,
+    SUBSCRIPTION,
+)
 
 ACKED = "acked"
 EXHAUSTED = "exhausted"
 RETRY_QUEUED = "retry_queued"
 IN_FLIGHT = "in_flight"
 
+# Numbers consecutive ranges of a consumer's shard. Results come partitioned by consumer, shard and
+# slice, so a later grouping that includes these needs no further shuffle.
+SLICE = "slice"
+
 # The most selective column comes first, which settles most comparisons of the sort early.
-_DELIVERY_SORT = ["sequence_number", *SHARD_EPOCH]
+_DELIVERY_SORT = ["sequence_number", *SHARD_EPOCH, SLICE]
 
 
 def kind_is(*kinds: str) -> Column:
@@ -43,13 +61,13 @@ def can_settle(retry_limit: int) -> Column:
 
 
 def latest_epochs(deliveries: DataFrame) -> DataFrame:
-    """The highest epoch of each consumer and shard."""
+    """The highest epoch of each consumer and shard. What was in flight before it is forgotten."""
     return deliveries.groupBy(*CONSUMER_SHARD).agg(F.max("epoch").alias("epoch"))
 
 
-def in_latest_epoch(deliveries: DataFrame) -> DataFrame:
-    """The rows since each consumer last restarted a shard and forgot what was in flight."""
-    return join_groups(deliveries, latest_epochs(deliveries), SHARD_EPOCH, "left_semi")
+def in_epochs(deliveries: DataFrame, epochs: DataFrame) -> DataFrame:
+    """The rows of the given epochs, such as the `latest_epochs`."""
+    return join_groups(deliveries, epochs, SHARD_EPOCH, "left_semi")
 
 
 def trace_deliveries(deliveries: DataFrame, retry_limit: int = RETRY_LIMIT) -> DataFrame:
@@ -58,17 +76,25 @@ def trace_deliveries(deliveries: DataFrame, retry_limit: int = RETRY_LIMIT) -> D
     Adds `emitted` (this row or an earlier one is an emit), `is_further_emit`, `retries` (retry
     rows since the first emit, this one included) and `is_late` (an earlier row settled it).
 
-    A delivery normally has a handful of rows, and all are traced in one shuffle. One that is
-    flooded with rows is taken aside and traced in slices.
+    A large shard is cut into ranges of sequence numbers, each a `slice`, and the log is shuffled
+    once by those. A delivery normally has a handful of rows. One that is flooded with rows is
+    taken aside and cut by position instead.
     """
-    flooded = hot_groups(deliveries, DELIVERY)
-    if flooded is None:
-        return _trace(deliveries, retry_limit, scan_in_one_task)
-    usual = deliveries.join(flooded, DELIVERY, "left_anti")
-    flood = deliveries.join(flooded, DELIVERY, "left_semi").distinct()
-    return _trace(usual, retry_limit, scan_in_one_task).unionByName(
-        _trace(flood, retry_limit, scan)
-    )
+    if is_small(deliveries):
+        whole_shards = deliveries.withColumn(SLICE, F.lit(0)).repartition(*CONSUMER_SHARD)
+        return _trace(whole_shards, retry_limit, scan_in_one_task)
+
+    def trace_by_slice(rows: DataFrame) -> DataFrame:
+        return _trace(rows.repartition(*CONSUMER_SHARD, SLICE), retry_limit, scan_in_one_task)
+
+    sample = sample_keys(deliveries, DELIVERY)
+    sliced = cut_into_slices(deliveries, CONSUMER_SHARD, [sequence_key()], SLICE, sample)
+    flooded = hot_groups(sample)
+    if flooded.isEmpty():
+        return trace_by_slice(sliced)
+    usual = join_groups(sliced, flooded, DELIVERY, "left_anti")
+    flood = join_groups(sliced, flooded, DELIVERY, "left_semi").distinct()
+    return trace_by_slice(usual).unionByName(_trace(flood, retry_limit, scan))
 
 
 def _trace(rows: DataFrame, retry_limit: int, scanner: Callable[..., DataFrame]) -> DataFrame:
@@ -98,7 +124,7 @@ def _per_delivery(deliveries: DataFrame, **aggregates: Column) -> DataFrame:
         .where("emitted")
         .groupBy(*_DELIVERY_SORT)
         .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-        .select(*DELIVERY, *aggregates)
+        .select(*DELIVERY, SLICE, *aggregates)
     )
 
 
@@ -153,6 +179,11 @@ def record_status(deliveries: DataFrame, retry_limit: int = RETRY_LIMIT) -> Data
     ).drop("was_acked", "last_failure")
 
 
+def across_epochs(per_delivery: DataFrame) -> GroupedData:
+    """Group the rows of `record_status` or `first_answers` by consumer and record, in place."""
+    return per_delivery.groupBy(*CONSUMER_RECORD, SLICE)
+
+
 def first_answers(deliveries: DataFrame) -> DataFrame:
     """One row per delivery with when it was emitted, first answered and first acked.
 

@@ -2,7 +2,9 @@
 
 Answers come in any order, so the highest acknowledged record is not a safe checkpoint: a restart
 from there would lose every open record below it. The *frontier* is the highest settled sequence
-number with no open one below it. All functions here take the rows of `record_status`.
+number with no open one below it.
+
+A `status` argument is the result of `record_status`, and `runs` that of `settled_runs`.
 """
 
 from collections.abc import Sequence
@@ -10,83 +12,117 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shardtide.functions.sequence import is_after, sequence_key
+from shardtide.functions.sequence import highest, is_after, lowest, sequence_key
 from shardtide.functions.times import as_instant
-from shardtide.operators.deliveries import ACKED, EXHAUSTED, IN_FLIGHT, RETRY_QUEUED, is_settled
-from shardtide.operators.ordered import previous, running_count, running_max, running_sum, scan
+from shardtide.operators.deliveries import (
+    ACKED,
+    EXHAUSTED,
+    IN_FLIGHT,
+    RETRY_QUEUED,
+    SLICE,
+    is_settled,
+)
+from shardtide.operators.ordered import (
+    running_count,
+    running_max,
+    running_sum,
+    scan,
+    scan_in_one_task,
+)
 from shardtide.operators.skew import join_groups, with_group_totals
 from shardtide.options import require_at_least
 from shardtide.schemas import CONSUMER_SHARD, DELIVERY, SHARD_EPOCH, SUBSCRIPTION
 
 
-def _keyed(status: DataFrame, *columns: str) -> DataFrame:
-    return status.select(
-        *DELIVERY, *columns, sequence_key().alias("seq_key"), is_settled().alias("settled")
-    )
+def settled_runs(status: DataFrame) -> DataFrame:
+    """Condense the deliveries of each shard and epoch, in sequence order, into numbered runs.
+
+    Each `run` from 1 on is one open delivery, with its status columns, and the settled deliveries
+    that directly follow it. Run 0 is the settled ones below the lowest open one, if any. Of the
+    settled deliveries, a run keeps the `first_settled` and `last_settled`, their number in
+    `records`, and how many were `acked`.
 
+    Each slice is condensed where it already lies, so only the runs are shuffled.
+    """
+    settled, in_slice = is_settled(), [SLICE, *SHARD_EPOCH]
+    details = F.struct("sequence_number", "status", "retries", "fails", "emitted_ts")
+    settled_place = F.when(settled, F.col("place"))
+    pieces = (
+        scan_in_one_task(
+            status,
+            in_slice,
+            [sequence_key()],
+            place=running_sum(F.lit(1)),
+            piece=running_count(~settled),
+        )
+        .groupBy(*in_slice, "piece")
+        .agg(
+            F.first(F.when(~settled, details), ignorenulls=True).alias("opener"),
+            F.min_by("sequence_number", settled_place).alias("first_settled"),
+            F.max_by("sequence_number", settled_place).alias("last_settled"),
+            F.count_if(settled).alias("records"),
+            F.count_if(F.col("status") == ACKED).alias(ACKED),
+        )
+    )
+    run = running_count(F.col("opener").isNotNull())
+    return (
+        scan(pieces, SHARD_EPOCH, [SLICE, "piece"], run=run)
+        .groupBy(*SHARD_EPOCH, "run")
+        .agg(
+            F.first("opener", ignorenulls=True).alias("opener"),
+            lowest("first_settled").alias("first_settled"),
+            highest("last_settled").alias("last_settled"),
+            F.sum("records").alias("records"),
+            F.sum(ACKED).alias(ACKED),
+        )
+        .select("*", "opener.*")
+        .drop("opener")
+    )
 
-def _open_key(settled: Column) -> Column:
-    return F.when(~settled, F.col("seq_key"))
 
+def _of_run(run: int, column: str) -> Column:
+    return F.max(F.when(F.col("run") == run, F.col(column)))
 
-def _highest_below(barrier: str) -> Column:
-    """Aggregate: the highest number whose key is below the barrier, if there is one, or of all."""
-    is_below = F.col(barrier).isNull() | (F.col("seq_key") < F.col(barrier))
-    return F.max_by("sequence_number", F.when(is_below, F.col("seq_key")))
 
+def _frontier() -> Column:
+    return _of_run(0, "last_settled").alias("frontier")
 
-def _number_runs(status: DataFrame, *columns: str) -> DataFrame:
-    """Add `run`, the count of open deliveries at or below each one.
 
-    Run 0 is the settled start of the shard. Every later run is one open delivery and the settled
-    ones that directly follow it.
-    """
-    return scan(
-        _keyed(status, *columns),
-        SHARD_EPOCH,
-        ["seq_key"],
-        run=running_count(~F.col("settled")),
-        follows_open=previous(~F.col("settled")),
-    )
+def _held_back() -> Column:
+    return F.sum(F.when(F.col("run") > 0, F.col("records")).otherwise(0)).alias("held_back")
 
 
-def shard_frontiers(status: DataFrame) -> DataFrame:
+def shard_frontiers(runs: DataFrame) -> DataFrame:
     """One row per consumer, shard and epoch with its `frontier` and `lowest_open` record.
 
     `emitted` counts its deliveries, `open_records` the open ones, and `held_back` the settled
     ones above the frontier.
     """
-    settled = F.col("settled")
-    marked = with_group_totals(_keyed(status), SHARD_EPOCH, barrier=F.min(_open_key(settled)))
-    return marked.groupBy(*SHARD_EPOCH).agg(
-        _highest_below("barrier").alias("frontier"),
-        F.min_by("sequence_number", _open_key(settled)).alias("lowest_open"),
-        F.count("*").alias("emitted"),
-        F.count_if(~settled).alias("open_records"),
-        F.count_if(settled & (F.col("seq_key") > F.col("barrier"))).alias("held_back"),
+    return runs.groupBy(*SHARD_EPOCH).agg(
+        _frontier(),
+        _of_run(1, "sequence_number").alias("lowest_open"),
+        (F.sum("records") + F.max("run")).alias("emitted"),
+        F.max("run").alias("open_records"),
+        _held_back(),
     )
 
 
-def frontier_moves(status: DataFrame, epochs: DataFrame) -> DataFrame:
-    """For each of `epochs`, the frontier before and after the changes of `apply_signals`."""
-    settled, was_settled = F.col("settled"), F.col("was_settled")
-    marked = with_group_totals(
-        _keyed(status, "was_settled"),
-        SHARD_EPOCH,
-        old_barrier=F.min(_open_key(was_settled)),
-        new_barrier=F.min(_open_key(settled)),
-    )
+def frontier_moves(runs: DataFrame, epochs: DataFrame) -> DataFrame:
+    """For each of `epochs`, how far the frontier moved when `apply_signals` changed `runs`."""
+    run, barrier = F.col("run"), F.col("barrier")
+    marked = with_group_totals(runs, SHARD_EPOCH, barrier=F.min(F.when(~is_settled(), run)))
+    passed_run = F.when(barrier.isNull() | (run < barrier), run)
     moves = marked.groupBy(*SHARD_EPOCH).agg(
-        _highest_below("old_barrier").alias("frontier_before"),
-        _highest_below("new_barrier").alias("frontier_after"),
-        F.count_if(settled & ~was_settled).alias("newly_settled"),
+        _frontier().alias("frontier_before"),
+        F.max_by(F.coalesce("last_settled", "sequence_number"), passed_run).alias("frontier_after"),
+        F.count_if(is_settled()).alias("newly_settled"),
     )
     return epochs.join(moves, SHARD_EPOCH, "left").drop("epoch").fillna(0)
 
 
-def restart_report(status: DataFrame, epochs: DataFrame) -> DataFrame:
+def restart_report(runs: DataFrame, epochs: DataFrame) -> DataFrame:
     """For each of `epochs`, where a restart would resume and how much it would read again."""
-    frontiers = epochs.join(shard_frontiers(status), SHARD_EPOCH, "left")
+    frontiers = epochs.join(shard_frontiers(runs), SHARD_EPOCH, "left")
     return frontiers.fillna(0, ["emitted", "open_records", "held_back"]).select(
         *SHARD_EPOCH,
         F.col("frontier").alias("resume_after"),
@@ -96,72 +132,52 @@ def restart_report(status: DataFrame, epochs: DataFrame) -> DataFrame:
     )
 
 
-def replay_set(status: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """The deliveries above the stored checkpoint, which a crash would have read again."""
-    emitted = status.select(*DELIVERY, is_settled().alias("is_duplicate"))
-    return (
-        join_groups(emitted, checkpoints, CONSUMER_SHARD, "left")
-        .where(is_after("sequence_number", "checkpoint_seq"))
-        .select(*DELIVERY, "checkpoint_seq", "is_duplicate")
-    )
-
-
-def shard_progress(status: DataFrame) -> DataFrame:
+def shard_progress(runs: DataFrame) -> DataFrame:
     """Deliveries by status, the frontier, and the entries that a consumer has to keep track of.
 
     `tracked` is one entry per open delivery and one per run of settled ones behind an open one.
     """
-    settled = F.col("settled")
-    return (
-        _number_runs(status, "status")
-        .groupBy(*SHARD_EPOCH)
-        .agg(
-            *(
-                F.count_if(F.col("status") == name).alias(name)
-                for name in (ACKED, EXHAUSTED, RETRY_QUEUED, IN_FLIGHT)
-            ),
-            F.max_by("sequence_number", F.when(F.col("run") == 0, F.col("seq_key"))).alias(
-                "frontier"
-            ),
-            F.count_if(~settled | F.col("follows_open")).alias("tracked"),
-        )
+    return runs.groupBy(*SHARD_EPOCH).agg(
+        F.sum(ACKED).alias(ACKED),
+        F.sum(F.col("records") - F.col(ACKED)).alias(EXHAUSTED),
+        *(F.count_if(F.col("status") == name).alias(name) for name in (RETRY_QUEUED, IN_FLIGHT)),
+        _frontier(),
+        (F.max("run") + F.count_if((F.col("run") > 0) & (F.col("records") > 0))).alias("tracked"),
     )
 
 
-def settled_ranges(status: DataFrame) -> DataFrame:
+def settled_ranges(runs: DataFrame) -> DataFrame:
     """One row per unbroken run of settled deliveries. Gaps in the numbers do not break a run."""
-    return (
-        _number_runs(status)
-        .where("settled")
-        .groupBy(*SHARD_EPOCH, "run")
-        .agg(
-            F.min_by("sequence_number", "seq_key").alias("first_sequence_number"),
-            F.max_by("sequence_number", "seq_key").alias("last_sequence_number"),
-            F.count("*").alias("records"),
-        )
-        .withColumn("behind_open", F.col("run") > 0)
-        .drop("run")
+    return runs.where(F.col("records") > 0).select(
+        *SHARD_EPOCH,
+        F.col("first_settled").alias("first_sequence_number"),
+        F.col("last_settled").alias("last_sequence_number"),
+        "records",
+        (F.col("run") > 0).alias("behind_open"),
     )
 
 
-def blocking_records(status: DataFrame) -> DataFrame:
+def blocking_records(runs: DataFrame) -> DataFrame:
     """The lowest open delivery of each shard and epoch that has one.
 
     `held_back` counts the settled deliveries above it, and `would_free` those of them that the
     frontier would pass if it settled.
     """
-    settled, first_run = F.col("settled"), F.col("run") == 1
-    details = F.struct("sequence_number", "emitted_ts", "fails")
+    blocker = (_of_run(1, name).alias(name) for name in ("sequence_number", "emitted_ts", "fails"))
     return (
-        _number_runs(status, "emitted_ts", "fails")
-        .where(F.col("run") > 0)
+        runs.where(F.col("run") > 0)
         .groupBy(*SHARD_EPOCH)
-        .agg(
-            F.min(F.when(first_run & ~settled, details)).alias("blocker"),
-            F.count_if(settled).alias("held_back"),
-            F.count_if(first_run & settled).alias("would_free"),
-        )
-        .select(*SHARD_EPOCH, "blocker.*", "held_back", "would_free")
+        .agg(*blocker, _held_back(), _of_run(1, "records").alias("would_free"))
+    )
+
+
+def replay_set(status: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """The deliveries above the stored checkpoint, which a crash would have read again."""
+    emitted = status.select(*DELIVERY, is_settled().alias("is_duplicate"))
+    return (
+        join_groups(emitted, checkpoints, CONSUMER_SHARD, "left")
+        .where(is_after("sequence_number", "checkpoint_seq"))
+        .select(*DELIVERY, "checkpoint_seq", "is_duplicate")
     )
 
 
@@ -171,17 +187,17 @@ def checkpoint_timeline(status: DataFrame) -> DataFrame:
     The frontier passes a delivery when the last of it and all lower ones has settled.
     """
     settling = F.struct(
-        (~F.col("settled")).alias("never"),
+        F.col("settled_pos").isNull().alias("never"),
         F.col("settled_pos").alias("log_pos"),
         F.col("settled_ts").alias("logged_ts"),
     )
-    keyed = _keyed(status, "settled_pos", "settled_ts")
+    settlings = status.select(*DELIVERY, "settled_pos", "settled_ts")
     return (
-        scan(keyed, SHARD_EPOCH, ["seq_key"], passed=running_max(settling))
+        scan(settlings, SHARD_EPOCH, [sequence_key()], passed=running_max(settling))
         .where(~F.col("passed.never"))
         .groupBy(*SHARD_EPOCH, "passed.log_pos")
         .agg(
-            F.max_by("sequence_number", "seq_key").alias("checkpoint_seq"),
+            highest().alias("checkpoint_seq"),
             F.count("*").alias("records_passed"),
             F.max("passed.logged_ts").alias("logged_ts"),
         )

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from shardtide.functions.payloads import payload_bytes, payload_text
 from shardtide.functions.times import elapsed_ms
-from shardtide.operators.deliveries import first_answers
+from shardtide.operators.deliveries import SLICE, across_epochs, first_answers
 from shardtide.operators.records import distinct_records
-from shardtide.schemas import CONSUMER_RECORD, RECORD
+from shardtide.schemas import RECORD
 
 # There are only as many values of these as there are subscriptions and payload shapes.
 _CATEGORIES = ["consumer_name", "subscription", "stream_shape"]
@@ -47,13 +47,13 @@ def first_attempts(deliveries: DataFrame, records: DataFrame) -> DataFrame:
     They have the labels `failed` and `answer_ms`, and the columns of `describe_records`.
     """
     first = (
-        first_answers(deliveries)
-        .groupBy(*CONSUMER_RECORD)
+        across_epochs(first_answers(deliveries))
         .agg(
             F.min_by("failed", "epoch").alias("failed"),
             F.min_by(elapsed_ms("emitted_ts", "answered_ts"), "epoch").alias("answer_ms"),
         )
         .where(F.col("failed").isNotNull())
+        .drop(SLICE)
     )
     described = describe_records(records.select(*RECORD, "record_data"))
     return first.join(distinct_records(described), RECORD)

@@ -5,6 +5,7 @@ large groups into consecutive slices, runs the window over each slice by itself,
 what the earlier slices of the group contribute. The result is exactly that of the window.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -12,13 +13,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shardtide.functions.columns import ColumnOrName, as_column
-from shardtide.operators.skew import is_small, reusable
+from shardtide.operators.skew import is_small, reusable, sample_rows
 from shardtide.options import require_at_least
 from shardtide.scratch import materialize
 
-_SLICES_PER_PARTITION = 16
+_SLICES_PER_PARTITION = 128
 # The bound on the cuts over all groups together, and so on both tables that `scan` broadcasts.
-_MAX_CUTS = 2**16 - 1
+_MAX_CUTS = 2**17 - 1
+# More sampled rows for each cut make the slices more even.
+_ROWS_PER_CUT = 8
 
 
 @dataclass(frozen=True)
@@ -136,9 +139,8 @@ def _scan(
     if is_small(rows):
         return scan_in_one_task(rows, group, order, **values)
 
-    position = F.struct(*(as_column(column).alias(f"_{i}") for i, column in enumerate(order)))
-    sliced = _cut_into_slices(rows, group, position)
-    carries = F.broadcast(_carries(sliced, group, position, values))
+    sliced = cut_into_slices(rows, group, order, "_slice", sample_rows(rows))
+    carries = F.broadcast(_carries(sliced, group, _position(order), values))
     slice_key = [*group, "_slice"]
     if keep_slice is None:
         scanned = scan_in_one_task(sliced, slice_key, order, **values)
@@ -158,7 +160,7 @@ def _carries(
 ) -> DataFrame:
     """One row per slice of a group that was cut, with what is `_carried` into it."""
     summaries = (
-        sliced.where("_is_cut")
+        sliced.where(F.col("_slice").isNotNull())
         .groupBy(*group, "_slice")
         .agg(*(value.summary(position).alias(name) for name, value in values.items()))
     )
@@ -167,29 +169,51 @@ def _carries(
     return summaries.select(*group, "_slice", F.struct(*carried).alias("_carried"))
 
 
-def _cut_into_slices(rows: DataFrame, group: list[str], position: Column) -> DataFrame:
-    """Add `_slice`, which never falls as the position rises, and `_is_cut` for sliced groups.
+def _position(order: Sequence[ColumnOrName]) -> Column:
+    return F.struct(*(as_column(column).alias(f"_{index}") for index, column in enumerate(order)))
 
-    Randomly chosen rows serve as cuts, so a group gets cuts in proportion to its size. They are
-    written out, so that a task that is run again sees the same ones.
+
+def cut_into_slices(
+    rows: DataFrame, group: list[str], order: Sequence[ColumnOrName], name: str, sample: DataFrame
+) -> DataFrame:
+    """Add a slice number that rises along `order`, or is null in a group too small to be cut.
+
+    The cuts are chosen from `sample`, some of the rows, which should be cheap to read twice.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    max_cuts = min(2 * _SLICES_PER_PARTITION * partitions - 1, _MAX_CUTS)
-    fraction = min(1.0, max_cuts / 2 / max(rows.count(), 1))
-    cuts = materialize(
-        rows.select(*group, position.alias("_cut"))
-        .sample(fraction, seed=0)
-        .limit(max_cuts)
-        .groupBy(*group)
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+    max_cuts = min(_SLICES_PER_PARTITION * partitions - 1, _MAX_CUTS)
+    cuts = _choose_cuts(sample.select(*group, _position(order).alias("_cut")), group, max_cuts)
+
+    # A binary search for the number of cuts at or below the row, one step per bit. It is unrolled
+    # so that it runs as generated code, which reads the broadcast array without copying it.
+    sliced = rows.join(F.broadcast(cuts), group, "left")
+    is_cut = F.col("_cuts").isNotNull()
+    sliced = sliced.withColumns(
+        {"_position": F.when(is_cut, _position(order)), name: F.when(is_cut, 0)}
     )
+    for bit in reversed(range(max_cuts.bit_length())):
+        further = f"{name} + {2**bit}"
+        step = f"if(get(_cuts, {further} - 1) <= _position, {further}, {name})"
+        sliced = sliced.withColumn(name, F.expr(step))
+    # No filter can be pushed through a generator. Pushed through the steps, one on the slice would
+    # triple in size at each of them.
+    return sliced.select(*rows.columns, F.explode_outer(F.array(name)).alias(name))
 
-    # A binary search for the number of cuts at or below the row, one step per bit.
-    sliced = rows.join(F.broadcast(cuts), group, "left").withColumns(
-        {"_position": position, "_slice": F.lit(0)}
+
+def _choose_cuts(positions: DataFrame, group: list[str], max_cuts: int) -> DataFrame:
+    """Evenly spaced `_cuts` for each group, in proportion to its size and `max_cuts` in all.
+
+    They are written out, so that a task that is run again sees the same ones.
+    """
+    total = max(positions.count(), 1)
+    spacing = min(math.ceil(total / max_cuts), _ROWS_PER_CUT)
+    candidates = spacing * max_cuts
+    place = F.row_number().over(Window.partitionBy(*group).orderBy("_cut"))
+    return materialize(
+        positions.sample(min(1.0, candidates / total), seed=2**40)
+        .limit(candidates)
+        .withColumn("_place", place)
+        .where(F.col("_place") % spacing == 0)
+        .groupBy(*group)
+        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
     )
-    for bit in reversed(range(max_cuts.bit_length())):
-        further = F.col("_slice") + 2**bit
-        reached = F.get("_cuts", further - 1) <= F.col("_position")
-        sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-    return sliced.select(*rows.columns, "_slice", F.col("_cuts").isNotNull().alias("_is_cut"))

@@ -8,7 +8,7 @@ from shardtide.functions.identifiers import message_sequence_number, message_sha
 from shardtide.functions.sequence import is_sequence_number
 from shardtide.operators.deliveries import ACKED, EXHAUSTED, RETRY_QUEUED, is_settled, kind_is
 from shardtide.options import RETRY_LIMIT
-from shardtide.schemas import CONSUMER_RECORD, DELIVERY
+from shardtide.schemas import CONSUMER_RECORD
 
 
 def parse_signals(signals: DataFrame, strict: bool = False) -> DataFrame:
@@ -29,18 +29,13 @@ def parse_signals(signals: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def unusable_signals(signals: DataFrame, status: DataFrame) -> DataFrame:
-    """The parsed signals that reach no open delivery in `status`, with the `reason`."""
-    deliveries = status.select(*CONSUMER_RECORD, is_settled().alias("settled"))
-    reason = (
-        F.when(~F.col("well_formed"), "malformed")
-        .when(F.col("settled").isNull(), "not_emitted")
-        .when(F.col("settled"), "already_settled")
-    )
-    return (
-        signals.join(deliveries, CONSUMER_RECORD, "left")
-        .withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .select("signal_id", "consumer", "stream_name", "message_id", "kind", "reason")
+    """The parsed signals that change nothing, with the `reason`.
+
+    That is `malformed`, or `no_open_delivery` for a record that was never emitted or has settled.
+    """
+    reason = F.when(F.col("well_formed"), "no_open_delivery").otherwise("malformed")
+    return signals.join(status.where(~is_settled()), CONSUMER_RECORD, "left_anti").select(
+        "signal_id", "consumer", "stream_name", "message_id", "kind", reason.alias("reason")
     )
 
 
@@ -49,8 +44,8 @@ def apply_signals(
 ) -> DataFrame:
     """The status of each delivery after the parsed signals, taken in `signal_id` order.
 
-    `was_settled` says whether it had settled before them. Message ids name no epoch, so `status`
-    must hold only one epoch per consumer and shard.
+    Message ids name no epoch, so `status` must hold only one epoch per consumer and shard. Since
+    only open deliveries change, it can as well be the result of `settled_runs`.
     """
     answers = signals.groupBy(*CONSUMER_RECORD).agg(
         F.min_by(kind_is("fail"), "signal_id").alias("fails_first"),
@@ -62,6 +57,5 @@ def apply_signals(
         .when(F.col("has_ack"), ACKED)
         .otherwise(RETRY_QUEUED)
     )
-    return status.join(answers, CONSUMER_RECORD, "left").select(
-        *DELIVERY, new_status.alias("status"), "retries", is_settled().alias("was_settled")
-    )
+    answered = status.join(answers, CONSUMER_RECORD, "left")
+    return answered.withColumn("status", new_status).select(*status.columns)

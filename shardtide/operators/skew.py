@@ -14,7 +14,7 @@ SMALL_INPUT_BYTES = 8 * 2**20
 HOT_GROUP_SETTING = "spark.shardtide.hotGroupRows"
 HOT_GROUP_ROWS = 200_000
 
-_SAMPLED_ROWS_OF_A_HOT_GROUP = 20
+_SAMPLED_ROWS_OF_A_HOT_GROUP = 100
 
 
 def _small_input_bytes(rows: DataFrame) -> int:
@@ -68,16 +68,26 @@ def with_group_totals(rows: DataFrame, group: list[str], **totals: Column) -> Da
     return join_groups(rows, per_group, group)
 
 
-def hot_groups(rows: DataFrame, group: list[str]) -> DataFrame | None:
-    """The keys of the groups that are too large for one task, or None if there are none.
-
-    Sizes are estimated from a sample. That only decides how a group is processed, never what
-    comes out.
-    """
-    if is_small(rows):
-        return None
+def _sampling(rows: DataFrame) -> tuple[float, int]:
+    """The share of rows to sample, and how many of them a group that is just hot then has."""
     hot_rows = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_GROUP / hot_rows)
-    sizes = rows.select(*group).sample(fraction, seed=0).groupBy(*group).count()
-    hot = materialize(sizes.where(F.col("count") >= hot_rows * fraction).select(*group))
-    return None if hot.isEmpty() else hot
+    sampled_rows = min(_SAMPLED_ROWS_OF_A_HOT_GROUP, hot_rows)
+    return sampled_rows / hot_rows, sampled_rows
+
+
+def sample_rows(rows: DataFrame) -> DataFrame:
+    """Enough rows to reveal hot groups. They decide how work is divided, never what comes out."""
+    fraction, _ = _sampling(rows)
+    return rows.sample(fraction, seed=0)
+
+
+def sample_keys(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The keys of `sample_rows`, as a stored table."""
+    return materialize(sample_rows(rows.select(*key)).hint("rebalance"))
+
+
+def hot_groups(sample: DataFrame) -> DataFrame:
+    """The keys of `sample_keys` that have too many rows for one task."""
+    _, sampled_rows = _sampling(sample)
+    counts = sample.groupBy(*sample.columns).count()
+    return counts.where(F.col("count") >= sampled_rows).drop("count")

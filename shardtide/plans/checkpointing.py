@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shardtide.operators import checkpoints, frontier, legacy_state, positions, signals
 from shardtide.operators.records import distinct_records
 from shardtide.plans.common import Inputs, work_folder
-from shardtide.schemas import CONSUMER_SHARD, DELIVERY
+from shardtide.schemas import CONSUMER_SHARD
 from shardtide.scratch import materialize
 from shardtide.sources.exports import write_report, write_table
 from shardtide.sources.state import CheckpointStore
@@ -24,13 +24,13 @@ def _open_store(spark: SparkSession, inputs: Inputs, state: str) -> CheckpointSt
 
 
 def _reachable(inputs: Inputs) -> DataFrame:
-    return checkpoints.frontier_checkpoints(frontier.shard_frontiers(inputs.current_status()))
+    return checkpoints.frontier_checkpoints(frontier.shard_frontiers(inputs.current_runs()))
 
 
 def restart_replay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say where each consumer would resume after a commit and restart, and what it would repeat."""
     inputs = Inputs(spark, data_dir)
-    return frontier.restart_report(inputs.current_status(), inputs.current_epochs())
+    return frontier.restart_report(inputs.current_runs(), inputs.current_epochs)
 
 
 def read_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +41,8 @@ def read_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 def checkpoint_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each shard's safe checkpoint, falling back on the stored one."""
     inputs = Inputs(spark, data_dir)
-    frontiers = frontier.shard_frontiers(inputs.current_status())
-    return checkpoints.safe_checkpoints(frontiers, inputs.current_epochs(), inputs.checkpoints())
+    frontiers = frontier.shard_frontiers(inputs.current_runs())
+    return checkpoints.safe_checkpoints(frontiers, inputs.current_epochs, inputs.checkpoints())
 
 
 def changed_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,12 +69,12 @@ def commit_late_signals(
     The signals that reach no open record are set aside in the report `unusable_signals`.
     """
     inputs, state = Inputs(spark, data_dir), work_folder(spark, work_dir)
-    before = materialize(inputs.current_status().select(*DELIVERY, "status", "retries"))
+    before = materialize(inputs.current_runs())
     late = signals.parse_signals(inputs["late_signals"])
     write_report(signals.unusable_signals(late, before), state, "unusable_signals")
 
     after = signals.apply_signals(before, late)
-    moves = materialize(frontier.frontier_moves(after, inputs.current_epochs()))
+    moves = materialize(frontier.frontier_moves(after, inputs.current_epochs))
     moved = moves.where(~F.col("frontier_after").eqNullSafe(F.col("frontier_before")))
     store = _open_store(spark, inputs, state)
     store.commit(checkpoints.frontier_checkpoints(moved, "frontier_after"))

@@ -1,12 +1,16 @@
 """Inputs and settings that several jobs share."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardtide.functions.payloads import payload_bytes
 from shardtide.operators.checkpoints import stored_checkpoints
-from shardtide.operators.deliveries import in_latest_epoch, latest_epochs, record_status
+from shardtide.operators.deliveries import in_epochs, latest_epochs, record_status
+from shardtide.operators.frontier import settled_runs
 from shardtide.operators.processing import Processor, accept_if
+from shardtide.operators.skew import reusable
 from shardtide.options import resolve_subscriptions
 from shardtide.schemas import RECORD
 from shardtide.scratch import scratch_path
@@ -32,13 +36,18 @@ class Inputs(Tables):
         """The status of the deliveries of all epochs."""
         return record_status(self["deliveries"])
 
+    @cached_property
     def current_epochs(self) -> DataFrame:
         """The epoch that each consumer has reached on each shard."""
-        return latest_epochs(self["deliveries"])
+        return reusable(latest_epochs(self["deliveries"]))
 
     def current_status(self) -> DataFrame:
         """The status of the deliveries of the current epochs."""
-        return record_status(in_latest_epoch(self["deliveries"]))
+        return record_status(in_epochs(self["deliveries"], self.current_epochs))
+
+    def current_runs(self) -> DataFrame:
+        """The deliveries of the current epochs, condensed into runs."""
+        return settled_runs(self.current_status())
 
 
 def work_folder(spark: SparkSession, work_dir: str | None) -> str:

@@ -34,18 +34,18 @@ def ignored_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each shard's deliveries by status, with its frontier and the state that it takes."""
-    return frontier.shard_progress(Inputs(spark, data_dir).status())
+    return frontier.shard_progress(frontier.settled_runs(Inputs(spark, data_dir).status()))
 
 
 def settled_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense each shard's finished deliveries into ranges of sequence numbers."""
-    return frontier.settled_ranges(Inputs(spark, data_dir).status())
+    return frontier.settled_ranges(frontier.settled_runs(Inputs(spark, data_dir).status()))
 
 
 def blocking_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the record that holds back each shard's checkpoint, and what finishing it would free."""
     inputs = Inputs(spark, data_dir)
-    blockers = frontier.blocking_records(inputs.current_status())
+    blockers = frontier.blocking_records(inputs.current_runs())
     return attach_records(blockers, inputs.record_keys(), "left").select(
         *blockers.columns, "partition_key"
     )

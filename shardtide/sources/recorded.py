@@ -90,12 +90,10 @@ class RecordedService:
             F.lit(0).cast("bigint"),
             lambda total, entry: total + _OVERHEAD_BYTES + payload_bytes(entry["record_data"]),
         )
-        pages = scan(
-            self._pages.dropDuplicates([*SHARD, "page_id"]),
-            SHARD,
-            ["page_id"],
-            bytes_through=running_sum(_OVERHEAD_BYTES + F.coalesce(entry_bytes, F.lit(0))),
+        pages = self._pages.dropDuplicates([*SHARD, "page_id"]).withColumn(
+            "page_bytes", _OVERHEAD_BYTES + F.coalesce(entry_bytes, F.lit(0))
         )
+        pages = scan(pages, SHARD, ["page_id"], bytes_through=running_sum("page_bytes"))
         played_through = F.col("iterator").try_cast("bigint")
         page = F.struct("page_id", "entries", "end_of_shard", "fetch_error")
         part = F.floor(F.col("bytes_through") / self._part_bytes)

@@ -3,8 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from shardtide.operators.skew import SMALL_INPUT_SETTING
-from tests.helpers import settings
+from tests.helpers import LARGE_INPUT_PLANS, settings
 from tests.odd_tables import write_odd_tables
 
 
@@ -52,7 +51,7 @@ def odd_dir(spark, tmp_path_factory):
 @pytest.fixture
 def large_input_plans(spark):
     """Treat no input as small, so that the plans for a cluster are the ones that run."""
-    with settings(spark, {SMALL_INPUT_SETTING: 0}):
+    with settings(spark, LARGE_INPUT_PLANS):
         yield
 
 

@@ -11,11 +11,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from shardtide.operators.skew import HOT_GROUP_SETTING, SMALL_INPUT_SETTING
 from shardtide.schemas import TABLES
 from shardtide.sources.tables import as_struct
 
 NOON = datetime(2024, 3, 4, 12)
 KINDS = {"e": "emit", "r": "retry", "a": "ack", "f": "fail"}
+# No input counts as small, and samples are dense enough to cut even short shards into slices.
+LARGE_INPUT_PLANS = {SMALL_INPUT_SETTING: 0, HOT_GROUP_SETTING: 40}
 
 
 def _arrow(schema, items):

@@ -3,7 +3,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shardtide.operators.deliveries import record_status
-from shardtide.operators.frontier import shard_frontiers
+from shardtide.operators.frontier import settled_runs, shard_frontiers
 from shardtide.operators.processing import python_processor
 from shardtide.operators.schemes import TEXT_SCHEME, Scheme, delimited_scheme
 from shardtide.options import ConsumerOptions
@@ -108,8 +108,8 @@ def test_failures_in_user_code_end_as_dead_letters_and_are_checkpointed_past(spa
         (b"c,3", 2, "TimeoutError: busy"),
         (b"not delimited", 2, "not 2 fields"),
     ]
-    logged = shard_frontiers(record_status(consumer.output.deliveries(), retry_limit=1))
-    assert rows(logged, "frontier", "emitted") == [("3", 4)]
+    logged = settled_runs(record_status(consumer.output.deliveries(), retry_limit=1))
+    assert rows(shard_frontiers(logged), "frontier", "emitted") == [("3", 4)]
     assert values(consumer.checkpoints(), "checkpoint_seq") == ["3"]
 
 

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from shardtide.plans import checkpointing, decoding, delivery, insights, reading
+from shardtide.plans import auditing, decoding, delivery, insights, reading
 
 
 def plan_of(table):
@@ -26,6 +26,7 @@ def scanned_columns(plan):
         (delivery.number_attempts, 1),
         (delivery.ignored_signals, 1),
         (delivery.retry_limit_sweep, 2),
+        (auditing.duplicate_processing, 1),
         (insights.approx_hot_keys, 1),
     ],
 )
@@ -52,5 +53,5 @@ def test_a_json_payload_is_parsed_once_and_not_shuffled(spark, sample_dir):
     assert "record_data" not in plan[: plan.index("Exchange hashpartitioning")]
 
 
-def test_the_frontier_of_a_large_log_sorts_no_shard(spark, sample_dir, large_input_plans):
-    assert "Window" not in plan_of(checkpointing.restart_replay_report(spark, sample_dir))
+def test_runs_are_condensed_in_the_partitions_of_the_status(spark, sample_dir):
+    assert plan_of(delivery.shard_progress(spark, sample_dir)).count("Exchange") == 1

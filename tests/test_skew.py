@@ -28,12 +28,12 @@ def skewed(spark):
 @pytest.mark.parametrize("small_input_bytes", [0, 10**9])
 def test_scan_equals_a_loop_over_each_group(spark, small_input_bytes):
     rng = random.Random(1)
-    sizes = {"hot": 600, "warm": 60, "pair": 2, "single": 1}
+    sizes = {"hot": 5000, "warm": 60, "pair": 2, "single": 1}
     inputs, expected = [], []
     for group, size in sizes.items():
         places = [None, *sorted(rng.sample(range(-5000, 5000), size - 1))]
         amounts = [rng.randint(-9, 9) for _ in places]
-        marks = [rng.randint(1, 999) if rng.random() < 0.02 else None for _ in places]
+        marks = [rng.randint(1, 999) if rng.random() < 0.005 else None for _ in places]
         peaks = accumulate(marks, lambda peak, mark: max(peak or 0, mark or 0) or None)
         inputs += zip([group] * size, places, amounts, marks)
         expected += zip([group] * size, places, accumulate(amounts), peaks, [None, *amounts])
@@ -65,6 +65,13 @@ def test_a_hot_group_is_ranked_by_many_tasks(spark, skewed, large_input_plans):
     assert max(size for _, size, _ in per_task) < 30_000 / 3
 
 
+def test_a_filter_on_the_slice_keeps_the_plan_small(spark, skewed):
+    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        sliced = ordered.cut_into_slices(skewed, ["g"], ["id"], "slice", sample=skewed)
+    plan = sliced.where("slice = 3")._jdf.queryExecution().optimizedPlan().toString()
+    assert len(plan) < 5000
+
+
 def test_the_hot_key_of_a_join_is_split_even_between_aggregations(spark, skewed, large_input_plans):
     with settings(spark, NO_BROADCAST_AND_EAGER_SPLITTING):
         marked = skew.with_group_totals(skewed, ["g"], highest=F.max("id"))
@@ -82,8 +89,8 @@ def test_a_side_that_turns_out_small_is_broadcast_without_a_shuffle(skewed, larg
 
 def test_hot_groups_are_found_from_a_sample(spark, skewed, large_input_plans):
     with settings(spark, {skew.HOT_GROUP_SETTING: 5000}):
-        assert values(skew.hot_groups(skewed, ["g"]), "g") == [0]
-        assert skew.hot_groups(skewed, ["id"]) is None
+        assert values(skew.hot_groups(skew.sample_keys(skewed, ["g"])), "g") == [0]
+        assert skew.hot_groups(skew.sample_keys(skewed, ["id"])).isEmpty()
 
 
 def test_input_is_small_only_if_all_its_tables_are(spark):
