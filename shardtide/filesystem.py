@@ -64,16 +64,29 @@ def rename_new(spark: SparkSession, source: str, target: str) -> None:
         raise
 
 
+def _new_folder(spark: SparkSession, parent: str, label: str) -> str:
+    path = f"{parent}/{label}-{uuid4().hex}"
+    make_folder(spark, path)
+    return path
+
+
+# The two functions below are the only ones in the library that remove anything.
+
+
 @contextmanager
 def private_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
-    """Make a folder with a unique name under `parent`, and remove that folder afterwards.
-
-    This is the only place where the library removes anything.
-    """
-    path = f"{parent}/{label}-{uuid4().hex}"
-    filesystem, location = _locate(spark, path)
-    filesystem.mkdirs(location)
+    """Make a folder with a unique name under `parent`, and remove that folder after the block."""
+    path = _new_folder(spark, parent, label)
     try:
         yield path
     finally:
+        filesystem, location = _locate(spark, path)
         filesystem.delete(location, True)
+
+
+def application_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Make a folder with a unique name under `parent`, to be removed when the application ends."""
+    path = _new_folder(spark, parent, label)
+    filesystem, location = _locate(spark, path)
+    filesystem.deleteOnExit(location)
+    return path

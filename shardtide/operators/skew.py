@@ -21,7 +21,8 @@ def _small_input_bytes(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size. For all columns of a table, it is the size of its files."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
@@ -51,7 +52,7 @@ def join_groups(
     """
     if is_small(rows):
         return rows.join(per_group, on, how)
-    if _estimated_bytes(per_group) >= _small_input_bytes(rows):
+    if estimated_bytes(per_group) >= _small_input_bytes(rows):
         per_group = materialize(per_group)
     digest = F.xxhash64(*on).alias("_digest")
     joined = rows.select("*", digest).join(per_group.select("*", digest), ["_digest", *on], how)

@@ -29,8 +29,8 @@ class Inputs(Tables):
         return resolve_subscriptions(self["subscriptions"])
 
     def checkpoints(self) -> DataFrame:
-        """The checkpoints in force."""
-        return stored_checkpoints(self["checkpoint_commits"])
+        """The checkpoints in force; none before the first commit."""
+        return stored_checkpoints(self.or_empty("checkpoint_commits"))
 
     def status(self) -> DataFrame:
         """The status of the deliveries of all epochs."""

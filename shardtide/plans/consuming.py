@@ -1,6 +1,7 @@
 """Whole consumers, run to the present end of their input.
 
-Each keeps its `output` and `state` under `work_dir`, and carries on from there if run again.
+`work_dir` is the state folder, which they can share with each other and with the checkpointing
+jobs. Each writes to `output/<name>` there, and carries on if it is run again.
 """
 
 from pyspark.errors import StreamingQueryException
@@ -26,9 +27,9 @@ from shardtide.streaming.subscriptions import LiveSubscribers, Subscribers
 _DRILL_FAILURE = "failure injected by the recovery drill"
 
 
-def _output_and_state(spark: SparkSession, work_dir: str | None) -> tuple[str, str]:
-    folder = work_folder(spark, work_dir)
-    return f"{folder}/output", f"{folder}/state"
+def _output_and_state(spark: SparkSession, work_dir: str | None, name: str) -> tuple[str, str]:
+    state = work_folder(spark, work_dir)
+    return f"{state}/output/{name}", state
 
 
 def consume_text_log(
@@ -39,7 +40,8 @@ def consume_text_log(
     options: ConsumerOptions = ConsumerOptions(initial_position=TRIM_HORIZON, route_by_key=True),
 ) -> DataFrame:
     """Stream the log from its oldest record, route it by key and write it out as text."""
-    consumer = Consumer(spark, name, *_output_and_state(spark, work_dir), options, TEXT_SCHEME)
+    output, state = _output_and_state(spark, work_dir, name)
+    consumer = Consumer(spark, name, output, state, options, TEXT_SCHEME)
     consumer.drain(Inputs(spark, data_dir).path("log_records"))
     return consumer.output.records().select(*RECORD, "partition_key", "text")
 
@@ -49,7 +51,7 @@ def consume_from_latest(
 ) -> DataFrame:
     """Start at the end of the landed log, and turn the replies that follow into keyed tuples."""
     inputs = Inputs(spark, data_dir)
-    consumer = Consumer(spark, name, *_output_and_state(spark, work_dir))
+    consumer = Consumer(spark, name, *_output_and_state(spark, work_dir, name))
     arrivals = valid_entries(inputs.stream("fetch_pages"))
     consumer.start(arrivals, inputs["log_records"], drain=True).awaitTermination()
     return first_copies(consumer.output.records(), RECORD).select(
@@ -67,7 +69,7 @@ def consume_with_retries(
     retry_limit: int = RETRY_LIMIT,
 ) -> DataFrame:
     """Stream the log through a processor that can fail, and list how each record ended."""
-    output, state = _output_and_state(spark, work_dir)
+    output, state = _output_and_state(spark, work_dir, name)
     options = ConsumerOptions(initial_position=TRIM_HORIZON, retry_limit=retry_limit)
     consumer = Consumer(spark, name, output, state, options, scheme, processor or growing_buffer())
     consumer.drain(Inputs(spark, data_dir).path("log_records"))
@@ -97,7 +99,7 @@ def consume_crash_recovery(
     Reports per shard what the output holds in the end, and how much of that was replayed.
     """
     source = Inputs(spark, data_dir).path("log_records")
-    output, state = _output_and_state(spark, work_dir)
+    output, state = _output_and_state(spark, work_dir, name)
     options = ConsumerOptions(initial_position=TRIM_HORIZON)
 
     doomed = Consumer(spark, name, output, state, options, FLAT_SCHEME)
@@ -133,9 +135,9 @@ def validate_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _subscribers(
     spark: SparkSession, inputs: Inputs, work_dir: str | None, processor: Processor | None
 ) -> Subscribers:
-    output, state = _output_and_state(spark, work_dir)
+    output, state = _output_and_state(spark, work_dir, "subscriptions")
     subscribers = Subscribers(inputs["subscriptions"], output, state, FLAT_SCHEME, processor)
-    subscribers.checkpoint_store.start_from(inputs["checkpoint_commits"])
+    subscribers.checkpoint_store.start_from(inputs.or_empty("checkpoint_commits"))
     return subscribers
 
 
@@ -168,7 +170,7 @@ def consume_live_service(
     subscribers = _subscribers(spark, inputs, work_dir, processor)
     service = service or RecordedService(inputs["fetch_pages"], inputs["shard_listing"])
     live = LiveSubscribers(subscribers, service)
-    live.shard_lists.start_from(inputs["pinned_shards"])
+    live.shard_lists.start_from(inputs.or_empty("pinned_shards"))
     live.run(drain=True)
     return (
         live.cursors.current()

@@ -8,16 +8,17 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 from uuid import uuid4
-from weakref import WeakSet
+from weakref import WeakKeyDictionary, WeakSet
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from shardtide.filesystem import private_folder, write_new_file
+from shardtide.filesystem import application_folder, private_folder, write_new_file
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_application_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
 
@@ -42,6 +43,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scope.get() or shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
+def _until_exit(spark: SparkSession) -> str:
+    """This application's own part of the shared folder."""
+    folders, shared = _application_folders.setdefault(spark.sparkContext, {}), shared_folder(spark)
+    if shared not in folders:
+        folders[shared] = application_folder(spark, shared, "application")
+    return folders[shared]
+
+
+def intermediate_path(spark: SparkSession) -> str:
+    """An unused path that lasts as long as the current `scratch_scope`, or else the application."""
+    return f"{_scope.get() or _until_exit(spark)}/table-{uuid4().hex}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Release the intermediate results made inside the block when the block ends.
@@ -63,7 +77,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     which it bases its choice of join.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    path = intermediate_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -78,7 +92,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{shared_folder(spark)}/{package.name}-{uuid4().hex}.zip"
+    path = f"{_until_exit(spark)}/{package.name}-{uuid4().hex}.zip"
     write_new_file(spark, path, content.getvalue())
     context.addPyFile(path)
     _shipped_to.add(context)

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from shardtide.filesystem import is_file, matching_paths
 from shardtide.schemas import TABLES
 
+BATCH_BYTES_SETTING = "spark.shardtide.batchBytesPerTask"
 BATCH_BYTES_PER_TASK = 64 * 2**20
 
 Schema = StructType | str
@@ -36,6 +37,12 @@ def read_table_or_empty(spark: SparkSession, table: str, path: str) -> DataFrame
     return read_table(spark, table, path)
 
 
+def default_batch_bytes(spark: SparkSession, tasks: int | None = None) -> int:
+    """A cap on a micro-batch's input that suits this many tasks, by default one per core."""
+    per_task = int(spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES_PER_TASK)))
+    return per_task * (tasks or spark.sparkContext.defaultParallelism)
+
+
 def stream_table(
     spark: SparkSession, table: str, path: str, max_batch_bytes: int | None = None
 ) -> DataFrame:
@@ -47,9 +54,10 @@ def stream_table(
         # A file stream accepts a folder or a pattern, so a single file is named as a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    cap = max_batch_bytes or BATCH_BYTES_PER_TASK * spark.sparkContext.defaultParallelism
+    cap = max_batch_bytes or default_batch_bytes(spark)
     schema = as_struct(TABLES[table])
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", cap)
+    # By default Spark would silently skip a file that is moved in with a week-old timestamp.
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=cap, maxFileAge="36500d")
     return reader.parquet(path).select(*schema.names)
 
 

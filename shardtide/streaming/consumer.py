@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shardtide.functions.sequence import is_after, sequence_key
+from shardtide.functions.sequence import highest, is_after, sequence_key
 from shardtide.operators.landing import COPY_ORDER, first_copies
 from shardtide.operators.processing import Processor
 from shardtide.operators.records import distinct_records, shard_tips
 from shardtide.operators.routing import group_by_key
 from shardtide.operators.schemes import KEYED_SCHEME, Scheme
-from shardtide.operators.skew import join_groups
+from shardtide.operators.skew import estimated_bytes, join_groups
 from shardtide.options import ConsumerOptions
 from shardtide.schemas import LATEST, RECORD, SHARD
 from shardtide.sources.journal import Journal
 from shardtide.sources.ledger import Ledger
 from shardtide.sources.state import CheckpointStore, ShardListStore
-from shardtide.sources.tables import BATCH_BYTES_PER_TASK, read_table_or_empty, stream_table
+from shardtide.sources.tables import default_batch_bytes, read_table_or_empty, stream_table
+from shardtide.streaming.backlog import SOURCE_FILE, Backlog, with_source_file
 from shardtide.streaming.output import ConsumerOutput
 from shardtide.streaming.queries import DRAIN, every, for_each_batch
 
@@ -38,8 +39,8 @@ class Consumer:
     Each micro-batch is cut down to the records not handled before, decoded and processed until
     all of them are settled. Its output is then published in one step, and only after that are the
     checkpoints committed. A batch that is replayed after a crash finds its output there and only
-    repeats the commit. A record that lands late is still processed, and never moves a checkpoint
-    back.
+    repeats the commit. A record that lands after its shard's checkpoint has passed it is still
+    processed, and does not move the checkpoint back.
     """
 
     def __init__(
@@ -97,7 +98,8 @@ class Consumer:
 
         Args:
             records: The stream of records.
-            landed: The log as it is now, from which `LATEST` is resolved at the first start.
+            landed: The log as it is now, from which `LATEST` is resolved at the first start. If it
+                and `records` come `with_source_file`, checkpoints wait for its unread records.
             listing: The current shards. If given, they replace the stored shard lists.
             drain: Whether to stop at the present end of the stream.
         """
@@ -107,12 +109,17 @@ class Consumer:
             subscriptions = listing.select(F.lit(self.name).alias("consumer"), "stream_name")
             self.shard_lists.refresh(subscriptions.distinct(), listing)
         epoch, run = self._epochs.last_number(), self._runs.mark()
+        backlog = Backlog(self._waiting(landed, epoch)) if SOURCE_FILE in records.columns else None
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             number = epoch * _BATCHES_PER_EPOCH + batch_id
             if not self.output.journal.has(number):
                 self._deliver(batch, number, run)
-            self._commit(number)
+            spans = self._handled.spans(number)
+            if backlog is not None:
+                backlog.mark_read(batch)
+                spans = backlog.below(spans, "high")
+            self._commit(spans)
 
         trigger = DRAIN if drain else every(self.options.checkpoint_interval_ms)
         return for_each_batch(records, handle, f"{self._home}/epoch-{epoch}", trigger)
@@ -121,11 +128,12 @@ class Consumer:
         self, source: str, listing: DataFrame | None = None, drain: bool = False
     ) -> StreamingQuery:
         """`start` on the Parquet log in the file, folder or glob pattern `source`."""
-        cap = self.options.max_batch_bytes
-        if cap is None and self.options.task_count is not None:
-            cap = self.options.task_count * BATCH_BYTES_PER_TASK
+        options = self.options
+        cap = options.max_batch_bytes or default_batch_bytes(self._spark, options.task_count)
         records = stream_table(self._spark, "log_records", source, cap)
         landed = read_table_or_empty(self._spark, "log_records", source)
+        if estimated_bytes(landed) > cap:
+            records, landed = with_source_file(records), with_source_file(landed)
         return self.start(records, landed, listing, drain)
 
     def drain(self, source: str, listing: DataFrame | None = None) -> None:
@@ -147,11 +155,22 @@ class Consumer:
             settled = self.output.deliver(draft, fresh.withColumns(context), first_pos)
             self._handled.record(draft, settled, last_batch)
 
-    def _commit(self, number: int) -> None:
-        spans = self._handled.spans(number).where(F.col("last_batch") == number)
-        reached = spans.withColumns({"consumer": F.lit(self.name), "checkpoint_seq": F.col("high")})
+    def _commit(self, spans: DataFrame) -> None:
+        reached = spans.groupBy(F.lit(self.name).alias("consumer"), *SHARD).agg(
+            highest("high").alias("checkpoint_seq")
+        )
         self.checkpoint_store.commit(reached, forward_only=True)
 
+    def _waiting(self, landed: DataFrame, epoch: int) -> DataFrame:
+        """The landed rows above the checkpoints that this epoch has not handled yet."""
+        ahead = (
+            join_groups(self._after_start(landed, epoch), self.checkpoints(), SHARD, "left")
+            .where(is_after("sequence_number", "checkpoint_seq"))
+            .select(*RECORD, SOURCE_FILE)
+        )
+        has_batches = self.output.journal.has(epoch * _BATCHES_PER_EPOCH)
+        return self._unhandled(ahead, self.output.journal.last_number() if has_batches else None)
+
     def _after_start(self, batch: DataFrame, epoch: int) -> DataFrame:
         starts = self._epochs.read_batch("starts", _STARTS, epoch)
         return (
@@ -177,9 +196,8 @@ class Consumer:
         workers = self.options.task_count
         if COPY_ORDER in records.columns:
             records = first_copies(records, RECORD)
-        elif not self.options.route_by_key:
-            records = distinct_records(records)
         if not self.options.route_by_key:
+            records = distinct_records(records)
             return records.repartition(workers, *RECORD) if workers else records
         # Copies have the same key, so the shuffle that routes them also brings them together.
         return (

@@ -8,18 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shardtide.functions.identifiers import message_id
 from shardtide.functions.sequence import sequence_key
 from shardtide.functions.times import as_instant, as_utc
 from shardtide.operators.deliveries import kind_is
-from shardtide.operators.records import distinct_records, with_sizes
-from shardtide.operators.skew import reusable
-from shardtide.schemas import CONSUMER_RECORD, RECORD, SHARD, SIGNAL, SUBSCRIPTION
+from shardtide.operators.records import with_sizes
+from shardtide.schemas import RECORD, SHARD, SIGNAL, SUBSCRIPTION
 from shardtide.sources.journal import UpsertTable
 from shardtide.streaming.queries import EVERY_MINUTE, Trigger, for_each_batch
 
 
-def _first_sightings(rows: DataFrame, key: list[str], time: str, lateness: str | None) -> DataFrame:
+def first_sightings(rows: DataFrame, key: list[str], time: str, lateness: str | None) -> DataFrame:
     """Each key's first row in the stream, with its `time` as `event_time`."""
     timed = rows.withColumn("event_time", as_instant(time)).drop(time)
     if lateness is None:
@@ -27,28 +25,11 @@ def _first_sightings(rows: DataFrame, key: list[str], time: str, lateness: str |
     return timed.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(key)
 
 
-def exactly_once_feed(
-    deliveries: DataFrame, records: DataFrame, lateness: str | None = None
-) -> DataFrame:
-    """Each record that a consumer was handed, once, whatever retries and restarts there were.
-
-    `records` is a table. The key and size are null for a record that is not in it.
-    """
-    handed_over = deliveries.where(kind_is("emit", "retry")).select(*CONSUMER_RECORD, "logged_ts")
-    details = with_sizes(records).select(*RECORD, "partition_key", "payload_bytes")
-    return (
-        _first_sightings(handed_over, CONSUMER_RECORD, "logged_ts", lateness)
-        .join(reusable(distinct_records(details)), RECORD, "left")
-        .withColumn("message_id", message_id())
-        .select(*CONSUMER_RECORD, "message_id", "partition_key", "payload_bytes")
-    )
-
-
 def shard_throughput(records: DataFrame, lateness: str | None = None) -> DataFrame:
     """Distinct records and their bytes per shard and `minute_start` of arrival."""
     timed = with_sizes(records).select(*RECORD, "payload_bytes", "arrival_ts").dropna()
     return (
-        _first_sightings(timed, RECORD, "arrival_ts", lateness)
+        first_sightings(timed, RECORD, "arrival_ts", lateness)
         .groupBy(*SHARD, F.window("event_time", "1 minute"))
         .agg(
             F.count("*").alias("records"),
@@ -70,7 +51,7 @@ def failure_rates(
     counts = {"emit": "emits", "retry": "retries", "ack": "acks", "fail": "fails"}
     rows = deliveries.select(*SIGNAL, "kind", "logged_ts")
     return (
-        _first_sightings(rows, SIGNAL, "logged_ts", lateness)
+        first_sightings(rows, SIGNAL, "logged_ts", lateness)
         .groupBy(*SUBSCRIPTION, F.window("event_time", period, slide))
         .agg(*(F.count_if(kind_is(kind)).alias(name) for kind, name in counts.items()))
         .withColumn("window", as_utc("window.start"))

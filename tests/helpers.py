@@ -1,5 +1,8 @@
 """Building small tables and comparing results."""
 
+import itertools
+import os
+import time
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -19,6 +22,7 @@ NOON = datetime(2024, 3, 4, 12)
 KINDS = {"e": "emit", "r": "retry", "a": "ack", "f": "fail"}
 # No input counts as small, and samples are dense enough to cut even short shards into slices.
 LARGE_INPUT_PLANS = {SMALL_INPUT_SETTING: 0, HOT_GROUP_SETTING: 40}
+_LANDING_TIMES = itertools.count(int(time.time()))
 
 
 def _arrow(schema, items):
@@ -38,6 +42,9 @@ def land(folder, table, items):
     path.mkdir(parents=True, exist_ok=True)
     hidden = path / f"_{uuid4().hex}"
     pq.write_table(_arrow(table, items), hidden)
+    # Streams take files in the order of their times, so no two get the same one.
+    moment = next(_LANDING_TIMES)
+    os.utime(hidden, (moment, moment))
     hidden.rename(path / f"part{hidden.name}.parquet")
     return str(path)
 

@@ -34,6 +34,30 @@ def test_repeats_are_dropped_and_late_records_kept_across_restarts(spark, folder
     assert written(consumer) == [(1, 2), (1, 9), (2, 10), (3, 5)]
 
 
+def test_checkpoints_wait_for_lower_records_in_files_that_are_read_later(spark, folder):
+    for numbers in [(1, 2), (8, 9), (3, 4), (5, 9)]:
+        source = land_numbers(folder, *numbers)
+
+    def breaks_at_five(log):
+        text = F.when(F.col("sequence_number") == "5", F.raise_error(F.lit("disk full")))
+        return log.withColumn("text", text.cast("string"))
+
+    def commits(consumer):
+        history = rows(consumer.checkpoint_store.history(), "commit_id", "checkpoint_seq")
+        return [checkpoint for _, checkpoint in history]
+
+    faulty = Scheme("text string", breaks_at_five)
+    doomed = consumer_in(spark, folder, scheme=faulty, max_batch_bytes=1)
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        doomed.drain(source)
+    assert commits(doomed) == ["2", "4"]
+
+    restarted = consumer_in(spark, folder, max_batch_bytes=1)
+    restarted.drain(source)
+    assert commits(restarted) == ["2", "4", "9"]
+    assert written(restarted) == [(1, 1), (1, 2), (1, 3), (1, 4), (1, 8), (1, 9), (2, 5)]
+
+
 def test_a_running_consumer_follows_the_log_in_capped_batches(spark, folder):
     source = land_numbers(folder, 1)
     consumer = consumer_in(spark, folder, checkpoint_interval_ms=50, max_batch_bytes=1)
@@ -113,21 +137,6 @@ def test_failures_in_user_code_end_as_dead_letters_and_are_checkpointed_past(spa
     assert values(consumer.checkpoints(), "checkpoint_seq") == ["3"]
 
 
-def test_a_crash_during_a_batch_leaves_neither_output_nor_checkpoint(spark, folder):
-    def breaks_down(log):
-        return log.withColumn("text", F.raise_error(F.lit("disk full")).cast("string"))
-
-    source = land_numbers(folder, 1, 2)
-    doomed = consumer_in(spark, folder, scheme=Scheme("text string", breaks_down))
-    with pytest.raises(StreamingQueryException, match="disk full"):
-        doomed.drain(source)
-    assert doomed.output.records().isEmpty() and doomed.checkpoints().isEmpty()
-
-    restarted = consumer_in(spark, folder)
-    restarted.drain(source)
-    assert written(restarted) == [(2, 1), (2, 2)]
-
-
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
 def test_a_crash_before_the_commit_repeats_no_output(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -72,7 +72,7 @@ def test_a_scope_releases_its_own_tables_and_nothing_else(spark, tmp_path):
             kept = scratch.materialize(spark.range(3))
             with scratch.scratch_scope(spark):
                 assert str(tmp_path) in scratch.materialize(spark.range(3)).inputFiles()[0]
-    assert sorted(path.name[:5] for path in tmp_path.iterdir()) == ["forei", "table"]
+    assert sorted(path.name[:5] for path in tmp_path.iterdir()) == ["appli", "forei"]
     assert kept.count() == 3
 
 

@@ -1,3 +1,4 @@
+from datetime import timedelta
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -5,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shardtide.operators.processing import accept_if
+from shardtide.plans import checkpointing, consuming, consuming_sql
+from shardtide.plans.common_sql import CONSUMER_SHARD, ENTRIES, STORED
 from shardtide.sources.client import FetchOptions, IteratorExpired
 from shardtide.sources.service import RemoteService
 from shardtide.streaming.subscriptions import LiveSubscribers, Subscribers
-from tests.helpers import frame, record, rows
+from tests.helpers import NOON, assert_matches_sql, frame, land, record, rows
 from tests.stub_service import StubClient
 
 
@@ -46,6 +49,30 @@ def test_a_commit_that_a_crash_prevented_is_made_up_without_repeating_output(spa
     assert rows(restarted.checkpoints()) == [("c", "s", "shard-1", "7")]
 
 
+def test_after_a_rewind_exactly_the_reopened_records_are_processed_again(spark, folder):
+    land(folder, "subscriptions", [("c", "s", "TRIM_HORIZON")])
+    land(folder, "log_records", [record(n, arrival=NOON + timedelta(hours=n - 2)) for n in (1, 2)])
+    consuming.consume_subscriptions(spark, folder, folder)
+    checkpointing.rewind_to_time(spark, folder, folder, moment=NOON)
+    progress = consuming.consume_subscriptions(spark, folder, folder)
+    assert rows(progress, "acked", "checkpoint_seq") == [(3, "2")]
+
+
+def test_live_consumers_get_each_recorded_record_above_their_checkpoints_once(spark, odd_dir):
+    expected = f"""
+        WITH {ENTRIES}, {STORED}
+        SELECT {CONSUMER_SHARD}, count(DISTINCT sequence_number) AS acked,
+               last(sequence_number ORDER BY n, sequence_number) AS checkpoint_seq
+        FROM ({consuming_sql.VALIDATE_SUBSCRIPTIONS}) JOIN entries USING (stream_name)
+        SEMI JOIN shard_listing USING (stream_name, shard_id)
+        LEFT JOIN stored USING ({CONSUMER_SHARD})
+        WHERE problem IS NULL AND partition_key IS NOT NULL AND n > coalesce(checkpoint_n, '')
+        GROUP BY {CONSUMER_SHARD}"""
+    report = consuming.consume_live_service(spark, odd_dir).where("acked > 0")
+    delivered = report.select("consumer", "stream_name", "shard_id", "acked", "checkpoint_seq")
+    assert assert_matches_sql(delivered, odd_dir, expected) > 0
+
+
 def service_of(shards, faults=None):
     options = FetchOptions(listing_page_size=1, idle_backoff_ms=250)
     return RemoteService(lambda: StubClient(shards, ["closed"], faults), options)
