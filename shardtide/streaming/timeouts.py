@@ -2,11 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shardtide.functions.columns import is_true
+from shardtide.operators.answers import unanswered
 from shardtide.operators.deliveries import kind_is
 from shardtide.schemas import DELIVERY, SHARD_EPOCH, SIGNAL, TABLES
 from shardtide.scratch import materialize
@@ -18,10 +19,9 @@ from shardtide.streaming.queries import EVERY_MINUTE, Trigger, for_each_batch
 class TimeoutWatch:
     """Maintains `alerts`: the emits and retries that were not answered within the timeout.
 
-    An answer must follow its hand-over in the log. Its time may be up to the timeout earlier as
-    well as later, because clocks step back. A hand-over raises its alert once the stream has
-    reached a time beyond its deadline. If its answer still lands after that, the alert is
-    withdrawn, so the order of the input does not matter in the end.
+    A hand-over raises its alert once the stream has reached a time beyond its deadline. If a timely
+    answer lands after that, the alert is withdrawn, so the order of the input does not matter in
+    the end.
     """
 
     def __init__(
@@ -61,31 +61,14 @@ class TimeoutWatch:
         # The alerts are written before the state, so a crash in between only repeats them.
         with self._journal.publish(batch_id) as draft:
             answers = self._answers.record(draft, batch.where(kind_is("ack", "fail")), last_batch)
-            unanswered = self._join_answers(
-                handed_over.unionByName(self._waiting(last_batch)),
+            revisited = self.alerts.current().join(answers, DELIVERY, "left_semi")
+            silent = unanswered(
+                handed_over.unionByName(self._waiting(last_batch)).unionByName(revisited),
                 answers.union(self._answers.near(handed_over, last_batch)),
-                "left_anti",
+                self._timeout,
             )
-            unanswered = materialize(unanswered.distinct().withColumn("is_overdue", is_overdue))
-            draft.write("waiting", unanswered.where(~F.col("is_overdue")).select(*batch.columns))
-            raised = unanswered.where("is_overdue").select(*batch.columns)
-            withdrawn = self._join_answers(self.alerts.current(), answers, "left_semi")
-            self.alerts.upsert(
-                raised.withColumn(DELETED, F.lit(False)).unionByName(
-                    withdrawn.withColumn(DELETED, F.lit(True))
-                )
-            )
-
-    def _join_answers(self, handed_over: DataFrame, answers: DataFrame, how: str) -> DataFrame:
-        def own(column: str) -> Column:
-            return F.col(f"own.{column}")
-
-        def answer(column: str) -> Column:
-            return F.col(f"answer.{column}")
-
-        is_answer = [
-            *(own(column) == answer(column) for column in DELIVERY),
-            answer("log_pos") > own("log_pos"),
-            F.abs(answer("logged_ts") - own("logged_ts")) <= self._timeout,
-        ]
-        return handed_over.alias("own").join(answers.alias("answer"), is_answer, how)
+            silent = materialize(silent.withColumn("is_overdue", is_overdue))
+            draft.write("waiting", silent.where("NOT is_overdue").drop("is_overdue"))
+            raised = silent.where("is_overdue").drop("is_overdue").withColumn(DELETED, F.lit(False))
+            withdrawn = revisited.join(silent, SIGNAL, "left_anti").withColumn(DELETED, F.lit(True))
+            self.alerts.upsert(raised.unionByName(withdrawn))

@@ -1,7 +1,7 @@
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from shardtide.plans import auditing, auditing_sql
+from shardtide.plans import auditing, auditing_sql, monitoring, monitoring_sql
 from tests.helpers import NOON, assert_matches_sql, land
 
 
@@ -19,3 +19,18 @@ def test_unsafe_commits_in_a_long_history_equal_the_comparison_of_all_pairs(spar
     land(folder, "checkpoint_commits", commits)
     found = auditing.unsafe_commits(spark, folder)
     assert 100 < assert_matches_sql(found, folder, auditing_sql.UNSAFE_COMMITS) < 257
+
+
+def test_timeouts_of_an_endlessly_retried_record_equal_the_comparison_of_all_pairs(
+    spark, folder, large_input_plans
+):
+    rng = random.Random(8)
+    around_1970 = [datetime(1970, 1, 1) + timedelta(seconds=10 * n) for n in range(-300, 300)]
+    kinds = ["emit", "retry", "ack", "fail"]
+    flood = [
+        ("c", "s", "shard-1", 0, "1", position, rng.choice(kinds), rng.choice(around_1970))
+        for position in range(600)
+    ]
+    land(folder, "deliveries", flood * 2)
+    found = monitoring.stream_ack_timeouts(spark, folder)
+    assert 30 < assert_matches_sql(found, folder, monitoring_sql.STREAM_ACK_TIMEOUTS) < 200
