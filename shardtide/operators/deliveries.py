@@ -19,7 +19,7 @@ from shardtide.operators.ordered import (
     scan,
     scan_in_one_task,
 )
-from shardtide.operators.skew import hot_groups, is_small, join_groups, sample_keys
+from shardtide.operators.skew import hot_groups, is_small, join_groups, reusable, sample_keys
 from shardtide.options import RETRY_LIMIT, require_at_least
 from shardtide.schemas import (
     CONSUMER_RECORD,
@@ -66,8 +66,13 @@ def latest_epochs(deliveries: DataFrame) -> DataFrame:
 
 
 def in_epochs(deliveries: DataFrame, epochs: DataFrame) -> DataFrame:
-    """The rows of the given epochs, such as the `latest_epochs`."""
-    return join_groups(deliveries, epochs, SHARD_EPOCH, "left_semi")
+    """The rows of the given epochs, such as the `latest_epochs`.
+
+    Tracing reads its input twice, so the rows are stored if choosing them takes a shuffle.
+    """
+    epochs = reusable(epochs)
+    chosen = join_groups(deliveries, epochs, SHARD_EPOCH, "left_semi")
+    return chosen if is_small(epochs) else reusable(chosen)
 
 
 def trace_deliveries(deliveries: DataFrame, retry_limit: int = RETRY_LIMIT) -> DataFrame:
@@ -77,7 +82,7 @@ def trace_deliveries(deliveries: DataFrame, retry_limit: int = RETRY_LIMIT) -> D
     rows since the first emit, this one included) and `is_late` (an earlier row settled it).
 
     A large shard is cut into ranges of sequence numbers, each a `slice`, and the log is shuffled
-    once by those. A delivery normally has a handful of rows. One that is flooded with rows is
+    once by those. A record normally has a handful of rows. One that is flooded with rows is
     taken aside and cut by position instead.
     """
     if is_small(deliveries):
@@ -87,13 +92,13 @@ def trace_deliveries(deliveries: DataFrame, retry_limit: int = RETRY_LIMIT) -> D
     def trace_by_slice(rows: DataFrame) -> DataFrame:
         return _trace(rows.repartition(*CONSUMER_SHARD, SLICE), retry_limit, scan_in_one_task)
 
-    sample = sample_keys(deliveries, DELIVERY)
+    sample = sample_keys(deliveries, CONSUMER_RECORD)
     sliced = cut_into_slices(deliveries, CONSUMER_SHARD, [sequence_key()], SLICE, sample)
     flooded = hot_groups(sample)
     if flooded.isEmpty():
         return trace_by_slice(sliced)
-    usual = join_groups(sliced, flooded, DELIVERY, "left_anti")
-    flood = join_groups(sliced, flooded, DELIVERY, "left_semi").distinct()
+    usual = join_groups(sliced, flooded, CONSUMER_RECORD, "left_anti")
+    flood = join_groups(sliced, flooded, CONSUMER_RECORD, "left_semi").distinct()
     return trace_by_slice(usual).unionByName(_trace(flood, retry_limit, scan))
 
 

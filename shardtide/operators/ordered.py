@@ -209,6 +209,7 @@ def _choose_cuts(positions: DataFrame, group: list[str], max_cuts: int) -> DataF
     spacing = min(math.ceil(total / max_cuts), _ROWS_PER_CUT)
     candidates = spacing * max_cuts
     place = F.row_number().over(Window.partitionBy(*group).orderBy("_cut"))
+    # The seed lies far from that of `sample_rows`, so that the two samples are independent.
     return materialize(
         positions.sample(min(1.0, candidates / total), seed=2**40)
         .limit(candidates)

@@ -110,6 +110,21 @@ def plan_restart(
     return flag_new(starts, pinned).withColumn("task_index", dealt_to(F.col("task_count")))
 
 
+def shard_coverage(
+    subscriptions: DataFrame, listing: DataFrame, checkpoints: DataFrame
+) -> DataFrame:
+    """Add how many `listed_shards` each subscription has, and how many `checkpointed_shards`."""
+    counts = (
+        start_positions(listed_shards(listing), subscriptions, checkpoints)
+        .groupBy(*SUBSCRIPTION)
+        .agg(
+            F.count("*").alias("listed_shards"),
+            F.count("checkpoint_seq").alias("checkpointed_shards"),
+        )
+    )
+    return subscriptions.join(counts, SUBSCRIPTION, "left").fillna(0)
+
+
 def backlog_at_risk(
     subscriptions: DataFrame,
     listing: DataFrame,

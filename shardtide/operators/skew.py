@@ -44,11 +44,11 @@ def join_groups(
 ) -> DataFrame:
     """Join a large table, in which a key may be hot, to one with a few rows per key.
 
-    `per_group` grows with the data, so it is never broadcast blindly. It is written out first,
-    and Spark broadcasts it only if its measured size allows, in which case `rows` is not
-    shuffled at all. Otherwise adaptive execution splits the hot keys of a shuffle join. It does
-    that only if the join shares its shuffles with no aggregation before or after it, which the
-    extra join key ensures.
+    `per_group` grows with the data, so it is never broadcast blindly. Unless it is known to be
+    small it is written out first, and Spark broadcasts it only if its size allows, in which case
+    `rows` is not shuffled at all. Otherwise adaptive execution splits the hot keys of a shuffle
+    join. It does that only if the join shares its shuffles with no aggregation before or after
+    it, which the extra join key ensures.
     """
     if is_small(rows):
         return rows.join(per_group, on, how)

@@ -13,6 +13,7 @@ from shardtide.operators.deliveries import ACKED, EXHAUSTED
 from shardtide.operators.landing import first_copies, valid_entries
 from shardtide.operators.processing import Processor
 from shardtide.operators.schemes import FLAT_SCHEME, TEXT_SCHEME, Scheme
+from shardtide.operators.shards import shard_coverage
 from shardtide.operators.skew import join_groups
 from shardtide.options import RETRY_LIMIT, ConsumerOptions
 from shardtide.plans.common import Inputs, growing_buffer, work_folder
@@ -128,8 +129,13 @@ def consume_crash_recovery(
 
 
 def validate_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the options in effect for each subscription, and the `problem` that stops it running."""
-    return Inputs(spark, data_dir).subscriptions()
+    """Check each subscription before a start: its options, any `problem`, and the shards it finds.
+
+    No listed shards suggest a misspelt stream. Shards without a checkpoint will start at the
+    initial position.
+    """
+    inputs = Inputs(spark, data_dir)
+    return shard_coverage(inputs.subscriptions(), inputs["shard_listing"], inputs.checkpoints())
 
 
 def _subscribers(

@@ -7,6 +7,7 @@ from shardtide.plans.common_sql import (
     RECORD,
     RECORDS,
     SHARD,
+    STORED,
     UNREAD,
 )
 
@@ -31,7 +32,8 @@ SELECT {RECORD}, partition_key, if({ATTEMPTS_NEEDED} <= 4, 'acked', 'exhausted')
 FROM records
 """
 
-VALIDATE_SUBSCRIPTIONS = """
+VALIDATE_SUBSCRIPTIONS = f"""
+WITH {STORED}, listed AS (SELECT DISTINCT {SHARD} FROM shard_listing)
 SELECT consumer, stream_name,
        if(s.initial_position = 'TRIM_HORIZON', 'TRIM_HORIZON', 'LATEST') AS initial_position,
        if(s.retry_limit >= 0, s.retry_limit, 3) AS retry_limit,
@@ -44,7 +46,10 @@ SELECT consumer, stream_name,
            if(s.retry_limit < 0, 'retry_limit must be at least 0', NULL),
            if(s.max_records < 1, 'max_records must be at least 1', NULL),
            if(s.checkpoint_interval_ms < 1, 'checkpoint_interval_ms must be at least 1', NULL),
-           if(s.task_count < 1, 'task_count must be at least 1', NULL)), '') AS problem
+           if(s.task_count < 1, 'task_count must be at least 1', NULL)), '') AS problem,
+       (SELECT count(*) FROM listed WHERE stream_name = s.stream_name) AS listed_shards,
+       (SELECT count(checkpoint_seq) FROM stored JOIN listed USING ({SHARD})
+        WHERE consumer = s.consumer AND stream_name = s.stream_name) AS checkpointed_shards
 FROM subscriptions s
 """
 

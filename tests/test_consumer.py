@@ -1,4 +1,7 @@
+import os
+
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -137,6 +140,24 @@ def test_failures_in_user_code_end_as_dead_letters_and_are_checkpointed_past(spa
     assert values(consumer.checkpoints(), "checkpoint_seq") == ["3"]
 
 
+def test_losing_the_worker_in_the_middle_of_every_task_repeats_no_output(spark, folder):
+    def dies_at_first():
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+
+    consumer = consumer_in(spark, folder, processor=python_processor(dies_at_first, []))
+    consumer.drain(land_numbers(folder, 1, 2, 3))
+    assert written(consumer, "attempts") == [(1, 1), (1, 2), (1, 3)]
+
+
+def test_a_log_that_is_partitioned_by_shard_can_be_consumed(spark, folder):
+    log = frame(spark, "log_records", [record(1, shard="007"), record(2, shard="shard-2")])
+    log.write.partitionBy("stream_name", "shard_id").parquet(f"{folder}/log")
+    consumer = consumer_in(spark, folder)
+    consumer.drain(f"{folder}/log")
+    assert rows(consumer.checkpoints()) == [("c", "s", "007", "1"), ("c", "s", "shard-2", "2")]
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
 def test_a_crash_before_the_commit_repeats_no_output(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
