@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or run a consumer."""
+"""The command line: list the jobs, run one, or follow a log."""
 
 import argparse
 import inspect
@@ -9,14 +9,28 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from shardtide.operators.schemes import FLAT_SCHEME, KEYED_SCHEME, TEXT_SCHEME
-from shardtide.options import INITIAL_POSITIONS, ConsumerOptions
+from shardtide.operators.processing import Processor
+from shardtide.operators.schemes import FLAT_SCHEME, KEYED_SCHEME, TEXT_SCHEME, Scheme, apply_scheme
+from shardtide.options import ConsumerOptions
 from shardtide.plans.catalog import Job, jobs
 from shardtide.scratch import scratch_scope
+from shardtide.sources.tables import stream_table
 from shardtide.streaming.consumer import Consumer
+from shardtide.streaming.queries import DRAIN, every, to_sink
 
 _SCHEMES = {"keyed": KEYED_SCHEME, "flat": FLAT_SCHEME, "text": TEXT_SCHEME}
 _USER_OBJECTS = ("scheme", "processor", "service")
+_TAIL_INTERVAL_MS = 1000
+_PARSING = {
+    bool: {"action": "store_true"},
+    int: {"type": int},
+    int | None: {"type": int},
+    float: {"type": float},
+    str: {"type": str},
+    str | None: {"type": str},
+    datetime: {"type": datetime.fromisoformat},
+    Sequence[int]: {"type": int, "nargs": "+"},
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -44,53 +58,63 @@ def _run_job(job: Job, data: str, result: str | None, **parameters: object) -> N
             rows.show(truncate=40)
 
 
-def _run_consumer(name, source, output, state, scheme, processor, drain, **options) -> None:
+def _run_consumer(
+    name: str,
+    source: str,
+    output: str,
+    state: str,
+    scheme: Scheme,
+    processor: Processor | None,
+    drain: bool,
+    **options: object,
+) -> None:
     checked = ConsumerOptions(**options)
     consumer = Consumer(_session(name), name, output, state, checked, scheme, processor)
     consumer.start_on_log(source, drain=drain).awaitTermination()
 
 
+def _print_log(source: str, state: str, drain: bool) -> None:
+    lines = apply_scheme(stream_table(_session("tail"), "log_records", source), TEXT_SCHEME)
+    shown = lines.select("partition_key", "sequence_number", "text")
+    trigger = DRAIN if drain else every(_TAIL_INTERVAL_MS)
+    to_sink(shown, "console", None, state, trigger, truncate="false").awaitTermination()
+
+
 def _user_object(name: str) -> object:
     """A built-in scheme, or the user's own object given as `package.module:name`."""
     return _SCHEMES.get(name) or pkgutil.resolve_name(name)
 
 
-def _add_option(parser: argparse.ArgumentParser, name: str, default: object) -> None:
-    """Add `--name`, parsed like its default value."""
+def _add_option(parser: argparse.ArgumentParser, name: str, kind: object, default: object) -> None:
+    """Add `--name` for a parameter with the annotation `kind`, if that can be given as text."""
     if name in _USER_OBJECTS:
-        kind = {"type": _user_object, "metavar": "MODULE:NAME"}
-    elif name == "initial_position":
-        kind = {"choices": INITIAL_POSITIONS}
-    elif isinstance(default, bool):
-        kind = {"action": "store_true"}
-    elif isinstance(default, tuple):
-        kind = {"type": int, "nargs": "+"}
-    elif isinstance(default, datetime):
-        kind = {"type": datetime.fromisoformat}
-    elif isinstance(default, (int, float, str)):
-        kind = {"type": type(default)}
-    elif default is None:
-        kind = {"type": str if name == "work_dir" else int}
+        parsing = {"type": _user_object, "metavar": "MODULE:NAME"}
     else:
-        return
-    parser.add_argument(f"--{name.replace('_', '-')}", default=default, **kind)
+        parsing = _PARSING.get(kind)
+    if parsing is not None:
+        parser.add_argument(f"--{name.replace('_', '-')}", default=default, **parsing)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shardtide")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    consume = commands.add_parser("consume", help="Run a consumer on a Parquet log.")
+    following = argparse.ArgumentParser(add_help=False)
+    following.add_argument("--source", required=True, help="file, folder or pattern of the log")
+    following.add_argument("--state", required=True, help="folder in which progress is kept")
+    following.add_argument("--drain", action="store_true", help="stop at the end of the log")
+
+    tail = commands.add_parser("tail", parents=[following], help="Preview each batch as text.")
+    tail.set_defaults(command=_print_log)
+
+    consume = commands.add_parser("consume", parents=[following], help="Run a consumer on a log.")
     consume.set_defaults(command=_run_consumer)
     consume.add_argument("--name", required=True, help="the consumer's name")
-    consume.add_argument("--source", required=True, help="file, folder or pattern of the log")
     consume.add_argument("--output", required=True, help="this consumer's output folder")
-    consume.add_argument("--state", required=True, help="state folder, which can be shared")
-    consume.add_argument("--drain", action="store_true", help="stop at the end of the log")
-    _add_option(consume, "scheme", KEYED_SCHEME)
-    _add_option(consume, "processor", None)
+    _add_option(consume, "scheme", Scheme, KEYED_SCHEME)
+    _add_option(consume, "processor", Processor, None)
     for option in fields(ConsumerOptions):
-        _add_option(consume, option.name, option.default)
+        _add_option(consume, option.name, option.type, option.default)
 
     for name, job in jobs().items():
         description = inspect.getdoc(job)
@@ -101,5 +125,5 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--data", required=True, help="folder of the input tables")
         command.add_argument("--result", help="new folder for the result; else it is shown")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            _add_option(command, parameter.name, parameter.default)
+            _add_option(command, parameter.name, parameter.annotation, parameter.default)
     return parser

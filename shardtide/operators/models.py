@@ -16,6 +16,7 @@ from shardtide.functions.times import elapsed_ms
 from shardtide.operators.deliveries import SLICE, across_epochs, first_answers
 from shardtide.operators.records import distinct_records
 from shardtide.schemas import RECORD
+from shardtide.scratch import materialize
 
 # There are only as many values of these as there are subscriptions and payload shapes.
 _CATEGORIES = ["consumer_name", "subscription", "stream_shape"]
@@ -90,11 +91,7 @@ def _fit(examples: DataFrame, label: Column, prior: list[float], family: str) ->
         F.explode(F.lit(prior)).alias("label"),
         F.lit(_PRIOR_WEIGHT).alias("weight"),
     )
-    training = merged.unionByName(fallback).persist()
-    try:
-        return _pipeline(family).fit(training)
-    finally:
-        training.unpersist()
+    return _pipeline(family).fit(materialize(merged.unionByName(fallback)))
 
 
 def _pipeline(family: str) -> Estimator:

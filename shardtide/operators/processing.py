@@ -28,7 +28,10 @@ Processor = Callable[[DataFrame], DataFrame]
 
 
 def accept_if(condition: Column, otherwise: str) -> Processor:
-    """A processor that acks the records that meet a condition and fails the rest with a reason."""
+    """A processor that acks the records that meet a condition and fails the rest with a reason.
+
+    A null condition fails its record, so use Spark's `try_` functions for steps that could raise.
+    """
     return lambda records: records.withColumn(ERROR, F.when(~is_true(condition), otherwise))
 
 

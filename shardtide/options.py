@@ -33,6 +33,7 @@ class ConsumerOptions:
     """How a streaming consumer runs. Invalid values are rejected on construction.
 
     Attributes:
+        stream_name: The one stream to read. By default, all streams in the input.
         initial_position: Where a shard without a checkpoint starts.
         retry_limit: How often a failed record is tried again; 0 means one attempt.
         checkpoint_interval_ms: Time between micro-batches, each of which ends in a commit.
@@ -43,6 +44,7 @@ class ConsumerOptions:
             number of workers.
     """
 
+    stream_name: str | None = None
     initial_position: str = LATEST
     retry_limit: int = RETRY_LIMIT
     checkpoint_interval_ms: int = DEFAULTS["checkpoint_interval_ms"]

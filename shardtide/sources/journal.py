@@ -106,7 +106,8 @@ class UpsertTable:
     """A table with one row per key, kept as a journal of its changes.
 
     An update writes only the rows that change. After every `snapshot_every` updates the whole
-    table is written as well, so that reading it never takes more changes than that.
+    table is written as well, so that reading it never takes more changes than that. Of the rows
+    with one key, that with the highest `version` is in force, by default the one written last.
     """
 
     def __init__(
@@ -166,17 +167,20 @@ class UpsertTable:
                 draft.write("rows", self._rows_through(batches))
         return number
 
-    def _since_snapshot(self, batches: list[int]) -> tuple[list[int], list[int]]:
-        """The latest snapshot among `batches`, if there is one, and the batches after it."""
-        snapshot = sorted(set(self._snapshots.batches()) & set(batches))[-1:]
-        return snapshot, [number for number in batches if [number] > snapshot]
+    def _since_snapshot(self, batches: list[int]) -> tuple[int | None, list[int]]:
+        """The latest snapshot that `batches` reach, if there is one, and the batches after it."""
+        reached = [n for n in self._snapshots.batches() if batches and n <= batches[-1]]
+        if not reached:
+            return None, batches
+        return reached[-1], [number for number in batches if number > reached[-1]]
 
     def _rows_through(self, batches: list[int]) -> DataFrame:
         snapshot, later = self._since_snapshot(batches)
         rows = self._changes.read("rows", self._schema, later)
-        if snapshot:
-            rows = rows.union(self._snapshots.read("rows", self._schema, snapshot))
-        if self._version != BATCH or len(snapshot) + len(later) > 1:
+        if snapshot is not None:
+            rows = rows.union(self._snapshots.read("rows", self._schema, [snapshot]))
+        has_one_version = self._version == BATCH and snapshot is None and len(later) <= 1
+        if not has_one_version:
             values = F.struct(*(name for name in self._schema.names if name not in self.key))
             newest = F.max_by(values, self._version).alias("newest")
             rows = rows.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")

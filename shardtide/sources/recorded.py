@@ -25,14 +25,11 @@ from shardtide.sources.tables import as_struct
 PART_BYTES = 4 * 2**20
 _PART_SHARDS = 10_000
 _OVERHEAD_BYTES = 256
-_BEFORE_FIRST_PAGE = "start"
+_NEXT_PAGE = "next"
 
 
 class PlaybackClient:
-    """A `ShardClient` that answers from the recording attached to one request.
-
-    Its iterators are the id of the last page played.
-    """
+    """A `ShardClient` that answers from the recording attached to one request."""
 
     def __init__(self, request: Request) -> None:
         self._shards = [Shard(**shard) for shard in request.get("shards", ())]
@@ -47,7 +44,7 @@ class PlaybackClient:
     def seek(
         self, stream_name: str, shard_id: str, seek_type: str, sequence_number: str | None
     ) -> str:
-        return _BEFORE_FIRST_PAGE
+        return _NEXT_PAGE
 
     def fetch(self, iterator: str, limit: int) -> Page:
         page = next(self._pages)
@@ -56,12 +53,13 @@ class PlaybackClient:
         if page["fetch_error"] is not None:
             raise ServiceError(page["fetch_error"])
         entries = [entry and Entry(**entry) for entry in page["entries"] or ()]
-        return Page(entries, str(page["page_id"]), page["end_of_shard"])
+        return Page(entries, _NEXT_PAGE, page["end_of_shard"])
 
 
 class RecordedService:
     """A `Service` whose replies and listing are the rows of tables.
 
+    A poll plays all pages after the one that a position's iterator names, so each is played once.
     Without a `listing`, it lists the shards that have replies, and knows none of their parents.
     """
 
@@ -107,4 +105,6 @@ class RecordedService:
                 F.sort_array(F.collect_list(page)).alias("pages"),
             )
         )
-        return poll_shards(requests, lambda: PlaybackClient, self.options)
+        replies = poll_shards(requests, lambda: PlaybackClient, self.options)
+        last_page_id = self._pages.agg(F.max("page_id")).first()[0]
+        return replies.withColumn("next_iterator", F.lit(last_page_id).cast("string"))

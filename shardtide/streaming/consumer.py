@@ -103,11 +103,12 @@ class Consumer:
             listing: The current shards. If given, they replace the stored shard lists.
             drain: Whether to stop at the present end of the stream.
         """
+        records, landed = self._in_own_streams(records), self._in_own_streams(landed)
         if not self._epochs.has(0):
             self.begin_epoch(landed)
         if listing is not None:
-            subscriptions = listing.select(F.lit(self.name).alias("consumer"), "stream_name")
-            self.shard_lists.refresh(subscriptions.distinct(), listing)
+            streams = self._in_own_streams(listing).select("stream_name").distinct()
+            self.shard_lists.refresh(streams.withColumn("consumer", F.lit(self.name)), listing)
         epoch, run = self._epochs.last_number(), self._runs.mark()
         backlog = Backlog(self._waiting(landed, epoch)) if SOURCE_FILE in records.columns else None
 
@@ -140,6 +141,10 @@ class Consumer:
         """Run on the Parquet log at `source` to its present end, and stop cleanly there."""
         self.start_on_log(source, listing, drain=True).awaitTermination()
 
+    def _in_own_streams(self, rows: DataFrame) -> DataFrame:
+        chosen = self.options.stream_name
+        return rows if chosen is None else rows.where(F.col("stream_name") == chosen)
+
     def _deliver(self, batch: DataFrame, number: int, run: int) -> None:
         epoch, batch_id = divmod(number, _BATCHES_PER_EPOCH)
         last_batch = number - 1 if batch_id else None
@@ -168,8 +173,9 @@ class Consumer:
             .where(is_after("sequence_number", "checkpoint_seq"))
             .select(*RECORD, SOURCE_FILE)
         )
-        has_batches = self.output.journal.has(epoch * _BATCHES_PER_EPOCH)
-        return self._unhandled(ahead, self.output.journal.last_number() if has_batches else None)
+        last_batch = self.output.journal.last_number()
+        in_epoch = last_batch is not None and last_batch // _BATCHES_PER_EPOCH == epoch
+        return self._unhandled(ahead, last_batch if in_epoch else None)
 
     def _after_start(self, batch: DataFrame, epoch: int) -> DataFrame:
         starts = self._epochs.read_batch("starts", _STARTS, epoch)

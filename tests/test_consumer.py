@@ -150,10 +150,11 @@ def test_losing_the_worker_in_the_middle_of_every_task_repeats_no_output(spark,
     assert written(consumer, "attempts") == [(1, 1), (1, 2), (1, 3)]
 
 
-def test_a_log_that_is_partitioned_by_shard_can_be_consumed(spark, folder):
-    log = frame(spark, "log_records", [record(1, shard="007"), record(2, shard="shard-2")])
+def test_one_stream_of_a_log_that_is_partitioned_by_shard(spark, folder):
+    records = [record(1, shard="007"), record(2, shard="shard-2"), record(3, stream="other")]
+    log = frame(spark, "log_records", records)
     log.write.partitionBy("stream_name", "shard_id").parquet(f"{folder}/log")
-    consumer = consumer_in(spark, folder)
+    consumer = consumer_in(spark, folder, stream_name="s")
     consumer.drain(f"{folder}/log")
     assert rows(consumer.checkpoints()) == [("c", "s", "007", "1"), ("c", "s", "shard-2", "2")]
 

@@ -89,6 +89,10 @@ def test_a_long_recording_is_played_in_parts_without_changing_its_order(spark):
     sources = [int(data) for _, data in rows(fetched, "fetch_rank", "record_data")]
     assert sources == [0, 2, 5, 6, 8, 10, 12, 14, 16, 18]
 
+    _, iterator = rows(replies, "page_id", "next_iterator")[-1]
+    resumed = frame(spark, POSITIONS, [(None, "s", "shard-1", "TRIM_HORIZON", None, iterator)])
+    assert service.poll(resumed).isEmpty()
+
 
 def test_buckets_hold_whole_shards_with_payloads(spark, folder):
     shards = ["shardId-10", "shardId-2", "shardId-4", "shardId-11"]
