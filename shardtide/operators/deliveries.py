@@ -4,6 +4,8 @@ The delivery log has a row for every `emit`, `retry`, `ack` and `fail`. A *deliv
 of one record in one epoch of one consumer, in `log_pos` order, from its first emit. It *settles*
 at its first ack, or at its first fail once the retry limit is used up, so a limit of 3 allows
 four attempts. Until then it is *open*. Repeated rows count once.
+
+A retry limit is a number, or a column of the log if consumers have limits of their own.
 """
 
 from collections.abc import Callable, Sequence
@@ -53,7 +55,7 @@ def is_settled() -> Column:
     return F.col("status").isin(ACKED, EXHAUSTED)
 
 
-def can_settle(retry_limit: int) -> Column:
+def can_settle(retry_limit: int | Column) -> Column:
     """Whether a row of `trace_deliveries` settles its delivery, unless an earlier row has."""
     require_at_least("retry_limit", retry_limit, 0)
     gives_up = kind_is("fail") & (F.col("retries") >= retry_limit)
@@ -75,7 +77,7 @@ def in_epochs(deliveries: DataFrame, epochs: DataFrame) -> DataFrame:
     return chosen if is_small(epochs) else reusable(chosen)
 
 
-def trace_deliveries(deliveries: DataFrame, retry_limit: int = RETRY_LIMIT) -> DataFrame:
+def trace_deliveries(deliveries: DataFrame, retry_limit: int | Column = RETRY_LIMIT) -> DataFrame:
     """The distinct rows of the log, each with the state of its delivery at that row.
 
     Adds `emitted` (this row or an earlier one is an emit), `is_further_emit`, `retries` (retry
@@ -102,7 +104,9 @@ def trace_deliveries(deliveries: DataFrame, retry_limit: int = RETRY_LIMIT) -> D
     return trace_by_slice(usual).unionByName(_trace(flood, retry_limit, scan))
 
 
-def _trace(rows: DataFrame, retry_limit: int, scanner: Callable[..., DataFrame]) -> DataFrame:
+def _trace(
+    rows: DataFrame, retry_limit: int | Column, scanner: Callable[..., DataFrame]
+) -> DataFrame:
     by_delivery = (_DELIVERY_SORT, ["log_pos"])
     emits = F.col("emits")
     rows = (
@@ -150,7 +154,7 @@ def _retries_used(settles: Column) -> Column:
     return F.coalesce(F.min(F.when(settles, F.col("retries"))), F.max("retries"))
 
 
-def record_status(deliveries: DataFrame, retry_limit: int = RETRY_LIMIT) -> DataFrame:
+def record_status(deliveries: DataFrame, retry_limit: int | Column = RETRY_LIMIT) -> DataFrame:
     """One row per delivery.
 
     `status` is `acked`, `exhausted`, `retry_queued` (open, and its last attempt failed) or
@@ -205,7 +209,7 @@ def first_answers(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def number_attempts(deliveries: DataFrame, retry_limit: int = RETRY_LIMIT) -> DataFrame:
+def number_attempts(deliveries: DataFrame, retry_limit: int | Column = RETRY_LIMIT) -> DataFrame:
     """The rows that took effect, each with the attempt it belongs to. A retry starts a new one."""
     return (
         trace_deliveries(deliveries, retry_limit)
@@ -215,7 +219,7 @@ def number_attempts(deliveries: DataFrame, retry_limit: int = RETRY_LIMIT) -> Da
     )
 
 
-def ignored_signals(deliveries: DataFrame, retry_limit: int = RETRY_LIMIT) -> DataFrame:
+def ignored_signals(deliveries: DataFrame, retry_limit: int | Column = RETRY_LIMIT) -> DataFrame:
     """The rows that changed nothing, with the `reason`: `not_emitted` or `already_settled`."""
     reason = F.when(~F.col("emitted"), "not_emitted").when(F.col("is_late"), "already_settled")
     return (

@@ -22,8 +22,10 @@ RETRY_LIMIT = DEFAULTS["retry_limit"]
 MAX_RECORDS = DEFAULTS["max_records"]
 
 
-def require_at_least(name: str, value: int, minimum: int) -> None:
-    """Raise `ValueError` unless `value` is a whole number of at least `minimum`."""
+def require_at_least(name: str, value: int | Column, minimum: int) -> None:
+    """Raise `ValueError` unless `value` is a whole number of at least `minimum`, or a column."""
+    if isinstance(value, Column):
+        return
     if isinstance(value, bool) or not isinstance(value, int) or value < minimum:
         raise ValueError(f"{name} must be a whole number of at least {minimum}, not {value!r}")
 

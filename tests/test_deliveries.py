@@ -95,6 +95,14 @@ def test_status_of_deliveries_that_are_flooded_with_rows(spark, large_input_plan
         assert_status_follows_replay(spark, retry_limit=2)
 
 
+def test_each_shard_can_have_its_own_retry_limit(spark):
+    log = frame(spark, "deliveries", trace("e1 f1", shard="0") + trace("e1 f1", shard="1"))
+    status = deliveries.record_status(
+        log.withColumn("retry_limit", F.col("shard_id").cast("int")), F.col("retry_limit")
+    )
+    assert rows(status, "shard_id", "status") == [("0", "exhausted"), ("1", "retry_queued")]
+
+
 def test_a_negative_retry_limit_is_rejected(spark):
     with pytest.raises(ValueError, match="retry_limit"):
         deliveries.record_status(log_of(spark, "e1"), -1)
