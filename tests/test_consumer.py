@@ -11,6 +11,7 @@ from shardtide.operators.processing import python_processor
 from shardtide.operators.schemes import TEXT_SCHEME, Scheme, delimited_scheme
 from shardtide.options import ConsumerOptions
 from shardtide.plans import consuming, consuming_sql, reading_sql
+from shardtide.sources.state import CheckpointStore
 from shardtide.streaming.consumer import Consumer
 from tests.helpers import assert_matches_sql, frame, land, record, rows, values
 
@@ -170,6 +171,15 @@ def test_a_crash_before_the_commit_repeats_no_output(spark, request, tables):
     assert_matches_sql(recovered, data_dir, whole_log)
 
 
+def test_a_replayed_commit_keeps_the_earlier_ones(spark, folder):
+    for numbers in [(1, 2), (2, 3)]:
+        land_numbers(folder, *numbers)
+        recovered = consuming.consume_crash_recovery(spark, folder, f"{folder}/work")
+    assert rows(recovered, "output_rows", "checkpoint_seq", "replayed_records") == [(3, "3", 1)]
+    history = CheckpointStore(spark, f"{folder}/work").history()
+    assert rows(history, "commit_id", "checkpoint_seq") == [(1, "2"), (2, "3")]
+
+
 def test_the_first_copy_counts_in_whichever_order_the_pages_land(spark, folder):
     land_numbers(folder, 1)
     for page_id in (2, 1, 3):

@@ -1,4 +1,5 @@
 from pathlib import Path
+from shutil import copytree, ignore_patterns
 from types import SimpleNamespace
 
 import pytest
@@ -36,8 +37,8 @@ def test_a_published_batch_is_never_replaced(spark, folder):
     assert rows(journal.read("rows", SCHEMA, [9])) == [("a", 9, 9)]
 
 
-def test_upserts_and_deletes_survive_snapshots(spark, folder):
-    table = UpsertTable(spark, folder, SCHEMA, ["name"], snapshot_every=2)
+def test_upserts_and_deletes_survive_snapshots_and_archiving(spark, folder):
+    table = UpsertTable(spark, f"{folder}/whole", SCHEMA, ["name"], snapshot_every=2)
     steps = [
         ([("a", 1, False), ("b", 1, False)], [("a", 1), ("b", 1)]),
         ([("a", None, False)], [("a", None), ("b", 1)]),
@@ -52,6 +53,9 @@ def test_upserts_and_deletes_survive_snapshots(spark, folder):
     read_batches = {Path(file).parents[1].name for file in table.current().inputFiles()}
     assert read_batches == {"batch=4", "batch=5"}
 
+    copytree(f"{folder}/whole", f"{folder}/recent", ignore=ignore_patterns("batch=[123]"))
+    assert rows(UpsertTable(spark, f"{folder}/recent", SCHEMA, ["name"]).current()) == expected
+
 
 def test_an_update_is_derived_again_if_another_writer_gets_in_first(spark, folder):
     table, rival = (UpsertTable(spark, folder, SCHEMA, ["name"]) for _ in range(2))
