@@ -54,6 +54,17 @@ def join_groups(
         return rows.join(per_group, on, how)
     if estimated_bytes(per_group) >= _small_input_bytes(rows):
         per_group = materialize(per_group)
+    return join_skewed(rows, per_group, on, how)
+
+
+def join_skewed(
+    rows: DataFrame, per_group: DataFrame, on: list[str], how: str = "inner"
+) -> DataFrame:
+    """A join in which adaptive execution can split the hot keys of `rows`.
+
+    It does that only if the join shares its shuffles with no aggregation before or after it, which
+    the extra join key ensures.
+    """
     digest = F.xxhash64(*on).alias("_digest")
     joined = rows.select("*", digest).join(per_group.select("*", digest), ["_digest", *on], how)
     return joined.drop("_digest")

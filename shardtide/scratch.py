@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shardtide.filesystem import application_folder, private_folder, write_new_file
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _application_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
@@ -70,15 +71,30 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Give a setting of the session this value until the block ends."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return them as a written table.
 
     This cuts the lineage, lets later steps read single columns, and gives Spark the true size on
-    which it bases its choice of join.
+    which it bases its choice of join. The shuffle files behind the table are released at once.
     """
     spark = rows.sparkSession
     path = intermediate_path(spark)
-    rows.write.parquet(path)
+    with setting(spark, _RELEASE_SHUFFLES_SETTING, "true"):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
