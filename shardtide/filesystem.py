@@ -23,6 +23,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelt out, so that it means the same on every machine."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern; none if its folder does not exist."""
     filesystem, location = _locate(spark, pattern)
