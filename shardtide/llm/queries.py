@@ -1,16 +1,25 @@
 """The corpus jobs: each applies one operator, with production settings, to a whole table."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardtide.llm.byte_bpe import read_ranks, round_trip
 from shardtide.llm.documents import whole_text
 from shardtide.llm.exact_copies import find_exact_copies
+from shardtide.llm.fuzzy_lines import remove_similar_lines
 from shardtide.llm.mixing import Recipe, plan_mix, repeating_weights
+from shardtide.llm.near_copies import MinHash, find_near_copies
 from shardtide.llm.quality import BASE_RULES, cleanliness, judge_quality
 from shardtide.llm.secret_scan import BASE_DETECTORS, scan_secrets
 from shardtide.llm.substrings import remove_repeated_passages
+from shardtide.llm.token_counts import count_tokens
+from shardtide.llm.warc import describe_pages, read_warc, write_warc
+from shardtide.scratch import intermediate_path
 
 TRAINING_MIX = Recipe(repeating_weights([5, 2, 1]), budget=1.5, max_epochs=2)
+CONTEXT_TOKENS = 2048
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +27,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a vocabulary in `folder`, or else in the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every passage of 50 words or more that an earlier document has."""
     cleaned = remove_repeated_passages(read_documents(spark, data_dir), window=50)
@@ -26,12 +40,32 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, with revisits for repeated payloads, and say what can be read back."""
+    folder = intermediate_path(spark)
+    write_warc(spark.read.parquet(f"{data_dir}/pages.parquet"), folder, min_revisit_bytes=100)
+    return describe_pages(read_warc(spark, folder))
+
+
+def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one occurrence of each group of equal or nearly equal lines."""
+    cleaned = remove_similar_lines(read_documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_lines", "n_removed", "text")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide how many words of each document the training mix takes, preferring clean texts."""
     plan = plan_mix(read_documents(spark, data_dir), TRAINING_MIX, cleanliness(whole_text()))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Count each document's tokens, and flag those that do not fit into a model's context."""
+    tokenizer = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
+    counts = count_tokens(read_documents(spark, data_dir), tokenizer)
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name for each document the one that stays of all that equal it but for white space."""
     copies = find_exact_copies(read_documents(spark, data_dir))
@@ -54,6 +88,30 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def byte_bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode each document and decode it again, and give the digests of both."""
+    return encode_with_digests(read_documents(spark, data_dir), tokenizer_dir).drop("token_ids")
+
+
+def encode_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each row's packed ids, their digest, and the digest of what they decode to."""
+    ranks = read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
+    return round_trip(docs, ranks).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids",
+    )
+
+
+def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share at least 80% of their pairs of consecutive words."""
+    return find_near_copies(read_documents(spark, data_dir), MinHash(shingle_words=2))
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find credentials, with each document as a repository and its source as the owner.
 
