@@ -48,9 +48,17 @@ def unpack_rows(keyed: DataFrame, **results: Column) -> DataFrame:
     return keyed.select(*columns.values())
 
 
+def join_results(texts: DataFrame, results: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows that hold texts to narrow results on `KEY`.
+
+    Results grow with the corpus, so they are never broadcast. A hash join spares sorting the texts.
+    """
+    return texts.join(results.hint("shuffle_hash"), KEY, how)
+
+
 def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of `docs` for each `KEY` in `keys`."""
-    return unpack_rows(keyed_rows(docs).join(keys, KEY, "left_semi").dropDuplicates(KEY))
+    return unpack_rows(join_results(keyed_rows(docs), keys, "left_semi").dropDuplicates(KEY))
 
 
 def sample_texts(docs: DataFrame, size: int) -> DataFrame:

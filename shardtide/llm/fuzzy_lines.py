@@ -31,7 +31,14 @@ from shardtide.llm.batches import (
     run_starts,
     scramble,
 )
-from shardtide.llm.documents import KEY, key_columns, keyed_rows, unpack_rows, whole_text
+from shardtide.llm.documents import (
+    KEY,
+    join_results,
+    key_columns,
+    keyed_rows,
+    unpack_rows,
+    whole_text,
+)
 from shardtide.llm.edit_distance import edit_similar
 from shardtide.llm.linking import Likeness, similar_groups
 from shardtide.scratch import materialize
@@ -66,7 +73,7 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.85) -> DataFrame:
         raise ValueError("threshold must be above 0 and at most 1")
     repeats = _repeats(docs.select(*key_columns(), whole_text().alias("text")), threshold)
     removed = repeats.groupBy(*KEY).agg(F.sort_array(F.collect_set("line")).alias("removed"))
-    found = keyed_rows(docs).join(materialize(removed), KEY, "left")
+    found = join_results(keyed_rows(docs), materialize(removed), "left")
     found = found.select(
         "row", _lines("row.text").alias("lines"), F.coalesce("removed", F.array()).alias("removed")
     )
@@ -90,7 +97,7 @@ def _repeats(texts: DataFrame, threshold: float) -> DataFrame:
 
     def contents(wanted: DataFrame) -> DataFrame:
         listed = wanted.groupBy(*KEY).agg(F.collect_list(F.struct("node", "line")).alias("wanted"))
-        found = texts.join(listed, KEY).select("text", "wanted")
+        found = join_results(texts, listed).select("text", "wanted")
         return map_batches(found, _pick_lines, "node long, content string")
 
     occurrence = F.struct(*_OCCURRENCE)

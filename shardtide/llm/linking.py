@@ -108,7 +108,7 @@ def _members_of_shared_buckets(items: DataFrame, likeness: Likeness, capacity: i
         .where(F.col("members") > 1)
         .drop("members")
     )
-    return materialize(placed.join(materialize(shared), "bucket"))
+    return materialize(placed.join(materialize(shared).hint("shuffle_hash"), "bucket"))
 
 
 def _slice(slices: Column | str, draw: int = 0) -> Column:

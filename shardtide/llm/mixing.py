@@ -15,6 +15,7 @@ from shardtide.llm.documents import (
     KEY,
     WORD,
     given_id,
+    join_results,
     key_columns,
     keyed_rows,
     shuffle_partitions,
@@ -102,9 +103,8 @@ def mix_sources(
     """The input rows, unchanged and each as often as `plan_mix` takes it."""
     plan = _plan(docs, recipe, quality, size).where(F.col("copies") > 0)
     taken = materialize(plan.groupBy(*KEY, "origin").agg(F.max("copies").alias("copies")))
-    rows = keyed_rows(docs).withColumn("origin", _origin("row.source"))
-    epochs = F.explode(F.sequence(F.lit(1), "copies"))
-    return unpack_rows(rows.join(taken, [*KEY, "origin"]).select("row", epochs))
+    rows = join_results(keyed_rows(docs), taken).where(F.col("origin") == _origin("row.source"))
+    return unpack_rows(rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))))
 
 
 def _origin(source: str) -> Column:

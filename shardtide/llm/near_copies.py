@@ -29,7 +29,14 @@ from shardtide.llm.batches import (
     run_starts,
     scramble,
 )
-from shardtide.llm.documents import KEY, given_id, keep_documents, key_columns, whole_text
+from shardtide.llm.documents import (
+    KEY,
+    given_id,
+    join_results,
+    keep_documents,
+    key_columns,
+    whole_text,
+)
 from shardtide.llm.linking import Likeness, similar_groups
 from shardtide.options import require_at_least
 from shardtide.scratch import materialize
@@ -147,7 +154,7 @@ def _with_leaders(docs: DataFrame, minhash: MinHash) -> DataFrame:
         minhash.bands, 2 * minhash.rows, minhash.screen, minhash.shingles, minhash.confirm
     )
     groups = similar_groups(
-        distinct, lambda wanted: texts.join(wanted, KEY).dropDuplicates(KEY), likeness
+        distinct, lambda wanted: join_results(texts, wanted).dropDuplicates(KEY), likeness
     )
     leaders = materialize(groups.groupBy("component").agg(F.min(F.struct(*KEY)).alias("leader")))
     by_digest = materialize(groups.join(leaders, "component").select("digest", "leader"))
