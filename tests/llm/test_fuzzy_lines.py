@@ -32,7 +32,8 @@ def normalised(line):
 
 
 def blocks_of(lines):
-    return np.array([np.frombuffer(s, np.uint32) for s in simhashes(Words(pa.array(lines))).tolist()])
+    signatures = simhashes(Words(pa.array(lines))).to_pylist()
+    return np.array([np.frombuffer(signature, np.uint32) for signature in signatures])
 
 
 def brute_force(rows):
@@ -88,7 +89,7 @@ def test_an_empty_table(spark):
 def test_a_simhash_is_the_majority_of_its_words():
     lines = [prose(size, size) for size in (1, 3, 9, 300, 6000)]
     for line, blocks in zip(lines, blocks_of(lines)):
-        hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in {*line.encode().split()}], np.uint64)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, set(line.encode().split())), np.uint64)
         for number, block in enumerate(blocks):
             draws = scramble(hashes + number)
             voters = draws[draws >> 63 == 1] if (draws >> 63).sum() >= 4 else draws

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from shardtide.llm import mixing, queries
 from shardtide.llm.mixing import Recipe, mix_sources, named_weights, plan_mix
-from tests.llm.corpus import ODD, bag, documents, prose, split
+from tests.llm.corpus import ODD, documents, prose, split
 
 
 def reshared_targets(sizes):

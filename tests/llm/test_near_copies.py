@@ -14,14 +14,16 @@ from tests.llm.corpus import ODD, bag, changed, connect, documents, prose, rank
 def brute_force(rows, width):
     def shingles(text):
         words = (text or "").encode().lower().split()
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + 1)} - {()}
+        starts = range(max(len(words) - width, 0) + 1)
+        return {tuple(words[at : at + width]) for at in starts} - {()}
 
     def linked(one, other):
         shared = len(one & other)
         return shared and 100 * shared >= 80 * (len(one) + len(other) - shared)
 
     sets, places = [shingles(row[1]) for row in rows], range(len(rows))
-    groups = connect(places, [(a, b) for a, b in combinations(places, 2) if linked(sets[a], sets[b])])
+    links = [(a, b) for a, b in combinations(places, 2) if linked(sets[a], sets[b])]
+    groups = connect(places, links)
     for place, row in enumerate(rows):
         first = min((rows[other][0] for other in groups[place]), key=rank)
         yield row[0], len(sets[place]), first, row[0] == first
@@ -74,7 +76,8 @@ def test_an_empty_table_and_wrong_parameters(spark):
 
 def test_components_of_a_long_path_a_hub_and_odd_links(spark):
     path = random.Random(0).sample(range(200), 200)
-    links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(300, 400)), (500, 501), (501, 500)]
+    links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(300, 400))]
+    links += [(500, 501), (501, 500)]
     table = frame(spark, "a long, b long", [*links, (600, 600), (700, None)])
     groups = connect({node for link in links for node in link}, links)
     expected = [(node, min(group)) for node, group in groups.items() if node != min(group)]

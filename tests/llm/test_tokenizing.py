@@ -15,7 +15,8 @@ from tests.helpers import frame
 from tests.llm.corpus import ODD, RANK_FILE, bag, documents, sample
 
 PARTS = [
-    *("the", "It's", "'LL", "aaaa", "1234", "!?", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>"),
+    *("the", "It's", "'LL", "aaaa", "1234", "!?"),
+    *("<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>"),
     *(" ", "  ", "\n", "\t", "\x0b", "\x1c", "\x85", " ", "　", "\x00"),
     *("ΟΔΟΣ", "İ", "e", "́", "漢字", "😀", "½", "ß"),
 ]
@@ -84,7 +85,8 @@ def test_ids_that_are_missing_unknown_or_cut_short(spark):
     ranks = byte_bpe.read_ranks(RANK_FILE)
     (ids,) = library_ids(ranks, ["hello world"])
     rows = [(1, ids), (2, None), (3, ids + b"\xff" * 4), (None, ids[:-1])]
-    decoded = byte_bpe.decode(frame(spark, "doc_id long, token_ids binary", rows).coalesce(1), ranks)
+    encoded = frame(spark, "doc_id long, token_ids binary", rows).coalesce(1)
+    decoded = byte_bpe.decode(encoded, ranks)
     assert dict(decoded.collect()) == {1: b"hello world", 2: b"", 3: None, None: None}
 
 
