@@ -87,7 +87,9 @@ def _user_object(name: str) -> object:
 
 def _add_option(parser: argparse.ArgumentParser, name: str, kind: object, default: object) -> None:
     """Add `--name` for a parameter with the annotation `kind`, if that can be given as text."""
-    if name in _USER_OBJECTS:
+    if name == "work_dir":
+        parsing = {"required": True, "help": "folder for the job's output and state"}
+    elif name in _USER_OBJECTS:
         parsing = {"type": _user_object, "metavar": "MODULE:NAME"}
     else:
         parsing = _PARSING.get(kind)

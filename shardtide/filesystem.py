@@ -13,10 +13,16 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a single file, as opposed to a folder, a pattern or nothing."""
     filesystem, location = _locate(spark, path)
@@ -56,6 +62,16 @@ def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def read_small_file(spark: SparkSession, path: str) -> bytes:
+    """The whole content of a file."""
+    filesystem, location = _locate(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def rename_new(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder in one step. Raises `FileExistsError` rather than replace `target`."""
     hadoop = spark._jvm.org.apache.hadoop.fs

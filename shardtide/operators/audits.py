@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from shardtide.functions.columns import empty_as_null
 from shardtide.functions.payloads import payload_bytes
-from shardtide.functions.sequence import is_after, lowest, sequence_key
+from shardtide.functions.sequence import highest, is_after, lowest, sequence_key
 from shardtide.functions.times import elapsed_ms
-from shardtide.operators.deliveries import ACKED, SLICE, across_epochs, is_settled
+from shardtide.operators.deliveries import ACKED, SLICE, across_epochs, is_settled, kind_is
 from shardtide.operators.ordered import previous, running_count, running_max, scan, scan_in_one_task
 from shardtide.operators.records import distinct_records
-from shardtide.operators.skew import join_groups, reusable
+from shardtide.operators.skew import join_groups, join_skewed, reusable
 from shardtide.schemas import CONSUMER_RECORD, CONSUMER_SHARD, DELIVERY, RECORD, SHARD, SHARD_EPOCH
 from shardtide.scratch import materialize
 
@@ -40,6 +40,56 @@ def lost_records(records: DataFrame, checkpoints: DataFrame, status: DataFrame)
     )
 
 
+def landing_gaps(
+    records: DataFrame, deliveries: DataFrame, fetch_status: DataFrame, listing: DataFrame
+) -> DataFrame:
+    """The runs of numbers that were fetched or handed over, but that the landed log lacks.
+
+    Numbers are sparse, so only such a witness proves a record. `landed_before` and `landed_after`
+    are the gap's neighbours in the log, and it is `refetchable` if its shard is still listed.
+    """
+    landed = F.col("landed")
+
+    def sightings(rows: DataFrame, number: str, name: str) -> DataFrame:
+        return rows.select(*SHARD, sequence_key(number).alias("key"), F.col(number).alias(name))
+
+    witnessed = sightings(deliveries.where(kind_is("emit")), "sequence_number", "emitted")
+    last_fetched = sightings(fetch_status, "last_sequence_number", "fetched").dropna()
+    in_log = sightings(records, "sequence_number", "landed")
+    spelling = F.coalesce(F.max("emitted"), F.max("fetched"))
+    missing = materialize(
+        witnessed.unionByName(last_fetched, allowMissingColumns=True)
+        .unionByName(in_log, allowMissingColumns=True)
+        .groupBy("key", *SHARD)
+        .agg(spelling.alias("missing"), F.max(landed).alias("landed"))
+        .where(landed.isNull())
+    )
+    neighbours = join_groups(in_log, missing.select(*SHARD).distinct(), SHARD, "left_semi")
+    timeline = scan(
+        missing.unionByName(neighbours.distinct(), allowMissingColumns=True),
+        SHARD,
+        ["key"],
+        landed_so_far=running_count(landed.isNotNull()),
+        before=previous(F.struct(landed)),
+    )
+    # A gap and the landed record that ends it have the same number of landed records before them.
+    gaps = (
+        timeline.where(landed.isNull() | F.col("before.landed").isNull())
+        .groupBy(*SHARD, (F.col("landed_so_far") - landed.isNotNull().cast("int")).alias("gap"))
+        .agg(
+            lowest("missing").alias("first_missing"),
+            highest("missing").alias("last_missing"),
+            F.count("missing").alias("missing_records"),
+            F.max("before.landed").alias("landed_before"),
+            F.max(landed).alias("landed_after"),
+        )
+        .where(F.col("missing_records") > 0)
+        .drop("gap")
+    )
+    listed = listing.select(*SHARD, F.lit(True).alias("refetchable")).distinct()
+    return join_skewed(gaps, listed, SHARD, "left").fillna(False)
+
+
 def duplicate_processing(status: DataFrame) -> DataFrame:
     """The records that a consumer acked in more than one epoch."""
     return (

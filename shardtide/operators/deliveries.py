@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from shardtide.functions.sequence import sequence_key
 from shardtide.operators.ordered import (
+    choose_cuts,
     cut_into_slices,
     previous,
     running_count,
     scan,
     scan_in_one_task,
 )
-from shardtide.operators.skew import hot_groups, is_small, join_groups, reusable, sample_keys
+from shardtide.operators.skew import hot_groups, join_groups
 from shardtide.options import RETRY_LIMIT, require_at_least
 from shardtide.schemas import (
     CONSUMER_RECORD,
@@ -31,6 +32,7 @@ from shardtide.schemas import (
     SIGNAL,
     SUBSCRIPTION,
 )
+from shardtide.scratch import materialize
 
 ACKED = "acked"
 EXHAUSTED = "exhausted"
@@ -67,18 +69,10 @@ def latest_epochs(deliveries: DataFrame) -> DataFrame:
     return deliveries.groupBy(*CONSUMER_SHARD).agg(F.max("epoch").alias("epoch"))
 
 
-def in_epochs(deliveries: DataFrame, epochs: DataFrame) -> DataFrame:
-    """The rows of the given epochs, such as the `latest_epochs`.
-
-    Tracing reads its input twice, so the rows are stored if choosing them takes a shuffle.
-    """
-    epochs = reusable(epochs)
-    chosen = join_groups(deliveries, epochs, SHARD_EPOCH, "left_semi")
-    return chosen if is_small(epochs) else reusable(chosen)
-
-
-def trace_deliveries(deliveries: DataFrame, retry_limit: int | Column = RETRY_LIMIT) -> DataFrame:
-    """The distinct rows of the log, each with the state of its delivery at that row.
+def trace_deliveries(
+    deliveries: DataFrame, retry_limit: int | Column = RETRY_LIMIT, epochs: DataFrame | None = None
+) -> DataFrame:
+    """The distinct rows of the log, or of some `epochs`, each with its delivery's state there.
 
     Adds `emitted` (this row or an earlier one is an emit), `is_further_emit`, `retries` (retry
     rows since the first emit, this one included) and `is_late` (an earlier row settled it).
@@ -87,18 +81,18 @@ def trace_deliveries(deliveries: DataFrame, retry_limit: int | Column = RETRY_LI
     once by those. A record normally has a handful of rows. One that is flooded with rows is
     taken aside and cut by position instead.
     """
-    if is_small(deliveries):
-        whole_shards = deliveries.withColumn(SLICE, F.lit(0)).repartition(*CONSUMER_SHARD)
-        return _trace(whole_shards, retry_limit, scan_in_one_task)
 
     def trace_by_slice(rows: DataFrame) -> DataFrame:
         return _trace(rows.repartition(*CONSUMER_SHARD, SLICE), retry_limit, scan_in_one_task)
 
-    sample = sample_keys(deliveries, CONSUMER_RECORD)
-    sliced = cut_into_slices(deliveries, CONSUMER_SHARD, [sequence_key()], SLICE, sample)
-    flooded = hot_groups(sample)
+    cuts = choose_cuts(deliveries, CONSUMER_SHARD, [sequence_key()])
+    flooded = hot_groups(deliveries, CONSUMER_RECORD)
+    if epochs is not None:
+        deliveries = join_groups(deliveries, epochs, SHARD_EPOCH, "left_semi")
+    sliced = cut_into_slices(deliveries, cuts, [sequence_key()], SLICE)
     if flooded.isEmpty():
         return trace_by_slice(sliced)
+    flooded = materialize(flooded)
     usual = join_groups(sliced, flooded, CONSUMER_RECORD, "left_anti")
     flood = join_groups(sliced, flooded, CONSUMER_RECORD, "left_semi").distinct()
     return trace_by_slice(usual).unionByName(_trace(flood, retry_limit, scan))
@@ -127,9 +121,11 @@ def _trace(
     ).drop("emits", "last_pos", "settlings")
 
 
-def _per_delivery(deliveries: DataFrame, **aggregates: Column) -> DataFrame:
+def _per_delivery(
+    deliveries: DataFrame, epochs: DataFrame | None = None, **aggregates: Column
+) -> DataFrame:
     return (
-        trace_deliveries(deliveries)
+        trace_deliveries(deliveries, epochs=epochs)
         .where("emitted")
         .groupBy(*_DELIVERY_SORT)
         .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
@@ -154,8 +150,10 @@ def _retries_used(settles: Column) -> Column:
     return F.coalesce(F.min(F.when(settles, F.col("retries"))), F.max("retries"))
 
 
-def record_status(deliveries: DataFrame, retry_limit: int | Column = RETRY_LIMIT) -> DataFrame:
-    """One row per delivery.
+def record_status(
+    deliveries: DataFrame, retry_limit: int | Column = RETRY_LIMIT, epochs: DataFrame | None = None
+) -> DataFrame:
+    """One row per delivery, of all epochs or of the given ones, such as the `latest_epochs`.
 
     `status` is `acked`, `exhausted`, `retry_queued` (open, and its last attempt failed) or
     `in_flight`. `retries` counts the retries before settling, and `fails` all fail rows.
@@ -166,6 +164,7 @@ def record_status(deliveries: DataFrame, retry_limit: int | Column = RETRY_LIMIT
     latest_attempt_first = F.struct((-F.col("retries")).alias("rank"), "log_pos")
     folded = _per_delivery(
         deliveries,
+        epochs,
         was_acked=_was_acked(settles),
         retries=_retries_used(settles),
         fails=F.count_if(kind_is("fail")).cast("int"),

@@ -33,29 +33,23 @@ from shardtide.operators.skew import join_groups, with_group_totals
 from shardtide.options import require_at_least
 from shardtide.schemas import CONSUMER_SHARD, DELIVERY, SHARD_EPOCH, SUBSCRIPTION
 
+_IN_SLICE = [SLICE, *SHARD_EPOCH]
 
-def settled_runs(status: DataFrame) -> DataFrame:
-    """Condense the deliveries of each shard and epoch, in sequence order, into numbered runs.
-
-    Each `run` from 1 on is one open delivery, with its status columns, and the settled deliveries
-    that directly follow it. Run 0 is the settled ones below the lowest open one, if any. Of the
-    settled deliveries, a run keeps the `first_settled` and `last_settled`, their number in
-    `records`, and how many were `acked`.
 
-    Each slice is condensed where it already lies, so only the runs are shuffled.
-    """
-    settled, in_slice = is_settled(), [SLICE, *SHARD_EPOCH]
+def _runs_within_slices(status: DataFrame) -> DataFrame:
+    """The runs of each slice by itself, computed where the slice already lies."""
+    settled = is_settled()
     details = F.struct("sequence_number", "status", "retries", "fails", "emitted_ts")
     settled_place = F.when(settled, F.col("place"))
-    pieces = (
+    return (
         scan_in_one_task(
             status,
-            in_slice,
+            _IN_SLICE,
             [sequence_key()],
             place=running_sum(F.lit(1)),
-            piece=running_count(~settled),
+            run=running_count(~settled),
         )
-        .groupBy(*in_slice, "piece")
+        .groupBy(*_IN_SLICE, "run")
         .agg(
             F.first(F.when(~settled, details), ignorenulls=True).alias("opener"),
             F.min_by("sequence_number", settled_place).alias("first_settled"),
@@ -64,6 +58,19 @@ def settled_runs(status: DataFrame) -> DataFrame:
             F.count_if(F.col("status") == ACKED).alias(ACKED),
         )
     )
+
+
+def settled_runs(status: DataFrame) -> DataFrame:
+    """Condense the deliveries of each shard and epoch, in sequence order, into numbered runs.
+
+    Each `run` from 1 on is one open delivery, with its status columns, and the settled deliveries
+    that directly follow it. Run 0 is the settled ones below the lowest open one, if any. Of the
+    settled deliveries, a run keeps the `first_settled` and `last_settled`, their number in
+    `records`, and how many were `acked`.
+
+    Each slice is condensed where it already lies, so only the runs are shuffled.
+    """
+    pieces = _runs_within_slices(status).withColumnRenamed("run", "piece")
     run = running_count(F.col("opener").isNotNull())
     return (
         scan(pieces, SHARD_EPOCH, [SLICE, "piece"], run=run)
@@ -92,18 +99,32 @@ def _held_back() -> Column:
     return F.sum(F.when(F.col("run") > 0, F.col("records")).otherwise(0)).alias("held_back")
 
 
-def shard_frontiers(runs: DataFrame) -> DataFrame:
+def shard_frontiers(status: DataFrame) -> DataFrame:
     """One row per consumer, shard and epoch with its `frontier` and `lowest_open` record.
 
     `emitted` counts its deliveries, `open_records` the open ones, and `held_back` the settled
-    ones above the frontier.
+    ones above the frontier. Only one row for each slice is shuffled.
     """
-    return runs.groupBy(*SHARD_EPOCH).agg(
-        _frontier(),
-        _of_run(1, "sequence_number").alias("lowest_open"),
-        (F.sum("records") + F.max("run")).alias("emitted"),
-        F.max("run").alias("open_records"),
-        _held_back(),
+    slices = (
+        _runs_within_slices(status)
+        .groupBy(*_IN_SLICE)
+        .agg(
+            _frontier(),
+            _of_run(1, "opener.sequence_number").alias("lowest_open"),
+            F.sum("records").alias("settled"),
+            F.max("run").alias("open_records"),
+            _held_back(),
+        )
+    )
+    placed = scan_in_one_task(slices, SHARD_EPOCH, [SLICE], opens=running_sum("open_records"))
+    is_reached = F.col("opens") == F.col("open_records")
+    held_back = F.when(is_reached, F.col("held_back")).otherwise(F.col("settled"))
+    return placed.groupBy(*SHARD_EPOCH).agg(
+        highest(F.when(is_reached, F.col("frontier"))).alias("frontier"),
+        lowest("lowest_open").alias("lowest_open"),
+        F.sum(F.col("settled") + F.col("open_records")).alias("emitted"),
+        F.sum("open_records").alias("open_records"),
+        F.sum(held_back).alias("held_back"),
     )
 
 
@@ -120,9 +141,9 @@ def frontier_moves(runs: DataFrame, epochs: DataFrame) -> DataFrame:
     return epochs.join(moves, SHARD_EPOCH, "left").drop("epoch").fillna(0)
 
 
-def restart_report(runs: DataFrame, epochs: DataFrame) -> DataFrame:
+def restart_report(status: DataFrame, epochs: DataFrame) -> DataFrame:
     """For each of `epochs`, where a restart would resume and how much it would read again."""
-    frontiers = epochs.join(shard_frontiers(runs), SHARD_EPOCH, "left")
+    frontiers = epochs.join(shard_frontiers(status), SHARD_EPOCH, "left")
     return frontiers.fillna(0, ["emitted", "open_records", "held_back"]).select(
         *SHARD_EPOCH,
         F.col("frontier").alias("resume_after"),

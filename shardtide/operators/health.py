@@ -1,4 +1,8 @@
-"""Learning how each shard usually behaves, and flagging the hours in which it does not."""
+"""Learning how each shard and its consumers usually behave, and flagging the hours they do not.
+
+Traffic is judged per shard. Answers, failures and commits are judged per consumer, and against the
+records that arrived, so that neither a dead consumer nor one beside a healthy one goes unnoticed.
+"""
 
 from functools import reduce
 
@@ -8,85 +12,81 @@ from pyspark.sql import functions as F
 from shardtide.functions.times import elapsed_ms, hour_start
 from shardtide.operators.deliveries import kind_is
 from shardtide.operators.ordered import previous, scan
-from shardtide.operators.skew import join_groups
-from shardtide.schemas import CONSUMER_SHARD, RECORD, SHARD, SIGNAL
+from shardtide.operators.skew import join_groups, join_skewed
+from shardtide.schemas import CONSUMER_SHARD, RECORD, SHARD, SIGNAL, SUBSCRIPTION
 from shardtide.scratch import materialize
 
 _HOUR_MS = 3_600_000
-# A shard needs this many hours with traffic before anything is usual for it.
-_MIN_BUSY_HOURS = 4
+_COUNTS = ("records", "acks", "fails", "commits")
+# Until a shard has had traffic in this many hours, it is held against the shards of its stream.
+_HOURS_FOR_OWN_BASELINE = 4
+# The weight, in answers, of a subscription's failure rate beside that of one of its shards.
+_PRIOR_ANSWERS = 20
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 # The least spread assumed for the logarithm of hourly traffic, however steady it has been.
 _MIN_TRAFFIC_SPREAD = 0.5
 # The retries of one record tend to fail together, so failures vary more than coin tosses would.
 _FAILURE_CLUSTERING = 3
+# Some lag is normal, so a consumer is expected to answer only this share of an hour's records.
+_LEAST_PACE = 0.5
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
+def _per_hour(parts: list[DataFrame]) -> DataFrame:
+    hours = _union(parts).groupBy(*CONSUMER_SHARD, "hour_start")
+    return hours.agg(*(F.sum(name).alias(name) for name in _COUNTS)).fillna(0)
 
 
 def hourly_activity(records: DataFrame, deliveries: DataFrame, commits: DataFrame) -> DataFrame:
-    """Per shard and hour with any activity, its `records`, `acks`, `fails` and `commits`."""
-
-    def per_hour(rows: DataFrame, key: list[str], time: str, **counts: Column) -> DataFrame:
-        return (
-            rows.where(F.col(time).isNotNull())
-            .select(*key, hour_start(time).alias("hour_start"))
-            .distinct()
-            .groupBy(*SHARD, "hour_start")
-            .agg(*(count.alias(name) for name, count in counts.items()))
-        )
+    """Per shard and hour, each consumer's `acks`, `fails` and `commits`.
 
-    parts = [
-        per_hour(records, RECORD, "arrival_ts", records=F.count("*")),
-        per_hour(
-            deliveries.where(kind_is("ack", "fail")),
-            [*SIGNAL, "kind"],
-            "logged_ts",
-            acks=F.count_if(kind_is("ack")),
-            fails=F.count_if(kind_is("fail")),
-        ),
-        per_hour(commits, [*CONSUMER_SHARD, "commit_id"], "committed_ts", commits=F.count("*")),
-    ]
-    return (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-        .groupBy(*SHARD, "hour_start")
-        .agg(*(F.sum(name).alias(name) for name in ("records", "acks", "fails", "commits")))
-        .fillna(0)
+    The shard's `records` are in a row of their own, without a consumer.
+    """
+
+    def events(rows: DataFrame, key: list[str], time: str, **counts: Column) -> DataFrame:
+        timed = rows.where(F.col(time).isNotNull())
+        distinct = timed.select(*key, hour_start(time).alias("hour_start")).distinct()
+        return distinct.withColumns({name: count.cast("int") for name, count in counts.items()})
+
+    answers = deliveries.where(kind_is("ack", "fail"))
+    kinds = {"acks": kind_is("ack"), "fails": kind_is("fail")}
+    return _per_hour(
+        [
+            events(records, RECORD, "arrival_ts", records=F.lit(1)),
+            events(answers, [*SIGNAL, "kind"], "logged_ts", **kinds),
+            events(commits, [*CONSUMER_SHARD, "commit_id"], "committed_ts", commits=F.lit(1)),
+        ]
     )
 
 
-def shard_habits(activity: DataFrame, fetch_status: DataFrame) -> DataFrame:
-    """What is usual for each shard that has enough history.
+def shard_habits(traffic: DataFrame) -> DataFrame:
+    """What traffic is usual for each shard, and whether its `baseline` is `shard` or `stream`.
 
-    Traffic and checkpoint pace are described by quartiles, which the unusual hours hardly move.
+    It is described by quartiles, which the unusual hours hardly move.
     """
-    busy_hour = F.when(F.col("records") > 0, F.col("hour_start"))
-    traffic = F.percentile_approx(F.log("records"), [0.25, 0.5, 0.75])
-    spread = F.greatest((traffic[2] - traffic[0]) / _NORMAL_IQR, F.lit(_MIN_TRAFFIC_SPREAD))
-    commits_when_working = F.when(F.col("acks") > 0, F.col("commits"))
-    habits = activity.groupBy(*SHARD).agg(
-        F.count(busy_hour).alias("busy_hours"),
-        F.min(busy_hour).alias("first_hour"),
-        F.max(busy_hour).alias("last_hour"),
-        F.exp(traffic[1]).alias("usual_records"),
-        spread.alias("traffic_spread"),
-        F.sum("acks").alias("total_acks"),
-        F.sum("fails").alias("total_fails"),
-        F.percentile_approx(commits_when_working, 0.5).alias("usual_commits"),
-        F.try_divide(F.sum("commits"), F.sum("acks")).alias("commits_per_ack"),
-    )
-    fetching = (
-        fetch_status.dropDuplicates([*SHARD, "run_id"])
-        .groupBy(*SHARD)
-        .agg(
-            F.bool_or("end_of_shard").alias("closed"),
-            (F.count("fetch_error") / F.count("*")).alias("fetch_error_rate"),
-        )
+    quartiles = F.percentile_approx(F.log("records"), [0.25, 0.5, 0.75])
+    own = traffic.groupBy(*SHARD).agg(
+        F.count("*").alias("busy_hours"),
+        F.min("hour_start").alias("first_hour"),
+        F.max("hour_start").alias("last_hour"),
+        quartiles.alias("own"),
     )
-    return (
-        habits.where(F.col("busy_hours") >= _MIN_BUSY_HOURS)
-        .join(fetching, SHARD, "left")
-        .fillna(False, ["closed"])
+    streams = traffic.groupBy("stream_name").agg(
+        quartiles.alias("common"), F.max("hour_start").alias("stream_end")
     )
+    is_known = F.col("busy_hours") >= _HOURS_FOR_OWN_BASELINE
+    usual = F.when(is_known, F.col("own")).otherwise(F.col("common"))
+    spread = F.greatest((usual[2] - usual[0]) / _NORMAL_IQR, F.lit(_MIN_TRAFFIC_SPREAD))
+    habits = {
+        "baseline": F.when(is_known, "shard").otherwise("stream"),
+        "usual_records": F.exp(usual[1]),
+        "traffic_spread": spread,
+    }
+    return join_skewed(own, streams, ["stream_name"]).withColumns(habits).drop("own", "common")
 
 
 def _finding(anomaly: str, observed: Column, expected: Column, score: Column) -> Column:
@@ -98,43 +98,67 @@ def _finding(anomaly: str, observed: Column, expected: Column, score: Column) ->
     )
 
 
+def _shortfall(observed: Column, expected: Column) -> Column:
+    """On the scale of square roots, a count of random events has a standard deviation of a half."""
+    return 2 * (F.sqrt(expected) - F.sqrt(observed))
+
+
 def _hours_between(start: Column | str, end: Column | str) -> Column:
     return (elapsed_ms(start, end) / _HOUR_MS).cast("bigint")
 
 
-def _unusual_hours(activity: DataFrame, habits: DataFrame) -> DataFrame:
-    records, acks, fails, commits = map(F.col, ("records", "acks", "fails", "commits"))
-    usual_records = F.col("usual_records")
-    traffic_score = F.log(records / usual_records) / F.col("traffic_spread")
+def _unusual_traffic(traffic: DataFrame, habits: DataFrame) -> DataFrame:
+    records, usual_records = F.col("records"), F.col("usual_records")
+    score = F.log(records / usual_records) / F.col("traffic_spread")
+    findings = F.array(
+        _finding("traffic_spike", records, usual_records, score),
+        _finding("traffic_drop", records, usual_records, -score),
+    )
+    judged = join_groups(traffic, habits, SHARD)
+    return judged.select(*SHARD, "hour_start", F.inline(findings), "baseline")
+
+
+def _unusual_work(traffic: DataFrame, work: DataFrame) -> DataFrame:
+    """Judge every hour of every shard of a stream, for each consumer from its first hour on."""
+    records, acks, fails, commits = map(F.col, _COUNTS)
+    answers = acks + fails
+    readers = work.groupBy(*SUBSCRIPTION).agg(
+        F.min("hour_start").alias("first_hour"),
+        F.sum(answers).alias("all_answers"),
+        F.sum(fails).alias("all_fails"),
+    )
+    readers = materialize(readers)
+    habits = work.groupBy(*CONSUMER_SHARD).agg(
+        F.sum(answers).alias("own_answers"),
+        F.sum(fails).alias("own_fails"),
+        F.percentile_approx(F.when(acks > 0, commits), 0.5).alias("usual_commits"),
+        F.try_divide(F.sum(commits), F.sum(acks)).alias("commits_per_ack"),
+    )
+    due = join_skewed(traffic.drop("consumer"), readers, ["stream_name"])
+    hours = _per_hour([due.where(F.col("hour_start") >= F.col("first_hour")), work])
 
-    other_fails, other_acks = F.col("total_fails") - fails, F.col("total_acks") - acks
-    failure_rate = (other_fails + 1) / (other_fails + other_acks + 2)
-    expected_fails = (acks + fails) * failure_rate
+    common_rate = (F.col("all_fails") - fails + 1) / (F.col("all_answers") - answers + 2)
+    failure_rate = (F.col("own_fails") - fails + _PRIOR_ANSWERS * common_rate) / (
+        F.col("own_answers") - answers + _PRIOR_ANSWERS
+    )
+    expected_fails = answers * failure_rate
     failure_score = (fails - expected_fails) / F.sqrt(_FAILURE_CLUSTERING * (expected_fails + 1))
-
-    expected_commits = F.least("usual_commits", acks * F.col("commits_per_ack"))
-    # On the scale of square roots, a count of random events has a standard deviation of a half.
-    stall_score = 2 * (F.sqrt(expected_commits) - F.sqrt(commits))
-
+    due_commits = F.least("usual_commits", F.greatest(acks, records) * F.col("commits_per_ack"))
     findings = F.array(
-        _finding("traffic_spike", records, usual_records, traffic_score),
-        _finding("traffic_drop", records, usual_records, -traffic_score),
+        _finding("consumer_stall", answers, records, _shortfall(answers, _LEAST_PACE * records)),
         _finding("failure_burst", fails, expected_fails, failure_score),
-        _finding("checkpoint_stall", commits, expected_commits, stall_score),
-    )
-    return join_groups(activity, habits, SHARD).select(
-        *SHARD, "hour_start", F.lit(1).alias("hours"), F.inline(findings), "fetch_error_rate"
+        _finding("checkpoint_stall", commits, due_commits, _shortfall(commits, due_commits)),
     )
+    judged = join_skewed(hours, readers, SUBSCRIPTION).join(habits, CONSUMER_SHARD, "left")
+    return judged.select(*CONSUMER_SHARD, "hour_start", F.inline(findings))
 
 
-def _silences(activity: DataFrame, habits: DataFrame) -> DataFrame:
+def _silences(traffic: DataFrame, habits: DataFrame, fetching: DataFrame) -> DataFrame:
     """The gaps between a shard's busy hours, and an open shard's gap until its stream's last."""
-    busy = activity.where(F.col("records") > 0).select(*SHARD, "hour_start")
-    stream_ends = busy.groupBy("stream_name").agg(F.max("hour_start").alias("stream_end"))
-    habits = habits.join(stream_ends, "stream_name").withColumn(
+    habits = habits.join(fetching, SHARD, "left").withColumn(
         "end_hour", F.when(F.col("closed"), F.col("last_hour")).otherwise(F.col("stream_end"))
     )
-    marks = busy.union(habits.select(*SHARD, "end_hour")).distinct()
+    marks = traffic.select(*SHARD, "hour_start").union(habits.select(*SHARD, "end_hour")).distinct()
     gaps = (
         scan(marks, SHARD, ["hour_start"], last_busy=previous("hour_start"))
         .withColumn("hours", _hours_between("last_busy", "hour_start") - 1)
@@ -146,12 +170,12 @@ def _silences(activity: DataFrame, habits: DataFrame) -> DataFrame:
     # About as many standard deviations as make a normal value as rare as this many idle hours.
     score = F.sqrt(-2 * hours * F.log(idle_chance))
     expected = hours * (1 - idle_chance) * F.col("usual_records")
-    return join_groups(gaps, habits, SHARD).select(
+    return join_skewed(gaps, habits, SHARD).select(
         *SHARD,
         (F.col("last_busy") + F.make_dt_interval(hours=F.lit(1))).alias("hour_start"),
         "hours",
         F.inline(F.array(_finding("silence", F.lit(0), expected, score))),
-        "fetch_error_rate",
+        "baseline",
     )
 
 
@@ -160,12 +184,34 @@ def shard_anomalies(
 ) -> DataFrame:
     """The stretches of `hours` from `hour_start` in which a shard broke with its habits.
 
-    `anomaly` is `traffic_spike`, `traffic_drop`, `silence`, `failure_burst` or
-    `checkpoint_stall`. `score` says, roughly in standard deviations, how far the `observed` count
-    lies from the `expected` one, and is at least `threshold`. The shard's `fetch_error_rate`
-    helps to tell a quiet producer from a shard that cannot be fetched.
+    `anomaly` is `traffic_spike`, `traffic_drop` or `silence`, which have a `baseline`, or else
+    `consumer_stall`, `failure_burst` or `checkpoint_stall`, which have a `consumer`. `score` says,
+    roughly in standard deviations, how far the `observed` count lies from the `expected` one, and
+    is at least `threshold`. The shard's `fetch_error_rate` helps to tell a quiet producer from a
+    shard that cannot be fetched.
     """
     activity = materialize(activity)
-    habits = materialize(shard_habits(activity, fetch_status))
-    findings = _unusual_hours(activity, habits).unionByName(_silences(activity, habits))
-    return findings.where(F.col("score") >= threshold)
+    traffic, work = activity.where("consumer IS NULL"), activity.where("consumer IS NOT NULL")
+    habits = materialize(shard_habits(traffic))
+    fetching = materialize(
+        fetch_status.dropDuplicates([*SHARD, "run_id"])
+        .groupBy(*SHARD)
+        .agg(
+            F.bool_or("end_of_shard").alias("closed"),
+            (F.count("fetch_error") / F.count("*")).alias("fetch_error_rate"),
+        )
+    )
+    findings = _union(
+        [
+            _unusual_work(traffic, work),
+            _unusual_traffic(traffic, habits),
+            _silences(traffic, habits, fetching),
+        ]
+    )
+    details = ["hours", "anomaly", "observed", "expected", "score", "baseline", "fetch_error_rate"]
+    return (
+        findings.where(F.col("score") >= threshold)
+        .fillna(1, ["hours"])
+        .join(fetching, SHARD, "left")
+        .select(*SHARD, "consumer", "hour_start", *details)
+    )

@@ -59,13 +59,13 @@ def valid_entries(pages: DataFrame, *carried: str) -> DataFrame:
     return page_entries(pages, *carried).where(F.col("rejection").isNull()).drop("rejection")
 
 
-def rejected_entries(pages: DataFrame) -> DataFrame:
+def rejected_entries(pages: DataFrame, *carried: str) -> DataFrame:
     """The distinct `page_entries` that are not valid records, with their page and place."""
     return (
-        page_entries(pages)
+        page_entries(pages, *carried)
         .where(F.col("rejection").isNotNull())
-        .select(*SHARD, f"{COPY_ORDER}.*", *_ENTRY_FIELDS, "rejection")
-        .dropDuplicates([*_PAGE, "place"])
+        .select(*carried, *SHARD, f"{COPY_ORDER}.*", *_ENTRY_FIELDS, "rejection")
+        .dropDuplicates([*carried, *_PAGE, "place"])
     )
 
 
@@ -74,6 +74,14 @@ def failed_pages(pages: DataFrame) -> DataFrame:
     return pages.where(~_is_good()).select(*_PAGE, "fetch_error").distinct()
 
 
+def failure_report(pages: DataFrame) -> DataFrame:
+    """The `failed_pages`, and whether each `is_last` of its shard, which then is unfinished."""
+    ends = pages.groupBy(*SHARD).agg(F.max("page_id").alias("last_page_id"))
+    failures = failed_pages(pages).join(ends, SHARD)
+    is_last = F.col("page_id") == F.col("last_page_id")
+    return failures.select(*_PAGE, "fetch_error", is_last.alias("is_last"))
+
+
 def first_copies(entries: DataFrame, key: list[str]) -> DataFrame:
     """Of the entries with the same key, the one that was received first."""
     others = [column for column in entries.columns if column not in key]

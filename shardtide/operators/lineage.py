@@ -7,19 +7,22 @@ the searches here double their reach at every step instead of following one link
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardtide.errors import DataError
+from shardtide.functions.columns import is_true
 from shardtide.functions.identifiers import shard_order
 from shardtide.functions.sequence import sequence_key
-from shardtide.operators.ordered import rank
+from shardtide.operators.ordered import rank, running_count, scan
 from shardtide.operators.records import distinct_records
 from shardtide.operators.shards import listed_shards
-from shardtide.operators.skew import join_groups, reusable, with_group_totals
+from shardtide.operators.skew import join_groups, join_skewed, with_group_totals
 from shardtide.schemas import CONSUMER_SHARD, SHARD, SUBSCRIPTION
 from shardtide.scratch import materialize
 
+WAITING = "waiting"
+
 _ANCESTOR = ["stream_name", "ancestor_shard_id"]
 
 
@@ -66,17 +69,17 @@ def shard_children(listing: DataFrame) -> DataFrame:
     )
 
 
-def _double_paths(listing: DataFrame, thin: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+def _double_paths(links: DataFrame, thin: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
     """Grow paths to ancestors until they can grow no more.
 
     Each step continues the paths that are exactly as long as the current reach with the known
     paths of their ends, which doubles the reach. `thin` is given all paths and the new reach,
     and returns the ones worth keeping.
     """
-    paths, reach = materialize(_parent_links(listing)), 1
-    links = paths.count()
+    paths, reach = materialize(links), 1
+    link_count = paths.count()
     while not (longest := paths.where(F.col("distance") == reach)).isEmpty():
-        if reach > links:
+        if reach > link_count:
             raise DataError("the parent links of the shard listing form a cycle")
         onward = paths.toDF(*_ANCESTOR, "end_shard_id", "further")
         continued = longest.join(onward, _ANCESTOR).select(
@@ -87,15 +90,18 @@ def _double_paths(listing: DataFrame, thin: Callable[[DataFrame, int], DataFrame
     return paths
 
 
-def shard_ancestors(listing: DataFrame) -> DataFrame:
-    """One row per shard and ancestor, with the least `distance` and whether it is still listed."""
-
+def _all_ancestors(links: DataFrame) -> DataFrame:
     def shortest(paths: DataFrame, reach: int) -> DataFrame:
         return paths.groupBy(*SHARD, "ancestor_shard_id").agg(F.min("distance").alias("distance"))
 
+    return _double_paths(links, shortest)
+
+
+def shard_ancestors(listing: DataFrame) -> DataFrame:
+    """One row per shard and ancestor, with the least `distance` and whether it is still listed."""
     listed = _as_ancestors(listed_shards(listing)).withColumn("ancestor_listed", F.lit(True))
     return (
-        join_groups(_double_paths(listing, shortest), listed, _ANCESTOR, "left")
+        join_groups(_all_ancestors(_parent_links(listing)), listed, _ANCESTOR, "left")
         .select(*SHARD, "ancestor_shard_id", "distance", "ancestor_listed")
         .fillna(False)
     )
@@ -107,6 +113,10 @@ def shard_generations(listing: DataFrame) -> DataFrame:
     Only the paths that can still grow and each shard's longest finished one are kept, so a chain
     of n shards takes about n rows where all its ancestors would take n * n / 2.
     """
+    return _longest_descents(_parent_links(listing))
+
+
+def _longest_descents(links: DataFrame) -> DataFrame:
     longest = F.max(F.struct("distance", "ancestor_shard_id")).alias("path")
 
     def growing_or_longest(paths: DataFrame, reach: int) -> DataFrame:
@@ -114,7 +124,7 @@ def shard_generations(listing: DataFrame) -> DataFrame:
         return paths.groupBy(*SHARD, growing_end).agg(longest).select(*SHARD, "path.*")
 
     return (
-        _double_paths(listing, growing_or_longest)
+        _double_paths(links, growing_or_longest)
         .groupBy(*SHARD)
         .agg(longest)
         .select(*SHARD, "path.*")
@@ -122,6 +132,45 @@ def shard_generations(listing: DataFrame) -> DataFrame:
     )
 
 
+def _count_ancestors(
+    shards: DataFrame, listing: DataFrame, scope: list[str], counts: Column
+) -> DataFrame:
+    """Add `waiting_for`: the distinct ancestors among the `shards` of a `scope` that `counts`.
+
+    A *chain* is a line of shards without a split or merge, named after its first shard. Within a
+    chain this is a running count. Any other ancestor comes with its whole chain, so pairs are
+    needed only of chains, not of shards.
+    """
+    links = materialize(_parent_links(listing))
+
+    def with_one_link(end: list[str]) -> DataFrame:
+        return links.groupBy(*end).count().where(F.col("count") == 1)
+
+    unbranched = links.join(with_one_link(_ANCESTOR), _ANCESTOR, "left_semi")
+    unbranched = unbranched.join(with_one_link(SHARD), SHARD, "left_semi").select(*links.columns)
+    chains = materialize(_longest_descents(unbranched))
+
+    def in_chains(rows: DataFrame, shard: str) -> DataFrame:
+        on = ["stream_name", shard]
+        placed = rows.join(chains.toDF(*on, "place", "chain"), on, "left")
+        return placed.fillna(0, ["place"]).withColumn("chain", F.coalesce("chain", shard))
+
+    branches = in_chains(links.join(chains, SHARD, "left_anti"), "ancestor_shard_id")
+    pairs = _all_ancestors(branches.select(*SHARD, "chain", "distance").toDF(*links.columns))
+    placed = materialize(in_chains(shards, "shard_id"))
+    totals = placed.where(counts).groupBy(*scope, F.col("chain").alias("ancestor_shard_id")).count()
+    inherited = (
+        join_skewed(pairs, totals, _ANCESTOR)
+        .groupBy(*scope, F.col("shard_id").alias("chain"))
+        .agg(F.sum("count").alias("inherited"))
+    )
+    counted = scan(placed, [*scope, "chain"], ["place"], so_far=running_count(counts))
+    before = F.col("so_far") - counts.cast("int") + F.coalesce("inherited", F.lit(0))
+    return join_skewed(counted, inherited, [*scope, "chain"], "left").select(
+        *shards.columns, before.alias("waiting_for")
+    )
+
+
 def _connect(edges: DataFrame) -> DataFrame:
     """Rewire edges (`stream_name`, `high`, `low`) until each component is a star.
 
@@ -195,27 +244,43 @@ def readable_shards(subscriptions: DataFrame, listing: DataFrame, drained: DataF
     `drained` is the result of `drained_shards`. `waiting_for` counts the listed ancestors that
     are not drained, and `state` is `drained`, `ready` or `waiting`.
     """
-    held = reusable(
+    held = (
         listed_shards(listing)
         .join(subscriptions.select(*SUBSCRIPTION), "stream_name")
         .join(drained.select(*CONSUMER_SHARD, "drained"), CONSUMER_SHARD, "left")
         .fillna(False)
     )
-    unfinished = _as_ancestors(held.where(~F.col("drained")))
-    waits = (
-        join_groups(shard_ancestors(listing), unfinished, _ANCESTOR)
-        .groupBy(*CONSUMER_SHARD)
-        .agg(F.count("*").alias("waiting_for"))
-    )
     state = (
         F.when(F.col("drained"), "drained")
         .when(F.col("waiting_for") == 0, "ready")
-        .otherwise("waiting")
+        .otherwise(WAITING)
+    )
+    counted = _count_ancestors(held, listing, SUBSCRIPTION, ~F.col("drained"))
+    return counted.select(*CONSUMER_SHARD, state.alias("state"), "waiting_for")
+
+
+def shard_states(listing: DataFrame, records: DataFrame, fetch_status: DataFrame) -> DataFrame:
+    """Every listed or landed shard with its `generation`, and how far a reader can get with it.
+
+    `state` is `waiting` while an ancestor can still get records. Otherwise it is `drained` for a
+    shard that has ended or expired, and `open` for the rest.
+    """
+    ends = fetch_status.where("end_of_shard").select(*SHARD, "end_of_shard")
+    shards = (
+        listing.select(*SHARD, F.lit(True).alias("listed"))
+        .union(records.select(*SHARD, F.lit(False)))
+        .unionByName(ends, allowMissingColumns=True)
+        .groupBy(*SHARD)
+        .agg(F.bool_or("listed").alias("listed"), F.bool_or("end_of_shard").alias("ended"))
+        .dropna(subset="listed")
     )
+    is_open = F.col("listed") & ~is_true(F.col("ended"))
+    state = F.when(F.col("waiting_for") > 0, WAITING).when(is_open, "open").otherwise("drained")
     return (
-        held.join(waits, CONSUMER_SHARD, "left")
-        .fillna(0)
-        .select(*CONSUMER_SHARD, state.alias("state"), "waiting_for")
+        _count_ancestors(shards, listing, ["stream_name"], is_open)
+        .join(shard_generations(listing), SHARD, "left")
+        .fillna(0, ["generation"])
+        .select(*SHARD, state.alias("state"), "generation")
     )
 
 

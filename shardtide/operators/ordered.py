@@ -5,7 +5,6 @@ large groups into consecutive slices, runs the window over each slice by itself,
 what the earlier slices of the group contribute. The result is exactly that of the window.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,15 +12,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shardtide.functions.columns import ColumnOrName, as_column
-from shardtide.operators.skew import is_small, reusable, sample_rows
+from shardtide.operators.skew import hot_group_rows, reusable
 from shardtide.options import require_at_least
-from shardtide.scratch import materialize
 
 _SLICES_PER_PARTITION = 128
 # The bound on the cuts over all groups together, and so on both tables that `scan` broadcasts.
 _MAX_CUTS = 2**17 - 1
-# More sampled rows for each cut make the slices more even.
-_ROWS_PER_CUT = 8
+# Cuts fall at random, so a group that is just hot gets several on average.
+_CUTS_PER_HOT_GROUP = 8
 
 
 @dataclass(frozen=True)
@@ -127,6 +125,28 @@ def first_rows(
     return ranked.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("int"))
 
 
+def rank_distinct(rows: DataFrame, group: list[str], key: Column, name: str) -> DataFrame:
+    """One row for each `key` of a group, numbered like `rank` and in order in every partition.
+
+    The whole rows are shuffled once and never stored. Their keys alone are read twice more.
+    """
+    keyed, slice_key = rows.withColumn("_key", key), [*group, "_slice"]
+    keys = keyed.select(*group, "_key")
+    cuts = choose_cuts(keys, group, ["_key"])
+    cut_keys = cut_into_slices(keys, cuts, ["_key"], "_slice", "inner").distinct()
+    carries = _carries(cut_keys, group, F.col("_key"), {name: running_sum(F.lit(1))})
+    window = Window.partitionBy(*slice_key).orderBy("_key")
+    before = F.coalesce(F.col("_carried")[name], F.lit(0))
+    return (
+        cut_into_slices(keyed, cuts, ["_key"], "_slice")
+        .withColumns({name: F.dense_rank().over(window), "_last": F.lag("_key").over(window)})
+        .where(~F.col("_key").eqNullSafe(F.col("_last")))
+        .join(F.broadcast(carries), slice_key, "left")
+        .sortWithinPartitions(*slice_key, "_key")
+        .select(*rows.columns, (before + F.col(name)).alias(name))
+    )
+
+
 def _scan(
     rows: DataFrame,
     group: list[str],
@@ -135,11 +155,10 @@ def _scan(
     keep_slice: Column | None = None,
 ) -> DataFrame:
     rows = reusable(rows)
-    if is_small(rows):
-        return scan_in_one_task(rows, group, order, **values)
-
-    sliced = cut_into_slices(rows, group, order, "_slice", sample_rows(rows))
-    carries = F.broadcast(_carries(sliced, group, _position(order), values))
+    cuts = choose_cuts(rows, group, order)
+    sliced = cut_into_slices(rows, cuts, order, "_slice")
+    cut_groups = cut_into_slices(rows, cuts, order, "_slice", "inner")
+    carries = F.broadcast(_carries(cut_groups, group, _position(order), values))
     slice_key = [*group, "_slice"]
     if keep_slice is None:
         scanned = scan_in_one_task(sliced, slice_key, order, **values)
@@ -157,11 +176,9 @@ def _scan(
 def _carries(
     sliced: DataFrame, group: list[str], position: Column, values: Mapping[str, Running]
 ) -> DataFrame:
-    """One row per slice of a group that was cut, with what is `_carried` into it."""
-    summaries = (
-        sliced.where(F.col("_slice").isNotNull())
-        .groupBy(*group, "_slice")
-        .agg(*(value.summary(position).alias(name) for name, value in values.items()))
+    """One row per slice, with what is `_carried` into it."""
+    summaries = sliced.groupBy(*group, "_slice").agg(
+        *(value.summary(position).alias(name) for name, value in values.items())
     )
     slices = Window.partitionBy(*group).orderBy("_slice")
     carried = (value.carried(F.col(name), slices).alias(name) for name, value in values.items())
@@ -172,48 +189,49 @@ def _position(order: Sequence[ColumnOrName]) -> Column:
     return F.struct(*(as_column(column).alias(f"_{index}") for index, column in enumerate(order)))
 
 
+def _max_cuts(rows: DataFrame) -> int:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(_SLICES_PER_PARTITION * partitions - 1, _MAX_CUTS)
+
+
+def choose_cuts(rows: DataFrame, group: list[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """The sorted `_cuts` of each large group, in proportion to its size and bounded in all.
+
+    The cuts are the rows with the least hashes. That takes a single pass, and gives the same cuts
+    however often and in whatever order the rows are read.
+    """
+    rows_per_cut = max(hot_group_rows(rows) // _CUTS_PER_HOT_GROUP, 2)
+    return (
+        rows.select(*group, _position(order).alias("_cut"))
+        .withColumn("_draw", F.shiftrightunsigned(F.xxhash64(*group, "_cut"), 1))
+        .where(F.col("_draw") < 2**63 // rows_per_cut)
+        .orderBy("_draw", *group, "_cut")
+        .limit(_max_cuts(rows))
+        .groupBy(*group)
+        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+    )
+
+
 def cut_into_slices(
-    rows: DataFrame, group: list[str], order: Sequence[ColumnOrName], name: str, sample: DataFrame
+    rows: DataFrame, cuts: DataFrame, order: Sequence[ColumnOrName], name: str, how: str = "left"
 ) -> DataFrame:
-    """Add a slice number that rises along `order`, or is null in a group too small to be cut.
+    """Add a slice number that rises along `order`.
 
-    The cuts are chosen from `sample`, some of the rows, which should be cheap to read twice.
+    In a group without `cuts` it is null, or with `how="inner"` such a group is left out.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    max_cuts = min(_SLICES_PER_PARTITION * partitions - 1, _MAX_CUTS)
-    cuts = _choose_cuts(sample.select(*group, _position(order).alias("_cut")), group, max_cuts)
-
     # A binary search for the number of cuts at or below the row, one step per bit. It is unrolled
     # so that it runs as generated code, which reads the broadcast array without copying it.
-    sliced = rows.join(F.broadcast(cuts), group, "left")
+    sliced = rows.join(F.broadcast(cuts), cuts.columns[:-1], how)
     is_cut = F.col("_cuts").isNotNull()
     sliced = sliced.withColumns(
         {"_position": F.when(is_cut, _position(order)), name: F.when(is_cut, 0)}
     )
-    for bit in reversed(range(max_cuts.bit_length())):
-        further = f"{name} + {2**bit}"
-        step = f"if(get(_cuts, {further} - 1) <= _position, {further}, {name})"
-        sliced = sliced.withColumn(name, F.expr(step))
+    steps, found = [], name
+    for bit in reversed(range(_max_cuts(rows).bit_length())):
+        further = f"{found} + {2**bit}"
+        steps.append(f"if(get(_cuts, {further} - 1) <= _position, {further}, {found}) _step{bit}")
+        found = f"_step{bit}"
     # No filter can be pushed through a generator. Pushed through the steps, one on the slice would
     # triple in size at each of them.
-    return sliced.select(*rows.columns, F.explode_outer(F.array(name)).alias(name))
-
-
-def _choose_cuts(positions: DataFrame, group: list[str], max_cuts: int) -> DataFrame:
-    """Evenly spaced `_cuts` for each group, in proportion to its size and `max_cuts` in all.
-
-    They are written out, so that a task that is run again sees the same ones.
-    """
-    total = max(positions.count(), 1)
-    spacing = min(math.ceil(total / max_cuts), _ROWS_PER_CUT)
-    candidates = spacing * max_cuts
-    place = F.row_number().over(Window.partitionBy(*group).orderBy("_cut"))
-    # The seed lies far from that of `sample_rows`, so that the two samples are independent.
-    return materialize(
-        positions.sample(min(1.0, candidates / total), seed=2**40)
-        .limit(candidates)
-        .withColumn("_place", place)
-        .where(F.col("_place") % spacing == 0)
-        .groupBy(*group)
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-    )
+    number = F.explode_outer(F.array(found)).alias(name)
+    return sliced.selectExpr("*", *steps).select(*rows.columns, number)

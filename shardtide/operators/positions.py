@@ -9,7 +9,7 @@ from shardtide.errors import require_none
 from shardtide.functions.sequence import checked_sequence_key, lowest, sequence_key
 from shardtide.functions.times import elapsed_ms, timestamp
 from shardtide.operators.ordered import running_max, scan
-from shardtide.operators.records import shard_tips, with_sizes
+from shardtide.operators.records import shard_tips, skip_outside, with_sizes
 from shardtide.operators.skew import join_groups, reusable
 from shardtide.schemas import (
     AFTER_SEQUENCE_NUMBER,
@@ -24,24 +24,31 @@ from shardtide.schemas import (
 
 # Sorts below every sequence key. Appended to a key, it gives a text between that key and the next.
 _LEAST_STEP = " "
+_ABOVE_ALL_KEYS = ":"
 
 
-def _read_from(records: DataFrame, starts: DataFrame) -> DataFrame:
-    """Each row of `starts` with the distinct records of its shard at or above its `from_key`.
-
-    Records below a shard's lowest start are dropped before anything is shuffled or multiplied.
-    """
-    starts = reusable(starts.where(F.col("from_key").isNotNull()))
-    floors = starts.groupBy(*SHARD).agg(F.min("from_key").alias("from_key"))
-    is_wanted = F.col("seq_key") >= F.col("from_key")
-    wanted = (
-        join_groups(records.withColumn("seq_key", sequence_key()), floors, SHARD)
-        .where(is_wanted)
-        .select(*records.columns)
-        .dropDuplicates(RECORD)
-        .withColumn("seq_key", sequence_key())
+def _as_starts(positions: DataFrame) -> DataFrame:
+    """The usable positions, each with the least sequence key that it selects as `from_key`."""
+    seek_type, key = F.col("seek_type"), checked_sequence_key()
+    from_key = (
+        F.when(seek_type == TRIM_HORIZON, _LEAST_STEP)
+        .when(seek_type == AT_SEQUENCE_NUMBER, key)
+        .when(seek_type == AFTER_SEQUENCE_NUMBER, F.concat(key, F.lit(_LEAST_STEP)))
     )
-    return join_groups(wanted, starts, SHARD).where(is_wanted).drop("seq_key", "from_key")
+    starts = positions.withColumn("from_key", from_key).drop("seek_type", "sequence_number")
+    return starts.dropna(subset=["from_key", *SHARD])
+
+
+def _above_floors(records: DataFrame, starts: DataFrame) -> DataFrame:
+    floors = reusable(starts.groupBy(*SHARD).agg(F.min("from_key").alias("from_key")))
+    records = skip_outside(records, floors.withColumn("to_key", F.lit(_ABOVE_ALL_KEYS)))
+    wanted = join_groups(records, floors, SHARD).where(sequence_key() >= F.col("from_key"))
+    return wanted.select(*records.columns)
+
+
+def from_earliest(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """The rows that at least one of the positions would `seek`, repeated ones included."""
+    return _above_floors(records, _as_starts(positions))
 
 
 def seek(records: DataFrame, positions: DataFrame) -> DataFrame:
@@ -51,15 +58,13 @@ def seek(records: DataFrame, positions: DataFrame) -> DataFrame:
     shard, `AT_SEQUENCE_NUMBER` the records from that number on, and `AFTER_SEQUENCE_NUMBER` those
     above it. The number need not belong to a record. A malformed position selects nothing, and so
     does `LATEST`, because a table holds nothing after its own end; see `resolve_latest`.
+
+    Records below a shard's lowest position are dropped before anything is shuffled or multiplied.
     """
-    seek_type, key = F.col("seek_type"), checked_sequence_key()
-    from_key = (
-        F.when(seek_type == TRIM_HORIZON, _LEAST_STEP)
-        .when(seek_type == AT_SEQUENCE_NUMBER, key)
-        .when(seek_type == AFTER_SEQUENCE_NUMBER, F.concat(key, F.lit(_LEAST_STEP)))
-    )
-    starts = positions.withColumn("from_key", from_key).drop("seek_type", "sequence_number")
-    return _read_from(records, starts)
+    starts = reusable(_as_starts(positions))
+    wanted = _above_floors(records, starts).dropDuplicates(RECORD)
+    paired = join_groups(wanted.withColumn("seq_key", sequence_key()), starts, SHARD)
+    return paired.where(F.col("seq_key") >= F.col("from_key")).drop("seq_key", "from_key")
 
 
 def positions_after(rows: DataFrame, number: str, otherwise: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ null to acknowledge the record. It may add other columns.
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -70,23 +70,33 @@ def decode_then(scheme: Scheme, processor: Processor | None) -> Processor:
 
 
 def process_with_retry(
-    records: DataFrame, processor: Processor, retry_limit: int | Column = RETRY_LIMIT
+    records: DataFrame,
+    processor: Processor,
+    retry_limit: int | Column = RETRY_LIMIT,
+    store: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
     """Process records until each is acked or has had `retry_limit` + 1 attempts.
 
     Returns the processor's row for every attempt, with `attempt`, `attempt_ts` and `is_final`.
-    Each pass takes only the records that failed in the one before, and is written out, so that
-    using the result never calls the processor again. The limit may be a column of the records.
-    Raises `DataError` if the processor drops or multiplies rows.
+    Each pass takes only the records that failed in the one before. `store` writes it out and
+    returns a table that holds it, so using the result never calls the processor again. The limit
+    may be a column of the records. Raises `DataError` if the processor drops or multiplies rows.
     """
     require_at_least("retry_limit", retry_limit, 0)
     is_final = F.col(ERROR).isNull() | ~is_true(F.col("attempt") <= retry_limit)
     passes: list[DataFrame] = []
-    waiting, expected = records, records.count()
-    while expected or not passes:
-        offered = waiting.withColumns({"attempt": F.lit(len(passes) + 1), "attempt_ts": utc_now()})
-        tried = materialize(processor(offered).withColumn("is_final", is_final))
+    first_pass = Observation()
+    waiting, expected = records.observe(first_pass, F.count("*")), None
+    while expected != 0:
+        attempt = len(passes) + 1
+        offered = waiting.withColumns({"attempt": F.lit(attempt), "attempt_ts": utc_now()})
+        tried = store(processor(offered).withColumn("is_final", is_final))
+        tried = tried.where(F.col("attempt") == attempt)
         answered, failed = tried.agg(F.count("*"), F.count_if(~F.col("is_final"))).first()
+        if expected is None:
+            # Counting in passing spares a second read, but a stage that ran twice counts twice.
+            is_confirmed = answered and list(first_pass.get.values()) == [answered]
+            expected = answered if is_confirmed else records.count()
         if answered != expected:
             raise DataError(f"the processor got {expected} records but answered {answered}")
         passes.append(tried)
@@ -94,6 +104,12 @@ def process_with_retry(
     return reduce(DataFrame.unionByName, passes)
 
 
+def without_accepted_payloads(attempts: DataFrame) -> DataFrame:
+    """Keep `record_data` only where an attempt failed, since no other is needed again."""
+    has_failed = F.col(ERROR).isNotNull()
+    return attempts.withColumn("record_data", F.when(has_failed, F.col("record_data")))
+
+
 def sent_as() -> Column:
     """How an attempt was handed over: `emit` the first time, then `retry`."""
     return F.when(F.col("attempt") == 1, "emit").otherwise("retry")

@@ -1,16 +1,20 @@
 """Operators on the landed log itself. Rows that name the same record are copies of each other."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardtide.errors import require_none
 from shardtide.functions.payloads import payload_bytes, payload_text
 from shardtide.functions.sequence import highest, lowest, sequence_key
-from shardtide.operators.ordered import previous, rank, scan
-from shardtide.operators.skew import is_small, with_group_totals
+from shardtide.operators.ordered import previous, rank_distinct, scan
+from shardtide.operators.skew import reusable, with_group_totals
 from shardtide.options import MAX_RECORDS, require_at_least
-from shardtide.schemas import RECORD, SHARD
-from shardtide.scratch import materialize
+from shardtide.schemas import RECORD, SEQ_KEY, SHARD
+
+_MAX_PUSHED_RANGES = 64
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
@@ -26,12 +30,37 @@ def with_sizes(records: DataFrame) -> DataFrame:
 def attach_records(rows: DataFrame, records: DataFrame, how: str = "inner") -> DataFrame:
     """Join a few rows to the records that they name.
 
-    A large log is first cut down to those records, so that its other payloads are not shuffled.
+    The log is first cut down to those records, so that its other payloads are not shuffled.
+    """
+    rows = reusable(rows)
+    named = records.join(rows.select(*RECORD), RECORD, "left_semi")
+    return rows.join(distinct_records(named), RECORD, how)
+
+
+def sorted_by_key(records: DataFrame) -> DataFrame:
+    """Add `seq_key` and sort each partition by it, so that `skip_outside` can skip most of it."""
+    return records.withColumn(SEQ_KEY, sequence_key()).sortWithinPartitions(*SHARD, SEQ_KEY)
+
+
+def skip_outside(records: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Keep Parquet from reading what lies outside some shards' keys `from_key` to `to_key`.
+
+    A join is not pushed into a scan, so the stretches of each stream are enclosed in literal
+    bounds. This keeps more than the stretches, and all of a table without a stored `seq_key`.
     """
-    if not is_small(records):
-        rows = materialize(rows)
-        records = records.join(rows.select(*RECORD), RECORD, "left_semi")
-    return rows.join(distinct_records(records), RECORD, how)
+    if SEQ_KEY not in records.columns:
+        return records
+    stream, shard, key = map(F.col, [*SHARD, SEQ_KEY])
+    bounds = stretches.groupBy(F.pmod(F.xxhash64(stream), F.lit(_MAX_PUSHED_RANGES))).agg(
+        F.array(F.min(stream), F.max(stream)).alias("streams"),
+        F.array(F.min(shard), F.max(shard)).alias("shards"),
+        F.array(F.min("from_key"), F.max("to_key")).alias("keys"),
+    )
+    ranges = (
+        stream.between(*streams) & shard.between(*shards) & (key.isNull() | key.between(*keys))
+        for _, streams, shards, keys in bounds.collect()
+    )
+    return records.where(reduce(or_, ranges, F.lit(False))).drop(SEQ_KEY)
 
 
 def summarize_shards(records: DataFrame) -> DataFrame:
@@ -88,11 +117,8 @@ def order_records(records: DataFrame, page_size: int = MAX_RECORDS) -> DataFrame
     Every partition of the result holds each shard's records in order.
     """
     require_at_least("page_size", page_size, 1)
-    return (
-        rank(distinct_records(records), SHARD, [sequence_key()], "record_rank")
-        .withColumn("page_no", F.expr(f"(record_rank - 1) div {page_size}"))
-        .sortWithinPartitions(*SHARD, "record_rank")
-    )
+    ranked = rank_distinct(records, SHARD, sequence_key(), "record_rank")
+    return ranked.withColumn("page_no", F.expr(f"(record_rank - 1) div {page_size}"))
 
 
 def order_violations(records: DataFrame, strict: bool = False) -> DataFrame:

@@ -1,24 +1,19 @@
 """Joins and group totals that stay parallel when one group holds much of the data.
 
-One shard or partition key may carry a third of a log. Each helper here first checks the size of
-its input. Input that one task could handle by itself takes the plain plan, which has fewer steps.
+One shard or partition key may carry a third of a log. The plans here are the same at every size.
+Where there turns out to be nothing to split, adaptive execution leaves out the steps for it.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardtide.scratch import materialize
 
-SMALL_INPUT_SETTING = "spark.shardtide.smallInputBytes"
-SMALL_INPUT_BYTES = 8 * 2**20
 HOT_GROUP_SETTING = "spark.shardtide.hotGroupRows"
 HOT_GROUP_ROWS = 200_000
 
 _SAMPLED_ROWS_OF_A_HOT_GROUP = 100
-
-
-def _small_input_bytes(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
+_PLAIN_READS = "LogicalRelation LocalRelation Range Project Filter Generate Union".split()
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -26,17 +21,16 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether every table behind `rows` is known to be too small for skew to matter."""
-    limit = _small_input_bytes(rows)
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (tables.apply(index).computeStats().sizeInBytes() for index in range(tables.size()))
-    return all(size < limit for size in sizes)
-
-
 def reusable(rows: DataFrame) -> DataFrame:
-    """Rows that several later steps can read without repeating a large computation."""
-    return rows if is_small(rows) else materialize(rows)
+    """Rows that several later steps can read cheaply: stored, unless they only read a table."""
+    steps = [rows._jdf.queryExecution().analyzed()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() not in _PLAIN_READS:
+            return materialize(rows)
+        inputs = step.children()
+        steps += map(inputs.apply, range(inputs.size()))
+    return rows
 
 
 def join_groups(
@@ -44,17 +38,10 @@ def join_groups(
 ) -> DataFrame:
     """Join a large table, in which a key may be hot, to one with a few rows per key.
 
-    `per_group` grows with the data, so it is never broadcast blindly. Unless it is known to be
-    small it is written out first, and Spark broadcasts it only if its size allows, in which case
-    `rows` is not shuffled at all. Otherwise adaptive execution splits the hot keys of a shuffle
-    join. It does that only if the join shares its shuffles with no aggregation before or after
-    it, which the extra join key ensures.
+    `per_group` grows with the data, so it is never broadcast blindly. It is written out first, and
+    Spark broadcasts it only if its size allows, in which case `rows` is not shuffled at all.
     """
-    if is_small(rows):
-        return rows.join(per_group, on, how)
-    if estimated_bytes(per_group) >= _small_input_bytes(rows):
-        per_group = materialize(per_group)
-    return join_skewed(rows, per_group, on, how)
+    return join_skewed(rows, reusable(per_group), on, how)
 
 
 def join_skewed(
@@ -73,33 +60,21 @@ def join_skewed(
 def with_group_totals(rows: DataFrame, group: list[str], **totals: Column) -> DataFrame:
     """Add aggregates over each row's whole group. The group columns must not be null."""
     rows = reusable(rows)
-    if is_small(rows):
-        whole_group = Window.partitionBy(*group)
-        return rows.withColumns({name: total.over(whole_group) for name, total in totals.items()})
     per_group = rows.groupBy(*group).agg(*(total.alias(name) for name, total in totals.items()))
-    return join_groups(rows, per_group, group)
-
+    return join_skewed(rows, per_group, group)
 
-def _sampling(rows: DataFrame) -> tuple[float, int]:
-    """The share of rows to sample, and how many of them a group that is just hot then has."""
-    hot_rows = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
-    sampled_rows = min(_SAMPLED_ROWS_OF_A_HOT_GROUP, hot_rows)
-    return sampled_rows / hot_rows, sampled_rows
-
-
-def sample_rows(rows: DataFrame) -> DataFrame:
-    """Enough rows to reveal hot groups. They decide how work is divided, never what comes out."""
-    fraction, _ = _sampling(rows)
-    return rows.sample(fraction, seed=0)
 
+def hot_group_rows(rows: DataFrame) -> int:
+    """The number of rows from which a group is too large for one task."""
+    return int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
 
-def sample_keys(rows: DataFrame, key: list[str]) -> DataFrame:
-    """The keys of `sample_rows`, as a stored table."""
-    return materialize(sample_rows(rows.select(*key)).hint("rebalance"))
 
+def hot_groups(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The keys that a sample shows to be hot. They decide how work is divided, not its result.
 
-def hot_groups(sample: DataFrame) -> DataFrame:
-    """The keys of `sample_keys` that have too many rows for one task."""
-    _, sampled_rows = _sampling(sample)
-    counts = sample.groupBy(*sample.columns).count()
+    Store them before using them twice.
+    """
+    hot_rows = hot_group_rows(rows)
+    sampled_rows = min(_SAMPLED_ROWS_OF_A_HOT_GROUP, hot_rows)
+    counts = rows.select(*key).sample(sampled_rows / hot_rows, seed=0).groupBy(*key).count()
     return counts.where(F.col("count") >= sampled_rows).drop("count")

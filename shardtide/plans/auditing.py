@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shardtide.operators import audits
-from shardtide.plans.common import Inputs
+from shardtide.operators.positions import positions_after
+from shardtide.plans.common import Inputs, work_folder
+from shardtide.schemas import RECORD
+from shardtide.scratch import materialize
+from shardtide.sources.exports import write_report
 
 
 def lost_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,6 +16,20 @@ def lost_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.lost_records(inputs["log_records"], inputs.checkpoints(), inputs.status())
 
 
+def landing_gaps(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Find the records that were fetched or handed over but never landed.
+
+    The report `refetch_positions` says where to seek for each gap of a shard that is still listed.
+    """
+    inputs = Inputs(spark, data_dir)
+    tables = ("log_records", "deliveries", "fetch_status", "shard_listing")
+    gaps = materialize(audits.landing_gaps(*(inputs[table] for table in tables)))
+    seeks = positions_after(gaps.where("refetchable"), "landed_before")
+    seeks = seeks.select(*RECORD, "seek_type", "first_missing", "last_missing")
+    write_report(seeks, work_folder(spark, work_dir), "refetch_positions")
+    return gaps
+
+
 def duplicate_processing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the records that restarts made a consumer process successfully more than once."""
     return audits.duplicate_processing(Inputs(spark, data_dir).status())

@@ -106,3 +106,29 @@ WINDOW earlier AS (PARTITION BY {SHARD_EPOCH}, partition_key ORDER BY settled_po
                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 QUALIFY max(records.n) OVER earlier > records.n
 """
+
+LANDING_GAPS = f"""
+WITH {RECORDS},
+witnesses AS (
+    SELECT {RECORD}, 1 AS priority FROM deliveries WHERE kind = 'emit'
+    UNION SELECT {SHARD}, last_sequence_number, 2 FROM fetch_status
+),
+witnessed AS (
+    SELECT {SHARD}, lpad(sequence_number, 129, '0') AS n,
+           arg_min(sequence_number, priority) AS spelt
+    FROM witnesses WHERE sequence_number IS NOT NULL GROUP BY ALL
+),
+missing AS (
+    SELECT {SHARD}, w.n, spelt,
+           arg_max(r.sequence_number, r.n) FILTER (r.n < w.n) AS landed_before,
+           arg_min(r.sequence_number, r.n) FILTER (r.n > w.n) AS landed_after
+    FROM (FROM witnessed ANTI JOIN records USING ({SHARD}, n)) w LEFT JOIN records r USING ({SHARD})
+    GROUP BY ALL
+),
+listed AS (SELECT DISTINCT {SHARD}, true AS is_listed FROM shard_listing)
+SELECT {SHARD}, arg_min(spelt, n) AS first_missing, arg_max(spelt, n) AS last_missing,
+       count(*) AS missing_records, landed_before, landed_after,
+       is_listed IS NOT NULL AS refetchable
+FROM missing LEFT JOIN listed USING ({SHARD})
+GROUP BY ALL
+"""

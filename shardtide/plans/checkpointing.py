@@ -24,13 +24,13 @@ def _open_store(spark: SparkSession, inputs: Inputs, state: str) -> CheckpointSt
 
 
 def _reachable(inputs: Inputs) -> DataFrame:
-    return checkpoints.frontier_checkpoints(frontier.shard_frontiers(inputs.current_runs()))
+    return checkpoints.frontier_checkpoints(frontier.shard_frontiers(inputs.current_status()))
 
 
 def restart_replay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say where each consumer would resume after a commit and restart, and what it would repeat."""
     inputs = Inputs(spark, data_dir)
-    return frontier.restart_report(inputs.current_runs(), inputs.current_epochs)
+    return frontier.restart_report(inputs.current_status(), inputs.current_epochs)
 
 
 def read_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def read_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 def checkpoint_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each shard's safe checkpoint, falling back on the stored one."""
     inputs = Inputs(spark, data_dir)
-    frontiers = frontier.shard_frontiers(inputs.current_runs())
+    frontiers = frontier.shard_frontiers(inputs.current_status())
     return checkpoints.safe_checkpoints(frontiers, inputs.current_epochs, inputs.checkpoints())
 
 
@@ -115,8 +115,8 @@ def rewind_to_time(
 ) -> DataFrame:
     """Move checkpoints back, in one commit, so that everything since `moment` is read again.
 
-    A checkpoint that had to be cleared is listed in the report `cleared_checkpoints`. Its consumer
-    must start from the oldest record, or it would skip the shard.
+    A checkpoint that had to be cleared is listed in the report `cleared_checkpoints`. The
+    consumers of this library restart such a shard from its oldest record, and others must too.
     """
     inputs, state = Inputs(spark, data_dir), work_folder(spark, work_dir)
     store = _open_store(spark, inputs, state)

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from shardtide.functions.payloads import payload_bytes
 from shardtide.operators.checkpoints import stored_checkpoints
-from shardtide.operators.deliveries import in_epochs, latest_epochs, record_status
+from shardtide.operators.deliveries import latest_epochs, record_status
 from shardtide.operators.frontier import settled_runs
 from shardtide.operators.processing import Processor, accept_if
 from shardtide.operators.skew import reusable
 from shardtide.options import resolve_subscriptions
 from shardtide.schemas import RECORD
 from shardtide.scratch import scratch_path
-from shardtide.sources.tables import Tables
+from shardtide.sources.tables import Tables, read_keyed_log
 
 
 class Inputs(Tables):
@@ -24,6 +24,10 @@ class Inputs(Tables):
         """The log without payloads and times."""
         return self["log_records"].select(*RECORD, "partition_key")
 
+    def keyed_log(self) -> DataFrame:
+        """The log with the sort keys that its files store, by which a seek skips parts of them."""
+        return read_keyed_log(self._spark, self.path("log_records"))
+
     def subscriptions(self) -> DataFrame:
         """All subscriptions, with defaults for their unset and invalid options."""
         return resolve_subscriptions(self["subscriptions"])
@@ -43,7 +47,7 @@ class Inputs(Tables):
 
     def current_status(self) -> DataFrame:
         """The status of the deliveries of the current epochs."""
-        return record_status(in_epochs(self["deliveries"], self.current_epochs))
+        return record_status(self["deliveries"], epochs=self.current_epochs)
 
     def current_runs(self) -> DataFrame:
         """The deliveries of the current epochs, condensed into runs."""

@@ -4,13 +4,17 @@
 jobs. Each writes to `output/<name>` there, and carries on if it is run again.
 """
 
+from datetime import datetime
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardtide.functions.payloads import payload_bytes, payload_hex
+from shardtide.operators.checkpoints import plan_rewind
 from shardtide.operators.deliveries import ACKED, EXHAUSTED
-from shardtide.operators.landing import first_copies, valid_entries
+from shardtide.operators.landing import valid_entries
+from shardtide.operators.lineage import shard_states
 from shardtide.operators.processing import Processor
 from shardtide.operators.schemes import FLAT_SCHEME, TEXT_SCHEME, Scheme
 from shardtide.operators.shards import shard_coverage
@@ -18,11 +22,15 @@ from shardtide.operators.skew import join_groups
 from shardtide.options import RETRY_LIMIT, ConsumerOptions
 from shardtide.plans.common import Inputs, growing_buffer, work_folder
 from shardtide.schemas import CONSUMER_SHARD, RECORD, SHARD, TRIM_HORIZON
+from shardtide.scratch import materialize
 from shardtide.sources.journal import BATCH
 from shardtide.sources.recorded import RecordedService
 from shardtide.sources.service import Service
 from shardtide.sources.state import CheckpointStore
+from shardtide.streaming.backlog import SOURCE_FILE, Source
 from shardtide.streaming.consumer import Consumer
+from shardtide.streaming.event_totals import EventTotals
+from shardtide.streaming.ordered_consumer import OrderedConsumer
 from shardtide.streaming.subscriptions import LiveSubscribers, Subscribers
 
 _DRILL_FAILURE = "failure injected by the recovery drill"
@@ -53,9 +61,11 @@ def consume_from_latest(
     """Start at the end of the landed log, and turn the replies that follow into keyed tuples."""
     inputs = Inputs(spark, data_dir)
     consumer = Consumer(spark, name, *_output_and_state(spark, work_dir, name))
-    arrivals = valid_entries(inputs.stream("fetch_pages"))
-    consumer.start(arrivals, inputs["log_records"], drain=True).awaitTermination()
-    return first_copies(consumer.output.records(), RECORD).select(
+    replies = Source(
+        inputs.path("fetch_pages"), "fetch_pages", lambda pages: valid_entries(pages, SOURCE_FILE)
+    )
+    consumer.start(replies, drain=True, log_so_far=inputs["log_records"]).awaitTermination()
+    return consumer.output.records().select(
         *RECORD, "partition_key", payload_hex("record.record_data")
     )
 
@@ -84,10 +94,80 @@ def consume_with_retries(
     return join_groups(settled, consumer.checkpoints().drop("consumer"), SHARD, "left")
 
 
+def consume_after_rewind(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    name: str = "rewound-reader",
+    moment: datetime = datetime(2024, 3, 5),
+) -> DataFrame:
+    """Consume the log, rewind to `moment`, and restart, so that a new epoch repeats what follows.
+
+    The restart has the default options, and knows nothing but the stored state.
+    """
+    inputs = Inputs(spark, data_dir)
+    output, state = _output_and_state(spark, work_dir, name)
+    options = ConsumerOptions(initial_position=TRIM_HORIZON)
+    first = Consumer(spark, name, output, state, options, FLAT_SCHEME)
+    first.drain(inputs.path("log_records"))
+    rewinds = plan_rewind(first.checkpoints(), inputs["log_records"], moment)
+    first.checkpoint_store.commit(
+        rewinds.select(*CONSUMER_SHARD, F.col("new_checkpoint").alias("checkpoint_seq"))
+    )
+
+    restarted = Consumer(spark, name, output, state, scheme=FLAT_SCHEME)
+    restarted.drain(inputs.path("log_records"))
+    return (
+        join_groups(restarted.output.records(), restarted.resumptions(), [*SHARD, "epoch"], "left")
+        .transform(join_groups, restarted.checkpoints().drop("consumer"), SHARD, "left")
+        .select(*RECORD, "epoch", "partition_key", "resumed_after", "checkpoint_seq")
+    )
+
+
+def consume_event_totals(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, name: str = "event-totals"
+) -> DataFrame:
+    """Decode the JSON streams, count each event once, and keep hourly totals per type."""
+    inputs = Inputs(spark, data_dir)
+    application = EventTotals(spark, name, *_output_and_state(spark, work_dir, name))
+    run = application.start(inputs.path("log_records"), inputs["log_streams"], drain=True)
+    run.awaitTermination()
+    return application.totals()
+
+
+def consume_through_reshards(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, name: str = "ordered-reader"
+) -> DataFrame:
+    """Consume the log across splits and merges, with every shard after all its ancestors.
+
+    A shard waits while an ancestor is still open. Reports per shard what the output holds.
+    """
+    inputs = Inputs(spark, data_dir)
+    log = inputs.keyed_log()
+    shards = materialize(shard_states(inputs["shard_listing"], log, inputs["fetch_status"]))
+    consumer = OrderedConsumer(spark, name, *_output_and_state(spark, work_dir, name))
+    consumer.run(log, shards)
+    written = (
+        consumer.records()
+        .groupBy(*SHARD)
+        .agg(
+            F.count("*").alias("records"),
+            F.min("output_pos").alias("first_pos"),
+            F.max("output_pos").alias("last_pos"),
+        )
+    )
+    return (
+        shards.join(written, SHARD, "left")
+        .join(consumer.checkpoints(), SHARD, "left")
+        .fillna(0, ["records"])
+        .select(*SHARD, "state", "records", "checkpoint_seq", "first_pos", "last_pos")
+    )
+
+
 class _FailingStore(CheckpointStore):
     """A store that breaks down as soon as there is a checkpoint to commit."""
 
-    def commit(self, checkpoints: DataFrame, forward_only: bool = False) -> None:
+    def advance(self, checkpoints: DataFrame, started_at: int | None) -> None:
         if not checkpoints.isEmpty():
             raise OSError(_DRILL_FAILURE)
 
@@ -152,11 +232,12 @@ def consume_subscriptions(
     data_dir: str,
     work_dir: str | None = None,
     processor: Processor | None = None,
+    max_round_bytes: int | None = None,
 ) -> DataFrame:
     """Take every valid subscription from its checkpoints to the end of the landed log."""
     inputs = Inputs(spark, data_dir)
     subscribers = _subscribers(spark, inputs, work_dir, processor or growing_buffer())
-    subscribers.catch_up(inputs["log_records"])
+    subscribers.catch_up(inputs.keyed_log(), max_round_bytes)
     return subscribers.progress()
 
 
@@ -167,7 +248,7 @@ def consume_live_service(
     service: Service | None = None,
     processor: Processor | None = None,
 ) -> DataFrame:
-    """Feed every valid subscription straight from a service until it is idle.
+    """Feed every valid subscription straight from a service until it has caught up.
 
     The default service plays back `shard_listing` and `fetch_pages`. Reports per polled shard the
     records settled, the checkpoint, and how fetching went.

@@ -67,3 +67,18 @@ SELECT {CONSUMER_SHARD}, count(*) FILTER (needed <= allowed) AS acked,
        arg_max(sequence_number, n) AS checkpoint_seq
 FROM tried GROUP BY {CONSUMER_SHARD}
 """
+
+CONSUME_AFTER_REWIND = f"""
+WITH {RECORDS},
+targeted AS (
+    SELECT *, min(n) FILTER (arrival_ts >= TIMESTAMP '2024-03-05') OVER shard AS target,
+           arg_max(sequence_number, n) OVER shard AS checkpoint_seq
+    FROM records WINDOW shard AS (PARTITION BY {SHARD})
+)
+SELECT {RECORD}, 1 AS epoch, partition_key, NULL::VARCHAR AS resumed_after, checkpoint_seq
+FROM targeted
+UNION ALL
+SELECT {RECORD}, 2, partition_key,
+       arg_max(sequence_number, n) FILTER (n < target) OVER (PARTITION BY {SHARD}), checkpoint_seq
+FROM targeted QUALIFY n >= target
+"""

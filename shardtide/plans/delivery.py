@@ -12,6 +12,7 @@ from shardtide.operators.records import attach_records, distinct_records
 from shardtide.options import RETRY_LIMIT
 from shardtide.plans.common import Inputs, growing_buffer, work_folder
 from shardtide.schemas import CONSUMER_RECORD, DELIVERY, RECORD
+from shardtide.scratch import materialize
 from shardtide.sources.dead_letter_queue import DeadLetterQueue
 from shardtide.sources.exports import write_table
 
@@ -84,7 +85,13 @@ def process_with_retry(
 ) -> DataFrame:
     """Run a processor over the log, retrying only its failures, and list every attempt."""
     log = distinct_records(Inputs(spark, data_dir)["log_records"])
-    return processing.process_with_retry(log, processor or growing_buffer(), retry_limit).select(
+    attempts = processing.process_with_retry(
+        log,
+        processor or growing_buffer(),
+        retry_limit,
+        store=lambda tried: materialize(processing.without_accepted_payloads(tried)),
+    )
+    return attempts.select(
         *RECORD,
         "attempt",
         processing.sent_as().alias("sent_as"),

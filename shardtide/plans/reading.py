@@ -30,7 +30,7 @@ def sequence_sort_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def seek_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each seek request with the records from its position on."""
     inputs = Inputs(spark, data_dir)
-    return positions.seek(inputs.record_keys(), inputs["seek_requests"]).select(*_SELECTED)
+    return positions.seek(inputs.keyed_log(), inputs["seek_requests"]).select(*_SELECTED)
 
 
 def seek_latest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -57,7 +57,7 @@ def validate_positions(spark: SparkSession, data_dir: str, strict: bool = False)
 def resume_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records that each subscription would read if it started now."""
     inputs = Inputs(spark, data_dir)
-    unread = positions.resume(inputs.record_keys(), inputs.subscriptions(), inputs.checkpoints())
+    unread = positions.resume(inputs.keyed_log(), inputs.subscriptions(), inputs.checkpoints())
     return unread.select(
         *CONSUMER_RECORD, "partition_key", F.col("checkpoint_seq").alias("resumed_after")
     )
@@ -66,7 +66,7 @@ def resume_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def take_per_shard(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each subscription's next fetch: its first `max_records` unread records per shard."""
     inputs = Inputs(spark, data_dir)
-    unread = positions.resume(inputs.record_keys(), inputs.subscriptions(), inputs.checkpoints())
+    unread = positions.resume(inputs.keyed_log(), inputs.subscriptions(), inputs.checkpoints())
     return batches.take_per_shard(
         unread.select(*CONSUMER_RECORD, "partition_key", "max_records"), F.col("max_records")
     ).drop("max_records")

@@ -1,5 +1,7 @@
 """Jobs that bring a log in from its service and hand it on to other tools."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shardtide.functions.payloads import payload_hex
@@ -11,7 +13,7 @@ from shardtide.schemas import RECORD, SHARD
 from shardtide.sources import exports
 from shardtide.sources.landed_log import FetchStatusTable, LandedLog
 from shardtide.sources.recorded import RecordedService
-from shardtide.sources.service import Service
+from shardtide.sources.service import Service, poll_to_end
 
 
 def _recording(inputs: Inputs) -> Service:
@@ -49,14 +51,16 @@ def fetch_shards(
 ) -> DataFrame:
     """Fetch each shard from its last landed record through a client, and list what is new.
 
-    The default service plays back `fetch_pages`. Errors go to the report `failed_fetches`.
+    The default service plays back `fetch_pages`. Errors go to the report `failed_fetches`, in which
+    `is_last` marks those after which a shard was left unfinished.
     """
     inputs = Inputs(spark, data_dir)
     service = service or RecordedService(inputs["fetch_pages"])
     landed = landing.landing_positions(inputs["fetch_status"])
     shards = listed_shards(inputs["fetch_pages"]).join(landed, SHARD, "full")
-    replies = service.poll(positions_after(shards, "last_sequence_number"))
-    failures = landing.failed_pages(replies)
+    polls = poll_to_end(service, positions_after(shards, "last_sequence_number"))
+    replies = reduce(DataFrame.union, polls)
+    failures = landing.failure_report(replies)
     exports.write_report(failures, work_folder(spark, work_dir), "failed_fetches")
     return landing.fetched_records(replies, landed).select(
         *RECORD, "partition_key", payload_hex(), "fetch_rank"

@@ -60,3 +60,7 @@ TABLES = {
     ),
     "state_nodes": "node_path string, node_body string, modified_ts timestamp_ntz",
 }
+
+# A log that this library lands also stores each number's sort key, and is sorted by it.
+SEQ_KEY = "seq_key"
+KEYED_LOG = f"{TABLES['log_records']}, {SEQ_KEY} string"

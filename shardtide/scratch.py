@@ -4,9 +4,10 @@ import io
 import tempfile
 import zipfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
+from threading import Lock
 from uuid import uuid4
 from weakref import WeakKeyDictionary, WeakSet
 
@@ -21,6 +22,8 @@ _RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.ena
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _application_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
 _shipped_to: WeakSet[SparkContext] = WeakSet()
+_writers: dict[SparkSession, tuple[int, ExitStack]] = {}
+_writers_lock = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -85,6 +88,25 @@ def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The setting belongs to the session, so it holds until the last thread has left the block."""
+    with _writers_lock:
+        writers, undo = _writers.get(spark) or (0, ExitStack())
+        if not writers:
+            undo.enter_context(setting(spark, _RELEASE_SHUFFLES_SETTING, "true"))
+        _writers[spark] = writers + 1, undo
+    try:
+        yield
+    finally:
+        with _writers_lock:
+            writers, undo = _writers.pop(spark)
+            if writers > 1:
+                _writers[spark] = writers - 1, undo
+            else:
+                undo.close()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return them as a written table.
 
@@ -93,7 +115,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = intermediate_path(spark)
-    with setting(spark, _RELEASE_SHUFFLES_SETTING, "true"):
+    with _releasing_shuffles(spark):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -80,12 +80,12 @@ class FetchOptions:
 
     Attributes:
         max_records: Records asked for in one fetch.
-        max_pages: Fetches from one shard in one poll. The next poll goes on from there.
+        max_pages: Successful fetches from one shard in one poll. The next poll goes on from there.
         max_failures: Failed calls in a row after which a shard is left to the next poll, or a
             listing is given up.
         listing_page_size: Shards asked for in one listing call.
         error_backoff_ms: Pause after a failed call.
-        idle_backoff_ms: Pause after a poll in which no shard had a record.
+        idle_backoff_ms: Pause before a shard that had no record is polled again.
     """
 
     max_records: int = MAX_RECORDS
@@ -104,7 +104,8 @@ class Reply(NamedTuple):
     """What one call for a shard gave, and the iterator from which to go on, if there is one.
 
     `possible_gap` marks an iterator that expired at `LATEST` before its first record: there is no
-    number to resume after, so whatever arrived in the meantime is skipped.
+    number to resume after, so whatever arrived in the meantime is skipped. `has_more` marks a
+    successful fetch after which the shard is neither closed nor caught up.
     """
 
     entries: Sequence[Entry | None]
@@ -112,6 +113,7 @@ class Reply(NamedTuple):
     fetch_error: str | None
     next_iterator: str | None
     possible_gap: bool = False
+    has_more: bool = False
 
 
 def read_shard(
@@ -125,10 +127,10 @@ def read_shard(
     """Read from `iterator`, or else from `position`, until the shard ends, idles or keeps failing.
 
     A failed fetch gives no records and keeps its iterator. An expired iterator is replaced by one
-    just after the last record fetched.
+    just after the last record fetched. If `max_pages` ends the read, its last reply `has_more`.
     """
-    failures = 0
-    while failures < options.max_failures:
+    failures = pages = 0
+    while failures < options.max_failures and pages < options.max_pages:
         try:
             iterator = iterator or client.seek(stream_name, shard_id, *position)
             page = client.fetch(iterator, options.max_records)
@@ -143,11 +145,12 @@ def read_shard(
             yield Reply((), False, str(error), iterator)
             sleep(options.error_backoff_ms / 1000)
         else:
-            failures, iterator = 0, page.next_iterator
+            failures, pages, iterator = 0, pages + 1, page.next_iterator
             if last_number := _last_number(page.entries):
                 position = (AFTER_SEQUENCE_NUMBER, last_number)
-            yield Reply(page.entries, page.end_of_shard, None, iterator)
-            if iterator is None or page.caught_up:
+            has_more = iterator is not None and not page.caught_up
+            yield Reply(page.entries, page.end_of_shard, None, iterator, has_more=has_more)
+            if not has_more:
                 return
 
 

@@ -6,15 +6,25 @@ replayed micro-batch or a second writer cannot damage what is there. The file sy
 a folder in one step, as HDFS and object stores with a hierarchical namespace do.
 """
 
+import json
 import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, suppress
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from shardtide.filesystem import make_folder, matching_paths, private_folder, rename_new
+from shardtide.filesystem import (
+    exists,
+    make_folder,
+    matching_paths,
+    private_folder,
+    read_small_file,
+    rename_new,
+    write_new_file,
+)
 from shardtide.sources.tables import Schema, as_struct, empty_table
 
 BATCH = "batch"
@@ -24,10 +34,14 @@ DELETED = "is_deleted"
 class Draft:
     """A batch that is being written."""
 
-    def __init__(self, number: int, folder: str) -> None:
+    def __init__(self, spark: SparkSession, number: int, hidden: str) -> None:
         self.number = number
-        self.folder = folder
+        self.folder = f"{hidden}/{BATCH}"
         self.is_abandoned = False
+        self._spark = spark
+        self._sorted = f"{hidden}/sorted"
+        self._kept: Sequence[str] = ()
+        make_folder(spark, self.folder)
 
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add a table, and return its written rows for use until the batch is published."""
@@ -35,10 +49,33 @@ class Draft:
         rows.write.partitionBy(*partition_by).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
+    def sort_into(self, table: Column, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        """Add each row to the table that it names, in one pass, and return all rows added so.
+
+        Only the tables that are named to `keep` become part of the batch.
+        """
+        named = rows.withColumn("table", table)
+        named.write.mode("append").partitionBy("table", *partition_by).parquet(self._sorted)
+        return self._spark.read.schema(named.schema).parquet(self._sorted).select(*rows.columns)
+
+    def keep(self, *tables: str) -> None:
+        """Publish these tables of `sort_into`, even if they are empty."""
+        self._kept = tables
+
+    def write_note(self, name: str, note: object) -> None:
+        """Add a small value that JSON can hold."""
+        write_new_file(self._spark, f"{self.folder}/_{name}.json", json.dumps(note).encode())
+
     def abandon(self) -> None:
         """Leave the batch unpublished."""
         self.is_abandoned = True
 
+    def _move_to(self, target: str) -> None:
+        for table in self._kept:
+            make_folder(self._spark, f"{self._sorted}/table={table}")
+            rename_new(self._spark, f"{self._sorted}/table={table}", f"{self.folder}/table={table}")
+        rename_new(self._spark, self.folder, target)
+
 
 class Journal:
     """The numbered batches in one folder. A missing folder has none."""
@@ -46,6 +83,7 @@ class Journal:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self._last_seen: int | None = None
 
     def pattern(self, table: str) -> str:
         """A glob pattern for a table in all batches, present and future."""
@@ -57,13 +95,21 @@ class Journal:
         paths = matching_paths(self.spark, pattern)
         return sorted(int(re.findall(rf"/{BATCH}=(-?\d+)", path)[-1]) for path in paths)
 
-    def has(self, number: int) -> bool:
-        """Whether that batch has been published."""
-        return bool(matching_paths(self.spark, f"{self.path}/{BATCH}={number}"))
+    def has(self, number: int, table: str | None = None) -> bool:
+        """Whether that batch has been published; with `table`, whether it holds that one."""
+        folder = f"{self.path}/{BATCH}={number}"
+        return exists(self.spark, f"{folder}/table={table}" if table else folder)
 
     def last_number(self) -> int | None:
-        """The highest batch number, if there is a batch."""
-        return max(self.batches(), default=None)
+        """The highest batch number, if there is a batch.
+
+        The folder is listed only once. From then on, other writers must not skip a number.
+        """
+        if self._last_seen is None:
+            self._last_seen = max(self.batches(), default=None)
+        while self._last_seen is not None and self.has(self._last_seen + 1):
+            self._last_seen += 1
+        return self._last_seen
 
     def next_number(self) -> int:
         """One more than the highest batch number; 1 at first."""
@@ -76,11 +122,12 @@ class Journal:
         Raises `FileExistsError` if the number has been taken by then.
         """
         with private_folder(self.spark, self.path, "_draft") as hidden:
-            draft = Draft(self.next_number() if number is None else number, f"{hidden}/{BATCH}")
-            make_folder(self.spark, draft.folder)
+            draft = Draft(self.spark, self.next_number() if number is None else number, hidden)
             yield draft
             if not draft.is_abandoned:
-                rename_new(self.spark, draft.folder, f"{self.path}/{BATCH}={draft.number}")
+                draft._move_to(f"{self.path}/{BATCH}={draft.number}")
+                if self._last_seen is not None:
+                    self._last_seen = max(self._last_seen, draft.number)
 
     def mark(self, number: int | None = None) -> int:
         """Publish a batch without tables, as a durable counter or flag, and return its number."""
@@ -101,6 +148,10 @@ class Journal:
         """A table's rows in one batch; no rows if `number` is None."""
         return self.read(table, schema, [] if number is None else [number]).drop(BATCH)
 
+    def read_note(self, name: str, number: int) -> Any:
+        """What `write_note` added to a batch."""
+        return json.loads(read_small_file(self.spark, f"{self.path}/{BATCH}={number}/_{name}.json"))
+
 
 class UpsertTable:
     """A table with one row per key, kept as a journal of its changes.
@@ -128,15 +179,34 @@ class UpsertTable:
 
     def is_new(self) -> bool:
         """Whether nothing was ever written."""
-        return not self._changes.batches()
+        return self.last_number() is None
+
+    def last_number(self) -> int | None:
+        """The batch number of the latest change, if there is one."""
+        return self._changes.last_number()
 
     def history(self) -> DataFrame:
         """Every change ever written, with its `batch` and `is_deleted`."""
         return self._changes.read("rows", self._schema)
 
-    def current(self) -> DataFrame:
-        """The row in force for each key."""
-        return self._rows_through(self._changes.batches()).drop(DELETED)
+    def current(self, among: DataFrame | None = None) -> DataFrame:
+        """The row in force for each key. `among` has some key columns, and picks the keys."""
+        return self.as_of(self.last_number(), among)
+
+    def as_of(self, number: int | None, among: DataFrame | None = None) -> DataFrame:
+        """What was `current` just after the batch `number`."""
+        snapshot, later = self._since_snapshot(number)
+        rows = self._changes.read("rows", self._schema, later)
+        if snapshot is not None:
+            rows = rows.union(self._snapshots.read("rows", self._schema, [snapshot]))
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi")
+        has_one_version = self._version == BATCH and snapshot is None and len(later) <= 1
+        if not has_one_version:
+            values = F.struct(*(name for name in self._schema.names if name not in self.key))
+            newest = F.max_by(values, self._version).alias("newest")
+            rows = rows.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
+        return rows.where(~F.col(DELETED)).select(*self._schema.names).drop(DELETED)
 
     def update(self, changes_to: Callable[[DataFrame, int], DataFrame]) -> int | None:
         """Write the changes that a function derives from the current rows and the new batch number.
@@ -150,38 +220,30 @@ class UpsertTable:
                 return self.write(changes_to(self.current(), number), number)
 
     def upsert(self, rows: DataFrame) -> int | None:
-        """Insert or replace rows, whose keys must be distinct."""
-        return self.update(lambda current, number: rows)
+        """Insert or replace rows, whose keys must be distinct, without reading the table."""
+        while True:
+            with suppress(FileExistsError):
+                return self.write(rows, self._changes.next_number())
 
     def write(self, changes: DataFrame, number: int) -> int | None:
-        """Write changes as the batch `number`, which must be higher than all earlier ones."""
+        """Write changes as the batch `number`, which must be the next unless it is the first."""
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         with self._changes.publish(number) as draft:
             if draft.write("rows", changes.to(self._schema.toNullable())).isEmpty():
                 draft.abandon()
                 return None
-        batches = self._changes.batches()
-        if len(self._since_snapshot(batches)[1]) >= self._snapshot_every:
-            with suppress(FileExistsError), self._snapshots.publish(batches[-1]) as draft:
-                draft.write("rows", self._rows_through(batches))
+        if len(self._since_snapshot(number)[1]) >= self._snapshot_every:
+            with suppress(FileExistsError), self._snapshots.publish(number) as draft:
+                draft.write("rows", self.as_of(number).withColumn(DELETED, F.lit(False)))
         return number
 
-    def _since_snapshot(self, batches: list[int]) -> tuple[int | None, list[int]]:
-        """The latest snapshot that `batches` reach, if there is one, and the batches after it."""
-        reached = [n for n in self._snapshots.batches() if batches and n <= batches[-1]]
-        if not reached:
-            return None, batches
-        return reached[-1], [number for number in batches if number > reached[-1]]
-
-    def _rows_through(self, batches: list[int]) -> DataFrame:
-        snapshot, later = self._since_snapshot(batches)
-        rows = self._changes.read("rows", self._schema, later)
-        if snapshot is not None:
-            rows = rows.union(self._snapshots.read("rows", self._schema, [snapshot]))
-        has_one_version = self._version == BATCH and snapshot is None and len(later) <= 1
-        if not has_one_version:
-            values = F.struct(*(name for name in self._schema.names if name not in self.key))
-            newest = F.max_by(values, self._version).alias("newest")
-            rows = rows.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
-        return rows.where(~F.col(DELETED)).select(*self._schema.names)
+    def _since_snapshot(self, number: int | None) -> tuple[int | None, list[int]]:
+        """The latest snapshot up to the batch `number`, if any, and the batches after it."""
+        later = []
+        while number is not None and not self._snapshots.has(number):
+            if not self._changes.has(number):
+                return None, later
+            later.append(number)
+            number -= 1
+        return number, later

@@ -3,23 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardtide.functions.sequence import sequence_key
 from shardtide.operators import landing
 from shardtide.operators.positions import positions_after
-from shardtide.operators.records import distinct_records
+from shardtide.operators.records import distinct_records, skip_outside, sorted_by_key
 from shardtide.operators.shards import listed_shards
-from shardtide.schemas import SHARD, TABLES
-from shardtide.sources.journal import BATCH, Journal
+from shardtide.schemas import KEYED_LOG, SEQ_KEY, SHARD, TABLES, TRIM_HORIZON
+from shardtide.scratch import scratch_scope
+from shardtide.sources.journal import BATCH, Journal, UpsertTable
 from shardtide.sources.ledger import Ledger
-from shardtide.sources.service import Service
+from shardtide.sources.service import Service, poll_outcomes, poll_to_end
 
 _PAGE = "stream_name string, shard_id string, page_id bigint"
-_RECORDS = f"{TABLES['log_records']}, page_id bigint"
-_QUARANTINE = (
+_RECORDS = f"{KEYED_LOG}, page_id bigint"
+QUARANTINE = (
     f"{_PAGE}, place int, sequence_number string, partition_key string, record_data binary,"
     " arrival_ts timestamp_ntz, rejection string"
 )
 _FAILURES = f"{_PAGE}, fetch_error string"
 _STATUS = f"{TABLES['fetch_status']}, pages bigint, failed_pages bigint"
+_ITERATORS = "stream_name string, shard_id string, iterator string"
 
 
 class FetchStatusTable:
@@ -58,13 +61,14 @@ class LandedLog:
         self._journal = Journal(spark, f"{path}/runs")
         self._ledger = Ledger(self._journal, "records", _RECORDS, SHARD, maxima=["fetch_pos"])
         self.status = FetchStatusTable(spark, f"{path}/status")
+        self._iterators = UpsertTable(spark, f"{path}/iterators", _ITERATORS, SHARD)
 
     def start_from(self, records: DataFrame) -> "LandedLog":
         """Fill a new log with a copy of existing records. A log that is in use stays as it is."""
         if not self._journal.batches():
             copies = distinct_records(records).withColumn("page_id", F.lit(None).cast("bigint"))
             with self._journal.publish(1) as draft:
-                self._ledger.record(draft, copies, last_batch=None)
+                self._ledger.record(draft, sorted_by_key(copies), last_batch=None)
         return self
 
     @property
@@ -74,11 +78,11 @@ class LandedLog:
 
     def records(self) -> DataFrame:
         """One row per record, with the `page_id` that brought it; null for a copied one."""
-        return self._journal.read("records", _RECORDS).drop(BATCH)
+        return self._journal.read("records", _RECORDS).drop(BATCH, SEQ_KEY)
 
     def quarantine(self) -> DataFrame:
         """The entries that were rejected, with their page and the reason."""
-        return self._journal.read("quarantine", _QUARANTINE).drop(BATCH)
+        return self._journal.read("quarantine", QUARANTINE).drop(BATCH)
 
     def failures(self) -> DataFrame:
         """The pages that failed."""
@@ -87,32 +91,47 @@ class LandedLog:
     def merge(self, pages: DataFrame) -> None:
         """Add one run of pages, whole or not at all. Merging pages again changes nothing.
 
-        Of the log, only the runs that the pages overlap are read.
+        Of the log, only the runs that the pages overlap are read, and only the parts that they do.
         """
         last_run, page = self._journal.last_number(), [*SHARD, "page_id"]
-        overlapped = self._ledger.near(landing.valid_entries(pages), last_run)
+        entries = landing.valid_entries(pages)
+        stretches = entries.groupBy(*SHARD).agg(
+            F.min(sequence_key()).alias("from_key"), F.max(sequence_key()).alias("to_key")
+        )
+        overlapped = skip_outside(self._ledger.near(entries, last_run), stretches)
         records = landing.new_records(pages, overlapped, self._ledger.spans(last_run))
         rejected = landing.rejected_entries(pages)
         rejected = rejected.join(self.quarantine(), [*page, "place"], "left_anti")
         failed = landing.failed_pages(pages).join(self.failures(), page, "left_anti")
         with self._journal.publish((last_run or 0) + 1) as draft:
             written = [
-                self._ledger.record(draft, records, last_run),
+                self._ledger.record(draft, sorted_by_key(records), last_run),
                 draft.write("quarantine", rejected),
                 draft.write("failures", failed),
             ]
             if all(rows.isEmpty() for rows in written):
                 draft.abandon()
 
-    def ingest(self, service: Service, streams: DataFrame) -> None:
-        """Fetch and land what the streams' open shards have received since the last run.
+    def ingest(
+        self, service: Service, streams: DataFrame, initial_position: str = TRIM_HORIZON
+    ) -> None:
+        """Land the streams' open shards until each is caught up, closed or has failed.
 
-        Positions advance only after the records are in, so a crash repeats a fetch at worst.
+        A shard goes on from its stored iterator, or else after its last record, or else from
+        `initial_position`. Positions advance after each poll, once its records are in, so a crash
+        repeats one poll at worst.
         """
-        shards = listed_shards(service.list_shards(streams))
-        unfinished = shards.join(
-            landing.landing_positions(self.status.last_run()), SHARD, "left"
-        ).where(~F.col("end_of_shard").eqNullSafe(True))
-        pages = service.poll(positions_after(unfinished, "last_sequence_number"))
-        self.merge(pages)
-        self.status.advance(pages)
+        with scratch_scope(streams.sparkSession):
+            unfinished = (
+                listed_shards(service.list_shards(streams))
+                .join(landing.landing_positions(self.status.last_run()), SHARD, "left")
+                .where(~F.col("end_of_shard").eqNullSafe(True))
+                .join(self._iterators.current(), SHARD, "left")
+                .withColumn("initial_position", F.lit(initial_position))
+            )
+            positions = positions_after(unfinished, "last_sequence_number", "initial_position")
+            for pages in poll_to_end(service, positions):
+                with scratch_scope(streams.sparkSession):
+                    self.merge(pages)
+                    self.status.advance(pages)
+                    self._iterators.upsert(poll_outcomes(pages))

@@ -63,7 +63,7 @@ class RecordedService:
     Without a `listing`, it lists the shards that have replies, and knows none of their parents.
     """
 
-    options = FetchOptions(max_failures=sys.maxsize, error_backoff_ms=0)
+    options = FetchOptions(max_pages=sys.maxsize, max_failures=sys.maxsize, error_backoff_ms=0)
 
     def __init__(
         self, pages: DataFrame, listing: DataFrame | None = None, part_bytes: int = PART_BYTES
@@ -99,12 +99,10 @@ class RecordedService:
             join_groups(pages, positions, SHARD)
             .where(played_through.isNull() | (F.col("page_id") > played_through))
             .groupBy(*positions.columns, part.alias("part"))
-            .agg(
-                F.min("page_id").alias("first_page_id"),
-                F.count("*").alias("max_pages"),
-                F.sort_array(F.collect_list(page)).alias("pages"),
-            )
+            .agg(F.sort_array(F.collect_list(page)).alias("pages"))
+            .withColumn("page_ids", F.col("pages.page_id"))
         )
         replies = poll_shards(requests, lambda: PlaybackClient, self.options)
         last_page_id = self._pages.agg(F.max("page_id")).first()[0]
-        return replies.withColumn("next_iterator", F.lit(last_page_id).cast("string"))
+        at_end = {"next_iterator": F.lit(last_page_id).cast("string"), "has_more": F.lit(False)}
+        return replies.withColumns(at_end)

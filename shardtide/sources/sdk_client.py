@@ -19,6 +19,8 @@ from shardtide.sources.client import (
 # The service's error codes for a stale iterator, and for requests that can never succeed.
 _EXPIRED = "ExpiredIteratorException"
 _REJECTED = ("InvalidArgumentException", "ResourceNotFoundException")
+# No second try can cure these. An SDK's errors of the network and the service are none of them.
+_PROGRAMMING_ERRORS = (AssertionError, AttributeError, LookupError, NameError, TypeError)
 
 
 class SdkClient:
@@ -54,16 +56,19 @@ class SdkClient:
         answer = self._call("get_records", ShardIterator=iterator, Limit=limit)
         entries = [_entry(record) for record in answer["Records"]]
         next_iterator = answer.get("NextShardIterator")
-        caught_up = not entries and not answer.get("MillisBehindLatest")
+        behind_ms = answer.get("MillisBehindLatest")
+        caught_up = not entries if behind_ms is None else behind_ms == 0
         return Page(entries, next_iterator, next_iterator is None, caught_up)
 
     def _call(self, operation: str, **parameters: Any) -> dict:
         call = getattr(self._sdk, operation)
         try:
             return call(**{name: value for name, value in parameters.items() if value is not None})
+        except _PROGRAMMING_ERRORS:
+            raise
         except Exception as error:
             details = (getattr(error, "response", None) or {}).get("Error", {})
-            code = details.get("Code", type(error).__name__)
+            code = details.get("Code", f"{type(error).__name__}: {error}")
             if code == _EXPIRED:
                 raise IteratorExpired() from error
             raise (InvalidRequest if code in _REJECTED else ServiceError)(code) from error

@@ -4,7 +4,7 @@ import time
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import replace
 from functools import cache
-from itertools import islice
+from itertools import count
 from typing import Any, Protocol
 
 import pyarrow as pa
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shardtide.schemas import SHARD, TABLES
+from shardtide.functions.sequence import highest, is_sequence_number
+from shardtide.schemas import AFTER_SEQUENCE_NUMBER, CONSUMER_SHARD, SHARD, TABLES
 from shardtide.scratch import materialize, ship_package
 from shardtide.sources.client import FetchOptions, ShardClient, read_listing, read_shard
 from shardtide.sources.tables import as_struct
@@ -23,7 +24,10 @@ POSITIONS = (
     "consumer string, stream_name string, shard_id string, seek_type string,"
     " sequence_number string, iterator string, max_records int"
 )
-REPLIES = f"consumer string, {TABLES['fetch_pages']}, next_iterator string, possible_gap boolean"
+REPLIES = (
+    f"consumer string, {TABLES['fetch_pages']}, next_iterator string, possible_gap boolean,"
+    " has_more boolean"
+)
 
 Request = dict[str, Any]
 # Called once per task. It returns the function that gives the client for each request.
@@ -66,15 +70,48 @@ class RemoteService:
 
     def poll(self, positions: DataFrame) -> DataFrame:
         # Page ids start at the current microsecond, so that they rise from poll to poll.
-        requests = positions.to(as_struct(POSITIONS)).withColumns(
-            {
-                "first_page_id": F.lit(time.time_ns() // 1000),
-                "max_pages": F.lit(self.options.max_pages),
-            }
-        )
+        first_page_id = F.lit(time.time_ns() // 1000)
+        requests = positions.to(as_struct(POSITIONS)).withColumn("first_page_id", first_page_id)
         return poll_shards(requests, self._clients, self.options)
 
 
+def poll_outcomes(replies: DataFrame) -> DataFrame:
+    """How a poll left each position: its `iterator`, its last error, and whether it `has_more`."""
+    return replies.groupBy(*CONSUMER_SHARD).agg(
+        F.max_by("next_iterator", "page_id").alias("iterator"),
+        F.max_by("has_more", "page_id").alias("has_more"),
+        F.max_by("fetch_error", "page_id").alias("fetch_error"),
+        F.bool_or("end_of_shard").alias("end_of_shard"),
+        F.count("fetch_error").alias("failed_fetches"),
+        F.bool_or("possible_gap").alias("possible_gap"),
+    )
+
+
+def poll_to_end(service: Service, positions: DataFrame) -> Iterator[DataFrame]:
+    """The replies of one poll after another, until each shard is closed, caught up or has failed.
+
+    There must be one position per shard. A shard that was given up ends with a failed reply.
+    """
+    positions = positions.to(as_struct(POSITIONS))
+    while True:
+        replies = service.poll(positions)
+        yield replies
+        unfinished = poll_outcomes(replies).where("has_more").select(*SHARD, "iterator")
+        if unfinished.isEmpty():
+            return
+        # The position moves along with the iterator, in case that expires.
+        numbers = replies.select(*SHARD, F.explode("entries.sequence_number").alias("number"))
+        valid = numbers.where(is_sequence_number("number"))
+        reached = valid.groupBy(*SHARD).agg(highest("number").alias("reached"))
+        moved = positions.drop("iterator").join(unfinished, SHARD).join(reached, SHARD, "left")
+        seek_type = F.when(F.col("reached").isNotNull(), AFTER_SEQUENCE_NUMBER)
+        position = {
+            "seek_type": F.coalesce(seek_type, "seek_type"),
+            "sequence_number": F.coalesce("reached", "sequence_number"),
+        }
+        positions = materialize(moved.withColumns(position).drop("reached"))
+
+
 def list_streams(requests: DataFrame, clients: Clients, options: FetchOptions) -> DataFrame:
     """Page through the shard list of each request's `stream_name`."""
 
@@ -86,15 +123,14 @@ def list_streams(requests: DataFrame, clients: Clients, options: FetchOptions) -
 
 
 def poll_shards(requests: DataFrame, clients: Clients, options: FetchOptions) -> DataFrame:
-    """Read up to `max_pages` replies per position, and number them from its `first_page_id`."""
+    """Read from each position. Its replies get its `page_ids`, or ids from `first_page_id` on."""
 
     def replies(client: ShardClient, request: Request) -> Iterator[dict]:
         shard = {name: request[name] for name in SHARD}
         position = (request["seek_type"], request["sequence_number"])
         own = replace(options, max_records=request["max_records"] or options.max_records)
         read = read_shard(client, *shard.values(), position, request["iterator"], own)
-        numbered = enumerate(islice(read, request["max_pages"]), request["first_page_id"])
-        for page_id, reply in numbered:
+        for page_id, reply in zip(request.get("page_ids") or count(request["first_page_id"]), read):
             yield {"consumer": request["consumer"], "page_id": page_id, **shard, **reply._asdict()}
 
     return _serve(requests, clients, replies, REPLIES)

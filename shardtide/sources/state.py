@@ -1,9 +1,9 @@
 """The state that consumers share in one folder: checkpoints, shard lists and resolved tips."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardtide.functions.columns import empty_as_null
+from shardtide.functions.columns import empty_as_null, is_true
 from shardtide.functions.times import utc_now
 from shardtide.operators.checkpoints import changed_checkpoints
 from shardtide.operators.positions import resolve_latest
@@ -19,13 +19,16 @@ class CheckpointStore:
 
     A missing folder means that there are no checkpoints. An unreadable file is an error, because
     treating it as no checkpoint would make a consumer skip or repeat data unnoticed.
+
+    A consumer uses `advance`. What anyone sets with `commit` is a *reset*, from which the consumer
+    has to start again.
     """
 
     def __init__(self, spark: SparkSession, state: str) -> None:
         self._table = UpsertTable(
             spark,
             f"{state}/checkpoints",
-            TABLES["checkpoint_commits"],
+            f"{TABLES['checkpoint_commits']}, is_reset boolean",
             CONSUMER_SHARD,
             version="commit_id",
         )
@@ -40,39 +43,69 @@ class CheckpointStore:
 
     def history(self) -> DataFrame:
         """All commits."""
-        return self._table.history().drop(BATCH, DELETED)
+        return self._table.history().drop(BATCH, DELETED, "is_reset")
 
     def latest(self) -> DataFrame:
         """The commit in force for each consumer and shard."""
-        return self._table.current().withColumn("checkpoint_seq", empty_as_null("checkpoint_seq"))
+        latest = self._table.current().drop("is_reset")
+        return latest.withColumn("checkpoint_seq", empty_as_null("checkpoint_seq"))
 
     def checkpoints(self) -> DataFrame:
         """The checkpoint in force for each consumer and shard that was ever committed."""
         return _checkpoints_of(self._table.current())
 
-    def commit(self, checkpoints: DataFrame, forward_only: bool = False) -> int | None:
+    def in_force(self) -> tuple[int | None, DataFrame]:
+        """The last commit's id, and the `checkpoints` then, with `commit_id` and `is_reset`."""
+        commit_id = self._table.last_number()
+        return commit_id, _checkpoints_of(self._table.as_of(commit_id), "commit_id", "is_reset")
+
+    @staticmethod
+    def is_reset_after(commit_id: int | None) -> Column:
+        """Whether a row of `in_force` is a reset that came after that commit."""
+        is_later = F.lit(True) if commit_id is None else F.col("commit_id") > commit_id
+        return is_true(F.col("is_reset") & is_later)
+
+    def commit(self, checkpoints: DataFrame) -> int | None:
         """Store the checkpoints that differ from those in force, under one new commit id.
 
-        A lower checkpoint rewinds its shard and a null one clears it, unless `forward_only`.
-        Returns the commit id, or None if nothing differed.
+        A lower checkpoint rewinds its shard and a null one clears it. Returns the commit id, or
+        None if nothing differed.
         """
 
         def new_commit(current: DataFrame, commit_id: int) -> DataFrame:
             changed = changed_checkpoints(checkpoints, _checkpoints_of(current))
-            if forward_only:
-                changed = changed.where(~F.col("moves_back"))
-            return changed.select(
-                *CONSUMER_SHARD,
-                F.col("new_checkpoint").alias("checkpoint_seq"),
-                F.lit(commit_id).alias("commit_id"),
-                utc_now().alias("committed_ts"),
-            )
+            return _as_commit(changed, commit_id, is_reset=True)
+
+        return self._table.update(new_commit)
+
+    def advance(self, checkpoints: DataFrame, started_at: int | None) -> int | None:
+        """Like `commit`, for a consumer that took its positions from the commit `started_at`.
+
+        No checkpoint moves back, and one that was reset since then stays as it is.
+        """
+
+        def new_commit(current: DataFrame, commit_id: int) -> DataFrame:
+            resets = current.where(self.is_reset_after(started_at))
+            changed = changed_checkpoints(checkpoints, _checkpoints_of(current))
+            allowed = changed.where("NOT moves_back").join(resets, CONSUMER_SHARD, "left_anti")
+            return _as_commit(allowed, commit_id, is_reset=False)
 
         return self._table.update(new_commit)
 
 
-def _checkpoints_of(latest: DataFrame) -> DataFrame:
-    return latest.select(*CONSUMER_SHARD, empty_as_null("checkpoint_seq").alias("checkpoint_seq"))
+def _checkpoints_of(latest: DataFrame, *details: str) -> DataFrame:
+    checkpoint = empty_as_null("checkpoint_seq").alias("checkpoint_seq")
+    return latest.select(*CONSUMER_SHARD, checkpoint, *details)
+
+
+def _as_commit(changed: DataFrame, commit_id: int, is_reset: bool) -> DataFrame:
+    return changed.select(
+        *CONSUMER_SHARD,
+        F.col("new_checkpoint").alias("checkpoint_seq"),
+        F.lit(commit_id).alias("commit_id"),
+        utc_now().alias("committed_ts"),
+        F.lit(is_reset).alias("is_reset"),
+    )
 
 
 class ShardListStore:

@@ -1,11 +1,13 @@
 """Reading the library's tables from Parquet, whole or as streams, with their declared schemas."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from shardtide.filesystem import is_file, matching_paths
-from shardtide.schemas import TABLES
+from shardtide.schemas import KEYED_LOG, TABLES
 
 BATCH_BYTES_SETTING = "spark.shardtide.batchBytesPerTask"
 BATCH_BYTES_PER_TASK = 64 * 2**20
@@ -15,7 +17,12 @@ Schema = StructType | str
 
 def as_struct(schema: Schema) -> StructType:
     """The schema itself, or the one that a DDL string describes."""
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return StructType(list(_fields(schema))) if isinstance(schema, str) else schema
+
+
+@cache
+def _fields(ddl: str) -> tuple[StructField, ...]:
+    return tuple(StructType.fromDDL(ddl))
 
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -30,6 +37,12 @@ def read_table(spark: SparkSession, table: str, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def read_keyed_log(spark: SparkSession, path: str) -> DataFrame:
+    """Read a landed log with its stored `seq_key`, which is null in files that have none."""
+    schema = as_struct(KEYED_LOG)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
 def read_table_or_empty(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Like `read_table`, but a path that matches nothing gives no rows."""
     if not matching_paths(spark, path):

@@ -1,48 +1,108 @@
 """Keeping checkpoints below the records that have landed but have not been read yet.
 
 Files are streamed in the order in which they were written, which need not be the order of their
-records. While a backlog takes several micro-batches, the highest record processed is therefore
-not always a safe checkpoint.
+records. The highest record processed is therefore not always a safe checkpoint.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from dataclasses import dataclass
+from urllib.parse import urlsplit
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardtide.functions.sequence import is_after, lowest
 from shardtide.schemas import SHARD
-from shardtide.scratch import intermediate_path, materialize
+from shardtide.scratch import intermediate_path
+from shardtide.sources.tables import read_table, read_table_or_empty, stream_table
 
 SOURCE_FILE = "source_file"
 
+_LOWEST = f"{SOURCE_FILE} string, stream_name string, shard_id string, sequence_number string"
+
+
+@dataclass(frozen=True)
+class Source:
+    """The Parquet files from which a consumer takes its records.
+
+    Attributes:
+        path: A file, folder or glob pattern.
+        table: What the files hold, out of `schemas.TABLES`.
+        to_records: Turns those rows into records, and keeps their `source_file`.
+    """
+
+    path: str
+    table: str = "log_records"
+    to_records: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    def stream(self, spark: SparkSession, max_batch_bytes: int) -> DataFrame:
+        """The records of the files that are there or appear later."""
+        return self._records(stream_table(spark, self.table, self.path, max_batch_bytes))
+
+    def landed(self, spark: SparkSession) -> tuple[DataFrame, set[str]]:
+        """The records of the files that are there now, and those files. There must be some."""
+        rows = read_table(spark, self.table, self.path)
+        return self._records(rows), {_path_of(file) for file in rows.inputFiles()}
 
-def with_source_file(records: DataFrame) -> DataFrame:
-    """Add the file that each row of a table or stream was read from."""
-    return records.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+    def landed_or_none(self, spark: SparkSession) -> DataFrame:
+        """The records that are there now, if any, without their files."""
+        rows = read_table_or_empty(spark, self.table, self.path)
+        return self.to_records(rows.withColumn(SOURCE_FILE, F.lit("")))
+
+    def _records(self, rows: DataFrame) -> DataFrame:
+        return self.to_records(rows.withColumn(SOURCE_FILE, F.col("_metadata.file_path")))
+
+
+def _path_of(file: str) -> str:
+    return urlsplit(file).path
 
 
 class Backlog:
-    """The lowest waiting record of each shard in each file that was there when a run started."""
-
-    def __init__(self, waiting: DataFrame) -> None:
-        per_file = waiting.groupBy(SOURCE_FILE, *SHARD).agg(lowest().alias("sequence_number"))
-        self._per_file = self._unread = materialize(per_file)
-        self._read_files = intermediate_path(waiting.sparkSession)
-        self._is_cleared = False
-
-    def mark_read(self, batch: DataFrame) -> None:
-        """Take the files of a batch out of the backlog."""
-        if self._is_cleared:
-            return
-        files = batch.select(SOURCE_FILE).distinct()
-        files.write.mode("append").parquet(self._read_files)
-        read = files.sparkSession.read.schema(files.schema).parquet(self._read_files)
-        self._unread = self._per_file.join(read, SOURCE_FILE, "left_anti")
-        self._is_cleared = self._unread.isEmpty()
+    """The lowest waiting record of each shard in each file that a run has not read yet.
+
+    The keys of a file are looked at once, and only if it has to wait. Like the stream itself, this
+    keeps the names of the source's files in memory.
+    """
+
+    def __init__(self, spark: SparkSession, source: Source) -> None:
+        self._spark, self._source = spark, source
+        self._folder = intermediate_path(spark)
+        self._seen: set[str] = set()
+        # For each stored table of lowest records, those of its files that are still unread.
+        self._unread: dict[str, set[str]] = {}
+
+    def advance(self, batch: DataFrame, waiting: Callable[[DataFrame], DataFrame]) -> None:
+        """Take out the files of a batch, and add the `waiting` records of newly landed ones."""
+        read = self._files_of(batch)
+        landed, files = self._source.landed(self._spark)
+        new = files - self._seen - {_path_of(file) for file in read}
+        if new:
+            if self._seen:
+                names = [file.rpartition("/")[2] for file in new]
+                landed = landed.where(F.substring_index(SOURCE_FILE, "/", -1).isin(names))
+            table = f"{self._folder}/{len(self._seen)}"
+            per_file = waiting(landed).groupBy(SOURCE_FILE, *SHARD)
+            per_file.agg(lowest().alias("sequence_number")).write.parquet(table)
+            self._unread[table] = self._files_of(self._spark.read.schema(_LOWEST).parquet(table))
+        self._seen |= files
+        self._unread = {table: left - read for table, left in self._unread.items() if left - read}
 
     def below(self, rows: DataFrame, number: str) -> DataFrame:
         """The rows whose `number` lies below all unread records of their shard."""
-        if self._is_cleared:
+        if not self._unread:
             return rows
-        barriers = self._unread.groupBy(*SHARD).agg(lowest().alias("barrier"))
+        names = "\n".join(set().union(*self._unread.values()))
+        unread = self._spark.range(1).select(F.explode(F.split(F.lit(names), "\n")))
+        barriers = (
+            self._spark.read.schema(_LOWEST)
+            .parquet(*self._unread)
+            .join(unread.toDF(SOURCE_FILE), SOURCE_FILE, "left_semi")
+            .groupBy(*SHARD)
+            .agg(lowest().alias("barrier"))
+        )
         is_below = F.col("barrier").isNull() | is_after("barrier", number)
         return rows.join(barriers, SHARD, "left").where(is_below).drop("barrier")
+
+    @staticmethod
+    def _files_of(rows: DataFrame) -> set[str]:
+        return {file for (file,) in rows.select(SOURCE_FILE).distinct().collect()}

@@ -1,36 +1,47 @@
 """A consumer that streams a landed log, processes each record once and checkpoints its shards."""
 
+from collections.abc import Callable
+from dataclasses import replace
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shardtide.functions.columns import is_true
 from shardtide.functions.sequence import highest, is_after, sequence_key
 from shardtide.operators.landing import COPY_ORDER, first_copies
 from shardtide.operators.processing import Processor
 from shardtide.operators.records import distinct_records, shard_tips
 from shardtide.operators.routing import group_by_key
 from shardtide.operators.schemes import KEYED_SCHEME, Scheme
-from shardtide.operators.skew import estimated_bytes, join_groups
+from shardtide.operators.skew import join_groups
 from shardtide.options import ConsumerOptions
 from shardtide.schemas import LATEST, RECORD, SHARD
 from shardtide.sources.journal import Journal
 from shardtide.sources.ledger import Ledger
 from shardtide.sources.state import CheckpointStore, ShardListStore
-from shardtide.sources.tables import default_batch_bytes, read_table_or_empty, stream_table
-from shardtide.streaming.backlog import SOURCE_FILE, Backlog, with_source_file
-from shardtide.streaming.output import ConsumerOutput
+from shardtide.sources.tables import default_batch_bytes
+from shardtide.streaming.backlog import SOURCE_FILE, Backlog, Source
+from shardtide.streaming.output import COPY, ConsumerOutput
 from shardtide.streaming.queries import DRAIN, every, for_each_batch
 
-_STARTS = "stream_name string, shard_id string, start_after string"
-_HANDLED = (
-    "stream_name string, shard_id string, sequence_number string,"
-    f" {COPY_ORDER} struct<page_id:bigint, place:int>"
-)
-# Output batches are numbered epoch by epoch, and delivery log positions batch by batch.
-_BATCHES_PER_EPOCH = 10**9
+# `since` is the epoch in which a shard was last reset. What was handled before that does not count.
+_STARTS = "stream_name string, shard_id string, resumed_after string, start_after string, since int"
+_HANDLED = f"{COPY}, since int"
+_FIRST_EPOCH = 1
 _POSITIONS_PER_BATCH = 2**36
+# A key may hold a third of a batch, and routing gives all of that to one worker.
+_TASKS_PER_ROUTED_BATCH = 3
+
+
+class _Epoch(NamedTuple):
+    """A pass over the log, with the number of its first output batch and the commit it began at."""
+
+    number: int
+    first_batch: int
+    commit_id: int | None
 
 
 class Consumer:
@@ -41,6 +52,9 @@ class Consumer:
     checkpoints committed. A batch that is replayed after a crash finds its output there and only
     repeats the commit. A record that lands after its shard's checkpoint has passed it is still
     processed, and does not move the checkpoint back.
+
+    If someone else has set checkpoints of this consumer, as a rewind does, the next start begins a
+    new epoch. It reads those shards from their new checkpoints, and carries on with all others.
     """
 
     def __init__(
@@ -57,6 +71,8 @@ class Consumer:
             raise ValueError("a consumer needs a name")
         self.name = name
         self.options = options
+        if options.route_by_key:
+            scheme = _routed_by_key(scheme, options.task_count)
         self.output = ConsumerOutput(spark, output, scheme, processor)
         self.checkpoint_store = CheckpointStore(spark, state)
         self.shard_lists = ShardListStore(spark, state)
@@ -64,78 +80,66 @@ class Consumer:
         self._home = f"{state}/consumer-{quote(name, safe='')}"
         self._epochs = Journal(spark, f"{self._home}/epochs")
         self._runs = Journal(spark, f"{self._home}/runs")
-        self._handled = Ledger(self.output.journal, "handled", _HANDLED, SHARD)
-        if self.output.journal.has(0) and not self._epochs.has(0):
+        handled = Journal(spark, f"{self._home}/handled")
+        self._handled = Ledger(handled, "records", _HANDLED, [*SHARD, "since"])
+        if not self._epochs.has(_FIRST_EPOCH) and self.output.journal.last_number() is not None:
             raise ValueError(f"{output} is the output of another consumer or state folder")
 
     def checkpoints(self) -> DataFrame:
         """This consumer's checkpoints in force."""
         return self.checkpoint_store.checkpoints().where(F.col("consumer") == self.name)
 
-    def begin_epoch(self, landed: DataFrame) -> None:
-        """Store where each shard starts, and read the log afresh from there at the next start.
-
-        A shard starts after its checkpoint. Without one, it starts at the oldest record, or under
-        `LATEST` after its last record in `landed`. The first start does this by itself; call it
-        again while stopped to take up checkpoints that were rewound or imported.
-        """
-        starts = self.checkpoints().select(*SHARD, F.col("checkpoint_seq").alias("start_after"))
-        if self.options.initial_position == LATEST:
-            starts = starts.join(shard_tips(landed), SHARD, "full").select(
-                *SHARD, F.coalesce("start_after", "tip_sequence_number").alias("start_after")
-            )
-        with self._epochs.publish(len(self._epochs.batches())) as draft:
-            draft.write("starts", starts.dropna())
+    def resumptions(self) -> DataFrame:
+        """Per `epoch` and shard, the checkpoint that it `resumed_after`, where there was one."""
+        starts = self._epochs.read("starts", _STARTS)
+        return starts.select(*SHARD, F.col("batch").cast("int").alias("epoch"), "resumed_after")
 
     def start(
         self,
-        records: DataFrame,
-        landed: DataFrame,
+        source: Source,
         listing: DataFrame | None = None,
         drain: bool = False,
+        log_so_far: DataFrame | None = None,
+        before_commit: Callable[[int], object] = lambda number: None,
     ) -> StreamingQuery:
         """Start a run, which carries on from the stored state.
 
         Args:
-            records: The stream of records.
-            landed: The log as it is now, from which `LATEST` is resolved at the first start. If it
-                and `records` come `with_source_file`, checkpoints wait for its unread records.
+            source: The files to follow. No checkpoint passes a record that waits in one of them.
             listing: The current shards. If given, they replace the stored shard lists.
-            drain: Whether to stop at the present end of the stream.
+            drain: Whether to stop at the present end of the source.
+            log_so_far: The records whose end `LATEST` means; by default those in the source.
+            before_commit: Gets the number of each published output batch, after a crash again.
         """
-        records, landed = self._in_own_streams(records), self._in_own_streams(landed)
-        if not self._epochs.has(0):
-            self.begin_epoch(landed)
+        options, given = self.options, source.to_records
+        source = replace(source, to_records=lambda rows: self._in_own_streams(given(rows)))
+        epoch = self._current_epoch(log_so_far or source.landed_or_none(self._spark))
         if listing is not None:
             streams = self._in_own_streams(listing).select("stream_name").distinct()
             self.shard_lists.refresh(streams.withColumn("consumer", F.lit(self.name)), listing)
-        epoch, run = self._epochs.last_number(), self._runs.mark()
-        backlog = Backlog(self._waiting(landed, epoch)) if SOURCE_FILE in records.columns else None
+        run, backlog = self._runs.mark(), Backlog(self._spark, source)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            number = epoch * _BATCHES_PER_EPOCH + batch_id
-            if not self.output.journal.has(number):
-                self._deliver(batch, number, run)
-            spans = self._handled.spans(number)
-            if backlog is not None:
-                backlog.mark_read(batch)
-                spans = backlog.below(spans, "high")
-            self._commit(spans)
-
-        trigger = DRAIN if drain else every(self.options.checkpoint_interval_ms)
-        return for_each_batch(records, handle, f"{self._home}/epoch-{epoch}", trigger)
+            number = epoch.first_batch + batch_id
+            if not self._handled.journal.has(number):
+                if not self.output.journal.has(number):
+                    self._deliver(batch, number, epoch, run)
+                self._remember(number, epoch)
+            before_commit(number)
+            backlog.advance(batch, lambda landed: self._waiting(landed, number, epoch))
+            self._commit(backlog.below(self._handled.spans(number), "high"), epoch)
+
+        tasks = _TASKS_PER_ROUTED_BATCH if options.route_by_key else options.task_count
+        cap = options.max_batch_bytes or default_batch_bytes(self._spark, tasks)
+        trigger = DRAIN if drain else every(options.checkpoint_interval_ms)
+        progress = f"{self._home}/epoch-{epoch.number}"
+        return for_each_batch(source.stream(self._spark, cap), handle, progress, trigger)
 
     def start_on_log(
         self, source: str, listing: DataFrame | None = None, drain: bool = False
     ) -> StreamingQuery:
         """`start` on the Parquet log in the file, folder or glob pattern `source`."""
-        options = self.options
-        cap = options.max_batch_bytes or default_batch_bytes(self._spark, options.task_count)
-        records = stream_table(self._spark, "log_records", source, cap)
-        landed = read_table_or_empty(self._spark, "log_records", source)
-        if estimated_bytes(landed) > cap:
-            records, landed = with_source_file(records), with_source_file(landed)
-        return self.start(records, landed, listing, drain)
+        return self.start(Source(source), listing, drain)
 
     def drain(self, source: str, listing: DataFrame | None = None) -> None:
         """Run on the Parquet log at `source` to its present end, and stop cleanly there."""
@@ -145,69 +149,115 @@ class Consumer:
         chosen = self.options.stream_name
         return rows if chosen is None else rows.where(F.col("stream_name") == chosen)
 
-    def _deliver(self, batch: DataFrame, number: int, run: int) -> None:
-        epoch, batch_id = divmod(number, _BATCHES_PER_EPOCH)
-        last_batch = number - 1 if batch_id else None
-        fresh = self._route(self._unhandled(self._after_start(batch, epoch), last_batch))
+    def _current_epoch(self, log_so_far: DataFrame) -> _Epoch:
+        """The stored epoch, or a new one at the first start and after checkpoints were reset."""
+        commit_id, in_force = self.checkpoint_store.in_force()
+        in_force = in_force.where(F.col("consumer") == self.name)
+        last = self._epochs.last_number()
+        if last is None:
+            return self._begin(_Epoch(_FIRST_EPOCH, 0, commit_id), in_force, self._tips(log_so_far))
+
+        epoch = _Epoch(*self._epochs.read_note("epoch", last))
+        in_force = in_force.withColumn("is_reset", CheckpointStore.is_reset_after(epoch.commit_id))
+        if in_force.where("is_reset").isEmpty():
+            return epoch
+        # The old epoch will not replay its last batch, which a crash may have left unremembered.
+        remembered = self._handled.journal.last_number()
+        next_batch = 0 if remembered is None else remembered + 1
+        if self.output.journal.has(next_batch):
+            self._remember(next_batch, epoch)
+            next_batch += 1
+        return self._begin(_Epoch(last + 1, next_batch, commit_id), in_force, self._starts(epoch))
+
+    def _tips(self, log_so_far: DataFrame) -> DataFrame:
+        """Where the shards start if they have no checkpoint."""
+        is_skipped = F.lit(self.options.initial_position == LATEST)
+        tips = shard_tips(self._in_own_streams(log_so_far).where(is_skipped))
+        return tips.toDF(*SHARD, "start_after").withColumn("since", F.lit(_FIRST_EPOCH))
+
+    def _begin(self, epoch: _Epoch, in_force: DataFrame, earlier_starts: DataFrame) -> _Epoch:
+        """Store an epoch. A checkpoint that was reset to none means the oldest record."""
+        checkpoint = F.col("checkpoint_seq")
+        is_inherited = checkpoint.isNotNull() & (epoch.number == _FIRST_EPOCH)
+        is_new = is_true(F.col("is_reset") | is_inherited)
+        starts = in_force.join(earlier_starts, SHARD, "full").select(
+            *SHARD,
+            checkpoint.alias("resumed_after"),
+            F.when(is_new, checkpoint).otherwise(F.col("start_after")).alias("start_after"),
+            F.when(is_new, epoch.number).otherwise(F.col("since")).alias("since"),
+        )
+        with self._epochs.publish(epoch.number) as draft:
+            draft.write("starts", starts)
+            draft.write_note("epoch", epoch)
+        return epoch
+
+    def _starts(self, epoch: _Epoch) -> DataFrame:
+        return self._epochs.read_batch("starts", _STARTS, epoch.number).drop("resumed_after")
+
+    def _with_starts(self, rows: DataFrame, epoch: _Epoch) -> DataFrame:
+        return join_groups(rows, self._starts(epoch), SHARD, "left").fillna({"since": _FIRST_EPOCH})
+
+    def _after_start(self, rows: DataFrame, epoch: _Epoch) -> DataFrame:
+        placed = self._with_starts(rows, epoch)
+        return placed.where(is_after("sequence_number", "start_after")).drop("start_after")
+
+    def _deliver(self, batch: DataFrame, number: int, epoch: _Epoch, run: int) -> None:
+        """Publish the records of a batch that no earlier one has handled.
+
+        Copies from raw pages may differ, and the one received first counts. If that one turns up
+        after a later copy, it is delivered as well and takes the other's place in the output.
+        """
+        batch, same_record = self._after_start(batch, epoch), [*RECORD, "since"]
+        handled = self._handled.near(batch, number - 1 if number else None)
+        is_handled = [batch[column] == handled[column] for column in same_record]
+        has_copy_order = COPY_ORDER in batch.columns
+        if has_copy_order:
+            is_handled.append(handled[COPY_ORDER] <= batch[COPY_ORDER])
+        fresh = batch.join(handled, is_handled, "left_anti").drop(SOURCE_FILE)
         context = {
             "consumer": F.lit(self.name),
-            "epoch": F.lit(epoch),
+            "epoch": F.lit(epoch.number),
             "run": F.lit(run),
             "retry_limit": F.lit(self.options.retry_limit),
         }
+        records = first_copies(fresh, RECORD) if has_copy_order else distinct_records(fresh)
+        if self.options.task_count and not self.options.route_by_key:
+            records = records.repartition(self.options.task_count, *RECORD)
         with self.output.journal.publish(number) as draft:
-            first_pos = batch_id * _POSITIONS_PER_BATCH
-            settled = self.output.deliver(draft, fresh.withColumns(context), first_pos)
-            self._handled.record(draft, settled, last_batch)
+            self.output.deliver(draft, records.withColumns(context), number * _POSITIONS_PER_BATCH)
+            if has_copy_order:
+                self.output.supersede(draft, handled.join(fresh, same_record, "left_semi"))
 
-    def _commit(self, spans: DataFrame) -> None:
-        reached = spans.groupBy(F.lit(self.name).alias("consumer"), *SHARD).agg(
-            highest("high").alias("checkpoint_seq")
-        )
-        self.checkpoint_store.commit(reached, forward_only=True)
+    def _remember(self, number: int, epoch: _Epoch) -> None:
+        """Keep the keys of an output batch in the state folder, so that it can be archived."""
+        settled = self._with_starts(self.output.settled(number), epoch)
+        with self._handled.journal.publish(number) as draft:
+            self._handled.record(draft, settled, number - 1 if number else None)
 
-    def _waiting(self, landed: DataFrame, epoch: int) -> DataFrame:
-        """The landed rows above the checkpoints that this epoch has not handled yet."""
+    def _waiting(self, landed: DataFrame, last_batch: int, epoch: _Epoch) -> DataFrame:
+        """The landed rows above the checkpoints that have not been handled yet."""
         ahead = (
             join_groups(self._after_start(landed, epoch), self.checkpoints(), SHARD, "left")
             .where(is_after("sequence_number", "checkpoint_seq"))
-            .select(*RECORD, SOURCE_FILE)
+            .select(*RECORD, "since", SOURCE_FILE)
         )
-        last_batch = self.output.journal.last_number()
-        in_epoch = last_batch is not None and last_batch // _BATCHES_PER_EPOCH == epoch
-        return self._unhandled(ahead, last_batch if in_epoch else None)
-
-    def _after_start(self, batch: DataFrame, epoch: int) -> DataFrame:
-        starts = self._epochs.read_batch("starts", _STARTS, epoch)
-        return (
-            join_groups(batch, starts, SHARD, "left")
-            .where(is_after("sequence_number", "start_after"))
-            .drop("start_after")
+        return ahead.join(self._handled.near(ahead, last_batch), [*RECORD, "since"], "left_anti")
+
+    def _commit(self, spans: DataFrame, epoch: _Epoch) -> None:
+        reached = (
+            self._with_starts(spans.withColumnRenamed("since", "handled_since"), epoch)
+            .where(F.col("handled_since") == F.col("since"))
+            .groupBy(F.lit(self.name).alias("consumer"), *SHARD)
+            .agg(highest("high").alias("checkpoint_seq"))
         )
+        self.checkpoint_store.advance(reached, epoch.commit_id)
 
-    def _unhandled(self, batch: DataFrame, last_batch: int | None) -> DataFrame:
-        """The rows whose record no earlier batch has handled.
 
-        Copies from raw pages may differ, and the one received first counts. If that one turns up
-        after a later copy, it is delivered as a correction.
-        """
-        handled = self._handled.near(batch, last_batch)
-        is_handled = [batch[column] == handled[column] for column in RECORD]
-        if COPY_ORDER in batch.columns:
-            is_handled.append(handled[COPY_ORDER] <= batch[COPY_ORDER])
-        return batch.join(handled, is_handled, "left_anti")
-
-    def _route(self, records: DataFrame) -> DataFrame:
-        """One row per record, shared among the workers."""
-        workers = self.options.task_count
-        if COPY_ORDER in records.columns:
-            records = first_copies(records, RECORD)
-        if not self.options.route_by_key:
-            records = distinct_records(records)
-            return records.repartition(workers, *RECORD) if workers else records
-        # Copies have the same key, so the shuffle that routes them also brings them together.
-        return (
-            group_by_key(records, workers)
-            .dropDuplicates([*RECORD, "partition_key"])
-            .sortWithinPartitions(*SHARD, sequence_key())
-        )
+def _routed_by_key(scheme: Scheme, workers: int | None) -> Scheme:
+    """Decode while the records are still spread evenly, and only then bring equal keys together."""
+
+    def decode(records: DataFrame) -> DataFrame:
+        routed = group_by_key(scheme.decode(records), workers)
+        return routed.sortWithinPartitions(*SHARD, sequence_key())
+
+    return replace(scheme, decode=decode)

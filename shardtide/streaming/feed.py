@@ -1,13 +1,14 @@
 """An exactly-once feed of the records that consumers were handed at least once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shardtide.functions.identifiers import message_id
-from shardtide.functions.sequence import highest, is_after, lowest
+from shardtide.functions.sequence import sequence_key
 from shardtide.operators.deliveries import kind_is
-from shardtide.operators.records import distinct_records, with_sizes
-from shardtide.operators.skew import join_groups, reusable
+from shardtide.operators.records import distinct_records, skip_outside, sorted_by_key, with_sizes
+from shardtide.operators.skew import join_groups
 from shardtide.schemas import CONSUMER_RECORD, RECORD, SHARD
 from shardtide.scratch import materialize
 from shardtide.sources.journal import BATCH, Journal
@@ -38,8 +39,12 @@ class RecordFeed:
         trigger: Trigger = EVERY_MINUTE,
         lateness: str | None = None,
     ) -> StreamingQuery:
-        """Follow a stream of delivery log rows, looking their records up in a table."""
-        details = reusable(with_sizes(records).select(*RECORD, "partition_key", "payload_bytes"))
+        """Follow a stream of delivery log rows, looking their records up in a table.
+
+        The table's keys are sorted once, so that a batch reads only the part that it covers.
+        """
+        details = with_sizes(records).select(*RECORD, "partition_key", "payload_bytes")
+        details = materialize(sorted_by_key(details.repartitionByRange(*SHARD, sequence_key())))
         handed_over = deliveries.where(kind_is("emit", "retry"))
         first_times = first_sightings(handed_over, CONSUMER_RECORD, "logged_ts", lateness)
 
@@ -54,12 +59,14 @@ class RecordFeed:
 
 
 def _describe(batch: DataFrame, details: DataFrame) -> DataFrame:
-    """A batch covers a short stretch of each shard, and only those stretches are shuffled."""
-    stretches = batch.groupBy(*SHARD).agg(lowest().alias("low"), highest().alias("high"))
+    """A batch covers a short stretch of each shard, and only those stretches are read."""
+    key = sequence_key()
+    ends = F.min(key).alias("from_key"), F.max(key).alias("to_key")
+    stretches = materialize(batch.groupBy(*SHARD).agg(*ends))
     nearby = (
-        join_groups(details, stretches, SHARD)
-        .where(~is_after("low", "sequence_number") & ~is_after("sequence_number", "high"))
-        .select(*details.columns)
+        join_groups(skip_outside(details, stretches), stretches, SHARD)
+        .where(key.between(F.col("from_key"), F.col("to_key")))
+        .drop("from_key", "to_key")
     )
     described = batch.join(distinct_records(nearby), RECORD, "left")
     return described.withColumn("message_id", message_id())

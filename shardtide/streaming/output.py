@@ -1,22 +1,33 @@
 """Decoding and processing a batch of records, and the tables in which that ends."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardtide.operators.landing import COPY_ORDER
-from shardtide.operators.processing import Processor, decode_then, delivery_log, process_with_retry
+from shardtide.operators.processing import (
+    Processor,
+    decode_then,
+    delivery_log,
+    process_with_retry,
+    without_accepted_payloads,
+)
 from shardtide.operators.schemes import ERROR, KEYED_SCHEME, Scheme
 from shardtide.schemas import TABLES
-from shardtide.sources.journal import Draft, Journal
-from shardtide.sources.tables import as_struct, empty_table
+from shardtide.sources.journal import BATCH, Draft, Journal
+from shardtide.sources.tables import Schema, as_struct, empty_table
 
 _RECORD = (
     "consumer string, stream_name string, shard_id string, sequence_number string,"
     " partition_key string, record_data binary, arrival_ts timestamp_ntz, epoch int, run bigint"
 )
+_COPY_ORDER = f"{COPY_ORDER} struct<page_id:bigint, place:int>"
 # What a scheme is given. A processor also sees the scheme's fields and the `attempt`.
-HANDED_OVER = f"{_RECORD}, retry_limit int, {COPY_ORDER} struct<page_id:bigint, place:int>"
-_DEAD_LETTER = f"{_RECORD}, attempts int, {ERROR} string"
+HANDED_OVER = f"{_RECORD}, retry_limit int, {_COPY_ORDER}"
+# What tells the rows of one consumer's output apart.
+COPY = f"stream_name string, shard_id string, sequence_number string, epoch int, {_COPY_ORDER}"
+_DEAD_LETTER = f"{_RECORD}, {_COPY_ORDER}, attempts int, {ERROR} string"
 
 
 class ConsumerOutput:
@@ -38,22 +49,30 @@ class ConsumerOutput:
         # Planning the work on no rows shows mistakes in a scheme or processor before any is read.
         self._record_schema = self._accepted(self._try_once(empty_table(spark, HANDED_OVER))).schema
 
-    def records(self) -> DataFrame:
+    def records(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The accepted records with their decoded fields and the number of `attempts`."""
-        return self.journal.read("records", self._record_schema)
+        return self._in_force("records", self._record_schema, batches)
 
     def dead_letters(self) -> DataFrame:
         """The records that used up their attempts, with their payload and last `error`."""
-        return self.journal.read("dead_letters", _DEAD_LETTER)
+        return self._in_force("dead_letters", _DEAD_LETTER)
 
     def deliveries(self) -> DataFrame:
         """Every emit, retry, ack and fail. None is logged where nothing can fail."""
         return self.journal.read("deliveries", TABLES["deliveries"])
 
+    def settled(self, number: int) -> DataFrame:
+        """The `COPY` of each record and dead letter of a published batch."""
+        settled = self.journal.read_batch("records", COPY, number)
+        if self.journal.has(number, "dead_letters"):
+            return settled.union(self.journal.read_batch("dead_letters", COPY, number))
+        return settled
+
     def deliver(self, draft: Draft, records: DataFrame, first_pos: int = 0) -> DataFrame:
         """Take distinct records until each is settled, and write the results into a draft.
 
-        Returns each record's final attempt, for use until the draft is published.
+        Each attempt is written once, straight to the table in which it belongs. Returns each
+        record's final attempt, for use until the draft is published.
         """
         records = records.to(as_struct(HANDED_OVER))
         if not self._can_fail:
@@ -61,13 +80,37 @@ class ConsumerOutput:
             written = draft.write("records", accepted, self._partition_by)
             return written.withColumn(ERROR, F.lit(None).cast("string"))
 
-        attempts = process_with_retry(records, self._process, F.col("retry_limit"))
-        final = attempts.where("is_final").withColumnRenamed("attempt", "attempts")
-        exhausted = final.where(F.col(ERROR).isNotNull()).to(as_struct(_DEAD_LETTER))
-        draft.write("records", self._accepted(final), self._partition_by)
-        draft.write("dead_letters", exhausted, self._partition_by)
+        table = (
+            F.when(F.col(ERROR).isNull(), "records")
+            .when(F.col("is_final"), "dead_letters")
+            .otherwise("retries")
+        )
+
+        def store(tried: DataFrame) -> DataFrame:
+            if "record_data" not in self._scheme.schema.names:
+                tried = without_accepted_payloads(tried)
+            renamed = tried.withColumnRenamed("attempt", "attempts")
+            written = draft.sort_into(table, renamed, self._partition_by)
+            return written.withColumnRenamed("attempts", "attempt")
+
+        attempts = process_with_retry(records, self._process, F.col("retry_limit"), store)
+        draft.keep("records", "dead_letters")
         draft.write("deliveries", delivery_log(attempts, first_pos))
-        return final
+        return attempts.where("is_final").withColumnRenamed("attempt", "attempts")
+
+    def supersede(self, draft: Draft, copies: DataFrame) -> None:
+        """Take rows of earlier batches out of the output, at the moment the draft is published."""
+        if not copies.isEmpty():
+            draft.write("superseded", copies.to(as_struct(COPY)))
+
+    def _in_force(
+        self, table: str, schema: Schema, batches: Sequence[int] | None = None
+    ) -> DataFrame:
+        rows = self.journal.read(table, schema, batches)
+        if batches is not None:
+            return rows
+        superseded = self.journal.read("superseded", COPY).drop(BATCH)
+        return rows.join(superseded, superseded.columns, "left_anti").select(*rows.columns)
 
     def _try_once(self, records: DataFrame) -> DataFrame:
         tried = self._process(records.withColumn("attempt", F.lit(1)))

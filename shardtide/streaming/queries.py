@@ -1,13 +1,14 @@
 """Starting streaming queries."""
 
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shardtide.options import DEFAULTS
-from shardtide.scratch import scratch_scope
+from shardtide.scratch import scratch_scope, setting
 
 Trigger = Mapping[str, object]
 
@@ -21,6 +22,9 @@ _STATE_SETTINGS = {
 }
 _starting = Lock()
 
+STATE_STORES_SETTING = "spark.shardtide.stateStores"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def every(interval_ms: int) -> Trigger:
     """Run until stopped, starting a micro-batch at this interval."""
@@ -41,17 +45,25 @@ def _start(
     copies them as it starts.
     """
     writer = writer.option("checkpointLocation", f"{state}/progress").trigger(**trigger)
-    one_store_per_core = str(spark.sparkContext.defaultParallelism)
-    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": one_store_per_core}
-    with _starting:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, defaults[name])
-            return writer.start()
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+    with _starting, ExitStack() as settings:
+        for name, value in _STATE_SETTINGS.items():
+            if spark.conf.get(name, None) is None:
+                settings.enter_context(setting(spark, name, value))
+        if stores := _state_stores(spark):
+            settings.enter_context(setting(spark, _SHUFFLE_PARTITIONS, stores))
+        return writer.start()
+
+
+def _state_stores(spark: SparkSession) -> int | None:
+    """The number of stores, which a query keeps for ever; None for the shuffle partitions.
+
+    The cores at the first start are a fair guess only if their number cannot change.
+    """
+    if chosen := spark.conf.get(STATE_STORES_SETTING, None):
+        return int(chosen)
+    context = spark.sparkContext
+    is_open = spark.conf.get(_SHUFFLE_PARTITIONS, None) is None
+    return context.defaultParallelism if is_open and context.master.startswith("local") else None
 
 
 def for_each_batch(

@@ -1,25 +1,36 @@
 """Running all the consumers of a subscriptions table together, each with its own options."""
 
 import logging
-from collections.abc import Callable
-from time import sleep
+import math
+from collections.abc import Callable, Iterator
+from time import monotonic, sleep
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardtide.functions.columns import is_true
 from shardtide.functions.sequence import highest, is_after
-from shardtide.operators.landing import first_copies, valid_entries
-from shardtide.operators.positions import resume, start_positions
+from shardtide.operators.landing import first_copies, rejected_entries, valid_entries
+from shardtide.operators.positions import from_earliest, positions_after, start_positions
 from shardtide.operators.processing import Processor
+from shardtide.operators.records import order_records, shard_tips
 from shardtide.operators.schemes import ERROR, KEYED_SCHEME, Scheme
-from shardtide.operators.skew import join_groups
+from shardtide.operators.skew import estimated_bytes, join_groups
 from shardtide.options import resolve_subscriptions
-from shardtide.schemas import CONSUMER_RECORD, CONSUMER_SHARD, SUBSCRIPTION
-from shardtide.scratch import materialize, scratch_scope
-from shardtide.sources.journal import Journal, UpsertTable
-from shardtide.sources.service import Service
+from shardtide.schemas import (
+    CONSUMER_RECORD,
+    CONSUMER_SHARD,
+    LATEST,
+    SHARD,
+    SUBSCRIPTION,
+    TRIM_HORIZON,
+)
+from shardtide.scratch import intermediate_path, materialize, scratch_scope
+from shardtide.sources.journal import BATCH, Journal, UpsertTable
+from shardtide.sources.landed_log import QUARANTINE
+from shardtide.sources.service import Service, poll_outcomes
 from shardtide.sources.state import CheckpointStore, ShardListStore
+from shardtide.sources.tables import default_batch_bytes
 from shardtide.streaming.output import ConsumerOutput
 
 _log = logging.getLogger(__name__)
@@ -28,11 +39,14 @@ _CONSUMER_SHARD = "consumer string, stream_name string, shard_id string"
 _PROGRESS = (
     f"{_CONSUMER_SHARD}, acked bigint, exhausted bigint, attempts bigint, checkpoint_seq string"
 )
+# A subscription whose stream had no records yet has one row without a shard.
+_TIPS = f"{_CONSUMER_SHARD}, tip_sequence_number string"
 # An iterator is good only while the checkpoint at which it was stored is still in force.
 _CURSORS = (
-    f"{_CONSUMER_SHARD}, iterator string, stored_at string, end_of_shard boolean,"
+    f"{_CONSUMER_SHARD}, iterator string, stored_at string, end_of_shard boolean, is_idle boolean,"
     " fetch_error string, failed_fetches bigint, possible_gap boolean"
 )
+_MAX_ROUNDS = 10_000
 
 
 class Subscribers:
@@ -49,13 +63,14 @@ class Subscribers:
         scheme: Scheme = KEYED_SCHEME,
         processor: Processor | None = None,
     ) -> None:
-        spark = subscriptions.sparkSession
+        spark = self._spark = subscriptions.sparkSession
         resolved = resolve_subscriptions(subscriptions)
         self.state = state
         self.valid = resolved.where(F.col("problem").isNull()).drop("problem")
         self.invalid = resolved.where(F.col("problem").isNotNull()).select(*SUBSCRIPTION, "problem")
         self.output = ConsumerOutput(spark, output, scheme, processor, folder_per_consumer=True)
         self.checkpoint_store = CheckpointStore(spark, state)
+        self._tips = UpsertTable(spark, f"{state}/subscription_tips", _TIPS, CONSUMER_SHARD)
         self._committed = Journal(spark, f"{output}/_committed")
         for subscription in self.invalid.toLocalIterator():
             _log.warning("not running %s on %s: %s", *subscription)
@@ -73,18 +88,58 @@ class Subscribers:
 
     def checkpoints(self) -> DataFrame:
         """The checkpoints to resume from, once any commit that a crash prevented is made up."""
-        self._commit_published()
+        self.commit()
         return self.checkpoint_store.checkpoints()
 
-    def catch_up(self, records: DataFrame) -> None:
-        """Process a landed log from every consumer's checkpoints to its end."""
-        with scratch_scope(records.sparkSession):
-            self.deliver(resume(records, self.valid, self.checkpoints()))
+    def positions(self, shards: DataFrame) -> tuple[int | None, DataFrame]:
+        """The commit in force, and where it lets each subscription start on these shards.
+
+        A shard whose checkpoint a rewind has cleared starts at its oldest record.
+        """
+        self.commit()
+        commit_id, in_force = self.checkpoint_store.in_force()
+        initial = F.when(F.col("is_reset"), TRIM_HORIZON).otherwise(F.col("initial_position"))
+        starts = start_positions(shards, self.valid, in_force)
+        starts = starts.withColumn("initial_position", initial)
+        return commit_id, positions_after(starts, "checkpoint_seq", otherwise="initial_position")
+
+    def catch_up(self, records: DataFrame, max_round_bytes: int | None = None) -> None:
+        """Process a landed log from every consumer's checkpoints to its end.
+
+        `LATEST` is the end of the log at a subscription's first run. The work is done in rounds of
+        about `max_round_bytes` of the log, by default as much as a micro-batch takes, and a crash
+        repeats one round at most. A subscription commits whenever its `checkpoint_interval_ms` has
+        passed at the end of a round, and after the last one.
+        """
+        cap = max_round_bytes or default_batch_bytes(self._spark)
+        rounds = min(math.ceil(estimated_bytes(records) / cap), _MAX_ROUNDS)
+        with scratch_scope(self._spark):
+            shards = records.groupBy(*SHARD).agg(F.count("*").alias("landed_rows"))
+            commit_id, positions = self.positions(shards)
+            tip = F.when(F.col("seek_type") == LATEST, F.col("tip_sequence_number"))
+            starts = materialize(
+                positions.join(self._stored_tips(records), CONSUMER_SHARD, "left").withColumn(
+                    "start_after", F.coalesce("checkpoint_seq", tip)
+                )
+            )
+            readers = starts.select(*CONSUMER_SHARD, "start_after", "retry_limit")
+            began, elapsed_ms = monotonic(), 0
+            for part in _in_rounds(records, starts, rounds):
+                with scratch_scope(self._spark):
+                    offered = join_groups(part, readers, SHARD)
+                    unread = offered.where(is_after("sequence_number", "start_after"))
+                    self.deliver(unread, commit_id)
+                    before_ms, elapsed_ms = elapsed_ms, 1000 * (monotonic() - began)
+                    self._commit_due(_intervals(before_ms) < _intervals(elapsed_ms))
+            self.commit()
+
+    def deliver(self, records: DataFrame, commit_id: int | None) -> None:
+        """Settle and publish distinct records that have a `consumer` and a `retry_limit`.
 
-    def deliver(self, records: DataFrame) -> None:
-        """Settle distinct records that have a `consumer` and a `retry_limit`, and then commit."""
+        `commit_id` is the one that came with the `positions` from which they were read.
+        """
         with self.output.journal.publish() as draft:
-            # Every run starts from the checkpoints with nothing in flight, so it is an epoch.
+            # Every batch starts with nothing in flight, so it is an epoch.
             run = F.lit(draft.number)
             final = self.output.deliver(draft, records.withColumns({"epoch": run, "run": run}))
             progress = final.groupBy(*CONSUMER_SHARD).agg(
@@ -95,40 +150,103 @@ class Subscribers:
             )
             draft.write("progress", progress)
             draft.write("invalid_subscriptions", self.invalid)
-        self._commit_published()
+            draft.write_note("commit_id", commit_id)
 
-    def _commit_published(self) -> None:
-        for number in sorted({*self.output.journal.batches()} - {*self._committed.batches()}):
-            reached = self.output.journal.read("progress", _PROGRESS, [number])
-            self.checkpoint_store.commit(reached, forward_only=True)
+    def commit(self) -> None:
+        """Commit the checkpoints of all that has been published."""
+        for number in self._commit_due(F.lit(True)):
             self._committed.mark(number)
 
+    def _commit_due(self, is_due: Column) -> range:
+        """Commit for some subscriptions. Returns the batches that not all had committed."""
+        journal = self.output.journal
+        pending = range(self._committed.next_number(), journal.next_number())
+        if pending:
+            reached = (
+                journal.read("progress", _PROGRESS, pending)
+                .join(self.valid.where(is_due), SUBSCRIPTION, "left_semi")
+                .groupBy(*CONSUMER_SHARD)
+                .agg(highest("checkpoint_seq").alias("checkpoint_seq"))
+            )
+            self.checkpoint_store.advance(reached, journal.read_note("commit_id", pending[0]))
+        return pending
+
+    def _stored_tips(self, records: DataFrame) -> DataFrame:
+        """What `LATEST` means for each subscription, after resolving it for the new ones."""
+
+        def new_tips(known: DataFrame, number: int) -> DataFrame:
+            latest = self.valid.where(F.col("initial_position") == LATEST)
+            new = latest.join(known, SUBSCRIPTION, "left_anti")
+            return new.join(shard_tips(records), "stream_name", "left")
+
+        self._tips.update(new_tips)
+        return self._tips.current()
+
+
+def _intervals(elapsed_ms: float) -> Column:
+    return F.floor(elapsed_ms / F.col("checkpoint_interval_ms"))
+
+
+def _in_rounds(records: DataFrame, starts: DataFrame, rounds: int) -> Iterator[DataFrame]:
+    """The distinct records that some consumer has to read, in parts that keep each shard's order.
+
+    They are stored once, however many consumers there are. A shard's fetches, of its readers' least
+    `max_records`, are spread evenly over the rounds, and never divided.
+    """
+    sizes = starts.groupBy(*SHARD).agg(
+        F.min("max_records").alias("fetch_size"), F.max("landed_rows").alias("landed_rows")
+    )
+    fetch = F.floor((F.col("record_rank") - 1) / F.col("fetch_size"))
+    fetches = F.ceil(F.col("landed_rows") / F.col("fetch_size"))
+    stagger = F.pmod(F.xxhash64(*SHARD), F.lit(max(rounds, 1)))
+    backlog = order_records(from_earliest(records, positions_after(starts, "start_after")))
+    placed = join_groups(backlog, sizes, SHARD).select(
+        *backlog.columns, F.floor((fetch * rounds + stagger) / fetches).alias(BATCH)
+    )
+    spark = records.sparkSession
+    parts = Journal(spark, intermediate_path(spark))
+    placed.write.partitionBy(BATCH).parquet(parts.path)
+    for number in parts.batches():
+        yield spark.read.schema(backlog.schema).parquet(f"{parts.path}/{BATCH}={number}")
+
 
 class LiveSubscribers:
     """Feeds `Subscribers` straight from a service, poll after poll, without landing the log.
 
     `cursors` keeps each shard's iterator between polls. That is what holds a `LATEST` start in
-    place until the shard's first record gives it a checkpoint.
+    place until the shard's first record gives it a checkpoint. A shard that had nothing, or failed,
+    rests for the service's `idle_backoff_ms` while the busy ones are polled on.
     """
 
     def __init__(self, subscribers: Subscribers, service: Service) -> None:
         self._spark = subscribers.valid.sparkSession
         self._subscribers = subscribers
         self._service = service
+        self._quarantine = Journal(self._spark, f"{subscribers.output.journal.path}/_quarantine")
+        self._resting_until = -math.inf
+        self._is_behind = False
         self.shard_lists = ShardListStore(self._spark, subscribers.state)
         self.cursors = UpsertTable(
             self._spark, f"{subscribers.state}/cursors", _CURSORS, CONSUMER_SHARD
         )
 
+    def quarantine(self) -> DataFrame:
+        """The entries that were no valid records, with their page and the reason."""
+        return self._quarantine.read("entries", f"consumer string, {QUARANTINE}").drop(BATCH)
+
     def run(self, drain: bool = False, should_stop: Callable[[], bool] = lambda: False) -> None:
-        """Refresh the shard lists and poll until told to stop or, with `drain`, until idle."""
+        """Refresh the shard lists and poll until told to stop.
+
+        With `drain`, stop as soon as every shard is caught up, closed or has failed.
+        """
         self.refresh_shards()
+        self._resting_until = -math.inf
         while not should_stop():
-            if self.poll():
-                continue
-            if drain:
+            is_busy = self.poll()
+            if drain and not self._is_behind:
                 return
-            sleep(self._service.options.idle_backoff_ms / 1000)
+            if not is_busy:
+                sleep(self._service.options.idle_backoff_ms / 1000)
 
     def refresh_shards(self) -> None:
         """Replace the stored shard lists with the service's, as is needed after a reshard."""
@@ -137,48 +255,64 @@ class LiveSubscribers:
             self.shard_lists.refresh(subscriptions, self._service.list_shards(subscriptions))
 
     def poll(self) -> bool:
-        """Fetch every open shard once, and deliver and commit what came. False if nothing did."""
+        """Fetch the shards that are due, and deliver and commit what came.
+
+        Returns whether any shard gave records or has more to give.
+        """
+        wakes_idle_shards = monotonic() >= self._resting_until
         with scratch_scope(self._spark):
-            positions = materialize(self._open_positions())
+            commit_id, starts = self._subscribers.positions(self.shard_lists.lists())
+            positions = materialize(self._due(starts, wakes_idle_shards))
             replies = self._service.poll(positions)
+            if wakes_idle_shards:
+                self._resting_until = monotonic() + self._service.options.idle_backoff_ms / 1000
+
             bounds = positions.select(*CONSUMER_SHARD, "checkpoint_seq", "retry_limit")
             fresh = join_groups(valid_entries(replies, "consumer"), bounds, CONSUMER_SHARD).where(
                 is_after("sequence_number", "checkpoint_seq")
             )
-            has_records = not fresh.isEmpty()
+            moved = materialize(_moved_cursors(positions, replies, fresh))
+            flags = moved.agg(F.bool_or("has_records"), F.bool_or("has_more")).first()
+            has_records, self._is_behind = map(bool, flags)
+            with self._quarantine.publish() as draft:
+                if draft.write("entries", rejected_entries(replies, "consumer")).isEmpty():
+                    draft.abandon()
             if has_records:
-                self._subscribers.deliver(first_copies(fresh, CONSUMER_RECORD))
-            self._store_cursors(positions, replies)
-        return has_records
-
-    def _open_positions(self) -> DataFrame:
-        subscribers = self._subscribers
-        starts = start_positions(
-            self.shard_lists.lists(), subscribers.valid, subscribers.checkpoints()
-        )
-        is_current = F.col("stored_at").eqNullSafe(F.col("checkpoint_seq"))
+                self._subscribers.deliver(first_copies(fresh, CONSUMER_RECORD), commit_id)
+                self._subscribers.commit()
+            self.cursors.upsert(moved.where("is_changed"))
+        return has_records or self._is_behind
+
+    def _due(self, starts: DataFrame, wakes_idle_shards: bool) -> DataFrame:
+        stored = self.cursors.current()
+        cursor = F.struct(*stored.drop(*CONSUMER_SHARD).columns).alias("cursor")
+        is_current = F.col("cursor.stored_at").eqNullSafe(F.col("checkpoint_seq"))
+        rests = F.col("cursor.end_of_shard") | F.col("cursor.is_idle") & (not wakes_idle_shards)
         return (
-            starts.join(self.cursors.current(), CONSUMER_SHARD, "left")
-            .where(~is_true(is_current & F.col("end_of_shard")))
-            .withColumn("iterator", F.when(is_current, F.col("iterator")))
+            starts.join(stored.select(*CONSUMER_SHARD, cursor), CONSUMER_SHARD, "left")
+            .where(~is_true(is_current & rests))
+            .withColumn("iterator", F.when(is_current, F.col("cursor.iterator")))
         )
 
-    def _store_cursors(self, positions: DataFrame, replies: DataFrame) -> None:
-        polled = replies.groupBy(*CONSUMER_SHARD).agg(
-            F.max_by("next_iterator", "page_id").alias("iterator"),
-            F.bool_or("end_of_shard").alias("end_of_shard"),
-            F.max_by("fetch_error", "page_id").alias("fetch_error"),
-            F.count("fetch_error").alias("new_failures"),
-            F.bool_or("possible_gap").alias("new_gap"),
-        )
-        earlier = positions.select(*CONSUMER_SHARD, "failed_fetches", "possible_gap")
-        totals = {
-            "stored_at": F.col("checkpoint_seq"),
-            "failed_fetches": F.col("new_failures") + F.coalesce("failed_fetches", F.lit(0)),
-            "possible_gap": F.col("new_gap") | is_true(F.col("possible_gap")),
-        }
-        self.cursors.upsert(
-            polled.join(earlier, CONSUMER_SHARD)
-            .join(self._subscribers.checkpoints(), CONSUMER_SHARD, "left")
-            .withColumns(totals)
+
+def _moved_cursors(positions: DataFrame, replies: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The cursors after a poll, with `has_records`, `has_more` and whether each `is_changed`."""
+    reached = fresh.groupBy(*CONSUMER_SHARD).agg(highest().alias("reached"))
+    has_records = F.col("reached").isNotNull()
+    moved = (
+        poll_outcomes(replies)
+        .join(positions.select(*CONSUMER_SHARD, "checkpoint_seq", "cursor"), CONSUMER_SHARD)
+        .join(reached, CONSUMER_SHARD, "left")
+        .withColumns(
+            {
+                "has_records": has_records,
+                "stored_at": F.coalesce("reached", "checkpoint_seq"),
+                "is_idle": ~has_records & ~F.col("has_more"),
+                "failed_fetches": F.col("failed_fetches")
+                + F.coalesce("cursor.failed_fetches", F.lit(0)),
+                "possible_gap": F.col("possible_gap") | is_true(F.col("cursor.possible_gap")),
+            }
         )
+    )
+    now = F.struct(*positions.schema["cursor"].dataType.names)
+    return moved.withColumn("is_changed", ~now.eqNullSafe(F.col("cursor")))

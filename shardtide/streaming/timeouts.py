@@ -61,7 +61,7 @@ class TimeoutWatch:
         # The alerts are written before the state, so a crash in between only repeats them.
         with self._journal.publish(batch_id) as draft:
             answers = self._answers.record(draft, batch.where(kind_is("ack", "fail")), last_batch)
-            revisited = self.alerts.current().join(answers, DELIVERY, "left_semi")
+            revisited = materialize(self.alerts.current(among=answers.select(*DELIVERY)))
             silent = unanswered(
                 handed_over.unionByName(self._waiting(last_batch)).unionByName(revisited),
                 answers.union(self._answers.near(handed_over, last_batch)),

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.helpers import LARGE_INPUT_PLANS, settings
+from tests.helpers import DENSE_CUTS, settings
 from tests.odd_tables import write_odd_tables
 
 
@@ -49,9 +49,9 @@ def odd_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def large_input_plans(spark):
-    """Treat no input as small, so that the plans for a cluster are the ones that run."""
-    with settings(spark, LARGE_INPUT_PLANS):
+def dense_cuts(spark):
+    """Treat even short shards as hot, so that they are divided as on a cluster."""
+    with settings(spark, DENSE_CUTS):
         yield
 
 

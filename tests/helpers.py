@@ -14,14 +14,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shardtide.operators.skew import HOT_GROUP_SETTING, SMALL_INPUT_SETTING
+from shardtide.operators.skew import HOT_GROUP_SETTING
 from shardtide.schemas import TABLES
 from shardtide.sources.tables import as_struct
 
 NOON = datetime(2024, 3, 4, 12)
 KINDS = {"e": "emit", "r": "retry", "a": "ack", "f": "fail"}
-# No input counts as small, and samples are dense enough to cut even short shards into slices.
-LARGE_INPUT_PLANS = {SMALL_INPUT_SETTING: 0, HOT_GROUP_SETTING: 40}
+# Samples are dense enough to cut even short shards into slices.
+DENSE_CUTS = {HOT_GROUP_SETTING: 40}
 _LANDING_TIMES = itertools.count(int(time.time()))
 
 
@@ -104,6 +104,12 @@ def executed_plan(table):
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def stored_rows(folder):
+    """The rows of all Parquet files below a folder, counted."""
+    files = (path for path in Path(folder).rglob("*.parquet") if path.is_file())
+    return sum(pq.read_metadata(path).num_rows for path in files)
+
+
 @contextmanager
 def settings(spark, changes):
     before = {name: spark.conf.get(name, None) for name in changes}

@@ -13,6 +13,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 class StubClient:
     """Serves `shards`, which maps each shard id to its numbers. Iterators are `shard/index`.
 
+    A number that is None stands for a stretch of the shard without a record.
     `faults` maps an iterator, or a shard id after which to list, to errors that are raised once.
     """
 
@@ -37,7 +38,8 @@ class StubClient:
             raise InvalidRequest("unknown_shard")
         numbers = self.shards[shard_id]
         if seek_type == "AFTER_SEQUENCE_NUMBER":
-            return f"{shard_id}/{sum(number <= int(sequence_number) for number in numbers)}"
+            passed = (at for at, n in enumerate(numbers, 1) if n and n <= int(sequence_number))
+            return f"{shard_id}/{max(passed, default=0)}"
         return f"{shard_id}/{len(numbers) if seek_type == 'LATEST' else 0}"
 
     def fetch(self, iterator, limit):
@@ -47,5 +49,5 @@ class StubClient:
         index = int(index) + len(numbers)
         at_end = index == len(self.shards[shard_id])
         ended = at_end and shard_id in self.closed
-        entries = [Entry(str(number), "k", b"x") for number in numbers]
+        entries = [Entry(str(number), "k", b"x") for number in numbers if number]
         return Page(entries, None if ended else f"{shard_id}/{index}", ended, at_end)

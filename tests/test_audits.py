@@ -22,7 +22,7 @@ def test_unsafe_commits_in_a_long_history_equal_the_comparison_of_all_pairs(spar
 
 
 def test_timeouts_of_an_endlessly_retried_record_equal_the_comparison_of_all_pairs(
-    spark, folder, large_input_plans
+    spark, folder, dense_cuts
 ):
     rng = random.Random(8)
     around_1970 = [datetime(1970, 1, 1) + timedelta(seconds=10 * n) for n in range(-300, 300)]

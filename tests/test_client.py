@@ -67,6 +67,20 @@ def test_a_shard_that_keeps_failing_is_left_for_later():
     assert replies[-1].next_iterator == "a/0"
 
 
+def test_a_read_that_the_page_cap_ends_says_that_there_is_more():
+    client, capped = StubClient({"a": [1, 2, 3]}), FetchOptions(max_records=1, max_pages=2)
+    assert [r.has_more for r in read_shard(client, "s", "a", OLDEST, None, capped)] == [True, True]
+    assert [r.has_more for r in read_shard(client, "s", "a", OLDEST, "a/2", capped)] == [False]
+
+
+def test_the_sdk_client_lets_programming_errors_through():
+    sdk = Mock(**{"get_records.side_effect": [TypeError("bad call"), TimeoutError("slow link")]})
+    with pytest.raises(TypeError):
+        SdkClient(sdk).fetch("here", 1)
+    with pytest.raises(ServiceError, match="TimeoutError: slow link"):
+        SdkClient(sdk).fetch("here", 1)
+
+
 def test_a_rejected_position_is_not_tried_again():
     assert outline(read(StubClient({}), shard="missing")) == ["unknown_shard"]
 

@@ -1,4 +1,7 @@
 import os
+from pathlib import Path
+from shutil import copytree, ignore_patterns
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark import TaskContext
@@ -6,14 +9,18 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shardtide.operators.deliveries import record_status
-from shardtide.operators.frontier import settled_runs, shard_frontiers
-from shardtide.operators.processing import python_processor
+from shardtide.operators.frontier import shard_frontiers
+from shardtide.operators.processing import accept_if, python_processor
 from shardtide.operators.schemes import TEXT_SCHEME, Scheme, delimited_scheme
 from shardtide.options import ConsumerOptions
 from shardtide.plans import consuming, consuming_sql, reading_sql
+from shardtide.scratch import materialize
 from shardtide.sources.state import CheckpointStore
+from shardtide.sources.tables import BATCH_BYTES_SETTING
+from shardtide.streaming.backlog import Source
 from shardtide.streaming.consumer import Consumer
-from tests.helpers import assert_matches_sql, frame, land, record, rows, values
+from shardtide.streaming.output import ConsumerOutput
+from tests.helpers import assert_matches_sql, frame, land, record, rows, settings, values
 
 
 def consumer_in(spark, folder, name="c", scheme=TEXT_SCHEME, processor=None, **options):
@@ -30,6 +37,24 @@ def written(consumer, column="run"):
     return rows(consumer.output.records(), column, F.col("sequence_number").cast("int"))
 
 
+def commits(store):
+    return [number for _, number in rows(store.history(), "commit_id", "checkpoint_seq")]
+
+
+def breaking_at(number):
+    def decode(log):
+        text = F.when(F.col("sequence_number") == str(number), F.raise_error(F.lit("disk full")))
+        return log.withColumn("text", text.cast("string"))
+
+    return Scheme("text string", decode)
+
+
+def reset(consumer, **checkpoints):
+    changes = [("c", "s", shard, number) for shard, number in checkpoints.items()]
+    spark = consumer.output.journal.spark
+    consumer.checkpoint_store.commit(frame(spark, "checkpoint_commits", changes))
+
+
 def test_repeats_are_dropped_and_late_records_kept_across_restarts(spark, folder):
     for numbers, checkpoint in [((2, 9, 9), "9"), ((9, 10), "10"), ((2, 5), "10"), ((), "10")]:
         consumer = consumer_in(spark, folder)
@@ -42,26 +67,48 @@ def test_checkpoints_wait_for_lower_records_in_files_that_are_read_later(spark,
     for numbers in [(1, 2), (8, 9), (3, 4), (5, 9)]:
         source = land_numbers(folder, *numbers)
 
-    def breaks_at_five(log):
-        text = F.when(F.col("sequence_number") == "5", F.raise_error(F.lit("disk full")))
-        return log.withColumn("text", text.cast("string"))
-
-    def commits(consumer):
-        history = rows(consumer.checkpoint_store.history(), "commit_id", "checkpoint_seq")
-        return [checkpoint for _, checkpoint in history]
-
-    faulty = Scheme("text string", breaks_at_five)
-    doomed = consumer_in(spark, folder, scheme=faulty, max_batch_bytes=1)
+    doomed = consumer_in(spark, folder, scheme=breaking_at(5), max_batch_bytes=1)
     with pytest.raises(StreamingQueryException, match="disk full"):
         doomed.drain(source)
-    assert commits(doomed) == ["2", "4"]
+    assert commits(doomed.checkpoint_store) == ["2", "4"]
 
     restarted = consumer_in(spark, folder, max_batch_bytes=1)
     restarted.drain(source)
-    assert commits(restarted) == ["2", "4", "9"]
+    assert commits(restarted.checkpoint_store) == ["2", "4", "9"]
     assert written(restarted) == [(1, 1), (1, 2), (1, 3), (1, 4), (1, 8), (1, 9), (2, 5)]
 
 
+@pytest.mark.parametrize("cap", [None, 1])
+def test_a_replayed_batch_waits_for_lower_records_that_landed_after_the_crash(spark, folder, cap):
+    for numbers in [(8, 9), (3, 4)]:
+        doomed = consumer_in(spark, folder, scheme=breaking_at(numbers[0]), max_batch_bytes=cap)
+        with pytest.raises(StreamingQueryException, match="disk full"):
+            doomed.drain(land_numbers(folder, *numbers))
+    assert (written(doomed), commits(doomed.checkpoint_store)) == ([(2, 8), (2, 9)], [])
+
+
+def test_a_commit_waits_for_lower_records_that_land_during_its_batch(spark, folder):
+    def land_lower_records(batch):
+        if batch == 1:
+            (file,) = Path(land_numbers(f"{folder}/elsewhere", 3, 4)).iterdir()
+            Path(source, "100% late.parquet").write_bytes(file.read_bytes())
+
+    land_numbers(folder, 1)
+    source, consumer = land_numbers(folder, 8, 9), consumer_in(spark, folder, max_batch_bytes=1)
+    consumer.start(Source(source), drain=True, before_commit=land_lower_records).awaitTermination()
+    assert commits(consumer.checkpoint_store) == ["1"]
+    consumer.drain(source)
+    assert commits(consumer.checkpoint_store) == ["1", "9"]
+
+
+def test_archiving_old_output_causes_no_repeats(spark, folder):
+    consumer_in(spark, folder).drain(land_numbers(folder, 1, 2))
+    copytree(f"{folder}/output-c", f"{folder}/recent", ignore=ignore_patterns("batch=0"))
+    consumer = Consumer(spark, "c", f"{folder}/recent", f"{folder}/state", scheme=TEXT_SCHEME)
+    consumer.drain(land_numbers(folder, 1, 3))
+    assert written(consumer) == [(2, 3)]
+
+
 def test_a_running_consumer_follows_the_log_in_capped_batches(spark, folder):
     source = land_numbers(folder, 1)
     consumer = consumer_in(spark, folder, checkpoint_interval_ms=50, max_batch_bytes=1)
@@ -93,22 +140,45 @@ def test_latest_is_resolved_once_and_consumers_do_not_disturb_each_other(spark,
         Consumer(spark, "intruder", other.output.journal.path, f"{folder}/state")
 
 
-def test_a_new_epoch_starts_from_rewound_checkpoints(spark, folder):
-    source, consumer = land_numbers(folder, 1, 2, 3), consumer_in(spark, folder)
-    consumer.drain(source)
-    rewound = consumer.checkpoints().withColumn("checkpoint_seq", F.lit("1"))
-    consumer.checkpoint_store.commit(rewound)
-    consumer.begin_epoch(frame(spark, "log_records", []))
-    consumer.drain(source)
-    assert written(consumer, "epoch") == [(0, 1), (0, 2), (0, 3), (1, 2), (1, 3)]
-    assert values(consumer.checkpoints(), "checkpoint_seq") == ["3"]
+def test_a_plain_restart_repeats_just_what_a_rewind_reopened(spark, folder):
+    def restarted():
+        return consumer_in(spark, folder, initial_position="LATEST")
+
+    def land_all(shards, *numbers):
+        return land(folder, "log_records", [record(n, shard=s) for s in shards for n in numbers])
+
+    restarted().drain(land_all(["back", "cleared", "kept", "quiet"], 1))
+    restarted().drain(land_all(["back", "cleared", "kept"], 2, 4))
+    reset(restarted(), back="2", cleared=None)
+    source = land_all(["kept"], 3)
+    for _ in range(2):
+        restarted().drain(source)
+    repeated = restarted().output.records().where("epoch = 2")
+    found = ["".join(row) for row in rows(repeated, "shard_id", "sequence_number")]
+    assert found == ["back4", "cleared1", "cleared2", "cleared4", "kept3"]
+    assert values(restarted().checkpoints(), "checkpoint_seq") == ["4"] * 3
+
+
+def test_a_rewind_after_a_crash_does_not_repeat_the_other_shards(spark, folder):
+    source = land(folder, "log_records", [record(n, shard=s) for s in "ab" for n in (1, 2)])
+    doomed = consumer_in(spark, folder)
+    doomed._remember = Mock(side_effect=OSError("power cut"))
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        doomed.drain(source)
+    reset(doomed, a="1")
+    consumer_in(spark, folder).drain(source)
+    assert written(doomed, "epoch") == [(1, 1), (1, 1), (1, 2), (1, 2), (2, 2)]
+    assert values(doomed.checkpoints(), "checkpoint_seq") == ["2", "2"]
 
 
 def test_a_restart_takes_up_new_shards_and_more_workers(spark, folder):
-    with_task = Scheme("task int", lambda log: log.withColumn("task", F.spark_partition_id()))
+    def with_task(log):
+        return accept_if(F.lit(True), "never")(log.withColumn("task", F.spark_partition_id()))
+
     for shard, workers in [("shard-1", 2), ("shard-2", 4)]:
         keyed = [record(number, shard=shard, key=f"k{number % 30}") for number in range(90)]
-        consumer = consumer_in(spark, folder, "c", with_task, task_count=workers, route_by_key=True)
+        routing = {"task_count": workers, "route_by_key": True}
+        consumer = consumer_in(spark, folder, processor=with_task, **routing)
         listing = frame(spark, "shard_listing", [("s", shard)])
         consumer.drain(land(folder, "log_records", keyed * 2), listing)
 
@@ -119,6 +189,18 @@ def test_a_restart_takes_up_new_shards_and_more_workers(spark, folder):
         assert {task for _, task in places} == set(range(workers))
 
 
+def test_an_accepted_payload_is_written_once(spark, folder):
+    payload = b"written exactly once"
+    land(folder, "log_records", [record(1, payload), record(2, b"x" * 300)])
+    store = Mock(wraps=materialize)
+    with patch("shardtide.operators.skew.materialize", store):
+        consuming.consume_with_retries(spark, folder, f"{folder}/work")
+    assert not any("record_data" in call.args[0].columns for call in store.call_args_list)
+    files = spark.read.schema("record_data binary").option("recursiveFileLookup", True)
+    stored = files.parquet(f"{folder}/work/output").dropna()
+    assert values(stored, "record_data") == [payload, b"x" * 300]
+
+
 def test_failures_in_user_code_end_as_dead_letters_and_are_checkpointed_past(spark, folder):
     def needs_attempts(needed, attempt):
         if attempt < needed:
@@ -136,7 +218,7 @@ def test_failures_in_user_code_end_as_dead_letters_and_are_checkpointed_past(spa
         (b"c,3", 2, "TimeoutError: busy"),
         (b"not delimited", 2, "not 2 fields"),
     ]
-    logged = settled_runs(record_status(consumer.output.deliveries(), retry_limit=1))
+    logged = record_status(consumer.output.deliveries(), retry_limit=1)
     assert rows(shard_frontiers(logged), "frontier", "emitted") == [("3", 4)]
     assert values(consumer.checkpoints(), "checkpoint_seq") == ["3"]
 
@@ -187,6 +269,17 @@ def test_the_first_copy_counts_in_whichever_order_the_pages_land(spark, folder):
         land(folder, "fetch_pages", [(page_id, "s", "shard-1", entries, False, None)])
         result = consuming.consume_from_latest(spark, folder, f"{folder}/work")
     assert assert_matches_sql(result, folder, consuming_sql.CONSUME_FROM_LATEST) == 1
+    assert ConsumerOutput(spark, f"{folder}/work/output/tail-reader").records().count() == 1
+
+
+def test_checkpoints_also_wait_for_lower_records_in_unread_pages(spark, folder):
+    land_numbers(folder, 1)
+    for page_id, numbers in enumerate(["89", "34", "5"]):
+        entries = [(number, "k", b"x", None) for number in numbers]
+        land(folder, "fetch_pages", [(page_id, "s", "shard-1", entries, False, None)])
+    with settings(spark, {BATCH_BYTES_SETTING: 1}):
+        consuming.consume_from_latest(spark, folder, f"{folder}/work")
+    assert commits(CheckpointStore(spark, f"{folder}/work")) == ["4", "9"]
 
 
 def test_a_consumer_needs_a_name(spark, folder):

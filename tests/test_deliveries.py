@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shardtide.errors import DataError
 from shardtide.operators import batches, deliveries, frontier, signals
 from shardtide.operators.skew import HOT_GROUP_SETTING
-from tests.helpers import LARGE_INPUT_PLANS, frame, rows, settings, trace, values
+from tests.helpers import DENSE_CUTS, frame, rows, settings, trace, values
 
 # A trace, and its frontier, its number of queued records and its number of tracked entries.
 TRACES = [
@@ -43,18 +43,15 @@ def log_of(spark, *texts):
     return frame(spark, "deliveries", [row for text in texts for row in trace(text, shard=text)])
 
 
-def frontiers_of(status):
-    return frontier.shard_frontiers(frontier.settled_runs(status))
-
-
-@pytest.mark.parametrize("plans", [{}, LARGE_INPUT_PLANS], ids=["whole", "sliced"])
+@pytest.mark.parametrize("plans", [{}, DENSE_CUTS], ids=["whole", "sliced"])
 def test_frontier_queue_and_tracked_entries_of_known_traces(spark, plans):
     log = log_of(spark, "f01 r01 f02", *(text for text, *_ in TRACES))
     with settings(spark, plans):
-        runs = frontier.settled_runs(deliveries.record_status(log.union(log)))
+        status = deliveries.record_status(log.union(log))
+        runs = frontier.settled_runs(status)
     progress = frontier.shard_progress(runs)
     assert rows(progress, "shard_id", "frontier", "retry_queued", "tracked") == sorted(TRACES)
-    frontiers = rows(frontier.shard_frontiers(runs), "shard_id", "frontier")
+    frontiers = rows(frontier.shard_frontiers(status), "shard_id", "frontier")
     assert frontiers == [expected[:2] for expected in sorted(TRACES)]
 
 
@@ -90,7 +87,7 @@ def test_status_of_random_signals(spark, retry_limit):
     assert_status_follows_replay(spark, retry_limit)
 
 
-def test_status_of_deliveries_that_are_flooded_with_rows(spark, large_input_plans):
+def test_status_of_deliveries_that_are_flooded_with_rows(spark, dense_cuts):
     with settings(spark, {HOT_GROUP_SETTING: 10}):
         assert_status_follows_replay(spark, retry_limit=2)
 
@@ -126,8 +123,8 @@ def test_the_queue_is_in_order_of_first_failure(spark):
 
 def test_a_record_left_open_in_an_earlier_epoch_holds_nothing_back(spark):
     log = frame(spark, "deliveries", trace("e1 e2 a2") + trace("e1 e2 a1 a2", epoch=1))
-    status = deliveries.record_status(deliveries.in_epochs(log, deliveries.latest_epochs(log)))
-    assert rows(frontiers_of(status), "epoch", "frontier") == [(1, "2")]
+    status = deliveries.record_status(log, epochs=deliveries.latest_epochs(log))
+    assert rows(frontier.shard_frontiers(status), "epoch", "frontier") == [(1, "2")]
 
 
 def test_the_timeline_is_the_frontier_after_every_prefix_of_the_log(spark):
@@ -138,7 +135,7 @@ def test_the_timeline_is_the_frontier_after_every_prefix_of_the_log(spark):
         row for end in range(len(tokens)) for row in trace(" ".join(tokens[: end + 1]), epoch=end)
     ]
     status = deliveries.record_status(frame(spark, "deliveries", prefixes))
-    first_reached = frontiers_of(status).groupBy("frontier").agg(F.min("epoch"))
+    first_reached = frontier.shard_frontiers(status).groupBy("frontier").agg(F.min("epoch"))
     timeline = frontier.checkpoint_timeline(status.where(F.col("epoch") == len(tokens) - 1))
     assert rows(timeline, "checkpoint_seq", "log_pos") == rows(first_reached.dropna())
 

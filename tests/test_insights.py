@@ -13,7 +13,7 @@ from shardtide.operators import health, models, sketches
 from shardtide.plans import insights
 from shardtide.plans.common_sql import CONSUMER_RECORD, DELIVERY, RECORD, RECORDS, STEPS
 from shardtide.sources.tables import Tables
-from tests.helpers import NOON, assert_matches_sql, frame, land, query, rows, values
+from tests.helpers import NOON, assert_matches_sql, frame, land, query, record, rows, values
 
 FIRST_DELAY_MS = "greatest(arg_min(epoch_us(logged_ts) - epoch_us(emitted_ts), log_pos), 0) // 1000"
 EXAMPLES = f"""
@@ -193,24 +193,27 @@ def test_planted_anomalies_are_found_and_ordinary_noise_is_not(spark):
                 "commits": rng.randint(25, 35),
             }
             counts = {**usual, **unusual} if hour == 20 else usual
-            yield "s", shard, NOON + timedelta(hours=hour), *counts.values()
+            records, *work = counts.values()
+            yield None, "s", shard, NOON + timedelta(hours=hour), records, 0, 0, 0
+            yield "c", "s", shard, NOON + timedelta(hours=hour), 0, *work
 
     hourly = [
         *activity("steady"),
-        *activity("spike", records=2000),
+        *activity("spike", records=2000, acks=2000),
         *activity("drop", records=3),
         *activity("failing", fails=70),
         *activity("stalled", commits=0),
         *activity("gap", [*range(20), *range(25, 48)]),
         *activity("stopped", range(20)),
         *activity("closed", range(20)),
-        *activity("too young", [19, 20], records=2000),
+        *activity("young", [19, 20], records=2000, acks=2000),
     ]
     schema = (
-        "stream_name string, shard_id string, hour_start timestamp_ntz, records bigint,"
-        " acks bigint, fails bigint, commits bigint"
+        "consumer string, stream_name string, shard_id string, hour_start timestamp_ntz,"
+        " records bigint, acks bigint, fails bigint, commits bigint"
     )
-    fetch_status = frame(spark, "fetch_status", [("s", "closed", 1, None, True, None)])
+    ended = [("s", shard, 1, None, True, None) for shard in ("closed", "young")]
+    fetch_status = frame(spark, "fetch_status", ended)
     anomalies = health.shard_anomalies(frame(spark, schema, hourly), fetch_status)
     assert set(values(anomalies, "hour_start")) == {NOON + timedelta(hours=20)}
     assert rows(anomalies, "shard_id", "anomaly", "hours") == [
@@ -220,6 +223,35 @@ def test_planted_anomalies_are_found_and_ordinary_noise_is_not(spark):
         ("spike", "traffic_spike", 1),
         ("stalled", "checkpoint_stall", 1),
         ("stopped", "silence", 27),
+        ("young", "traffic_spike", 1),
+    ]
+
+
+def test_a_dead_consumer_one_beside_a_healthy_one_and_a_young_shard_are_flagged(spark, folder):
+    log, answers, commits = [], [], []
+
+    def run(stream, shard, sizes, **working_hours):
+        for hour, size in sizes.items():
+            moment, numbers = NOON + timedelta(hours=hour), range(hour * 1000, hour * 1000 + size)
+            log.extend(record(n, shard=shard, stream=stream, arrival=moment) for n in numbers)
+            for name in (name for name, hours in working_hours.items() if hour in hours):
+                answers.extend((name, stream, shard, 0, str(n), n, "ack", moment) for n in numbers)
+                commits.append((name, stream, shard, str(numbers[-1]), hour, moment))
+
+    steady = dict.fromkeys(range(8), 30)
+    run("alone", "old", steady, dead=range(6))
+    run("shared", "old", steady, healthy=range(8), stalled=[0, 1, 2, 4, 5, 6, 7])
+    run("shared", "young", {7: 900}, healthy=[7], stalled=[7])
+    tables = {"log_records": log, "deliveries": answers, "checkpoint_commits": commits}
+    for table, content in {**tables, "fetch_status": []}.items():
+        land(folder, table, content)
+    found = insights.shard_health_anomalies(spark, folder)
+    hour = F.hour("hour_start") - NOON.hour
+    assert rows(found, "consumer", "shard_id", hour, "anomaly", "baseline") == [
+        (None, "young", 7, "traffic_spike", "stream"),
+        ("dead", "old", 6, "consumer_stall", None),
+        ("dead", "old", 7, "consumer_stall", None),
+        ("stalled", "old", 3, "consumer_stall", None),
     ]
 
 
@@ -229,7 +261,7 @@ def test_hourly_activity_counts_repeated_rows_once(spark, data_dir):
         tables["log_records"], tables["deliveries"], tables["checkpoint_commits"]
     )
     counted = """
-        SELECT stream_name, shard_id, date_trunc('hour', moment) AS hour_start,
+        SELECT consumer, stream_name, shard_id, date_trunc('hour', moment) AS hour_start,
                count_if(kind = 'record') AS records, count_if(kind = 'ack') AS acks,
                count_if(kind = 'fail') AS fails, count_if(kind = 'commit') AS commits
         FROM (SELECT *, arrival_ts AS moment, 'record' AS kind FROM log_records

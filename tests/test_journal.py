@@ -57,6 +57,16 @@ def test_upserts_and_deletes_survive_snapshots_and_archiving(spark, folder):
     assert rows(UpsertTable(spark, f"{folder}/recent", SCHEMA, ["name"]).current()) == expected
 
 
+def test_a_table_in_use_lists_its_folder_no_more(spark, folder, monkeypatch):
+    table = UpsertTable(spark, folder, SCHEMA, ["name"], snapshot_every=2)
+    table.upsert(frame(spark, SCHEMA, [("a", 1), ("b", 1)]))
+    assert table.last_number() == 1
+    monkeypatch.delattr("shardtide.sources.journal.matching_paths")
+    for size in (2, 3):
+        table.upsert(frame(spark, SCHEMA, [("a", size)]))
+    assert rows(table.current(among=frame(spark, "name string", [("a",)]))) == [("a", 3)]
+
+
 def test_an_update_is_derived_again_if_another_writer_gets_in_first(spark, folder):
     table, rival = (UpsertTable(spark, folder, SCHEMA, ["name"]) for _ in range(2))
 

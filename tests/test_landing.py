@@ -4,13 +4,15 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from shardtide.operators import landing
+from shardtide.operators.positions import seek
+from shardtide.plans import transfer
 from shardtide.sources import exports
 from shardtide.sources.client import FetchOptions, IteratorExpired, ServiceError
 from shardtide.sources.landed_log import LandedLog
 from shardtide.sources.recorded import RecordedService
 from shardtide.sources.service import POSITIONS, RemoteService
-from shardtide.sources.tables import read_table
-from tests.helpers import frame, record, rows, values
+from shardtide.sources.tables import read_keyed_log, read_table
+from tests.helpers import executed_plan, frame, land, query, record, rows, settings, values
 from tests.stub_service import StubClient
 
 
@@ -62,21 +64,67 @@ def test_runs_against_a_faulty_service_land_every_record_once(spark, folder):
     shards = {"busy": [8, 9, 10, 11, 12, 13], "closed": [1], "down": [5]}
     faults = {"busy/2": [IteratorExpired()], "down/0": [ServiceError("unavailable")] * 2}
     assert ingest(shards, faults) == [
-        ("busy", "11", None, 3),
+        ("busy", "13", None, 4),
         ("closed", "1", None, 1),
         ("down", None, "unavailable", 2),
     ]
-    assert ingest({**shards, "new": [7]}, {}) == [
-        ("busy", "13", None, 1),
+    assert ingest({**shards, "busy": [*shards["busy"], 14], "new": [7]}, {}) == [
+        ("busy", "14", None, 1),
         ("closed", "1", None, 0),
         ("down", "5", None, 1),
         ("new", "7", None, 1),
     ]
     landed = read_table(spark, "log_records", log.records_pattern)
-    assert sorted(map(int, values(landed, "sequence_number"))) == [1, 5, *range(7, 14)]
+    assert sorted(map(int, values(landed, "sequence_number"))) == [1, 5, *range(7, 15)]
     assert values(log.status.runs(), "run_id") == [1] * 3 + [2] * 4
 
 
+def land_empty_tables(folder):
+    for table in ("log_records", "fetch_status", "fetch_pages"):
+        land(folder, table, [])
+    land(folder, "log_streams", [("s",)])
+
+
+def test_a_fetch_goes_on_past_the_page_cap_and_reports_an_unfinished_shard(spark, folder):
+    land_empty_tables(folder)
+    land(folder, "fetch_status", [("s", shard, 1, None, False) for shard in ("long", "down")])
+    shards = {"long": list(range(1, 1501)), "down": [1]}
+    faults = {"long/1000": [ServiceError("busy")], "down/0": [ServiceError("unavailable")] * 2}
+    options = FetchOptions(max_records=10, max_failures=2, error_backoff_ms=0)
+    service = RemoteService(lambda: StubClient(shards, faults=faults), options)
+    fetched = transfer.fetch_shards(spark, folder, folder, service)
+    assert rows(fetched, "fetch_rank", "sequence_number") == [(n, str(n)) for n in shards["long"]]
+    report = spark.read.parquet(f"{folder}/reports/failed_fetches")
+    assert rows(report, "shard_id", "is_last") == [("down", False), ("down", True), ("long", False)]
+
+
+def test_played_back_failures_keep_their_page_ids(spark, sample_dir, folder):
+    transfer.fetch_shards(spark, sample_dir, folder)
+    report = spark.read.parquet(f"{folder}/reports/failed_fetches")
+    failed = "SELECT DISTINCT page_id, fetch_error FROM fetch_pages WHERE fetch_error IS NOT NULL"
+    assert rows(report, "page_id", "fetch_error") == sorted(query(sample_dir, failed)[1])
+
+
+def test_landing_reaches_a_record_behind_many_empty_pages(spark, folder):
+    land_empty_tables(folder)
+    sparse = RemoteService(lambda: StubClient({"a": [*[None] * 120, 7]}), FetchOptions(1))
+    landed = transfer.land_from_service(spark, folder, folder, sparse)
+    assert values(landed, "sequence_number") == ["7"]
+
+
+def test_landing_from_latest_holds_its_place_and_the_log_lets_a_seek_skip(spark, folder):
+    log, streams = LandedLog(spark, folder), frame(spark, "log_streams", [("s",)])
+    for numbers in ([1], [1, 9, 10]):
+        log.ingest(RemoteService(lambda: StubClient({"a": numbers})), streams, "LATEST")
+    assert values(log.records(), "sequence_number") == ["10", "9"]
+
+    position = frame(spark, POSITIONS, [(None, "s", "a", "AFTER_SEQUENCE_NUMBER", "9")])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
+        found = seek(read_keyed_log(spark, log.records_pattern), position)
+        assert "GreaterThanOrEqual(seq_key,0019 )" in executed_plan(found)
+    assert values(found, "sequence_number") == ["10"]
+
+
 def test_a_long_recording_is_played_in_parts_without_changing_its_order(spark):
     errors = {3: "iterator_expired", 4: "throttled", 19: "timeout"}
     pages = [page(n * 3, entry(str(n // 2), b"%d" % n), error=errors.get(n)) for n in range(20)]

@@ -13,9 +13,19 @@ from shardtide.sources.journal import UpsertTable
 from shardtide.sources.tables import Tables
 from shardtide.streaming import monitors
 from shardtide.streaming.frontier_tracker import FrontierTracker
-from shardtide.streaming.queries import DRAIN
+from shardtide.streaming.queries import DRAIN, STATE_STORES_SETTING
 from shardtide.streaming.timeouts import TimeoutWatch
-from tests.helpers import NOON, assert_matches_sql, land, record, rows, trace, values
+from tests.helpers import (
+    NOON,
+    assert_matches_sql,
+    land,
+    record,
+    rows,
+    settings,
+    stored_rows,
+    trace,
+    values,
+)
 
 
 def forget_last_commit(work_dir):
@@ -64,6 +74,24 @@ def test_the_tracker_writes_only_changes_and_falls_back_behind_a_late_emit(spark
     ]
 
 
+def test_a_batch_of_one_shard_writes_the_same_after_a_short_and_a_long_history(spark, tmp_path):
+    for others in (1, 40):
+        folder = str(tmp_path / str(others))
+        tracker = FrontierTracker(spark, f"{folder}/frontiers", f"{folder}/state")
+        history = [row for n in range(others) for row in trace("e1 e2 a1", shard=f"other-{n}")]
+        for signals in (history, trace("e1 e2 a1")):
+            land(folder, "deliveries", signals)
+        tracker.start(Tables(spark, folder).stream("deliveries", 1), DRAIN).awaitTermination()
+        assert stored_rows(f"{folder}/state/deliveries/batch=1") == 4
+
+
+def test_the_number_of_state_stores_can_be_chosen(spark, folder):
+    land(folder, "log_records", [record(1)])
+    with settings(spark, {STATE_STORES_SETTING: 2}):
+        monitoring.stream_latest_per_key(spark, folder, folder)
+    assert len(list(Path(folder).glob("state/*/progress/state/0/[0-9]*"))) == 2
+
+
 def test_an_alert_is_raised_when_due_and_withdrawn_by_an_answer_that_lands_late(spark, folder):
     watch = TimeoutWatch(spark, f"{folder}/alerts", f"{folder}/state")
 

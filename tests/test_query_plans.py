@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from shardtide.plans import auditing, decoding, delivery, insights, reading
+from shardtide.operators.records import order_records
+from shardtide.plans import auditing, checkpointing, decoding, delivery, insights, reading
+from shardtide.sources.tables import Tables
 
 
 def plan_of(table):
@@ -16,6 +18,11 @@ def scanned_columns(plan):
     return {column for listed in lists for column in re.findall(r"(\w+)#", listed)}
 
 
+def stored_without_payloads(table):
+    assert "record_data" not in table.columns
+    return table
+
+
 @pytest.mark.parametrize(
     ("job", "shuffles"),
     [
@@ -30,9 +37,7 @@ def scanned_columns(plan):
         (insights.approx_hot_keys, 1),
     ],
 )
-def test_shuffles_are_few_and_nothing_leaves_the_jvm(
-    spark, sample_dir, large_input_plans, job, shuffles
-):
+def test_shuffles_are_few_and_nothing_leaves_the_jvm(spark, sample_dir, dense_cuts, job, shuffles):
     plan = plan_of(job(spark, sample_dir))
     assert plan.count("Exchange hashpartitioning") == shuffles
     assert not re.search("Python|SinglePartition|Cartesian|NestedLoop", plan)
@@ -42,7 +47,9 @@ def test_shuffles_are_few_and_nothing_leaves_the_jvm(
     "job",
     [reading.resume_records, reading.next_batch, reading.order_violations, insights.shard_key_skew],
 )
-def test_jobs_on_positions_and_keys_read_no_payloads(spark, sample_dir, job):
+def test_jobs_on_positions_and_keys_read_no_payloads(spark, sample_dir, monkeypatch, job):
+    # Without stored steps, the plan reaches all the way back to the tables.
+    monkeypatch.setattr("shardtide.operators.skew.materialize", stored_without_payloads)
     scanned = scanned_columns(plan_of(job(spark, sample_dir)))
     assert "sequence_number" in scanned and "record_data" not in scanned
 
@@ -53,5 +60,25 @@ def test_a_json_payload_is_parsed_once_and_not_shuffled(spark, sample_dir):
     assert "record_data" not in plan[: plan.index("Exchange hashpartitioning")]
 
 
-def test_runs_are_condensed_in_the_partitions_of_the_status(spark, sample_dir):
-    assert plan_of(delivery.shard_progress(spark, sample_dir)).count("Exchange") == 1
+def test_runs_are_condensed_in_the_partitions_of_the_status(spark, sample_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr("shardtide.operators.skew.materialize", lambda t: stored.append(t) or t)
+    delivery.shard_progress(spark, sample_dir)
+    assert [plan_of(table).count("Exchange hashpartitioning") for table in stored] == [1]
+
+
+def test_ordering_a_log_shuffles_its_payloads_once(spark, sample_dir):
+    plan = plan_of(order_records(Tables(spark, sample_dir)["log_records"]))
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
+    assert ["record_data" in columns for columns in scans] == [True, False, False, False]
+    assert plan[: plan.index("FileScan")].count("Exchange") == 1
+
+
+def test_safe_checkpoints_take_few_spark_jobs(spark, sample_dir):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "frontier")
+    try:
+        checkpointing.checkpoint_frontier(spark, sample_dir).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("frontier")) <= 16

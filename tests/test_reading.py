@@ -99,7 +99,7 @@ def test_only_neighbours_in_fetch_order_are_compared(spark):
         records.order_violations(fetched(10, 9), strict=True)
 
 
-def test_every_file_of_the_ordered_log_is_in_shard_order(spark, folder, large_input_plans):
+def test_every_file_of_the_ordered_log_is_in_shard_order(spark, folder, dense_cuts):
     land(folder, "log_records", [record(n * 37 % 500, b"%d" % n, f"s-{n % 2}") for n in range(500)])
     ordered = reading.order_shard_records(spark, folder, folder, page_size=100)
     assert rows(ordered.groupBy("page_no").count()) == [(0, 200), (1, 200), (2, 100)]

@@ -5,7 +5,8 @@ import pytest
 from shardtide.errors import DataError
 from shardtide.operators import lineage, shards
 from shardtide.plans import resharding, resharding_sql
-from tests.helpers import assert_matches_sql, frame, land, rows
+from shardtide.scratch import materialize
+from tests.helpers import assert_matches_sql, frame, land, rows, values
 
 
 def listing_rows(parents, stream="s"):
@@ -64,6 +65,36 @@ def test_families_of_any_depth_and_width(spark, tangled_dir):
     assert_matches_sql(families, tangled_dir, resharding_sql.SHARD_FAMILIES)
 
 
+def test_unfinished_ancestors_count_once_however_they_are_reached(spark, tangled_dir):
+    streams = ("chain", "row", "web")
+    land(tangled_dir, "subscriptions", [("c", stream) for stream in streams])
+    land(tangled_dir, "checkpoint_commits", [])
+    ended = [(stream, f"shard-{n}", 1, None, True) for stream in streams for n in range(0, 300, 3)]
+    land(tangled_dir, "fetch_status", ended)
+    readable = resharding.readable_shards(spark, tangled_dir)
+    assert_matches_sql(readable, tangled_dir, resharding_sql.READABLE_SHARDS)
+
+
+def test_a_long_chain_takes_a_number_of_rows_near_its_length(spark, monkeypatch):
+    sizes = []
+
+    def measured(table):
+        stored = materialize(table)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(lineage, "materialize", measured)
+    chain = listing_rows({shard: (shard - 1,) for shard in range(20_000)})
+    drained = "consumer string, stream_name string, shard_id string, drained boolean"
+    readable = lineage.readable_shards(
+        frame(spark, "subscriptions", [("c", "s")]),
+        frame(spark, "shard_listing", chain),
+        frame(spark, drained, []),
+    )
+    assert values(readable, "waiting_for") == list(range(20_000))
+    assert max(sizes) <= 2 * 20_000
+
+
 def test_a_stream_that_was_never_resharded(spark):
     listing = frame(spark, "shard_listing", listing_rows({0: ()}))
     assert lineage.shard_ancestors(listing).isEmpty()

@@ -25,8 +25,8 @@ def skewed(spark):
     return spark.range(60_000, numPartitions=4).withColumn("g", group)
 
 
-@pytest.mark.parametrize("small_input_bytes", [0, 10**9])
-def test_scan_equals_a_loop_over_each_group(spark, small_input_bytes):
+@pytest.mark.parametrize("hot_rows", [40, 10**9])
+def test_scan_equals_a_loop_over_each_group(spark, hot_rows):
     rng = random.Random(1)
     sizes = {"hot": 5000, "warm": 60, "pair": 2, "single": 1}
     inputs, expected = [], []
@@ -39,7 +39,7 @@ def test_scan_equals_a_loop_over_each_group(spark, small_input_bytes):
         expected += zip([group] * size, places, accumulate(amounts), peaks, [None, *amounts])
     rng.shuffle(inputs)
 
-    with settings(spark, {skew.SMALL_INPUT_SETTING: small_input_bytes}):
+    with settings(spark, {skew.HOT_GROUP_SETTING: hot_rows}):
         scanned = ordered.scan(
             frame(spark, "g string, place int, amount int, mark int", inputs),
             ["g"],
@@ -52,11 +52,11 @@ def test_scan_equals_a_loop_over_each_group(spark, small_input_bytes):
     assert found == sorted(expected, key=lambda row: row[0])
 
 
-def test_scan_of_no_rows(spark, large_input_plans):
+def test_scan_of_no_rows(spark, dense_cuts):
     assert ordered.rank(frame(spark, "g int, x int", []), ["g"], ["x"], "n").count() == 0
 
 
-def test_a_hot_group_is_ranked_by_many_tasks(spark, skewed, large_input_plans):
+def test_a_hot_group_is_ranked_by_many_tasks(spark, skewed, dense_cuts):
     with settings(spark, {"spark.sql.shuffle.partitions": 12, "spark.sql.adaptive.enabled": False}):
         ranked = ordered.rank(skewed, ["g"], ["id"], "n").withColumn("task", F.spark_partition_id())
         hot = ranked.where("g = 0").groupBy("task")
@@ -67,12 +67,13 @@ def test_a_hot_group_is_ranked_by_many_tasks(spark, skewed, large_input_plans):
 
 def test_a_filter_on_the_slice_keeps_the_plan_small(spark, skewed):
     with settings(spark, {"spark.sql.shuffle.partitions": 1}):
-        sliced = ordered.cut_into_slices(skewed, ["g"], ["id"], "slice", sample=skewed)
+        cuts = ordered.choose_cuts(skewed, ["g"], ["id"])
+        sliced = ordered.cut_into_slices(skewed, cuts, ["id"], "slice")
     plan = sliced.where("slice = 3")._jdf.queryExecution().optimizedPlan().toString()
     assert len(plan) < 5000
 
 
-def test_the_hot_key_of_a_join_is_split_even_between_aggregations(spark, skewed, large_input_plans):
+def test_the_hot_key_of_a_join_is_split_even_between_aggregations(spark, skewed, dense_cuts):
     with settings(spark, NO_BROADCAST_AND_EAGER_SPLITTING):
         marked = skew.with_group_totals(skewed, ["g"], highest=F.max("id"))
         below = marked.groupBy("g").agg(F.count_if(F.col("id") < F.col("highest")).alias("below"))
@@ -81,19 +82,27 @@ def test_the_hot_key_of_a_join_is_split_even_between_aggregations(spark, skewed,
     assert "skew=true" in plan and "Broadcast" not in plan
 
 
-def test_a_side_that_turns_out_small_is_broadcast_without_a_shuffle(skewed, large_input_plans):
+def test_a_side_that_turns_out_small_is_broadcast_without_a_shuffle(skewed, dense_cuts):
     joined = skew.join_groups(skewed, skewed.groupBy("g").count(), ["g"])
     plan = executed_plan(joined.where("id < 9"))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
-def test_hot_groups_are_found_from_a_sample(spark, skewed, large_input_plans):
+def test_hot_groups_are_found_from_a_sample(spark, skewed, dense_cuts):
     with settings(spark, {skew.HOT_GROUP_SETTING: 5000}):
-        assert values(skew.hot_groups(skew.sample_keys(skewed, ["g"])), "g") == [0]
-        assert skew.hot_groups(skew.sample_keys(skewed, ["id"])).isEmpty()
+        assert values(skew.hot_groups(skewed, ["g"]), "g") == [0]
+        assert skew.hot_groups(skewed, ["id"]).isEmpty()
 
 
-def test_input_is_small_only_if_all_its_tables_are(spark):
-    few, many = spark.range(10), spark.range(10**9)
-    assert skew.is_small(few.join(few, "id"))
-    assert not skew.is_small(few.join(many, "id"))
+def test_cuts_are_bounded_and_do_not_depend_on_the_order_of_the_rows(spark, skewed, dense_cuts):
+    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        tables = skewed, skewed.repartition(3)
+        first, again = (rows(ordered.choose_cuts(table, ["g"], ["id"])) for table in tables)
+    assert first == again
+    assert sum(len(cuts) for _, cuts in first) == 127
+
+
+def test_what_is_stored_depends_on_the_plan_and_not_on_the_size(spark):
+    plain, grouped = spark.range(10**12).where("id > 5"), spark.range(10).distinct()
+    assert skew.reusable(plain) is plain
+    assert skew.reusable(grouped).inputFiles()

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from shardtide.operators import legacy_state
-from shardtide.plans import checkpointing, resharding
+from shardtide.plans import auditing, checkpointing, resharding
 from shardtide.sources.state import CheckpointStore, ShardListStore
 from tests.helpers import NOON, frame, land, query, record, rows, trace, values
 
@@ -39,8 +39,9 @@ def test_consumers_share_a_store_and_only_changes_are_written(spark, folder):
 def test_a_commit_moves_back_only_if_allowed(spark, folder):
     store = CheckpointStore(spark, folder)
     store.commit(checkpoints(spark, "a", x="10", y="10"))
-    assert store.commit(checkpoints(spark, "a", x="9", y=None), forward_only=True) is None
+    assert store.advance(checkpoints(spark, "a", x="9", y=None), started_at=1) is None
     store.commit(checkpoints(spark, "a", x="9", y=None))
+    assert store.advance(checkpoints(spark, "a", x="11", y="11"), started_at=1) is None
     assert rows(store.checkpoints(), "shard_id", "checkpoint_seq") == [("x", "9"), ("y", None)]
 
 
@@ -86,6 +87,19 @@ def test_a_rewind_is_one_more_commit_and_reports_what_it_cleared(spark, folder):
     assert values(report(spark, folder, "cleared_checkpoints"), "shard_id") == ["shard-2"]
 
 
+def test_each_gap_of_a_listed_shard_gets_a_position_to_fetch_it_from(spark, folder):
+    land(folder, "log_records", [record(2), record(10)])
+    land(folder, "deliveries", trace("e1 e2 e03 e9 e10") + trace("e1", shard="expired"))
+    land(folder, "fetch_status", [("s", "shard-1", 1, "3", False)])
+    land(folder, "shard_listing", [("s", "shard-1")])
+    assert values(auditing.landing_gaps(spark, folder, folder), "missing_records") == [1, 1, 2]
+    seeks = report(spark, folder, "refetch_positions")
+    assert rows(seeks, "first_missing", "seek_type", "sequence_number") == [
+        ("03", "AFTER_SEQUENCE_NUMBER", "2"),
+        ("1", "TRIM_HORIZON", None),
+    ]
+
+
 def test_a_trim_writes_what_the_slowest_reader_still_needs(spark, folder):
     source = land(folder, "log_records", [record(number) for number in (8, 9, 10, 10, 11)])
     readers = {"slow": "9", "fast": "11"}

@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from shardtide.operators.processing import accept_if
+from shardtide.operators.skew import estimated_bytes
 from shardtide.plans import checkpointing, consuming, consuming_sql
 from shardtide.plans.common_sql import CONSUMER_SHARD, ENTRIES, STORED
 from shardtide.sources.client import FetchOptions, IteratorExpired
 from shardtide.sources.service import RemoteService
+from shardtide.sources.tables import read_table
 from shardtide.streaming.subscriptions import LiveSubscribers, Subscribers
-from tests.helpers import NOON, assert_matches_sql, frame, land, record, rows
+from tests.helpers import NOON, assert_matches_sql, frame, land, record, rows, values
 from tests.stub_service import StubClient
 
 
@@ -39,7 +41,7 @@ def test_each_subscription_runs_with_its_own_limit_and_only_once(spark, folder,
 def test_a_commit_that_a_crash_prevented_is_made_up_without_repeating_output(spark, folder):
     log, subscriptions = frame(spark, "log_records", [record(7)]), [("c", "s", "TRIM_HORIZON")]
     doomed = subscribers_in(spark, folder, subscriptions)
-    doomed.checkpoint_store.commit = Mock(side_effect=OSError)
+    doomed.checkpoint_store.advance = Mock(side_effect=OSError)
     with pytest.raises(OSError):
         doomed.catch_up(log)
 
@@ -49,6 +51,32 @@ def test_a_commit_that_a_crash_prevented_is_made_up_without_repeating_output(spa
     assert rows(restarted.checkpoints()) == [("c", "s", "shard-1", "7")]
 
 
+def test_latest_subscriptions_read_what_lands_after_their_first_run(spark, folder):
+    subscribers = subscribers_in(spark, folder, [("tail", "s"), ("tail", "empty")])
+    later = [record(4), record(6), record(1, shard="new"), record(2, stream="empty")]
+    for log in ([record(5)], [record(5), *later]):
+        subscribers.catch_up(frame(spark, "log_records", log))
+    assert values(subscribers.output.records(), "sequence_number") == ["1", "2", "6"]
+
+
+def test_a_crash_repeats_one_round_and_each_subscription_commits_at_its_pace(spark, folder):
+    source = land(folder, "log_records", [record(number) for number in range(1, 5)])
+    log = read_table(spark, "log_records", source)
+    half = estimated_bytes(log) // 2 + 1
+    intervals = {"eager": 1, "calm": 10**9}
+    subscriptions = [(name, "s", "TRIM_HORIZON", 0, 2, ms) for name, ms in intervals.items()]
+    crash = F.when(F.col("sequence_number") == "4", F.raise_error(F.lit("disk full"))).isNull()
+    doomed = subscribers_in(spark, folder, subscriptions, accept_if(crash, "never"))
+    with pytest.raises(Exception, match="disk full"):
+        doomed.catch_up(log, half)
+    assert rows(doomed.checkpoint_store.history(), "consumer", "checkpoint_seq") == [("eager", "2")]
+
+    restarted = subscribers_in(spark, folder, subscriptions)
+    restarted.catch_up(log, half)
+    assert values(restarted.output.records(), "sequence_number") == list("11223344")
+    assert values(restarted.checkpoints(), "checkpoint_seq") == ["4", "4"]
+
+
 def test_after_a_rewind_exactly_the_reopened_records_are_processed_again(spark, folder):
     land(folder, "subscriptions", [("c", "s", "TRIM_HORIZON")])
     land(folder, "log_records", [record(n, arrival=NOON + timedelta(hours=n - 2)) for n in (1, 2)])
@@ -120,3 +148,23 @@ def test_an_idle_consumer_backs_off_and_remembers_a_possible_gap(spark, folder,
     assert not healthy.poll()
     cursors = rows(healthy.cursors.current(), "iterator", "failed_fetches", "possible_gap")
     assert cursors == [("a/1", 1, True)]
+    assert healthy.cursors.last_number() == 1
+
+
+def test_a_drain_gets_past_empty_pages_and_quarantines_invalid_entries(spark, folder):
+    subscribers = subscribers_in(spark, folder, [("c", "s", "TRIM_HORIZON", None, 1)])
+    sparse = {"a": [*[None] * 120, "made-up mangled number", 7]}
+    live = LiveSubscribers(subscribers, service_of(sparse))
+    live.run(drain=True)
+    assert values(subscribers.output.records(), "sequence_number") == ["7"]
+    assert rows(live.quarantine(), "consumer", "rejection") == [("c", "bad_sequence_number")]
+
+
+def test_an_idle_shard_rests_while_a_busy_one_is_polled(spark, folder):
+    options = FetchOptions(max_pages=1, idle_backoff_ms=10**9)
+    service = RemoteService(lambda: StubClient({"busy": [None] * 3, "idle": []}), options)
+    polled, poll = [], service.poll
+    service.poll = lambda positions: polled.append(values(positions, "shard_id")) or poll(positions)
+    subscribers = subscribers_in(spark, folder, [("c", "s", "TRIM_HORIZON", None, 2)])
+    LiveSubscribers(subscribers, service).run(drain=True)
+    assert polled == [["busy", "idle"], ["busy"]]
