@@ -16,11 +16,6 @@ _SAMPLED_ROWS_OF_A_HOT_GROUP = 100
 _PLAIN_READS = "LogicalRelation LocalRelation Range Project Filter Generate Union".split()
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size. For all columns of a table, it is the size of its files."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
 def reusable(rows: DataFrame) -> DataFrame:
     """Rows that several later steps can read cheaply: stored, unless they only read a table."""
     steps = [rows._jdf.queryExecution().analyzed()]

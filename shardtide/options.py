@@ -43,7 +43,7 @@ class ConsumerOptions:
         route_by_key: Whether records with equal partition keys go to the same worker, in order.
             A hot key then sets the pace of every batch; otherwise records are spread evenly.
         max_batch_bytes: Cap on the input of one micro-batch. By default it grows with the
-            number of workers.
+            number of workers, but with `route_by_key` it is what one worker can take of a hot key.
     """
 
     stream_name: str | None = None

@@ -232,12 +232,12 @@ def consume_subscriptions(
     data_dir: str,
     work_dir: str | None = None,
     processor: Processor | None = None,
-    max_round_bytes: int | None = None,
+    portion_records: int | None = None,
 ) -> DataFrame:
     """Take every valid subscription from its checkpoints to the end of the landed log."""
     inputs = Inputs(spark, data_dir)
     subscribers = _subscribers(spark, inputs, work_dir, processor or growing_buffer())
-    subscribers.catch_up(inputs.keyed_log(), max_round_bytes)
+    subscribers.catch_up(inputs.keyed_log(), portion_records)
     return subscribers.progress()
 
 

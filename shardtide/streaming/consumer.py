@@ -113,7 +113,9 @@ class Consumer:
         """
         options, given = self.options, source.to_records
         source = replace(source, to_records=lambda rows: self._in_own_streams(given(rows)))
-        epoch = self._current_epoch(log_so_far or source.landed_or_none(self._spark))
+        if log_so_far is None:
+            log_so_far = source.landed_or_none(self._spark)
+        epoch = self._current_epoch(log_so_far)
         if listing is not None:
             streams = self._in_own_streams(listing).select("stream_name").distinct()
             self.shard_lists.refresh(streams.withColumn("consumer", F.lit(self.name)), listing)

@@ -15,8 +15,8 @@ from shardtide.operators.positions import from_earliest, positions_after, start_
 from shardtide.operators.processing import Processor
 from shardtide.operators.records import order_records, shard_tips
 from shardtide.operators.schemes import ERROR, KEYED_SCHEME, Scheme
-from shardtide.operators.skew import estimated_bytes, join_groups
-from shardtide.options import resolve_subscriptions
+from shardtide.operators.skew import join_groups
+from shardtide.options import require_at_least, resolve_subscriptions
 from shardtide.schemas import (
     CONSUMER_RECORD,
     CONSUMER_SHARD,
@@ -30,7 +30,6 @@ from shardtide.sources.journal import BATCH, Journal, UpsertTable
 from shardtide.sources.landed_log import QUARANTINE
 from shardtide.sources.service import Service, poll_outcomes
 from shardtide.sources.state import CheckpointStore, ShardListStore
-from shardtide.sources.tables import default_batch_bytes
 from shardtide.streaming.output import ConsumerOutput
 
 _log = logging.getLogger(__name__)
@@ -46,13 +45,14 @@ _CURSORS = (
     f"{_CONSUMER_SHARD}, iterator string, stored_at string, end_of_shard boolean, is_idle boolean,"
     " fetch_error string, failed_fetches bigint, possible_gap boolean"
 )
-_MAX_ROUNDS = 10_000
+_PORTION_PER_CORE = 100_000
 
 
 class Subscribers:
     """The valid subscriptions of a table, run as one Spark job on one output and state folder.
 
-    `invalid` lists the others with their `problem`; they are logged and not run.
+    `invalid` lists the others with their `problem`; they are logged and not run. The valid ones
+    share all of the cluster's tasks, so their `task_count` sets no limit here.
     """
 
     def __init__(
@@ -103,19 +103,19 @@ class Subscribers:
         starts = starts.withColumn("initial_position", initial)
         return commit_id, positions_after(starts, "checkpoint_seq", otherwise="initial_position")
 
-    def catch_up(self, records: DataFrame, max_round_bytes: int | None = None) -> None:
+    def catch_up(self, records: DataFrame, portion_records: int | None = None) -> None:
         """Process a landed log from every consumer's checkpoints to its end.
 
-        `LATEST` is the end of the log at a subscription's first run. The work is done in rounds of
-        about `max_round_bytes` of the log, by default as much as a micro-batch takes, and a crash
-        repeats one round at most. A subscription commits whenever its `checkpoint_interval_ms` has
-        passed at the end of a round, and after the last one.
+        `LATEST` is the end of the log at a subscription's first run. The backlog is taken in
+        portions of about `portion_records`, by default in proportion to the cores, and a crash
+        repeats one portion at most. A subscription commits whenever its `checkpoint_interval_ms`
+        has passed at the end of a portion, and after the last one.
         """
-        cap = max_round_bytes or default_batch_bytes(self._spark)
-        rounds = min(math.ceil(estimated_bytes(records) / cap), _MAX_ROUNDS)
+        cores = self._spark.sparkContext.defaultParallelism
+        portion_records = _PORTION_PER_CORE * cores if portion_records is None else portion_records
+        require_at_least("portion_records", portion_records, 1)
         with scratch_scope(self._spark):
-            shards = records.groupBy(*SHARD).agg(F.count("*").alias("landed_rows"))
-            commit_id, positions = self.positions(shards)
+            commit_id, positions = self.positions(records.select(*SHARD).distinct())
             tip = F.when(F.col("seek_type") == LATEST, F.col("tip_sequence_number"))
             starts = materialize(
                 positions.join(self._stored_tips(records), CONSUMER_SHARD, "left").withColumn(
@@ -124,7 +124,7 @@ class Subscribers:
             )
             readers = starts.select(*CONSUMER_SHARD, "start_after", "retry_limit")
             began, elapsed_ms = monotonic(), 0
-            for part in _in_rounds(records, starts, rounds):
+            for part in _in_portions(records, starts, portion_records):
                 with scratch_scope(self._spark):
                     offered = join_groups(part, readers, SHARD)
                     unread = offered.where(is_after("sequence_number", "start_after"))
@@ -187,27 +187,29 @@ def _intervals(elapsed_ms: float) -> Column:
     return F.floor(elapsed_ms / F.col("checkpoint_interval_ms"))
 
 
-def _in_rounds(records: DataFrame, starts: DataFrame, rounds: int) -> Iterator[DataFrame]:
+def _in_portions(records: DataFrame, starts: DataFrame, size: int) -> Iterator[DataFrame]:
     """The distinct records that some consumer has to read, in parts that keep each shard's order.
 
     They are stored once, however many consumers there are. A shard's fetches, of its readers' least
-    `max_records`, are spread evenly over the rounds, and never divided.
+    `max_records`, are spread evenly over the portions, and never divided.
     """
-    sizes = starts.groupBy(*SHARD).agg(
-        F.min("max_records").alias("fetch_size"), F.max("landed_rows").alias("landed_rows")
-    )
+    unread = from_earliest(records, positions_after(starts, "start_after"))
+    fetch_sizes = starts.groupBy(*SHARD).agg(F.min("max_records").alias("fetch_size"))
+    shards = materialize(unread.groupBy(*SHARD).count().join(fetch_sizes, SHARD))
+    portions = math.ceil((shards.agg(F.sum("count")).first()[0] or 0) / size)
+    if not portions:
+        return
     fetch = F.floor((F.col("record_rank") - 1) / F.col("fetch_size"))
-    fetches = F.ceil(F.col("landed_rows") / F.col("fetch_size"))
-    stagger = F.pmod(F.xxhash64(*SHARD), F.lit(max(rounds, 1)))
-    backlog = order_records(from_earliest(records, positions_after(starts, "start_after")))
-    placed = join_groups(backlog, sizes, SHARD).select(
-        *backlog.columns, F.floor((fetch * rounds + stagger) / fetches).alias(BATCH)
+    fetches = F.ceil(F.col("count") / F.col("fetch_size"))
+    stagger = F.pmod(F.xxhash64(*SHARD), F.lit(portions))
+    placed = join_groups(order_records(unread), shards, SHARD).select(
+        *unread.columns, F.floor((fetch * portions + stagger) / fetches).alias(BATCH)
     )
     spark = records.sparkSession
     parts = Journal(spark, intermediate_path(spark))
     placed.write.partitionBy(BATCH).parquet(parts.path)
     for number in parts.batches():
-        yield spark.read.schema(backlog.schema).parquet(f"{parts.path}/{BATCH}={number}")
+        yield spark.read.schema(unread.schema).parquet(f"{parts.path}/{BATCH}={number}")
 
 
 class LiveSubscribers:

@@ -6,12 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shardtide.operators.processing import accept_if
-from shardtide.operators.skew import estimated_bytes
 from shardtide.plans import checkpointing, consuming, consuming_sql
 from shardtide.plans.common_sql import CONSUMER_SHARD, ENTRIES, STORED
 from shardtide.sources.client import FetchOptions, IteratorExpired
 from shardtide.sources.service import RemoteService
-from shardtide.sources.tables import read_table
 from shardtide.streaming.subscriptions import LiveSubscribers, Subscribers
 from tests.helpers import NOON, assert_matches_sql, frame, land, record, rows, values
 from tests.stub_service import StubClient
@@ -59,20 +57,18 @@ def test_latest_subscriptions_read_what_lands_after_their_first_run(spark, folde
     assert values(subscribers.output.records(), "sequence_number") == ["1", "2", "6"]
 
 
-def test_a_crash_repeats_one_round_and_each_subscription_commits_at_its_pace(spark, folder):
-    source = land(folder, "log_records", [record(number) for number in range(1, 5)])
-    log = read_table(spark, "log_records", source)
-    half = estimated_bytes(log) // 2 + 1
+def test_a_crash_repeats_one_portion_and_each_subscription_commits_at_its_pace(spark, folder):
+    log = frame(spark, "log_records", [record(number) for number in range(1, 5)])
     intervals = {"eager": 1, "calm": 10**9}
     subscriptions = [(name, "s", "TRIM_HORIZON", 0, 2, ms) for name, ms in intervals.items()]
     crash = F.when(F.col("sequence_number") == "4", F.raise_error(F.lit("disk full"))).isNull()
     doomed = subscribers_in(spark, folder, subscriptions, accept_if(crash, "never"))
     with pytest.raises(Exception, match="disk full"):
-        doomed.catch_up(log, half)
+        doomed.catch_up(log, portion_records=2)
     assert rows(doomed.checkpoint_store.history(), "consumer", "checkpoint_seq") == [("eager", "2")]
 
     restarted = subscribers_in(spark, folder, subscriptions)
-    restarted.catch_up(log, half)
+    restarted.catch_up(log, portion_records=2)
     assert values(restarted.output.records(), "sequence_number") == list("11223344")
     assert values(restarted.checkpoints(), "checkpoint_seq") == ["4", "4"]
 
