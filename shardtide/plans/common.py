@@ -13,7 +13,7 @@ from shardtide.operators.processing import Processor, accept_if
 from shardtide.operators.skew import reusable
 from shardtide.options import resolve_subscriptions
 from shardtide.schemas import RECORD
-from shardtide.scratch import scratch_path
+from shardtide.scratch import intermediate_path
 from shardtide.sources.tables import Tables, read_keyed_log
 
 
@@ -55,8 +55,8 @@ class Inputs(Tables):
 
 
 def work_folder(spark: SparkSession, work_dir: str | None) -> str:
-    """The given folder, or else a new one in the cluster's shared scratch space."""
-    return work_dir or scratch_path(spark, "job")
+    """The given folder, or else a scratch folder that is released with its scope."""
+    return work_dir or intermediate_path(spark)
 
 
 def growing_buffer(step_bytes: int = 256) -> Processor:

@@ -26,6 +26,11 @@ _writers: dict[SparkSession, tuple[int, ExitStack]] = {}
 _writers_lock = Lock()
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
 
@@ -35,18 +40,14 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not runs_on_one_machine(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="shardtide-"))
+        temporary = f"file:{tempfile.gettempdir()}"
+        context.setCheckpointDir(application_folder(spark, temporary, "shardtide"))
         folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the current `scratch_scope`, or else directly in the shared folder."""
-    return f"{_scope.get() or shared_folder(spark)}/{label}-{uuid4().hex}"
-
-
 def _until_exit(spark: SparkSession) -> str:
     """This application's own part of the shared folder."""
     folders, shared = _application_folders.setdefault(spark.sparkContext, {}), shared_folder(spark)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shardtide.options import DEFAULTS
-from shardtide.scratch import scratch_scope, setting
+from shardtide.scratch import runs_on_one_machine, scratch_scope, setting
 
 Trigger = Mapping[str, object]
 
@@ -61,9 +61,9 @@ def _state_stores(spark: SparkSession) -> int | None:
     """
     if chosen := spark.conf.get(STATE_STORES_SETTING, None):
         return int(chosen)
-    context = spark.sparkContext
-    is_open = spark.conf.get(_SHUFFLE_PARTITIONS, None) is None
-    return context.defaultParallelism if is_open and context.master.startswith("local") else None
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None and runs_on_one_machine(spark):
+        return spark.sparkContext.defaultParallelism
+    return None
 
 
 def for_each_batch(
