@@ -54,7 +54,7 @@ SELECT word, token FROM tokens WHERE done ORDER BY word, pos
 """
 
 JOIN_PIECES = """
-SELECT text, unhex(string_agg(piece, '' ORDER BY pos)) AS decoded, count(piece) = count(*) AS known
+SELECT text, list(piece ORDER BY pos) AS pieces
 FROM ids LEFT JOIN pieces USING (token)
 GROUP BY text
 """
@@ -160,7 +160,7 @@ class _Codec:
         self._database = duckdb.connect(config=_DATABASE)
         self._database.from_arrow(merges).create("merges")
         spelt = pa.table({"token": self._tokens, "piece": self._spellings})
-        self._database.from_arrow(spelt).project("token, hex(piece) AS piece").create("pieces")
+        self._database.from_arrow(spelt).create("pieces")
         self._forget_words()
 
     def close(self) -> None:
@@ -177,7 +177,8 @@ class _Codec:
         self._ids = pa.ListArray.from_arrays(_offsets(np.ones(len(self._tokens))), self._tokens)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        split = [self._pattern.findall(text.decode(errors="replace")) for text in as_bytes(texts)]
+        strings = (text.decode(errors="replace") for text in as_bytes(texts))
+        split = [self._pattern.findall(text, concurrent=False) for text in strings]
         words = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
         if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
             self._forget_words()
@@ -219,8 +220,9 @@ class _Codec:
         pos = np.arange(len(tokens), dtype=np.int32)
         joined = self._query(JOIN_PIECES, ids=pa.table({"text": text, "pos": pos, "token": tokens}))
         decoded = [None if ids else b"" for ids in given]
-        for number, value, known in zip(*(column.to_pylist() for column in joined.columns)):
-            decoded[number] = value if known else None
+        spelt = pc.binary_join(joined["pieces"], b"")
+        for number, value in zip(joined["text"].to_pylist(), spelt.to_pylist()):
+            decoded[number] = value
         return pa.array(decoded, pa.binary())
 
 
