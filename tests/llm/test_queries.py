@@ -3,7 +3,8 @@ from collections import Counter
 import pytest
 
 from shardtide.llm import queries, queries_sql
-from tests.llm.corpus import bag, sample
+from shardtide.llm.__main__ import JOBS, main
+from tests.llm.corpus import bag, documents, prose, sample
 
 
 @pytest.mark.parametrize(
@@ -21,3 +22,17 @@ def test_a_job_gives_the_rows_of_its_statement(spark, sample_dir, job, sql):
     result = job(spark, sample_dir)
     assert result.columns == columns
     assert bag(result, "*") == Counter(expected)
+
+
+def test_the_command_line_lists_the_jobs_and_runs_one(spark, folder, capsys):
+    with pytest.raises(SystemExit):
+        main(["--help"])
+    shown = capsys.readouterr().out
+    assert all(job.__name__ in shown for job in JOBS)
+
+    documents(spark, [(1, prose(1, 60)), (2, "short")]).write.parquet(f"{folder}/documents.parquet")
+    main(["quality_rules", "--data", folder, "--result", f"{folder}/result"])
+    assert set(bag(spark.read.parquet(f"{folder}/result"), "doc_id", "kept")) == {
+        (1, True),
+        (2, False),
+    }
