@@ -76,7 +76,9 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Encode each text without special tokens. A null or empty text has no ids.
 
-    Each row is encoded by itself, whatever its id. Bytes that are not UTF-8 count as U+FFFD.
+    Each row is encoded by itself, even if its id is null or repeated. Bytes that are not UTF-8
+    count as U+FFFD. A text may have any length, a table may be empty, and other columns are
+    ignored.
 
     Returns:
         For each input row `doc_id`, `n_tokens` and the packed `token_ids`.

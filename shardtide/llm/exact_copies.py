@@ -35,6 +35,9 @@ def find_exact_copies(docs: DataFrame, salts: int = 256, digest: Digest = _sha25
     The longest original text of a group stays, and among those the smallest id. Null, empty and
     blank texts form one group. `digest` only routes the rows; its collisions merge nothing.
 
+    A null id ranks last. Repeated rows all count and get the same result. A text may have any
+    length, a table may be empty, and other columns are ignored.
+
     Returns:
         For each input row `doc_id`, the `keep_id` that stays for it, `group_size` in rows, `kept`
         and the `digest` of its content.

@@ -65,6 +65,10 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.85) -> DataFrame:
     digits as 0 and with single spaces. Candidates are linked if their edit similarity is at least
     `threshold`. A line of which normalising leaves nothing, such as a blank one, always stays.
 
+    A null text stays null, a null id ranks last, and repeated rows get the same result. A text may
+    have any length and a table may be empty. Other columns are passed on unless a result has their
+    name.
+
     Returns:
         Each input row, with `text` holding the kept lines unchanged, `n_lines` before the removal
         (0 for an empty text), `n_removed`, and the `removed_lines`, numbered from 0.

@@ -81,6 +81,8 @@ def plan_mix(
     NaN or not positive is drawn last. Documents without a source form a source of their own.
     Documents are taken whole, so a source misses its target by at most half a document, and one
     without size is never taken. Repeated rows all count, and are taken or left together.
+    A null text has no words, a null id is returned as null, and an empty table gives no rows. Other
+    columns matter only through `quality` and `size`.
 
     Returns:
         For each input row `doc_id`, `source`, `size`, `source_size`, the source's `target`, the

@@ -121,6 +121,8 @@ def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame
     """Group documents that are linked by a chain of near copies. Letters A to Z match any case.
 
     A document without words has no shingles and is linked with nothing, not even with its like.
+    A null text has no words, a null id ranks last, and repeated rows get the same result. A text
+    may have any length, a table may be empty, and other columns are ignored.
 
     Returns:
         For each input row `doc_id`, `n_shingles`, `component_id`, the smallest id of its group,

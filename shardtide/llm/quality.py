@@ -74,9 +74,12 @@ def judge_quality(
 ) -> DataFrame:
     """Hold every document against the rules.
 
-    A text without words has all counts at zero, and fails the default rules as too short. For
+    A null or blank text has all counts at zero, and fails the default rules as too short. For
     languages that `STOP_WORDS` does not cover, pass their stop words in lower case.
 
+    Each row is judged by its whole text alone, so ids and repeats play no part. A table may be
+    empty. Other columns are passed on unless a result has their name.
+
     Returns:
         Each input row with all `COUNTS`, the names of its `failed_rules` in the table's order,
         and `kept`, which says that there are none.

@@ -73,6 +73,10 @@ def scan_secrets(
     - `shared`: it does, and a few owners have it, as after a fork.
     - `live`: it does, and only one owner has it.
 
+    A null or empty text has no findings. Repeated rows count once and get the same findings, and a
+    null id is returned as null. A text may have any length, a table may be empty, and other columns
+    are ignored.
+
     Returns:
         For each input row `doc_id` and its `findings`, by start and then in the order of the
         detectors. Each has `kind`, `start`, `value_start` and `end` in code points from 0 with the

@@ -49,7 +49,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """Remove every word in a `window` of words that a document with a smaller id also has.
 
     Windows are judged on the input. A passage that repeats only within one document stays, and so
-    does a text that is shorter than the window.
+    does a text that is shorter than the window. A null text has no words and stays null. Rows with
+    the same id remove nothing from each other, and a null id ranks last. A text may have any length
+    and a table may be empty. Other columns are passed on unless a result has their name.
 
     Returns:
         Each input row, with `text` as the kept words joined by one space, `n_words` before the

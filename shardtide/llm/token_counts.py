@@ -42,7 +42,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Count the tokens that a `tokenizers` JSON file gives each text.
 
     Nothing is added, padded or truncated, and a special string in a text is one token. A null or
-    empty text has no tokens. Each row is counted by itself, whatever its id.
+    empty text has no tokens. Each row is counted by itself, even if its id is null or repeated. A
+    text may have any length, a table may be empty, and other columns are ignored.
 
     Returns:
         For each input row `doc_id`, `n_bytes` in UTF-8 and `n_tokens`.
