@@ -4,16 +4,18 @@ import gzip
 import hashlib
 import io
 from collections import Counter
+from contextlib import suppress
 from itertools import accumulate
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
-from shardtide.llm import warc_format
+from shardtide.llm import warc, warc_format
 from shardtide.llm.warc import describe_pages, quarantined_gaps, read_warc, write_warc
 from shardtide.llm.warc_format import Gap, Record, pack_record, salvage
-from tests.helpers import frame, settings
+from tests.helpers import frame
 from tests.llm.corpus import bag, prose
 
 PAGES = "page_id long, url string, html string, payload string, id string"
@@ -104,21 +106,23 @@ def test_odd_pages_come_back_with_revisits_resolved(spark, folder):
     assert quarantined_gaps(read_warc(spark, path)).isEmpty()
 
 
-def test_a_task_that_dies_halfway_leaves_no_partial_archive(spark, tmp_path):
-    def pages(batches):
-        for batch in batches:
-            ids = batch["id"]
-            if ids[0].as_py() == 150 and TaskContext.get().attemptNumber() == 0:
-                raise OSError("lost on purpose")
-            html = [f"{page_id} " * 50_000 for page_id in ids]
-            yield pa.record_batch({"page_id": ids, "url": ids.cast(pa.string()), "html": html})
-
-    schema = "page_id long, url string, html string"
-    table = spark.range(200, numPartitions=1).mapInArrow(pages, schema)
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 10}):
-        assert write_warc(table, str(tmp_path)) == 200
-    assert sorted(path.name[0] for path in tmp_path.iterdir()) == ["_", "p"]
-    assert bag(read_warc(spark, str(tmp_path)), "record_type") == {("response",): 200}
+def test_a_task_that_dies_halfway_or_runs_twice_leaves_one_whole_file(tmp_path, monkeypatch):
+    monkeypatch.setattr(TaskContext, "get", lambda: Mock(partitionId=lambda: 7))
+    page = {"id": 1, "fingerprint": 1, "page_id": 1, "url": None, "original": None}
+
+    def attempt(dies):
+        def batches():
+            for payload in PAYLOADS:
+                yield pa.RecordBatch.from_pylist([{**page, "payload": payload}])
+                if dies:
+                    raise OSError("lost on purpose")
+
+        with suppress(OSError):
+            list(warc._write_file(batches(), f"file:{tmp_path}/part", "2024-03-04T00:00:00Z", 1))
+        return [read(path.read_bytes()) for path in tmp_path.glob("[!_]*")]
+
+    assert attempt(dies=True) == []
+    assert attempt(dies=False) == attempt(dies=False) == [(PAYLOADS, [])]
 
 
 def test_the_gaps_of_a_folder_are_logged(spark, tmp_path):
