@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shardtide.functions.columns import is_true
 from shardtide.functions.times import elapsed_ms, hour_start
 from shardtide.operators.deliveries import kind_is
 from shardtide.operators.ordered import previous, scan
@@ -119,7 +120,10 @@ def _unusual_traffic(traffic: DataFrame, habits: DataFrame) -> DataFrame:
 
 
 def _unusual_work(traffic: DataFrame, work: DataFrame) -> DataFrame:
-    """Judge every hour of every shard of a stream, for each consumer from its first hour on."""
+    """Judge every hour of every shard of a stream, for each consumer from its first hour on.
+
+    The hours before it first works on a shard are judged together, as one stretch.
+    """
     records, acks, fails, commits = map(F.col, _COUNTS)
     answers = acks + fails
     readers = work.groupBy(*SUBSCRIPTION).agg(
@@ -129,6 +133,7 @@ def _unusual_work(traffic: DataFrame, work: DataFrame) -> DataFrame:
     )
     readers = materialize(readers)
     habits = work.groupBy(*CONSUMER_SHARD).agg(
+        F.min("hour_start").alias("taken_up"),
         F.sum(answers).alias("own_answers"),
         F.sum(fails).alias("own_fails"),
         F.percentile_approx(F.when(acks > 0, commits), 0.5).alias("usual_commits"),
@@ -149,8 +154,22 @@ def _unusual_work(traffic: DataFrame, work: DataFrame) -> DataFrame:
         _finding("failure_burst", fails, expected_fails, failure_score),
         _finding("checkpoint_stall", commits, due_commits, _shortfall(commits, due_commits)),
     )
-    judged = join_skewed(hours, readers, SUBSCRIPTION).join(habits, CONSUMER_SHARD, "left")
-    return judged.select(*CONSUMER_SHARD, "hour_start", F.inline(findings))
+    hours = hours.join(habits, CONSUMER_SHARD, "left")
+    is_taken_up = is_true(F.col("hour_start") >= F.col("taken_up"))
+    judged = join_skewed(hours.where(is_taken_up), readers, SUBSCRIPTION)
+    hourly = judged.select(*CONSUMER_SHARD, "hour_start", F.inline(findings))
+    return _union([hourly, _unread_stretches(hours.where(~is_taken_up))])
+
+
+def _unread_stretches(hours: DataFrame) -> DataFrame:
+    records, nothing = F.sum("records"), F.lit(0)
+    finding = _finding("unread_shard", nothing, records, _shortfall(nothing, _LEAST_PACE * records))
+    stretches = hours.groupBy(*CONSUMER_SHARD).agg(
+        F.min("hour_start").alias("hour_start"),
+        (_hours_between(F.min("hour_start"), F.max("hour_start")) + 1).alias("hours"),
+        finding.alias("finding"),
+    )
+    return stretches.select(*CONSUMER_SHARD, "hour_start", "hours", "finding.*")
 
 
 def _silences(traffic: DataFrame, habits: DataFrame, fetching: DataFrame) -> DataFrame:
@@ -185,10 +204,10 @@ def shard_anomalies(
     """The stretches of `hours` from `hour_start` in which a shard broke with its habits.
 
     `anomaly` is `traffic_spike`, `traffic_drop` or `silence`, which have a `baseline`, or else
-    `consumer_stall`, `failure_burst` or `checkpoint_stall`, which have a `consumer`. `score` says,
-    roughly in standard deviations, how far the `observed` count lies from the `expected` one, and
-    is at least `threshold`. The shard's `fetch_error_rate` helps to tell a quiet producer from a
-    shard that cannot be fetched.
+    `unread_shard`, `consumer_stall`, `failure_burst` or `checkpoint_stall`, which have a
+    `consumer`. `score` says, roughly in standard deviations, how far the `observed` count lies from
+    the `expected` one, and is at least `threshold`. The shard's `fetch_error_rate` helps to tell a
+    quiet producer from a shard that cannot be fetched.
     """
     activity = materialize(activity)
     traffic, work = activity.where("consumer IS NULL"), activity.where("consumer IS NOT NULL")

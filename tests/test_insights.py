@@ -240,6 +240,7 @@ def test_a_dead_consumer_one_beside_a_healthy_one_and_a_young_shard_are_flagged(
 
     steady = dict.fromkeys(range(8), 30)
     run("alone", "old", steady, dead=range(6))
+    run("alone", "overlooked", steady)
     run("shared", "old", steady, healthy=range(8), stalled=[0, 1, 2, 4, 5, 6, 7])
     run("shared", "young", {7: 900}, healthy=[7], stalled=[7])
     tables = {"log_records": log, "deliveries": answers, "checkpoint_commits": commits}
@@ -251,6 +252,7 @@ def test_a_dead_consumer_one_beside_a_healthy_one_and_a_young_shard_are_flagged(
         (None, "young", 7, "traffic_spike", "stream"),
         ("dead", "old", 6, "consumer_stall", None),
         ("dead", "old", 7, "consumer_stall", None),
+        ("dead", "overlooked", 0, "unread_shard", None),
         ("stalled", "old", 3, "consumer_stall", None),
     ]
 
