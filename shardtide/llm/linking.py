@@ -77,13 +77,20 @@ def similar_groups(items: DataFrame, contents: Contents, likeness: Likeness) ->
     items = materialize(items.withColumn("node", F.monotonically_increasing_id()))
     capacity = int(items.sparkSession.conf.get(SLICE_SETTING, str(_ITEMS_PER_SLICE)))
     members = _members_of_shared_buckets(items, likeness, capacity)
-    groups = connected_components(_links(_within_slices(members), items, contents, likeness))
+    sliced = members.where(F.col("slices") > 1)
+    suspects = _suspects(_within_slices(members), items, likeness)
 
-    sliced = _with_components(members.where(F.col("slices") > 1), groups)
+    # Fetching contents takes a pass over all texts, so one fetch serves both comparisons.
+    wanted = suspects.select("node").union(sliced.select("node")).distinct()
+    fetched = contents(materialize(items.drop("signature").join(wanted, "node")))
+    fetched = materialize(fetched.select("node", "content"))
+    groups = connected_components(_links(suspects, fetched, likeness))
+
+    sliced = _with_components(sliced, groups)
     divided = materialize(_divided_buckets(sliced, capacity))
     if not divided.isEmpty():
-        links = _links(_across_groups(sliced, divided), items, contents, likeness)
-        groups = connected_components(groups.union(links))
+        suspects = _suspects(_across_groups(sliced, divided), items, likeness)
+        groups = connected_components(groups.union(_links(suspects, fetched, likeness)))
     roots = groups.select(F.col("component").alias("node"), "component").distinct()
     return _with_components(items, groups.union(roots)).drop("node")
 
@@ -154,14 +161,15 @@ def _across_groups(members: DataFrame, divided: DataFrame) -> DataFrame:
     return dealt.select(*_place(row, column, side, component="component"))
 
 
-def _links(
-    places: DataFrame, items: DataFrame, contents: Contents, likeness: Likeness
-) -> DataFrame:
-    """Enough confirmed links between components to join all that any pair of a tile would."""
+def _suspects(places: DataFrame, items: DataFrame, likeness: Likeness) -> DataFrame:
+    """The places whose member may have a partner in its tile, to judge by the signatures."""
     signed = places.join(items.select("node", "signature"), "node").select(*_PLACE, "signature")
-    suspects = materialize(_per_tile(signed, partial(_screen, likeness=likeness), _SUSPECTS))
-    fetched = contents(materialize(items.drop("signature").join(suspects, "node", "left_semi")))
-    filled = suspects.join(materialize(fetched.select("node", "content")), "node")
+    return materialize(_per_tile(signed, partial(_screen, likeness=likeness), _SUSPECTS))
+
+
+def _links(suspects: DataFrame, contents: DataFrame, likeness: Likeness) -> DataFrame:
+    """Enough confirmed links between components to join all that any pair of a tile would."""
+    filled = suspects.join(contents, "node")
     return _per_tile(filled, partial(_confirm, likeness=likeness), "one long, other long")
 
 
