@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from shardtide.llm.batches import Batches, Words, begins_run, chunks, map_batches, run_starts
 from shardtide.llm.documents import (
     KEY,
+    join_results,
     key_columns,
     keyed_rows,
     sample_texts,
@@ -59,7 +60,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     require_at_least("window", window, 1)
     spans = materialize(_merge_spans(_repeated_spans(docs, window)))
-    found = keyed_rows(docs).join(spans, KEY, "left")
+    found = join_results(keyed_rows(docs), spans, "left")
     found = found.select(
         "row",
         words(whole_text("row.text")).alias("words"),
