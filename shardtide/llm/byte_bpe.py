@@ -29,6 +29,21 @@ from shardtide.llm.documents import whole_text
 # The usual split of byte-level vocabularies: contractions, letters, numbers, symbols and spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode added after version 16, by whose tables tiktoken splits.
+_NEWER_CHARACTERS = (
+    "[\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2"
+    "\ua7f1\uab6c\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f"
+    "\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3"
+    "\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20"
+    "\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96"
+    "\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4\U0001e6e5"
+    "\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe\U0001e6ff\U0002b73a-\U0002b73f"
+    "\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f]"
+)
+_UNASSIGNED = "\uffff"
+
 # A row holds a token and the one that follows it, so that finding pairs needs no window. The right
 # row of the chosen pair becomes the merged token, and the row before the pair learns of it.
 CONTRACT_WORDS = """
@@ -77,8 +92,8 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
     """Encode each text without special tokens. A null or empty text has no ids.
 
     Each row is encoded by itself, even if its id is null or repeated. Bytes that are not UTF-8
-    count as U+FFFD. A text may have any length, a table may be empty, and other columns are
-    ignored.
+    count as U+FFFD, and letters newer than Unicode 16 split like symbols, as in tiktoken. A text
+    may have any length, a table may be empty, and other columns are ignored.
 
     Returns:
         For each input row `doc_id`, `n_tokens` and the packed `token_ids`.
@@ -178,9 +193,16 @@ class _Codec:
         self._words = self._spellings
         self._ids = pa.ListArray.from_arrays(_offsets(np.ones(len(self._tokens))), self._tokens)
 
+    def _split(self, text: str, has_newer: bool) -> list[str]:
+        if not has_newer:
+            return self._pattern.findall(text, concurrent=False)
+        masked = regex.sub(_NEWER_CHARACTERS, _UNASSIGNED, text)
+        return [text[word.start() : word.end()] for word in self._pattern.finditer(masked)]
+
     def encode(self, texts: pa.Array) -> pa.Array:
         strings = (text.decode(errors="replace") for text in as_bytes(texts))
-        split = [self._pattern.findall(text, concurrent=False) for text in strings]
+        has_newer = pc.match_substring_regex(texts, _NEWER_CHARACTERS).to_pylist()
+        split = list(map(self._split, strings, has_newer))
         words = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
         if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
             self._forget_words()

@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -81,6 +82,20 @@ def test_ties_go_to_the_left_in_short_and_long_words_and_after_forgetting(monkey
         assert codec.encode(pa.array(texts)).to_pylist() == library_ids(ranks, texts)
 
 
+def test_every_letter_and_number_splits_as_in_the_library():
+    # A merge with the first byte of a character shows whether it joined the word before it.
+    merges = [bytes([first, lead]) for first in b"a1" for lead in range(0xC2, 0xF5)]
+    spellings = [*(bytes([byte]) for byte in range(256)), *merges]
+    ranks = {token: rank for rank, token in enumerate(spellings)}
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x80, 0x110000))))
+    texts = [
+        "".join(f"a{character}\n1{character}\n" for character in characters[start : start + 500])
+        for start in range(0, len(characters), 500)
+    ]
+    codec = byte_bpe._Codec(ranks, byte_bpe._merge_table(ranks), byte_bpe.SPLIT_PATTERN)
+    assert codec.encode(pa.array(texts)).to_pylist() == library_ids(ranks, texts)
+
+
 def test_ids_that_are_missing_unknown_or_cut_short(spark):
     ranks = byte_bpe.read_ranks(RANK_FILE)
     (ids,) = library_ids(ranks, ["hello world"])
