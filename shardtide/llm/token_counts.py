@@ -8,7 +8,6 @@ The join has two parts. The most frequent pre-tokens, a bounded number, are broa
 where the text is read, so no hot key is shuffled. All others meet their counts in a shuffle.
 """
 
-import re
 from functools import lru_cache, partial
 from pathlib import Path
 
@@ -18,10 +17,10 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from shardtide.llm.batches import Batches, Words, as_bytes, byte_lengths, chunks, map_batches
 from shardtide.llm.documents import sample_texts, whole_text
+from shardtide.llm.pre_tokens import load_tokenizer
 from shardtide.scratch import materialize
 
 _SAMPLED_TEXTS = 20_000
@@ -29,8 +28,6 @@ _SAMPLED_TEXTS = 20_000
 _MAX_FREQUENT, _MAX_FREQUENT_BYTES = 2**18, 64
 _CHUNK_BYTES = 2**22
 _CACHED_WORDS, _CACHED_WORD_BYTES = 2**18, 64
-# Stands for any special token. A real pre-token is never empty.
-_SPECIAL = ""
 
 # A text has one row without a `pre_token`, whose `amount` is the tokens of its frequent pre-tokens,
 # and one row for each other pre-token, whose `amount` is its frequency.
@@ -39,18 +36,18 @@ _PIECES = "pre_token string, pieces long"
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Count the tokens that a `tokenizers` JSON file gives each text.
+    """Count the tokens that a `tokenizers` .json or a SentencePiece .model file gives each text.
 
-    Nothing is added, padded or truncated, and a special string in a text is one token. A null or
-    empty text has no tokens. Each row is counted by itself, even if its id is null or repeated. A
-    text may have any length, a table may be empty, and other columns are ignored.
+    Nothing is added, padded or truncated, and special strings count as in the file's own library.
+    A null or empty text has no tokens. Each row is counted by itself, even if its id is null or
+    repeated. A text may have any length, a table may be empty, and other columns are ignored.
 
     Returns:
         For each input row `doc_id`, `n_bytes` in UTF-8 and `n_tokens`.
     """
     context = docs.sparkSession.sparkContext
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    _load(definition)
+    definition = Path(tokenizer_file).suffix, Path(tokenizer_file).read_bytes()
+    _load(*definition)
     tokenizer = context.broadcast(definition)
     count_pieces = partial(_count_pieces, tokenizer=tokenizer)
 
@@ -73,33 +70,17 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 class _Steps:
-    """The two steps of a tokenizer, each by itself."""
-
-    def __init__(self, definition: str) -> None:
-        tokenizer = Tokenizer.from_str(definition)
-        self._model, self._normalizer = tokenizer.model, tokenizer.normalizer
-        self._pre_tokenizer = tokenizer.pre_tokenizer
-        added = tokenizer.get_added_tokens_decoder().values()
-        if self._pre_tokenizer is None or any(
-            token.normalized or token.single_word or token.lstrip or token.rstrip for token in added
-        ):
-            raise ValueError("the tokenizer needs a pre-tokenizer, and only literal added tokens")
-        longest_first = sorted((token.content for token in added), key=len, reverse=True)
-        self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
+    """A tokenizer that splits whole batches, and remembers the words that it has split."""
+
+    def __init__(self, suffix: str, definition: bytes) -> None:
+        tokenizer = load_tokenizer(suffix, definition)
+        self._split, self.pieces = tokenizer.split, tokenizer.pieces
         self._split_cached = lru_cache(_CACHED_WORDS)(self._split)
         # If white space is dropped, words can be split one by one, and repeated words only once.
-        probe = b" a  b\t.\n\x0b1\x0c\r's "
+        probe = b" a  b\t.\n\x0b1\x0c\r's a\x0bb\x0cc "
         by_word = tuple(found for word in probe.split() for found in self._split(word))
         self._drops_white_space = self._split(probe) == by_word
 
-    def _split(self, text: bytes) -> tuple[str, ...]:
-        plain = self._special.split(text.decode(errors="replace"))
-        found = [_SPECIAL] * (len(plain) - 1)
-        for part in plain:
-            normalised = self._normalizer.normalize_str(part) if self._normalizer else part
-            found += [token for token, _ in self._pre_tokenizer.pre_tokenize_str(normalised)]
-        return tuple(found)
-
     def frequencies(self, texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray, np.ndarray]:
         """Each text's number, its distinct pre-tokens and their frequencies, as three columns."""
         if self._drops_white_space:
@@ -119,21 +100,17 @@ class _Steps:
         owners, codes = np.divmod(pairs, 2**32)
         return owners, pa.DictionaryArray.from_arrays(codes, encoded.dictionary), counts
 
-    def pieces(self, pre_token: str) -> int:
-        """The number of tokens that a pre-token becomes."""
-        return 1 if pre_token == _SPECIAL else len(self._model.tokenize(pre_token))
-
 
 @lru_cache(maxsize=1)
-def _load(definition: str) -> _Steps:
+def _load(suffix: str, definition: bytes) -> _Steps:
     """A worker keeps its tokenizer, and the words that it has split, from task to task."""
-    return _Steps(definition)
+    return _Steps(suffix, definition)
 
 
 def _frequent_pre_tokens(docs: DataFrame, tokenizer: Broadcast) -> DataFrame:
     def count_texts(batches: Batches) -> Batches:
         for batch in chunks(batches, "text", _CHUNK_BYTES):
-            _, pre_tokens, _ = _load(tokenizer.value).frequencies(batch["text"])
+            _, pre_tokens, _ = _load(*tokenizer.value).frequencies(batch["text"])
             texts = np.bincount(pre_tokens.indices.to_numpy())
             yield pa.record_batch({"pre_token": pre_tokens.dictionary, "texts": texts})
 
@@ -151,14 +128,14 @@ def _frequent_pre_tokens(docs: DataFrame, tokenizer: Broadcast) -> DataFrame:
 
 def _count_pieces(batches: Batches, tokenizer: Broadcast) -> Batches:
     for batch in batches:
-        pieces = map(_load(tokenizer.value).pieces, batch["pre_token"].to_pylist())
+        pieces = map(_load(*tokenizer.value).pieces, batch["pre_token"].to_pylist())
         counts = pa.array(pieces, pa.int64())
         yield pa.record_batch({"pre_token": batch["pre_token"], "pieces": counts})
 
 
 def _tally(batches: Batches, tokenizer: Broadcast, frequent: Broadcast) -> Batches:
     for batch in chunks(batches, "text", _CHUNK_BYTES):
-        owners, pre_tokens, counts = _load(tokenizer.value).frequencies(batch["text"])
+        owners, pre_tokens, counts = _load(*tokenizer.value).frequencies(batch["text"])
         places = pc.index_in(pre_tokens.dictionary, frequent.value["pre_token"])
         pieces = frequent.value["pieces"].take(places).fill_null(-1).to_numpy()
         pieces = pieces[pre_tokens.indices.to_numpy()]
