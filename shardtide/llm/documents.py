@@ -57,8 +57,11 @@ def join_results(texts: DataFrame, results: DataFrame, how: str = "inner") -> Da
 
 
 def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of `docs` for each `KEY` in `keys`."""
-    return unpack_rows(join_results(keyed_rows(docs), keys, "left_semi").dropDuplicates(KEY))
+    """One row of `docs` for each `KEY` in `keys`.
+
+    Repeated rows are combined before the shuffle, so a flood of them does not meet in one task.
+    """
+    return unpack_rows(join_results(keyed_rows(docs).dropDuplicates(KEY), keys, "left_semi"))
 
 
 def sample_texts(docs: DataFrame, size: int) -> DataFrame:

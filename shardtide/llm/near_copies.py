@@ -156,7 +156,7 @@ def _with_leaders(docs: DataFrame, minhash: MinHash) -> DataFrame:
         minhash.bands, 2 * minhash.rows, minhash.screen, minhash.shingles, minhash.confirm
     )
     groups = similar_groups(
-        distinct, lambda wanted: join_results(texts, wanted).dropDuplicates(KEY), likeness
+        distinct, lambda wanted: join_results(texts.dropDuplicates(KEY), wanted), likeness
     )
     leaders = materialize(groups.groupBy("component").agg(F.min(F.struct(*KEY)).alias("leader")))
     by_digest = materialize(groups.join(leaders, "component").select("digest", "leader"))

@@ -41,5 +41,12 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert bag(kept, "doc_id", "text", "digest") == Counter(winners)
 
 
+def test_repeated_rows_are_combined_before_their_texts_are_shuffled(spark):
+    kept = drop_exact_copies(documents(spark, [(None, "a flood")] * 300 + [(1, "another")]))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Join") < plan.index("Exchange") < plan.index("partial_first")
+    assert bag(kept, "doc_id") == Counter([(None,), (1,)])
+
+
 def test_an_empty_table(spark):
     assert find_exact_copies(documents(spark, [])).isEmpty()
