@@ -3,6 +3,9 @@
 A source first gives as many complete epochs as fit into its target. The rest is a weighted sample
 without replacement: each document draws an exponential key, divided by its quality, and documents
 are taken in the order of their keys until the target is reached.
+
+The prefix sums boil down to one row per source, which names the last key that is taken. Each
+document is then held against that row where it is read, so the texts need no shuffle.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,17 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shardtide.llm.documents import (
-    KEY,
-    WORD,
-    given_id,
-    join_results,
-    key_columns,
-    keyed_rows,
-    shuffle_partitions,
-    unpack_rows,
-    whole_text,
-)
+from shardtide.llm.documents import KEY, WORD, given_id, key_columns, shuffle_partitions, whole_text
+from shardtide.operators.skew import join_groups
 from shardtide.scratch import materialize
 
 # Given the name column of a table with one row per source, the weight of each.
@@ -88,7 +82,8 @@ def plan_mix(
         For each input row `doc_id`, `source`, `size`, `source_size`, the source's `target`, the
         number of `copies` and the size that is `taken` with them.
     """
-    return _plan(docs, recipe, quality, size).select(
+    drawn = materialize(_draw_keys(docs, recipe.seed, quality, size).drop("row"))
+    return _with_copies(drawn, _cutoffs(drawn, recipe)).select(
         given_id(F.col("id")).alias("doc_id"),
         F.col("origin.source").alias("source"),
         "size",
@@ -102,11 +97,14 @@ def plan_mix(
 def mix_sources(
     docs: DataFrame, recipe: Recipe, quality: Column | None = None, size: Column | None = None
 ) -> DataFrame:
-    """The input rows, unchanged and each as often as `plan_mix` takes it."""
-    plan = _plan(docs, recipe, quality, size).where(F.col("copies") > 0)
-    taken = materialize(plan.groupBy(*KEY, "origin").agg(F.max("copies").alias("copies")))
-    rows = join_results(keyed_rows(docs), taken).where(F.col("origin") == _origin("row.source"))
-    return unpack_rows(rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))))
+    """The input rows, unchanged and each as often as `plan_mix` takes it.
+
+    The input is read twice, so `quality` and `size` must give a row the same value each time.
+    """
+    rows = _draw_keys(docs, recipe.seed, quality, size)
+    planned = _with_copies(rows, _cutoffs(materialize(rows.drop("row")), recipe))
+    epochs = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+    return planned.select("row", epochs).select("row.*")
 
 
 def _origin(source: str) -> Column:
@@ -114,31 +112,54 @@ def _origin(source: str) -> Column:
     return F.struct(F.col(source).cast("string").alias("source"))
 
 
-def _plan(
-    docs: DataFrame, recipe: Recipe, quality: Column | None, size: Column | None
-) -> DataFrame:
-    drawn = materialize(_draw_keys(docs, recipe.seed, quality, size))
+def _place() -> Column:
+    """The order in which the documents of a source are drawn. Repeated rows share a place."""
+    return F.struct("log_key", *KEY)
+
+
+def _cutoffs(drawn: DataFrame, recipe: Recipe) -> DataFrame:
+    """Each source's complete `epochs`, and the `last_slice` and `last_place` of its sample.
+
+    Prefix sums over a source's slices show in which of them the target is reached. Only the
+    documents of that slice are sorted, and repeated rows are combined before.
+    """
     slices = materialize(drawn.groupBy("origin", "slice").agg(F.sum("size").alias("slice_size")))
     sources = slices.groupBy("origin").agg(F.sum("slice_size").alias("source_size"))
+    epochs = F.floor(F.try_divide("target", "source_size"))
+    targets = materialize(_targets(sources, recipe).withColumn("epochs", epochs))
 
-    # The prefix sums are taken over a source's slices, and then within each slice by itself.
     up_to_slice = F.sum("slice_size").over(Window.partitionBy("origin").orderBy("slice"))
-    offsets = slices.withColumn("offset", up_to_slice - F.col("slice_size"))
-    offsets = materialize(offsets.join(_targets(sources, recipe), "origin"))
-    in_slice = Window.partitionBy("origin", "slice").orderBy("log_key", *KEY)
-    tied = F.sum("size").over(in_slice.rangeBetween(Window.currentRow, Window.currentRow))
-    middle = F.col("offset") + F.sum("size").over(in_slice) - tied / 2
+    before_slice = F.col("epochs") * F.col("source_size") + up_to_slice - F.col("slice_size")
+    last_slices = materialize(
+        slices.join(targets, "origin")
+        .withColumn("lacking", F.col("target") - before_slice)
+        .where((F.col("lacking") >= 0) & (F.col("lacking") < F.col("slice_size")))
+        .select("origin", "slice", "lacking")
+    )
 
-    epochs = F.floor(F.try_divide("target", "source_size"))
-    is_drawn = middle < F.col("target") - epochs * F.col("source_size")
-    copies = F.when(F.col("size") > 0, epochs + is_drawn.cast("long")).otherwise(0)
-    return drawn.join(offsets, ["origin", "slice"]).withColumn("copies", copies)
+    up_to_place = F.sum("size").over(Window.partitionBy("origin").orderBy("place"))
+    last_places = (
+        join_groups(drawn, last_slices, ["origin", "slice"])
+        .groupBy("origin", "slice", "lacking", _place().alias("place"))
+        .agg(F.sum("size").alias("size"))
+        .withColumn("fits", up_to_place - F.col("size") / 2 < F.col("lacking"))
+        .groupBy("origin", F.col("slice").alias("last_slice"))
+        .agg(F.max(F.when(F.col("fits"), F.col("place"))).alias("last_place"))
+    )
+    return targets.join(last_places, "origin", "left")
+
+
+def _with_copies(drawn: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    is_drawn = (F.col("slice") < F.col("last_slice")) | (_place() <= F.col("last_place"))
+    copies = F.col("epochs") + F.when(is_drawn, 1).otherwise(0)
+    planned = join_groups(drawn, cutoffs, ["origin"], "left")
+    return planned.withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0))
 
 
 def _draw_keys(
     docs: DataFrame, seed: int, quality: Column | None, size: Column | None
 ) -> DataFrame:
-    """Each row's `size`, the logarithm of its key, and the `slice` of its source that this is in.
+    """Each `row`, its `size`, the logarithm of its key, and the `slice` that this lies in.
 
     Whatever the qualities are, the density of the logarithm is at most 1/e. So slices of equal
     width divide even a source that holds all documents into less than a task's share each.
@@ -151,6 +172,7 @@ def _draw_keys(
         _origin("source").alias("origin"),
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
         bounded.alias("quality"),
+        F.struct("*").alias("row"),
     )
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *KEY), 12) + 0.5) / 2**52
     keys = measured.withColumn("log_key", F.log(-F.log(uniform) / F.col("quality")))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from shardtide.llm import mixing, queries
 from shardtide.llm.mixing import Recipe, mix_sources, named_weights, plan_mix
-from tests.llm.corpus import ODD, documents, prose, split
+from tests.helpers import executed_plan, settings
+from tests.llm.corpus import ODD, bag, documents, prose, split
 
 
 def reshared_targets(sizes):
@@ -65,6 +66,33 @@ def test_the_least_keys_are_taken_and_favour_quality(spark):
     assert max(Counter(row.slice for row in keys).values()) < len(keys) / 8
 
 
+@pytest.mark.parametrize("budget", [0.0, 0.37, 1.0, 1.62])
+def test_copies_equal_those_of_sorting_each_whole_source(spark, budget):
+    rows = [(n, "word " * (n % 17), [None, "web", "books"][n % 3]) for n in range(400)]
+    docs = documents(spark, [*ODD, *rows, *[rows[7]] * 200])
+    recipe = Recipe(named_weights({"web": 3}, default=1), budget)
+    plan = plan_mix(docs, recipe).collect()
+    lacking = {row.source: row.target % row.source_size for row in plan if row.size}
+    epochs = {row.source: row.target // row.source_size for row in plan if row.size}
+    keys = mixing._draw_keys(docs, 0, None, None).where("size > 0")
+    expected = Counter()
+    for (_, doc_id, source, size), repeats in sorted(
+        bag(keys, "log_key", "row.doc_id", "origin.source", "size").items(), key=lambda k: k[0][0]
+    ):
+        expected[doc_id, size, epochs[source] + (size * repeats / 2 < lacking[source])] += repeats
+        lacking[source] -= size * repeats
+    assert Counter((row.doc_id, row.size, row.copies) for row in plan if row.size) == expected
+
+
+def test_texts_are_shuffled_only_if_the_sources_are_too_many_to_broadcast(spark):
+    docs = documents(spark, [*ODD, *((n, prose(n, 30), "books") for n in range(10, 60))])
+    mixed = mix_sources(docs, queries.TRAINING_MIX)
+    assert "ShuffleQueryStage" not in executed_plan(mixed)
+    expected = bag(mixed, "*")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert bag(mix_sources(docs, queries.TRAINING_MIX), "*") == expected
+
+
 def test_an_empty_table_and_a_wrong_recipe(spark):
     assert plan_mix(documents(spark, []), queries.TRAINING_MIX).isEmpty()
     with pytest.raises(ValueError):
