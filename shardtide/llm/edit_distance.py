@@ -2,7 +2,11 @@
 
 from fractions import Fraction
 
+import numpy as np
+
 _ANCHOR = 12
+_GRAM = 5
+_GRAM_WEIGHTS = 1021 ** np.arange(_GRAM, dtype=np.int64)
 
 
 def edit_similar(one: str, other: str, threshold: Fraction) -> bool:
@@ -10,7 +14,9 @@ def edit_similar(one: str, other: str, threshold: Fraction) -> bool:
     allowed = int((1 - threshold) * max(len(one), len(other)))
     if abs(len(one) - len(other)) > allowed:
         return False
-    return _aligned_cost(one, other) <= allowed or levenshtein(one, other) <= allowed
+    if _aligned_cost(one, other) <= allowed:
+        return True
+    return _share_enough_grams(one, other, allowed) and levenshtein(one, other) <= allowed
 
 
 def levenshtein(one: str, other: str) -> int:
@@ -31,6 +37,21 @@ def levenshtein(one: str, other: str) -> int:
     return len(other) + rises.bit_count() - falls.bit_count()
 
 
+def _share_enough_grams(one: str, other: str, edits: int) -> bool:
+    """False only if more `edits` are needed, as each spoils at most `_GRAM` runs of that length."""
+    needed = max(len(one), len(other)) + 1 - _GRAM * (edits + 1)
+    if needed <= 0:
+        return True
+    ours, theirs = _sorted_grams(one), _sorted_grams(other)
+    repeat = np.arange(len(ours)) - ours.searchsorted(ours)
+    partners = theirs.take(theirs.searchsorted(ours) + repeat, mode="clip")
+    return int(np.count_nonzero(partners == ours)) >= needed
+
+
+def _sorted_grams(line: str) -> np.ndarray:
+    return np.sort(np.correlate(np.frombuffer(line.encode("utf-32-le"), "<u4"), _GRAM_WEIGHTS))
+
+
 def _aligned_cost(one: str, other: str) -> int:
     """The edits of some alignment. It spares most similar lines the quadratic exact method."""
     one, other = _without_common_ends(one, other)

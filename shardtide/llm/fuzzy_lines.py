@@ -1,12 +1,8 @@
 """Removing lines that the corpus already has in the same or nearly the same words.
 
-Each distinct normalised line gets a SimHash of 256 bits in 8 blocks. Lines that agree in a block
-are candidates, which by the pigeonhole principle includes all that differ in fewer than 8 bits.
-Candidates are confirmed by edit similarity, and one occurrence of each connected group stays.
-
-A line has so few words that changing one flips a tenth of the bits of a plain SimHash, and hardly
-a block survives. Here each word votes in about half of the blocks, so a changed word leaves a
-quarter of them untouched. About nine in ten such pairs become candidates.
+Each distinct normalised line gets a signature of blocks (see `line_signatures`), and lines that
+agree in a block are candidates. Candidates are confirmed by edit similarity, and one occurrence of
+each connected group stays.
 """
 
 import hashlib
@@ -20,17 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shardtide.llm.batches import (
-    Batches,
-    Words,
-    as_bytes,
-    begins_run,
-    byte_lengths,
-    chunks,
-    map_batches,
-    run_starts,
-    scramble,
-)
+from shardtide.llm.batches import Batches, Words, as_bytes, byte_lengths, chunks, map_batches
 from shardtide.llm.documents import (
     KEY,
     join_results,
@@ -40,21 +26,18 @@ from shardtide.llm.documents import (
     whole_text,
 )
 from shardtide.llm.edit_distance import edit_similar
+from shardtide.llm.line_signatures import BLOCK_BYTES, BLOCKS, line_signatures, may_be_similar
 from shardtide.llm.linking import Likeness, similar_groups
 from shardtide.scratch import materialize
 
-BLOCKS, BLOCK_BITS = 8, 32
-# Unrelated lines differ in about half of their bits.
-MAX_DISTANCE = BLOCKS * BLOCK_BITS // 4
-# With fewer voters, a block would be equal in many unrelated lines. All words vote in it then.
-_MIN_VOTERS = 4
-_CHUNK_BYTES = 2**19
-_BALLOTS_AT_ONCE = 2**12
+_BLOCKS_PER_PASS = 8
+_CHUNK_BYTES = 2**17
 
 _FOLD_DIGITS = bytes.maketrans(string.digits.encode(), b"0" * len(string.digits))
 _PUNCTUATION = string.punctuation.encode()
 
-_LINES = "id long, fingerprint long, line int, n_bytes long, digest binary, signature binary"
+_LINES = "id long, fingerprint long, line int, digest binary"
+_SIGNED_LINES = f"{_LINES}, n_bytes long, signature binary"
 _OCCURRENCE = [*KEY, "line"]
 
 
@@ -105,27 +88,26 @@ def _repeats(texts: DataFrame, threshold: float) -> DataFrame:
         return map_batches(found, _pick_lines, "node long, content string")
 
     occurrence = F.struct(*_OCCURRENCE)
-    lines = materialize(map_batches(texts, _sketch, _LINES))
-    distinct = lines.groupBy("digest").agg(
+    signed = map_batches(texts, partial(_sketch, signed=True), _SIGNED_LINES)
+    distinct = signed.groupBy("digest").agg(
         F.min(F.struct(*_OCCURRENCE, "n_bytes", "signature")).alias("first"),
         F.count("*").alias("occurrences"),
     )
+    screen = partial(may_be_similar, threshold=Fraction(str(threshold)))
     confirm = partial(edit_similar, threshold=Fraction(str(threshold)))
     as_text = partial(bytes.decode, errors="replace")
-    likeness = Likeness(BLOCKS, BLOCK_BITS // 8, _within_distance, as_text, confirm)
+    likeness = Likeness(BLOCKS, BLOCK_BYTES, screen, as_text, confirm, _BLOCKS_PER_PASS)
     groups = similar_groups(distinct.select("digest", "occurrences", "first.*"), contents, likeness)
 
     repeated = groups.where(F.col("is_linked") | (F.col("occurrences") > 1))
     repeated = materialize(repeated.select("digest", "component", *_OCCURRENCE))
     firsts = materialize(repeated.groupBy("component").agg(F.min(occurrence).alias("first")))
     by_digest = materialize(repeated.join(firsts, "component").select("digest", "first"))
+    # Reading the texts again spares storing a signature for every occurrence.
+    lines = map_batches(texts, partial(_sketch, signed=False), _LINES)
     return lines.join(by_digest, "digest").where(occurrence != F.col("first"))
 
 
-def _within_distance(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(left.view(np.uint64) ^ right.view(np.uint64)).sum(1) <= MAX_DISTANCE
-
-
 def _folded_lines(texts: pa.Array) -> pa.ListArray:
     """The lines of each text, normalised but for their white space."""
     folded = [
@@ -135,7 +117,7 @@ def _folded_lines(texts: pa.Array) -> pa.ListArray:
     return pc.split_pattern(pa.array(folded, pa.binary()).view(pa.string()), "\n")
 
 
-def _sketch(batches: Batches) -> Batches:
+def _sketch(batches: Batches, signed: bool) -> Batches:
     for batch in chunks(batches, "text", _CHUNK_BYTES):
         lines = _folded_lines(batch["text"])
         words = Words(lines.flatten())
@@ -146,10 +128,10 @@ def _sketch(batches: Batches) -> Batches:
         sketches = {
             **{name: batch[name].take(owners) for name in KEY},
             "line": (filled - lines.offsets.to_numpy()[owners]).astype(np.int32),
-            "n_bytes": byte_lengths(normalised),
             "digest": pa.array(digests, pa.binary()),
-            "signature": simhashes(words).take(filled),
         }
+        if signed:
+            sketches.update(n_bytes=byte_lengths(normalised), signature=line_signatures(normalised))
         yield pa.record_batch(sketches)
 
 
@@ -160,39 +142,3 @@ def _pick_lines(batches: Batches) -> Batches:
         places = lines.offsets.to_numpy()[owners] + wanted.field("line").to_numpy()
         normalised = Words(lines.flatten().take(places)).joined()
         yield pa.record_batch({"node": wanted.field("node"), "content": normalised})
-
-
-def simhashes(lines: Words) -> pa.BinaryArray:
-    """Each line's SimHash: a bit is set if most of the distinct words that vote on it say so."""
-    features = np.sort(lines.owners << 32 | lines.codes)
-    owners, codes = np.divmod(features[begins_run(features)], 2**32)
-    draws = scramble(lines.vocabulary_hashes()[:, None] + np.arange(BLOCKS, dtype=np.uint64))
-    ballots, takes_part = draws.astype(np.uint32), (draws >> 63).astype(np.uint8)
-
-    size = len(lines.counts)
-    voters = _count_bits(np.packbits(takes_part, axis=1), codes, owners, size)
-    ayes = _count_bits(ballots * takes_part, codes, owners, size).reshape(size, BLOCKS, -1)
-    too_few = voters < _MIN_VOTERS
-    again = too_few.any(axis=1)[owners]
-    all_ayes = _count_bits(ballots, codes[again], owners[again], size).reshape(ayes.shape)
-    ayes[too_few] = all_ayes[too_few]
-    voters = np.where(too_few, np.bincount(owners, minlength=size)[:, None], voters)
-
-    packed = np.packbits(ayes > (voters // 2).astype(ayes.dtype)[:, :, None])
-    fixed = pa.binary(BLOCKS * BLOCK_BITS // 8)
-    return pa.Array.from_buffers(fixed, size, [None, pa.py_buffer(packed)]).cast(pa.binary())
-
-
-def _count_bits(table: np.ndarray, codes: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
-    """For each of `size` owners, how often each bit is set in its rows `codes` of `table`."""
-    table = table.view(np.uint8)
-    counts = np.zeros((size, 8 * table.shape[1]), np.int32)
-    for start in range(0, len(codes), _BALLOTS_AT_ONCE):
-        some = slice(start, start + _BALLOTS_AT_ONCE)
-        bits = np.unpackbits(table.take(codes[some], axis=0)).reshape(-1, counts.shape[1])
-        # Eight one-byte counters are added at a time, so no stretch may be longer than 255.
-        stretches = run_starts(owners[some], np.arange(len(bits)) // 255)
-        sums = np.add.reduceat(bits.view(np.uint64), stretches).view(np.uint8)
-        for owner, added in zip(owners[some][stretches].tolist(), sums):
-            counts[owner] += added
-    return counts

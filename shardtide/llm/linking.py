@@ -12,7 +12,7 @@ outside its largest group compared with all the rest, again tile by tile.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache, partial, reduce
 from itertools import count
 from typing import Any
 
@@ -46,11 +46,12 @@ class Likeness:
     """When two items are linked: a band is equal, `screen` passes and `confirm` holds.
 
     Attributes:
-        bands: The number of equal parts into which a signature is cut.
-        band_bytes: The size of each.
+        bands: The number of equal parts with which a signature begins.
+        band_bytes: The size of each. More parts of that size may follow, for `screen` alone.
         screen: Given two matrices with a signature's bytes in each row, which rows are close.
         prepare: Turns a content into what `confirm` takes.
         confirm: The exact test on two prepared contents.
+        bands_per_pass: How many bands are searched at once. Fewer take less disk at a time.
     """
 
     bands: int
@@ -58,6 +59,7 @@ class Likeness:
     screen: Callable[[np.ndarray, np.ndarray], np.ndarray]
     prepare: Callable[[bytes], Any]
     confirm: Callable[[Any, Any], bool]
+    bands_per_pass: int = MAX_BANDS
 
     def __post_init__(self) -> None:
         if not 1 <= self.bands <= MAX_BANDS or self.band_bytes < 1:
@@ -76,9 +78,14 @@ def similar_groups(items: DataFrame, contents: Contents, likeness: Likeness) ->
     """
     items = materialize(items.withColumn("node", F.monotonically_increasing_id()))
     capacity = int(items.sparkSession.conf.get(SLICE_SETTING, str(_ITEMS_PER_SLICE)))
-    members = _members_of_shared_buckets(items, likeness, capacity)
-    sliced = members.where(F.col("slices") > 1)
-    suspects = _suspects(_within_slices(members), items, likeness)
+    bands, step = range(likeness.bands), likeness.bands_per_pass
+    passes = [
+        _members_of_shared_buckets(items, likeness, bands[first : first + step], capacity)
+        for first in bands[::step]
+    ]
+    sliced = reduce(DataFrame.union, passes).where(F.col("slices") > 1)
+    screened = [_suspects(_within_slices(members), items, likeness) for members in passes]
+    suspects = reduce(DataFrame.union, screened)
 
     # Fetching contents takes a pass over all texts, so one fetch serves both comparisons.
     wanted = suspects.select("node").union(sliced.select("node")).distinct()
@@ -101,11 +108,13 @@ def _with_components(rows: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def _members_of_shared_buckets(items: DataFrame, likeness: Likeness, capacity: int) -> DataFrame:
+def _members_of_shared_buckets(
+    items: DataFrame, likeness: Likeness, bands: range, capacity: int
+) -> DataFrame:
     """`bucket`, `node` and `weight` where a bucket has several members, and its `slices`."""
     width = likeness.band_bytes
     weight = F.least(F.floor(F.col("n_bytes") / _BYTES_PER_ITEM) + 1, F.lit(capacity))
-    banded = items.withColumn("band", F.explode(F.lit(list(range(likeness.bands)))))
+    banded = items.withColumn("band", F.explode(F.lit(list(bands))))
     value = F.xxhash64(F.col("signature").substr(F.col("band") * width + 1, F.lit(width)))
     bucket = value.bitwiseAND(-MAX_BANDS) + F.col("band")
     placed = banded.select(bucket.alias("bucket"), "node", weight.cast("int").alias("weight"))

@@ -7,13 +7,12 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shardtide.llm.batches import Words, scramble
 from shardtide.llm.edit_distance import edit_similar, levenshtein
-from shardtide.llm.fuzzy_lines import MAX_DISTANCE, remove_similar_lines, simhashes
+from shardtide.llm.fuzzy_lines import remove_similar_lines
+from shardtide.llm.line_signatures import BLOCKS, line_signatures, may_be_similar
 from tests.llm.corpus import ODD, bag, changed, connect, documents, prose, rank, split
 
 
@@ -31,20 +30,22 @@ def normalised(line):
     return " ".join(split(re.sub("[0-9]", "0", plain)))
 
 
+def signatures_of(lines):
+    signatures = line_signatures(pa.array(lines)).to_pylist()
+    return np.array([np.frombuffer(signature, np.uint8) for signature in signatures])
+
+
 def blocks_of(lines):
-    signatures = simhashes(Words(pa.array(lines))).to_pylist()
-    return np.array([np.frombuffer(signature, np.uint32) for signature in signatures])
+    return signatures_of(lines).view(np.uint32)[:, :BLOCKS]
 
 
 def brute_force(rows):
     texts = sorted({row[:2] for row in rows}, key=lambda row: rank(row[0]))
     lines = sorted({normalised(line) for _, text in texts for line in (text or "").split("\n")})
-    blocks = dict(zip(lines, blocks_of(lines)))
 
     def linked(a, b):
-        is_candidate = (blocks[a] == blocks[b]).any()
-        is_close = is_candidate and np.bitwise_count(blocks[a] ^ blocks[b]).sum() <= MAX_DISTANCE
-        return is_close and 100 * plain_distance(a, b) <= 15 * max(len(a), len(b))
+        allowed = 15 * max(len(a), len(b)) // 100
+        return abs(len(a) - len(b)) <= allowed and levenshtein(a, b) <= allowed
 
     groups = connect(lines, [pair for pair in combinations(lines, 2) if linked(*pair)])
     seen, results = set(), {}
@@ -70,6 +71,22 @@ def test_one_occurrence_of_each_group_stays(spark):
     assert sum(removed for *_, removed in found.elements()) > 180
 
 
+def test_several_changed_words_and_short_lines_give_what_comparing_all_pairs_gives(spark):
+    # The lines and the damage done to them are made up for the test.
+    chance, rows = random.Random(0), []
+    for n in range(60):
+        long, short = prose(n, 20 + n), prose(f"short {n}", 2 + n % 5)
+        words = long.split()
+        for place in chance.sample(range(len(words)), len(words) // 7):
+            words[place] = chance.choice(["", "zygj", f"{words[place]} pwac"])
+        cut = chance.randrange(len(short))
+        mistyped = short[:cut] + chance.choice(["", "x", f"x{short[cut]}"]) + short[cut + 1 :]
+        rows += [(n, f"{long}\n{short}"), (100 + n, f"{' '.join(words)}\n{mistyped}")]
+    found = bag(remove_similar_lines(documents(spark, rows)), "doc_id", "text", "n_removed")
+    assert found == Counter(brute_force(rows))
+    assert sum(removed for *_, removed in found.elements()) > 110
+
+
 def test_variants_go_but_reordered_words_and_blank_lines_stay(spark):
     line = prose(1, 40)
     reordered = " ".join(reversed(line.split()))
@@ -86,21 +103,26 @@ def test_an_empty_table(spark):
     assert remove_similar_lines(documents(spark, [])).isEmpty()
 
 
-def test_a_simhash_is_the_majority_of_its_words():
-    lines = [prose(size, size) for size in (1, 3, 9, 300, 6000)]
-    for line, blocks in zip(lines, blocks_of(lines)):
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, set(line.encode().split())), np.uint64)
-        for number, block in enumerate(blocks):
-            draws = scramble(hashes + number)
-            voters = draws[draws >> 63 == 1] if (draws >> 63).sum() >= 4 else draws
-            ayes = [int((voters >> bit & 1).sum()) for bit in range(32)]
-            assert block == sum((2 * count > len(voters)) << bit for bit, count in enumerate(ayes))
+def test_a_signature_depends_on_its_own_line_only():
+    lines = ["a", "", "naïve 漢字 😀", *(prose(size, size) for size in (1, 3, 9, 300, 6000))]
+    for line, signature in zip(lines, signatures_of(lines)):
+        assert (signatures_of([line]) == signature).all()
+    assert len(line_signatures(pa.array([], pa.string()))) == 0
+
+
+@settings(deadline=None)
+@given(st.text("abé ", max_size=40), st.text("abé ", max_size=40), st.integers(1, 300))
+def test_the_screen_passes_pairs_that_lie_just_at_the_threshold(one, other, filler):
+    a, b = one + "a" * filler, other + "a" * filler
+    threshold = 1 - Fraction(plain_distance(one, other), max(len(a), len(b)))
+    assert may_be_similar(signatures_of([a]), signatures_of([b]), threshold).all()
+    assert edit_similar(a, b, threshold)
 
 
-def test_most_lines_with_one_changed_word_share_a_block_and_unrelated_ones_do_not():
+def test_lines_with_one_changed_word_share_a_block_and_unrelated_ones_do_not():
     lines = [prose(n, 12 + n % 50) for n in range(1000)]
     before, after = blocks_of(lines), blocks_of([changed(line, 7) for line in lines])
-    assert (before == after).any(axis=1).mean() > 0.87
+    assert (before == after).any(axis=1).all()
     assert not (before[1:] == before[:-1]).any()
 
 
