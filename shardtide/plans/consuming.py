@@ -24,9 +24,9 @@ from shardtide.plans.common import Inputs, growing_buffer, work_folder
 from shardtide.schemas import CONSUMER_SHARD, RECORD, SHARD, TRIM_HORIZON
 from shardtide.scratch import materialize
 from shardtide.sources.journal import BATCH
-from shardtide.sources.recorded import RecordedService
 from shardtide.sources.service import Service
 from shardtide.sources.state import CheckpointStore
+from shardtide.sources.table_service import TableService
 from shardtide.streaming.backlog import SOURCE_FILE, Source
 from shardtide.streaming.consumer import Consumer
 from shardtide.streaming.event_totals import EventTotals
@@ -250,12 +250,12 @@ def consume_live_service(
 ) -> DataFrame:
     """Feed every valid subscription straight from a service until it has caught up.
 
-    The default service plays back `shard_listing` and `fetch_pages`. Reports per polled shard the
+    The default service reads `shard_listing` and `fetch_pages`. Reports per polled shard the
     records settled, the checkpoint, and how fetching went.
     """
     inputs = Inputs(spark, data_dir)
     subscribers = _subscribers(spark, inputs, work_dir, processor)
-    service = service or RecordedService(inputs["fetch_pages"], inputs["shard_listing"])
+    service = service or TableService(inputs["fetch_pages"], inputs["shard_listing"])
     live = LiveSubscribers(subscribers, service)
     live.shard_lists.start_from(inputs.or_empty("pinned_shards"))
     live.run(drain=True)

@@ -14,10 +14,11 @@ from shardtide.sources import exports
 from shardtide.sources.landed_log import FetchStatusTable, LandedLog
 from shardtide.sources.recorded import RecordedService
 from shardtide.sources.service import Service, poll_to_end
+from shardtide.sources.table_service import TableService
 
 
 def _recording(inputs: Inputs) -> Service:
-    return RecordedService(inputs["fetch_pages"], inputs["shard_listing"])
+    return TableService(inputs["fetch_pages"], inputs["shard_listing"])
 
 
 def list_service_shards(
@@ -25,7 +26,7 @@ def list_service_shards(
 ) -> DataFrame:
     """Page through the shard list of every declared stream, and build the catalog from it.
 
-    The default service plays back `shard_listing`.
+    The default service reads `shard_listing`.
     """
     inputs = Inputs(spark, data_dir)
     return shard_catalog((service or _recording(inputs)).list_shards(inputs["log_streams"]))
@@ -36,7 +37,7 @@ def land_from_service(
 ) -> DataFrame:
     """Make one landing run: list the shards, fetch the open ones and extend `landed_log`.
 
-    Lists the records that have come from the service, by default a playback of `fetch_pages`.
+    Lists the records that have come from the service, by default the replies in `fetch_pages`.
     """
     inputs = Inputs(spark, data_dir)
     log = LandedLog(spark, f"{work_folder(spark, work_dir)}/landed_log")

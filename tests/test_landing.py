@@ -142,6 +142,22 @@ def test_a_long_recording_is_played_in_parts_without_changing_its_order(spark):
     assert service.poll(resumed).isEmpty()
 
 
+def test_the_default_service_joins_its_tables_and_resumes_after_any_reply(spark):
+    expired = "iterator_expired"
+    pages = [page(1, entry("1"), error=expired), page(2, entry("2")), page(3, error=expired)]
+    listing = frame(spark, "shard_listing", [("s", "shard-1"), ("other", "shard-1")] * 2)
+    tables = {"fetch_pages": frame(spark, "fetch_pages", pages * 2), "shard_listing": listing}
+    service = transfer._recording(tables)
+    listed = service.list_shards(frame(spark, "log_streams", [("s",)]))
+    assert values(listed, "stream_name") == ["s"]
+
+    replies = service.poll(frame(spark, POSITIONS, [(None, "s", "shard-1", "LATEST")]))
+    assert rows(replies, "page_id", "possible_gap") == [(1, True), (2, False), (3, False)]
+    _, iterator = rows(replies, "page_id", "next_iterator")[1]
+    resumed = frame(spark, POSITIONS, [(None, "s", "shard-1", "TRIM_HORIZON", None, iterator)])
+    assert values(service.poll(resumed), "page_id") == [3]
+
+
 def test_buckets_hold_whole_shards_with_payloads(spark, folder):
     shards = ["shardId-10", "shardId-2", "shardId-4", "shardId-11"]
     log = frame(spark, "log_records", [record(1, shard=shard) for shard in [*shards, "expired"]])
