@@ -33,6 +33,11 @@ def as_bytes(values: pa.Array) -> list[bytes]:
     return values.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
+def byte_matrix(values: pa.Array) -> np.ndarray:
+    """One or more binary values of equal size, each as a row of bytes."""
+    return np.frombuffer(b"".join(as_bytes(values)), np.uint8).reshape(len(values), -1)
+
+
 def chunks(batches: Batches, column: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold one row and at most `size` more bytes of `column`."""
     for batch in batches:

@@ -1,12 +1,23 @@
 """Whether two lines are within a share of edits of each other."""
 
+from collections import defaultdict
+from collections.abc import Sequence
 from fractions import Fraction
+from itertools import compress
 
 import numpy as np
 
 _ANCHOR = 12
 _GRAM = 5
 _GRAM_WEIGHTS = 1021 ** np.arange(_GRAM, dtype=np.int64)
+_WORD = 64
+# Fewer pairs than this are measured faster one by one.
+_LEAST_PAIRS = 16
+# From this length on, it pays to try the bounds on the distance first.
+_LONG = 1024
+# The characters of the pairs that are measured together, and the words in their table of places.
+_CHARACTERS_AT_ONCE = 2**19
+_TABLE_WORDS = 2**22
 
 
 def edit_similar(one: str, other: str, threshold: Fraction) -> bool:
@@ -14,11 +25,124 @@ def edit_similar(one: str, other: str, threshold: Fraction) -> bool:
     allowed = int((1 - threshold) * max(len(one), len(other)))
     if abs(len(one) - len(other)) > allowed:
         return False
+    return _pair_within(one, other, allowed)
+
+
+def _pair_within(one: str, other: str, allowed: int) -> bool:
     if _aligned_cost(one, other) <= allowed:
         return True
     return _share_enough_grams(one, other, allowed) and levenshtein(one, other) <= allowed
 
 
+def edit_similar_pairs(pairs: Sequence[tuple[str, str]], threshold: Fraction) -> np.ndarray:
+    """`edit_similar` for each pair. Pairs of about the same length are measured together."""
+    edits, per_characters = (1 - threshold).as_integer_ratio()
+    is_similar = np.zeros(len(pairs), bool)
+    undecided = []
+    for number, (long, short) in enumerate(pairs):
+        if len(long) < len(short):
+            long, short = short, long
+        allowed = len(long) * edits // per_characters
+        if len(long) - len(short) > allowed:
+            continue
+        if long[:_ANCHOR] == short[:_ANCHOR] or long[-_ANCHOR:] == short[-_ANCHOR:]:
+            long, short = _without_common_ends(long, short)
+        if (len(long) if len(long) < _LONG else _aligned_cost(long, short)) <= allowed:
+            is_similar[number] = True
+        elif len(long) < _LONG or _share_enough_grams(long, short, allowed):
+            undecided.append((number, long, short, allowed))
+
+    # Cutting as many characters off both lines never adds to their distance, and unrelated lines
+    # use up their edits early.
+    beginnings = [
+        (number, long[:-cut], short[:-cut], allowed)
+        for number, long, short, allowed in undecided
+        if (cut := len(short) - 2 * allowed - 1) > allowed
+    ]
+    too_far = {pair[0] for pair in beginnings}.difference(_numbers_within(beginnings))
+    is_similar[_numbers_within([pair for pair in undecided if pair[0] not in too_far])] = True
+    return is_similar
+
+
+def _numbers_within(pairs: list[tuple[int, str, str, int]]) -> list[int]:
+    """Given numbered pairs, the longer line first, those that keep to their allowed edits."""
+    by_length, found = defaultdict(list), []
+    for pair in sorted(pairs, key=lambda pair: len(pair[1])):
+        by_length[len(pair[1]).bit_length()].append(pair)
+    for bits, alike in by_length.items():
+        step = max(_CHARACTERS_AT_ONCE >> bits, 1)
+        for first in range(0, len(alike), step):
+            numbers, longs, shorts, allowed = zip(*alike[first : first + step])
+            found += compress(numbers, _within(longs, shorts, np.array(allowed)))
+    return found
+
+
+def _within(longs: Sequence[str], shorts: Sequence[str], allowed: np.ndarray) -> np.ndarray:
+    """Whether each pair is at most `allowed` edits apart, given that its lengths are."""
+    if len(longs) < _LEAST_PAIRS:
+        pairs = zip(longs, shorts, allowed.tolist())
+        return np.array([_pair_within(*pair) for pair in pairs], bool)
+    growth = np.array([len(long) - len(short) for long, short in zip(longs, shorts)])
+    # Both lines of a pair are padded by the same characters, which leaves their distance as it is.
+    width = max(map(len, shorts))
+    words = -(-(width + int(growth.max())) // _WORD)
+    rows, columns = _padded(longs, words * _WORD), _padded(shorts, width)
+    is_used = np.zeros(max(rows.max(), columns.max()) + 1, bool)
+    is_used[columns] = True
+    codes, alphabet = np.cumsum(is_used) * is_used, np.count_nonzero(is_used) + 1
+    if words * len(longs) * alphabet > _TABLE_WORDS:
+        halves = slice(len(longs) // 2), slice(len(longs) // 2, None)
+        return np.concatenate([_within(longs[h], shorts[h], allowed[h]) for h in halves])
+    reach = int((allowed + growth).max()) // 2 + 1, int((allowed - growth).max()) // 2 + 1
+    rises, falls = _last_column(codes.take(rows.T), codes.take(columns.T), alphabet, *reach)
+    used_bits = (width + growth - _WORD * np.arange(words)[:, None]).clip(0, _WORD)
+    masks = np.array([2**bits - 1 for bits in range(_WORD + 1)], np.uint64)[used_bits]
+    changes = np.bitwise_count(rises & masks).astype(np.int64) - np.bitwise_count(falls & masks)
+    return width + changes.sum(axis=0) <= allowed
+
+
+def _padded(lines: Sequence[str], width: int) -> np.ndarray:
+    return np.array(lines, f"<U{width}").view("<u4").reshape(len(lines), width)
+
+
+def _last_column(
+    rows: np.ndarray, columns: np.ndarray, alphabet: int, below: int, above: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The final `rises` and `falls` of `levenshtein`, per word of 64 rows and pair.
+
+    Each word runs one column behind the one before it, whose carry it takes, so that all advance in
+    one step. Only a band `below` and `above` the diagonal is computed, which overstates no distance
+    but those whose alignments all leave the band.
+    """
+    words, pairs = len(rows) // _WORD, rows.shape[1]
+    tables = np.arange(words * pairs).reshape(words, pairs) * alphabet
+    places = np.zeros(words * pairs * alphabet, np.uint64)
+    for bit in range(_WORD):
+        places[tables + rows[bit::_WORD]] |= np.uint64(1 << bit)
+
+    word, steps = np.arange(words), np.arange(len(columns) + words - 1)
+    starts = np.maximum(word * _WORD - below, 0) + word
+    ends = np.minimum((word + 1) * _WORD + above, len(columns)) + word
+    spans = zip(*(edge.searchsorted(steps, "right").tolist() for edge in (ends, starts)))
+    rises, falls = np.full(tables.shape, 2**_WORD - 1, np.uint64), np.zeros(tables.shape, np.uint64)
+    gained, lost = np.ones((words + 1, pairs), np.uint64), np.zeros((words + 1, pairs), np.uint64)
+    one, top = np.uint64(1), np.uint64(_WORD - 1)
+    for step, (first, past) in enumerate(spans):
+        active = slice(first, past)
+        rise, fall = rises[active], falls[active]
+        equal = places.take(tables[active] + columns[step - past + 1 : step - first + 1][::-1])
+        equal |= lost[active]
+        level = ((equal & rise) + rise) ^ rise | equal | fall
+        gain, loss = fall | ~(level | rise), level & rise
+        gains, losses = gain << one | gained[active], loss << one | lost[active]
+        np.right_shift(gain, top, out=gained[first + 1 : past + 1])
+        np.right_shift(loss, top, out=lost[first + 1 : past + 1])
+        gained[first], lost[first] = 1, 0
+        np.bitwise_or(losses, ~(level | gains), out=rise)
+        np.bitwise_and(level, gains, out=fall)
+    return rises, falls
+
+
 def levenshtein(one: str, other: str) -> int:
     """The edit distance, by the bit-parallel method of Myers (1999)."""
     one, other = _without_common_ends(one, other)

@@ -16,24 +16,28 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shardtide.llm.batches import Batches, Words, as_bytes, byte_lengths, chunks, map_batches
+from shardtide.llm.batches import Batches, as_bytes, chunks, map_batches
 from shardtide.llm.documents import (
     KEY,
+    WHITE_SPACE,
     join_results,
     key_columns,
     keyed_rows,
     unpack_rows,
     whole_text,
 )
-from shardtide.llm.edit_distance import edit_similar
+from shardtide.llm.edit_distance import edit_similar, edit_similar_pairs
 from shardtide.llm.line_signatures import BLOCK_BYTES, BLOCKS, line_signatures, may_be_similar
 from shardtide.llm.linking import Likeness, similar_groups
 from shardtide.scratch import materialize
 
-_BLOCKS_PER_PASS = 8
+_BLOCKS_PER_PASS = 16
 _CHUNK_BYTES = 2**17
 
-_FOLD_DIGITS = bytes.maketrans(string.digits.encode(), b"0" * len(string.digits))
+_BLANKS = WHITE_SPACE.replace("\n", "")
+_FOLD = bytes.maketrans(
+    (string.digits + _BLANKS).encode(), b"0" * len(string.digits) + b" " * len(_BLANKS)
+)
 _PUNCTUATION = string.punctuation.encode()
 
 _LINES = "id long, fingerprint long, line int, digest binary"
@@ -93,10 +97,14 @@ def _repeats(texts: DataFrame, threshold: float) -> DataFrame:
         F.min(F.struct(*_OCCURRENCE, "n_bytes", "signature")).alias("first"),
         F.count("*").alias("occurrences"),
     )
-    screen = partial(may_be_similar, threshold=Fraction(str(threshold)))
-    confirm = partial(edit_similar, threshold=Fraction(str(threshold)))
+    screen, confirm, confirm_many = (
+        partial(test, threshold=Fraction(str(threshold)))
+        for test in (may_be_similar, edit_similar, edit_similar_pairs)
+    )
     as_text = partial(bytes.decode, errors="replace")
-    likeness = Likeness(BLOCKS, BLOCK_BYTES, screen, as_text, confirm, _BLOCKS_PER_PASS)
+    likeness = Likeness(
+        BLOCKS, BLOCK_BYTES, screen, as_text, confirm, _BLOCKS_PER_PASS, confirm_many
+    )
     groups = similar_groups(distinct.select("digest", "occurrences", "first.*"), contents, likeness)
 
     repeated = groups.where(F.col("is_linked") | (F.col("occurrences") > 1))
@@ -108,37 +116,51 @@ def _repeats(texts: DataFrame, threshold: float) -> DataFrame:
     return lines.join(by_digest, "digest").where(occurrence != F.col("first"))
 
 
-def _folded_lines(texts: pa.Array) -> pa.ListArray:
-    """The lines of each text, normalised but for their white space."""
-    folded = [
-        text.decode(errors="replace").lower().encode().translate(_FOLD_DIGITS, _PUNCTUATION)
-        for text in as_bytes(texts)
-    ]
-    return pc.split_pattern(pa.array(folded, pa.binary()).view(pa.string()), "\n")
+def _normalised_lines(texts: list[bytes]) -> list[bytes]:
+    """The lines of all texts, in one sequence."""
+    lowered = (
+        text.lower() if text.isascii() else text.decode(errors="replace").lower().encode()
+        for text in texts
+    )
+    folded = b"\n".join([b"", *lowered, b""]).translate(_FOLD, _PUNCTUATION)
+    codes, space, line_feed = np.frombuffer(folded, np.uint8), ord(" "), ord("\n")
+    follows_gap = (codes[:-1] == space) | (codes[:-1] == line_feed)
+    codes = codes[1:][~((codes[1:] == space) & follows_gap)]
+    codes = codes[:-1][~((codes[:-1] == space) & (codes[1:] == line_feed))]
+    return codes.tobytes().split(b"\n")
 
 
 def _sketch(batches: Batches, signed: bool) -> Batches:
-    for batch in chunks(batches, "text", _CHUNK_BYTES):
-        lines = _folded_lines(batch["text"])
-        words = Words(lines.flatten())
-        filled = np.flatnonzero(words.counts)
-        owners = pc.list_parent_indices(lines).to_numpy()[filled]
-        normalised = words.joined().take(filled)
-        digests = [hashlib.sha256(line).digest()[:16] for line in as_bytes(normalised)]
+    for batch in chunks(batches, "text"):
+        texts = as_bytes(batch["text"])
+        lines = _normalised_lines(texts)
+        counts = np.array([text.count(b"\n") + 1 for text in texts])
+        sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+        filled = np.flatnonzero(sizes)
+        owners = np.repeat(np.arange(len(texts)), counts)[filled]
+        lines = list(filter(None, lines))
         sketches = {
             **{name: batch[name].take(owners) for name in KEY},
-            "line": (filled - lines.offsets.to_numpy()[owners]).astype(np.int32),
-            "digest": pa.array(digests, pa.binary()),
+            "line": (filled - (np.cumsum(counts) - counts)[owners]).astype(np.int32),
+            "digest": pa.array([hashlib.sha256(line).digest()[:16] for line in lines], pa.binary()),
         }
         if signed:
-            sketches.update(n_bytes=byte_lengths(normalised), signature=line_signatures(normalised))
+            sketches.update(n_bytes=sizes[filled], signature=_signatures(lines))
         yield pa.record_batch(sketches)
 
 
+def _signatures(lines: list[bytes]) -> pa.Array:
+    whole = pa.record_batch({"line": pa.array(lines, pa.binary())})
+    parts = [line_signatures(part["line"]) for part in chunks([whole], "line", _CHUNK_BYTES)]
+    return pa.chunked_array(parts, pa.binary()).combine_chunks()
+
+
 def _pick_lines(batches: Batches) -> Batches:
     for batch in chunks(batches, "text"):
-        lines, wanted = _folded_lines(batch["text"]), batch["wanted"].flatten()
+        lines = pc.split_pattern(batch["text"].cast(pa.large_binary()), "\n")
+        wanted = batch["wanted"].flatten()
         owners = pc.list_parent_indices(batch["wanted"]).to_numpy()
         places = lines.offsets.to_numpy()[owners] + wanted.field("line").to_numpy()
-        normalised = Words(lines.flatten().take(places)).joined()
-        yield pa.record_batch({"node": wanted.field("node"), "content": normalised})
+        normalised = _normalised_lines(as_bytes(lines.flatten().take(places)))
+        content = pa.array(normalised, pa.binary()).view(pa.string())
+        yield pa.record_batch({"node": wanted.field("node"), "content": content})

@@ -10,6 +10,7 @@ The lengths and counts, in contrast, rule out only pairs that cannot be similar.
 """
 
 from fractions import Fraction
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ _LAYOUT = np.dtype([("blocks", "<u4", BLOCKS), ("length", "<i4"), ("counts", "u1
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_MULTIPLIER), -1, 2**64))
 _UNSET = np.uint64(2**64 - 1)
+# So many characters are hashed at a time, which keeps the arrays in the processor's cache.
+_STRIDE = 2**13
 
 
 def line_signatures(lines: pa.Array) -> pa.BinaryArray:
@@ -32,21 +35,17 @@ def line_signatures(lines: pa.Array) -> pa.BinaryArray:
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     # A line is read as a ring that a space closes, so that no stretch is cut short by its end.
     rings = "".join(f"{text} {text[:_WIDEST]:{_WIDEST}}" for text in texts)
-    characters = np.frombuffer(rings.encode("utf-32-le"), "<u4").astype(np.uint64)
-    owners = np.repeat(np.arange(len(texts)), lengths + 1)
-    places = np.arange(len(owners)) + owners * _WIDEST
-
-    origins, widths = places[np.cumsum(lengths + 1) - lengths - 1, None], _widths(lengths)
-    anchors = _anchors(characters, places, owners, len(texts)) - origins
-    starts = _kept_apart(anchors, widths, lengths[:, None] + 1) + origins
+    characters = np.frombuffer(rings.encode("utf-32-le"), "<u4")
+    spaced = lengths + 1 + _WIDEST
+    origins, widths = (np.cumsum(spaced) - spaced)[:, None], _widths(lengths)
+    least, counts = _least_hashes_and_counts(characters, lengths)
+    starts = _kept_apart(_anchors(least) - origins, widths, lengths[:, None] + 1) + origins
     stretches = _stretch_hashes(characters, starts, np.tile(widths, 2))
-    counters = owners * _COUNTERS + (characters[places] & (_COUNTERS - 1)).view(np.int64)
-    counts = np.bincount(counters, minlength=len(texts) * _COUNTERS)
 
     signatures = np.empty(len(texts), _LAYOUT)
     signatures["blocks"] = scramble(scramble(stretches[:, :BLOCKS]) + stretches[:, BLOCKS:]) >> 32
     signatures["length"] = lengths
-    signatures["counts"] = counts.clip(max=255).reshape(-1, _COUNTERS)
+    signatures["counts"] = counts.clip(max=255)
     buffers = [None, pa.py_buffer(signatures.tobytes())]
     return pa.Array.from_buffers(pa.binary(_LAYOUT.itemsize), len(texts), buffers).cast(pa.binary())
 
@@ -62,22 +61,36 @@ def may_be_similar(left: np.ndarray, right: np.ndarray, threshold: Fraction) ->
     return least_edits <= float(1 - threshold) * longer + 0.5
 
 
-def _anchors(
-    characters: np.ndarray, places: np.ndarray, owners: np.ndarray, size: int
-) -> np.ndarray:
-    """For each of `size` lines, where the first stretches of its blocks begin, then the second."""
-    hashes = scramble((characters[:-2] << 42 | characters[1:-1] << 21 | characters[2:])[places])
-    ranges = ((hashes & 0xFFFF) * _ANCHORS >> 16).view(np.int64)
-    least = np.full((size, _ANCHORS), _UNSET)
-    ranked = hashes >> 32 << 32 | places.view(np.uint64)
-    np.minimum.at(least.reshape(-1), owners * _ANCHORS + ranges, ranked)
-
+def _least_hashes_and_counts(
+    characters: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per line, each range's least hash with its place in the low bits, and the counters."""
+    size = len(lengths)
+    # What follows the end of a ring is booked to a spare line.
+    lines = np.column_stack([np.arange(size), np.full(size, size)]).astype(np.int32)
+    owners = np.repeat(lines, np.column_stack([lengths + 1, np.full(size, _WIDEST)]).ravel())
+    least = np.full((size + 1) * _ANCHORS, _UNSET)
+    counts = np.zeros((size + 1) * _COUNTERS, np.int64)
+    for start in range(0, len(characters) - 2, _STRIDE):
+        some = characters[start : start + _STRIDE + 2].astype(np.uint64)
+        hashes = scramble(some[:-2] << 42 | some[1:-1] << 21 | some[2:])
+        owner = owners[start : start + len(hashes)].astype(np.int64)
+        ranges = ((hashes & 0xFFFF) // (2**16 // _ANCHORS)).view(np.int64)
+        ranked = hashes & (2**64 - 2**32) | np.arange(start, start + len(hashes), dtype=np.uint64)
+        np.minimum.at(least, owner * _ANCHORS + ranges, ranked)
+        np.add.at(counts, owner * _COUNTERS + (some[:-2] & (_COUNTERS - 1)).view(np.int64), 1)
+    return least.reshape(-1, _ANCHORS)[:size], counts.reshape(-1, _COUNTERS)[:size]
+
+
+def _anchors(least: np.ndarray) -> np.ndarray:
+    """For each line, where the first stretches of its blocks begin, then the second."""
     # A range without a hash borrows from the next one that has any.
     filled = np.where(np.tile(least != _UNSET, 2), np.arange(2 * _ANCHORS, dtype=np.int16), 2**14)
     lenders = np.minimum.accumulate(filled[:, ::-1], axis=1)[:, ::-1]
     # Ranges are paired at random, since neighbours often hold the same anchor.
     shuffled = np.argsort(scramble(np.arange(_ANCHORS, dtype=np.uint64)))
-    chosen = np.take_along_axis(least, lenders[:, shuffled] % _ANCHORS, axis=1)
+    rows = np.arange(len(least))[:, None] * _ANCHORS
+    chosen = least.take(rows + (lenders.take(shuffled, axis=1) & (_ANCHORS - 1)))
     return (chosen & 0xFFFFFFFF).astype(np.int64)
 
 
@@ -98,7 +111,18 @@ def _kept_apart(anchors: np.ndarray, widths: np.ndarray, ring_sizes: np.ndarray)
 
 def _stretch_hashes(characters: np.ndarray, starts: np.ndarray, widths: np.ndarray) -> np.ndarray:
     """A polynomial hash of each stretch, which does not depend on where it stands."""
-    terms = characters * np.cumprod(np.broadcast_to(_MULTIPLIER, len(characters)))
-    before = np.cumsum(terms) - terms
-    to_front = np.cumprod(np.broadcast_to(_INVERSE, len(characters)))
-    return (before[starts + widths] - before[starts]) * to_front[starts]
+    before = np.zeros(len(characters) + 1, np.uint64)
+    np.multiply(characters, _powers(_MULTIPLIER, len(characters)), out=before[1:])
+    np.cumsum(before, out=before)
+    to_front = _powers(_INVERSE, len(characters))
+    return (before.take(starts + widths) - before.take(starts)) * to_front.take(starts)
+
+
+def _powers(base: np.uint64, size: int) -> np.ndarray:
+    known = _first_powers(base)
+    return known[:size] if size <= len(known) else np.cumprod(np.broadcast_to(base, size))
+
+
+@cache
+def _first_powers(base: np.uint64) -> np.ndarray:
+    return np.cumprod(np.broadcast_to(base, 2**18))

@@ -10,9 +10,11 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shardtide.llm.edit_distance import edit_similar, levenshtein
+from shardtide.llm import edit_distance, linking
+from shardtide.llm.edit_distance import edit_similar, edit_similar_pairs, levenshtein
 from shardtide.llm.fuzzy_lines import remove_similar_lines
 from shardtide.llm.line_signatures import BLOCKS, line_signatures, may_be_similar
+from shardtide.llm.packed_buckets import LEAST_PIECE, shared_buckets
 from tests.llm.corpus import ODD, bag, changed, connect, documents, prose, rank, split
 
 
@@ -135,3 +137,54 @@ def test_edit_similarity_equals_the_textbook_one(one, other, percent):
         assert levenshtein(a, b) == distance
         is_similar = 100 * distance <= (100 - percent) * max(len(a), len(b))
         assert edit_similar(a, b, Fraction(percent, 100)) == is_similar
+
+
+def damaged_pairs(lengths, alphabet):
+    # The lines and the damage done to them are made up for the test.
+    chance = random.Random(0)
+    for number, length in enumerate(lengths):
+        line = chance.choices(alphabet, k=length)
+        shift = length * chance.randrange(6, 10) // 100 if number % 4 == 0 else 0
+        other = line[shift:] + ["z"] * shift
+        for _ in range(0 if shift else chance.randrange(length // 12 + 2)):
+            place = chance.randrange(len(other) + 1)
+            other[place : place + chance.randrange(6)] = "x" * chance.randrange(6)
+        yield ("".join(line), "".join(other))[:: chance.choice([1, -1])]
+
+
+def test_pairs_measured_together_get_the_exact_verdict():
+    lengths = [*range(200), *range(200, 1500, 7), *[63, 64, 65, 128] * 20]
+    for alphabet in ["ab \0é😀", [chr(0x4E00 + n) for n in range(20_000)]]:
+        pairs = list(damaged_pairs(lengths, alphabet))
+        expected = [100 * levenshtein(a, b) <= 15 * max(len(a), len(b)) for a, b in pairs]
+        assert edit_similar_pairs(pairs, Fraction(85, 100)).tolist() == expected
+        assert 100 < sum(expected) < len(pairs) - 100
+
+
+def test_many_pairs_are_not_measured_one_by_one(monkeypatch):
+    singly = []
+    monkeypatch.setattr(edit_distance, "_pair_within", lambda *pair: singly.append(pair))
+    edit_similar_pairs(list(damaged_pairs([400] * 2000, "abc ")), Fraction(85, 100))
+    assert len(singly) < 100
+
+
+def test_only_shared_buckets_become_rows_and_a_crowded_one_comes_in_pieces(spark):
+    values = [(node // 2 if node < 10 else node, 7 if node % 2 else -node) for node in range(2000)]
+    rows = [(node, 1, np.array(both, "<i4").tobytes()) for node, both in enumerate(values)]
+    items = spark.createDataFrame(rows, "node long, weight int, signature binary").repartition(4)
+    found = shared_buckets(items, 2).collect()
+    pairs, pieces = ([row.nodes for row in found if row.band == band] for band in (0, 1))
+    assert sorted(pairs) == [[node, node + 1] for node in range(0, 10, 2)]
+    assert sorted(node for piece in pieces for node in piece) == list(range(1, 2000, 2))
+    assert all(LEAST_PIECE <= len(piece) < 500 for piece in pieces)
+
+
+def test_a_mass_of_variants_in_sliced_buckets_gives_what_comparing_all_pairs_gives(spark):
+    shared = prose("shared", 20)
+    stems = [f"{shared} {prose(stem, 12)}" for stem in range(2)]
+    rows = [(n, f"{stems[n % 2]} {prose(f'own {n}', 2)}") for n in range(200)]
+    session = spark.newSession()
+    session.conf.set(linking.SLICE_SETTING, 16)
+    found = bag(remove_similar_lines(documents(session, rows)), "doc_id", "text", "n_removed")
+    assert found == Counter(brute_force(rows))
+    assert sum(removed for *_, removed in found.elements()) == 198
