@@ -11,6 +11,7 @@ SHARDS, RECORDS, TASK_ROWS = 40, 10, 40
 # The steps of each job that sort or group at least one row for every record.
 LARGE_STEPS = {
     "retry_limit_sweep": 1,
+    "peak_pending": 2,
 }
 
 
