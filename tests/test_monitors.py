@@ -10,10 +10,10 @@ from shardtide.plans import monitoring
 from shardtide.plans.catalog import defining_sql
 from shardtide.schemas import SHARD
 from shardtide.sources.journal import UpsertTable
-from shardtide.sources.tables import Tables
+from shardtide.sources.tables import Tables, stream_table
 from shardtide.streaming import monitors
 from shardtide.streaming.frontier_tracker import FrontierTracker
-from shardtide.streaming.queries import DRAIN, STATE_STORES_SETTING
+from shardtide.streaming.queries import DRAIN, STATE_STORES_SETTING, batch_in_tasks, for_each_batch
 from shardtide.streaming.timeouts import TimeoutWatch
 from tests.helpers import (
     NOON,
@@ -117,3 +117,16 @@ def test_a_lateness_bound_ignores_older_rows(spark, folder):
     counted = [NOON + timedelta(minutes=n) for n in (0, 59, 60, 61)]
     assert values(table.current(), "minute_start") == counted
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_batch_gets_more_shuffle_partitions_and_the_session_keeps_its_own(spark, folder):
+    log = land(folder, "deliveries", trace("e1 a1"))
+    name, seen = "spark.sql.shuffle.partitions", []
+
+    def handle(batch, _):
+        with batch_in_tasks(batch, 50):
+            seen.append((batch.sparkSession.conf.get(name), spark.conf.get(name)))
+
+    rows_of_log = stream_table(spark, "deliveries", log)
+    for_each_batch(rows_of_log, handle, f"{folder}/state", DRAIN).awaitTermination()
+    assert seen == [("50", "3")]

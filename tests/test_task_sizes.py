@@ -12,6 +12,7 @@ SHARDS, RECORDS, TASK_ROWS = 40, 10, 40
 LARGE_STEPS = {
     "retry_limit_sweep": 1,
     "peak_pending": 2,
+    "stream_track_frontier": 1,
 }
 
 
