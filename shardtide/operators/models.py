@@ -15,6 +15,7 @@ from shardtide.functions.payloads import payload_bytes, payload_text
 from shardtide.functions.times import elapsed_ms
 from shardtide.operators.deliveries import SLICE, across_epochs, first_answers
 from shardtide.operators.records import distinct_records
+from shardtide.operators.skew import tasks_for
 from shardtide.schemas import RECORD
 from shardtide.scratch import materialize
 
@@ -57,7 +58,9 @@ def first_attempts(deliveries: DataFrame, records: DataFrame) -> DataFrame:
         .drop(SLICE)
     )
     described = describe_records(records.select(*RECORD, "record_data"))
-    return first.join(distinct_records(described), RECORD)
+    tasks = tasks_for(deliveries, records)
+    distinct = distinct_records(described.repartition(tasks, *RECORD))
+    return first.repartition(tasks, *RECORD).join(distinct, RECORD)
 
 
 def _features() -> dict[str, Column]:

@@ -13,6 +13,7 @@ LARGE_STEPS = {
     "retry_limit_sweep": 1,
     "peak_pending": 2,
     "stream_track_frontier": 1,
+    "answer_time_model": 2,
 }
 
 
