@@ -14,6 +14,7 @@ LARGE_STEPS = {
     "peak_pending": 2,
     "stream_track_frontier": 1,
     "answer_time_model": 2,
+    "failure_risk_model": 2,
 }
 
 
