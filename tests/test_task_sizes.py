@@ -15,6 +15,7 @@ LARGE_STEPS = {
     "stream_track_frontier": 1,
     "answer_time_model": 2,
     "failure_risk_model": 2,
+    "redrive_dead_letters": 1,
 }
 
 
