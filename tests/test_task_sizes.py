@@ -16,6 +16,7 @@ LARGE_STEPS = {
     "answer_time_model": 2,
     "failure_risk_model": 2,
     "redrive_dead_letters": 1,
+    "unsafe_commits": 2,
 }
 
 
