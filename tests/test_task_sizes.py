@@ -17,6 +17,7 @@ LARGE_STEPS = {
     "failure_risk_model": 2,
     "redrive_dead_letters": 1,
     "unsafe_commits": 2,
+    "restart_history": 1,
 }
 
 
