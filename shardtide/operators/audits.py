@@ -10,7 +10,7 @@ from shardtide.functions.times import elapsed_ms
 from shardtide.operators.deliveries import ACKED, SLICE, across_epochs, is_settled, kind_is
 from shardtide.operators.ordered import previous, running_count, running_max, scan, scan_in_one_task
 from shardtide.operators.records import distinct_records
-from shardtide.operators.skew import join_groups, join_skewed, reusable
+from shardtide.operators.skew import join_groups, join_skewed, reusable, tasks_for
 from shardtide.schemas import CONSUMER_RECORD, CONSUMER_SHARD, DELIVERY, RECORD, SHARD, SHARD_EPOCH
 from shardtide.scratch import materialize
 
@@ -28,10 +28,11 @@ def lost_records(records: DataFrame, checkpoints: DataFrame, status: DataFrame)
         .where(~is_after("sequence_number", "checkpoint_seq"))
         .select(*CONSUMER_RECORD, "partition_key")
     )
-    delivered = status.select(*CONSUMER_RECORD, is_settled().alias("settled"))
+    delivered = reusable(status.select(*CONSUMER_RECORD, is_settled().alias("settled")))
     settled = F.col("settled")
     return (
         passed.unionByName(delivered, allowMissingColumns=True)
+        .repartition(tasks_for(passed, delivered), *CONSUMER_RECORD)
         .groupBy("sequence_number", *CONSUMER_SHARD)
         .agg(F.max("partition_key").alias("partition_key"), F.bool_or(settled).alias("settled"))
         .where(F.col("partition_key").isNotNull() & ~settled.eqNullSafe(True))

@@ -18,6 +18,7 @@ LARGE_STEPS = {
     "redrive_dead_letters": 1,
     "unsafe_commits": 2,
     "restart_history": 1,
+    "lost_records": 2,
 }
 
 
