@@ -19,6 +19,7 @@ LARGE_STEPS = {
     "unsafe_commits": 2,
     "restart_history": 1,
     "lost_records": 2,
+    "approx_ack_latency": 1,
 }
 
 
