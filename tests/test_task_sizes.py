@@ -20,6 +20,7 @@ LARGE_STEPS = {
     "restart_history": 1,
     "lost_records": 2,
     "approx_ack_latency": 1,
+    "checkpoint_interval_sweep": 2,
 }
 
 
