@@ -21,6 +21,7 @@ LARGE_STEPS = {
     "lost_records": 2,
     "approx_ack_latency": 1,
     "checkpoint_interval_sweep": 2,
+    "checkpoint_timeline": 2,
 }
 
 
