@@ -22,6 +22,7 @@ LARGE_STEPS = {
     "approx_ack_latency": 1,
     "checkpoint_interval_sweep": 2,
     "checkpoint_timeline": 2,
+    "duplicate_processing": 1,
 }
 
 
