@@ -23,6 +23,7 @@ LARGE_STEPS = {
     "checkpoint_interval_sweep": 2,
     "checkpoint_timeline": 2,
     "duplicate_processing": 1,
+    "settled_ranges": 1,
 }
 
 
