@@ -24,6 +24,7 @@ LARGE_STEPS = {
     "checkpoint_timeline": 2,
     "duplicate_processing": 1,
     "settled_ranges": 1,
+    "shard_progress": 1,
 }
 
 
