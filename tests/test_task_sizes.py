@@ -25,6 +25,7 @@ LARGE_STEPS = {
     "duplicate_processing": 1,
     "settled_ranges": 1,
     "shard_progress": 1,
+    "record_status": 1,
 }
 
 
