@@ -26,6 +26,7 @@ LARGE_STEPS = {
     "settled_ranges": 1,
     "shard_progress": 1,
     "record_status": 1,
+    "retry_queue": 1,
 }
 
 
