@@ -27,6 +27,7 @@ LARGE_STEPS = {
     "shard_progress": 1,
     "record_status": 1,
     "retry_queue": 1,
+    "ignored_signals": 1,
 }
 
 
