@@ -28,6 +28,7 @@ LARGE_STEPS = {
     "record_status": 1,
     "retry_queue": 1,
     "ignored_signals": 1,
+    "number_attempts": 1,
 }
 
 
