@@ -10,11 +10,13 @@ from shardtide.errors import require_none
 from shardtide.functions.payloads import payload_bytes, payload_text
 from shardtide.functions.sequence import highest, lowest, sequence_key
 from shardtide.operators.ordered import previous, rank_distinct, scan
-from shardtide.operators.skew import reusable, with_group_totals
+from shardtide.operators.skew import reusable, tasks_for, with_group_totals
 from shardtide.options import MAX_RECORDS, require_at_least
 from shardtide.schemas import RECORD, SEQ_KEY, SHARD
 
 _MAX_PUSHED_RANGES = 64
+# Wanted records are hashed to so many slots, which bounds what `attach_records` broadcasts.
+_LOOKUP_SLOTS = 2**20
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
@@ -28,13 +30,18 @@ def with_sizes(records: DataFrame) -> DataFrame:
 
 
 def attach_records(rows: DataFrame, records: DataFrame, how: str = "inner") -> DataFrame:
-    """Join a few rows to the records that they name.
+    """Join rows to the records that they name.
 
-    The log is first cut down to those records, so that its other payloads are not shuffled.
+    The log is first cut down to the hash slots of those records, so that for a few rows hardly any
+    other payload is shuffled. For many rows most of it remains, so it gets the tasks for its size.
     """
     rows = reusable(rows)
-    named = records.join(rows.select(*RECORD), RECORD, "left_semi")
-    return rows.join(distinct_records(named), RECORD, how)
+    tasks = tasks_for(records, rows)
+    slot = F.pmod(F.xxhash64(*RECORD), F.lit(_LOOKUP_SLOTS))
+    wanted = rows.select(slot.alias("_slot")).distinct()
+    candidates = records.join(F.broadcast(wanted), slot == F.col("_slot"), "left_semi")
+    found = distinct_records(candidates.repartition(tasks, *RECORD))
+    return rows.repartition(tasks, *RECORD).join(found, RECORD, how)
 
 
 def sorted_by_key(records: DataFrame) -> DataFrame:

@@ -1,9 +1,13 @@
 """A longer log is given to more tasks, however few shuffle partitions the session has."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from shardtide.operators import ordered, skew
+from shardtide.operators.records import attach_records
 from shardtide.plans.catalog import jobs
+from shardtide.schemas import RECORD
+from shardtide.sources.tables import Tables
 from tests.helpers import NOON, land, record, settings, trace
 
 SHARDS, RECORDS, TASK_ROWS = 40, 10, 40
@@ -73,3 +77,21 @@ def test_more_tasks_than_partitions_allow_more_cuts(spark, dense_cuts):
         cuts = ordered.choose_cuts(shard, ["g"], ["id"], tasks)
         sliced = ordered.cut_into_slices(shard, cuts, ["id"], "slice", tasks=tasks)
     assert (tasks, sliced.agg({"slice": "max"}).first()[0]) == (8, 1023)
+
+
+def most_rows_in_a_task(rows):
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_looking_up_many_records_takes_many_tasks(spark, log_dir):
+    log = Tables(spark, log_dir)["log_records"]
+    with settings(spark, {skew.TASK_ROWS_SETTING: TASK_ROWS}):
+        assert most_rows_in_a_task(attach_records(log.select(*RECORD), log)) <= TASK_ROWS
+
+
+def test_records_that_share_a_slot_are_told_apart(spark, log_dir, monkeypatch):
+    monkeypatch.setattr("shardtide.operators.records._LOOKUP_SLOTS", 2)
+    log = Tables(spark, log_dir)["log_records"].select(*RECORD, "partition_key")
+    wanted = log.where("sequence_number = '3'")
+    found = attach_records(wanted.select(*RECORD), log.union(log)).collect()
+    assert len(found) == SHARDS and sorted(found) == sorted(wanted.collect())
