@@ -95,3 +95,18 @@ def test_records_that_share_a_slot_are_told_apart(spark, log_dir, monkeypatch):
     wanted = log.where("sequence_number = '3'")
     found = attach_records(wanted.select(*RECORD), log.union(log)).collect()
     assert len(found) == SHARDS and sorted(found) == sorted(wanted.collect())
+
+
+def test_the_steps_of_a_long_timeline_are_grouped_in_many_tasks(spark, tmp_path):
+    signals = " ".join(f"e{n} a{n}" for n in range(400))
+    land(tmp_path, "deliveries", trace(signals, "shard-0"))
+    with settings(spark, {skew.TASK_ROWS_SETTING: TASK_ROWS}):
+        timeline = jobs()["checkpoint_timeline"](spark, str(tmp_path))
+        assert most_rows_in_a_task(timeline) <= 2 * TASK_ROWS
+
+
+def test_a_step_across_many_slices_is_one_row(spark, tmp_path, dense_cuts):
+    signals = " ".join(f"e{n} a{n}" for n in range(1, 400))
+    land(tmp_path, "deliveries", trace(f"e0 {signals} a0", "shard-0"))
+    (step,) = jobs()["checkpoint_timeline"](spark, str(tmp_path)).collect()
+    assert (step.checkpoint_seq, step.records_passed) == ("399", 400)
