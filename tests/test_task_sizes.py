@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shardtide.operators import ordered, skew
+from shardtide.operators.frontier import sweep_commit_intervals
 from shardtide.operators.records import attach_records
 from shardtide.plans.catalog import jobs
-from shardtide.schemas import RECORD
+from shardtide.schemas import RECORD, SHARD_EPOCH
 from shardtide.sources.tables import Tables
 from tests.helpers import NOON, land, record, settings, trace
 
@@ -110,3 +111,15 @@ def test_a_step_across_many_slices_is_one_row(spark, tmp_path, dense_cuts):
     land(tmp_path, "deliveries", trace(f"e0 {signals} a0", "shard-0"))
     (step,) = jobs()["checkpoint_timeline"](spark, str(tmp_path)).collect()
     assert (step.checkpoint_seq, step.records_passed) == ("399", 400)
+
+
+def test_a_sweep_gets_tasks_for_the_steps_under_all_its_intervals(spark):
+    timeline = spark.range(400, numPartitions=1).selectExpr(
+        *(f"'one' {name}" for name in SHARD_EPOCH),
+        "timestamp_ntz'2024-01-01' + id * interval 1 second logged_ts",
+        "1 records_passed",
+    )
+    with settings(spark, {skew.TASK_ROWS_SETTING: TASK_ROWS}):
+        swept = sweep_commit_intervals(timeline, [1000, 2000])
+        assert max(tasks_per_stage(spark, swept.collect)) == 2 * 400 // TASK_ROWS
+    assert sorted(row.commits for row in swept.collect()) == [200, 400]
