@@ -1,7 +1,7 @@
 """Whether two lines are within a share of edits of each other."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 from itertools import compress
 
@@ -18,6 +18,15 @@ _LONG = 1024
 # The characters of the pairs that are measured together, and the words in their table of places.
 _CHARACTERS_AT_ONCE = 2**19
 _TABLE_WORDS = 2**22
+# The characters of a piece, each cut down to a byte, make one 32-bit number.
+_PIECE = 4
+_PIECE_MULTIPLIER = np.uint32(0x9E3779B1)
+# Lines are searched for pieces up to this length, so many characters at a time.
+_LONGEST_SEARCHED = 2**12
+_SEARCHED_AT_ONCE = 2**17
+
+# A pair's number, its longer and its shorter line, and the edits that it is allowed.
+_Pair = tuple[int, str, str, int]
 
 
 def edit_similar(one: str, other: str, threshold: Fraction) -> bool:
@@ -37,46 +46,74 @@ def _pair_within(one: str, other: str, allowed: int) -> bool:
 def edit_similar_pairs(pairs: Sequence[tuple[str, str]], threshold: Fraction) -> np.ndarray:
     """`edit_similar` for each pair. Pairs of about the same length are measured together."""
     edits, per_characters = (1 - threshold).as_integer_ratio()
-    is_similar = np.zeros(len(pairs), bool)
-    undecided = []
+    close = []
     for number, (long, short) in enumerate(pairs):
         if len(long) < len(short):
             long, short = short, long
         allowed = len(long) * edits // per_characters
-        if len(long) - len(short) > allowed:
-            continue
+        if len(long) - len(short) <= allowed:
+            close.append((number, long, short, allowed))
+
+    is_similar, undecided = np.zeros(len(pairs), bool), []
+    for number, long, short, allowed in _passing(close, _share_enough_pieces, _SEARCHED_AT_ONCE):
         if long[:_ANCHOR] == short[:_ANCHOR] or long[-_ANCHOR:] == short[-_ANCHOR:]:
             long, short = _without_common_ends(long, short)
         if (len(long) if len(long) < _LONG else _aligned_cost(long, short)) <= allowed:
             is_similar[number] = True
         elif len(long) < _LONG or _share_enough_grams(long, short, allowed):
             undecided.append((number, long, short, allowed))
-
-    # Cutting as many characters off both lines never adds to their distance, and unrelated lines
-    # use up their edits early.
-    beginnings = [
-        (number, long[:-cut], short[:-cut], allowed)
-        for number, long, short, allowed in undecided
-        if (cut := len(short) - 2 * allowed - 1) > allowed
-    ]
-    too_far = {pair[0] for pair in beginnings}.difference(_numbers_within(beginnings))
-    is_similar[_numbers_within([pair for pair in undecided if pair[0] not in too_far])] = True
+    is_similar[[pair[0] for pair in _passing(undecided, _within, _CHARACTERS_AT_ONCE)]] = True
     return is_similar
 
 
-def _numbers_within(pairs: list[tuple[int, str, str, int]]) -> list[int]:
-    """Given numbered pairs, the longer line first, those that keep to their allowed edits."""
+def _passing(pairs: list[_Pair], test: Callable[..., np.ndarray], characters: int) -> list[_Pair]:
+    """The pairs that pass a test, which gets lines of like length, so many characters at a time."""
     by_length, found = defaultdict(list), []
     for pair in sorted(pairs, key=lambda pair: len(pair[1])):
         by_length[len(pair[1]).bit_length()].append(pair)
     for bits, alike in by_length.items():
-        step = max(_CHARACTERS_AT_ONCE >> bits, 1)
+        step = max(characters >> bits, 1)
         for first in range(0, len(alike), step):
-            numbers, longs, shorts, allowed = zip(*alike[first : first + step])
-            found += compress(numbers, _within(longs, shorts, np.array(allowed)))
+            some = alike[first : first + step]
+            _, longs, shorts, allowed = zip(*some)
+            found += compress(some, test(longs, shorts, np.array(allowed)).tolist())
     return found
 
 
+def _share_enough_pieces(
+    longs: Sequence[str], shorts: Sequence[str], allowed: np.ndarray
+) -> np.ndarray:
+    """False only for pairs that need more than the `allowed` edits.
+
+    The longer line is cut into pieces. Each takes an edit, unless the shorter line has it no
+    further away than those edits can move it.
+    """
+    lengths = np.fromiter(map(len, longs), np.int64, len(longs))
+    if lengths.max() >= _LONGEST_SEARCHED:
+        return np.ones(len(longs), bool)
+    growth = lengths - np.fromiter(map(len, shorts), np.int64, len(shorts))
+    earlier, later = int((allowed + growth).max()) // 2, int((allowed - growth).max()) // 2
+    per_line = int(lengths.max()) // _PIECE + 1
+    pieces = _piece_hashes(_narrowed(longs, per_line * _PIECE))
+    searched = bytes(earlier) + _narrowed(shorts, per_line * _PIECE) + bytes(later + _PIECE)
+    from_start = [_piece_hashes(searched[start:]) for start in range(_PIECE)]
+
+    is_missing = (np.arange(per_line) < (lengths // _PIECE)[:, None]).ravel()
+    for shift in range(earlier + later + 1):
+        is_missing &= pieces != from_start[shift % _PIECE][shift // _PIECE :][: len(pieces)]
+    return np.count_nonzero(is_missing.reshape(-1, per_line), axis=1) <= allowed
+
+
+def _narrowed(lines: Sequence[str], width: int) -> bytes:
+    """The padded lines with a byte per character. Characters that were equal stay equal."""
+    return _padded(lines, width).astype(np.uint8).tobytes()
+
+
+def _piece_hashes(characters: bytes) -> np.ndarray:
+    pieces = np.frombuffer(characters, "<u4", len(characters) // _PIECE)
+    return (pieces * _PIECE_MULTIPLIER >> 16).astype(np.uint16)
+
+
 def _within(longs: Sequence[str], shorts: Sequence[str], allowed: np.ndarray) -> np.ndarray:
     """Whether each pair is at most `allowed` edits apart, given that its lengths are."""
     if len(longs) < _LEAST_PAIRS:
@@ -126,7 +163,7 @@ def _last_column(
     spans = zip(*(edge.searchsorted(steps, "right").tolist() for edge in (ends, starts)))
     rises, falls = np.full(tables.shape, 2**_WORD - 1, np.uint64), np.zeros(tables.shape, np.uint64)
     gained, lost = np.ones((words + 1, pairs), np.uint64), np.zeros((words + 1, pairs), np.uint64)
-    one, top = np.uint64(1), np.uint64(_WORD - 1)
+    one, top = np.array(1, np.uint64), np.array(_WORD - 1, np.uint64)
     for step, (first, past) in enumerate(spans):
         active = slice(first, past)
         rise, fall = rises[active], falls[active]

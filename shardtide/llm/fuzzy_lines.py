@@ -9,11 +9,12 @@ import hashlib
 import string
 from fractions import Fraction
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardtide.llm.batches import Batches, as_bytes, chunks, map_batches
@@ -28,11 +29,13 @@ from shardtide.llm.documents import (
 )
 from shardtide.llm.edit_distance import edit_similar, edit_similar_pairs
 from shardtide.llm.line_signatures import BLOCK_BYTES, BLOCKS, line_signatures, may_be_similar
-from shardtide.llm.linking import Likeness, similar_groups
+from shardtide.llm.linking import Likeness, linked_nodes, stored_as_nodes
 from shardtide.scratch import materialize
 
 _BLOCKS_PER_PASS = 16
-_CHUNK_BYTES = 2**17
+_CHUNK_BYTES = 2**16
+# A task remembers about so many lines, and does not sign them again.
+_REMEMBERED_LINES = 2**17
 
 _BLANKS = WHITE_SPACE.replace("\n", "")
 _FOLD = bytes.maketrans(
@@ -40,8 +43,7 @@ _FOLD = bytes.maketrans(
 )
 _PUNCTUATION = string.punctuation.encode()
 
-_LINES = "id long, fingerprint long, line int, digest binary"
-_SIGNED_LINES = f"{_LINES}, n_bytes long, signature binary"
+_LINES = "id long, fingerprint long, line int, digest binary, n_bytes long, signature binary"
 _OCCURRENCE = [*KEY, "line"]
 
 
@@ -91,12 +93,6 @@ def _repeats(texts: DataFrame, threshold: float) -> DataFrame:
         found = join_results(texts, listed).select("text", "wanted")
         return map_batches(found, _pick_lines, "node long, content string")
 
-    occurrence = F.struct(*_OCCURRENCE)
-    signed = map_batches(texts, partial(_sketch, signed=True), _SIGNED_LINES)
-    distinct = signed.groupBy("digest").agg(
-        F.min(F.struct(*_OCCURRENCE, "n_bytes", "signature")).alias("first"),
-        F.count("*").alias("occurrences"),
-    )
     screen, confirm, confirm_many = (
         partial(test, threshold=Fraction(str(threshold)))
         for test in (may_be_similar, edit_similar, edit_similar_pairs)
@@ -105,15 +101,45 @@ def _repeats(texts: DataFrame, threshold: float) -> DataFrame:
     likeness = Likeness(
         BLOCKS, BLOCK_BYTES, screen, as_text, confirm, _BLOCKS_PER_PASS, confirm_many
     )
-    groups = similar_groups(distinct.select("digest", "occurrences", "first.*"), contents, likeness)
+    lines = stored_as_nodes(_signed_once(map_batches(texts, _sketch, _LINES)))
+    distinct, copies = lines.where(~F.col("is_copy")), lines.where("is_copy")
+    return _all_but_firsts(distinct, copies, linked_nodes(distinct, contents, likeness))
+
+
+def _signed_once(lines: DataFrame) -> DataFrame:
+    """One occurrence of each line keeps its signature. Any other `is_copy`.
+
+    Those without one are known to be copies, so a common line's need not meet in one task.
+    """
+    is_unsigned = F.col("signature").isNull()
+    lines = lines.withColumn("spread", F.when(is_unsigned, F.spark_partition_id()))
+    is_later = F.row_number().over(Window.partitionBy("digest", "spread").orderBy(*_OCCURRENCE)) > 1
+    return (
+        lines.withColumn("is_copy", is_unsigned | is_later)
+        .withColumn("signature", F.when(~F.col("is_copy"), F.col("signature")))
+        .drop("spread")
+    )
+
 
-    repeated = groups.where(F.col("is_linked") | (F.col("occurrences") > 1))
-    repeated = materialize(repeated.select("digest", "component", *_OCCURRENCE))
-    firsts = materialize(repeated.groupBy("component").agg(F.min(occurrence).alias("first")))
-    by_digest = materialize(repeated.join(firsts, "component").select("digest", "first"))
-    # Reading the texts again spares storing a signature for every occurrence.
-    lines = map_batches(texts, partial(_sketch, signed=False), _LINES)
-    return lines.join(by_digest, "digest").where(occurrence != F.col("first"))
+def _all_but_firsts(distinct: DataFrame, copies: DataFrame, linked: DataFrame) -> DataFrame:
+    """The occurrences, among distinct lines and copies, that are not the first of their group."""
+    occurrence = F.struct(*_OCCURRENCE)
+    copied = copies.groupBy("digest").agg(F.min(occurrence).alias("first_copy"))
+    repeated = materialize(
+        distinct.join(linked, "node", "left")
+        .join(copied, "digest", "left")
+        .where(F.col("component").isNotNull() | F.col("first_copy").isNotNull())
+        .select(
+            "digest",
+            *_OCCURRENCE,
+            F.coalesce("component", "node").alias("component"),
+            F.least(occurrence, "first_copy").alias("earliest"),
+        )
+    )
+    firsts = materialize(repeated.groupBy("component").agg(F.min("earliest").alias("first")))
+    grouped = materialize(repeated.join(firsts, "component").drop("component", "earliest"))
+    copies = copies.select("digest", *_OCCURRENCE).join(grouped.select("digest", "first"), "digest")
+    return grouped.unionByName(copies).where(occurrence != F.col("first"))
 
 
 def _normalised_lines(texts: list[bytes]) -> list[bytes]:
@@ -130,7 +156,9 @@ def _normalised_lines(texts: list[bytes]) -> list[bytes]:
     return codes.tobytes().split(b"\n")
 
 
-def _sketch(batches: Batches, signed: bool) -> Batches:
+def _sketch(batches: Batches) -> Batches:
+    """Every occurrence of a line, with a signature unless this task has signed the line before."""
+    seen: set[bytes] = set()
     for batch in chunks(batches, "text"):
         texts = as_bytes(batch["text"])
         lines = _normalised_lines(texts)
@@ -139,14 +167,29 @@ def _sketch(batches: Batches, signed: bool) -> Batches:
         filled = np.flatnonzero(sizes)
         owners = np.repeat(np.arange(len(texts)), counts)[filled]
         lines = list(filter(None, lines))
-        sketches = {
-            **{name: batch[name].take(owners) for name in KEY},
-            "line": (filled - (np.cumsum(counts) - counts)[owners]).astype(np.int32),
-            "digest": pa.array([hashlib.sha256(line).digest()[:16] for line in lines], pa.binary()),
-        }
-        if signed:
-            sketches.update(n_bytes=sizes[filled], signature=_signatures(lines))
-        yield pa.record_batch(sketches)
+        digests = [hashlib.sha256(line).digest()[:16] for line in lines]
+        is_new = _note_new(digests, seen)
+        signatures = _signatures(list(compress(lines, is_new)))
+        yield pa.record_batch(
+            {
+                **{name: batch[name].take(owners) for name in KEY},
+                "line": (filled - (np.cumsum(counts) - counts)[owners]).astype(np.int32),
+                "digest": pa.array(digests, pa.binary()),
+                "n_bytes": sizes[filled],
+                "signature": signatures.take(pa.array(np.cumsum(is_new) - 1, mask=~is_new)),
+            }
+        )
+
+
+def _note_new(digests: list[bytes], seen: set[bytes]) -> np.ndarray:
+    """Add the digests to `seen`, which is emptied when full, and say which were not in it."""
+    if len(seen) > _REMEMBERED_LINES:
+        seen.clear()
+    is_new = []
+    for digest in digests:
+        is_new.append(digest not in seen)
+        seen.add(digest)
+    return np.array(is_new, bool)
 
 
 def _signatures(lines: list[bytes]) -> pa.Array:

@@ -9,6 +9,7 @@ Sharing a block is likely, not certain, and least so if single edits are strewn
 The lengths and counts, in contrast, rule out only pairs that cannot be similar.
 """
 
+import string
 from fractions import Fraction
 from functools import cache
 
@@ -25,8 +26,9 @@ _LAYOUT = np.dtype([("blocks", "<u4", BLOCKS), ("length", "<i4"), ("counts", "u1
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_MULTIPLIER), -1, 2**64))
 _UNSET = np.uint64(2**64 - 1)
-# So many characters are hashed at a time, which keeps the arrays in the processor's cache.
-_STRIDE = 2**13
+# All that normalising leaves of printable ASCII. Any three of these have their hash in a table.
+_TABLED = np.frombuffer(f" 0{string.ascii_lowercase}".encode(), np.uint8)
+_UNTABLED = len(_TABLED)
 
 
 def line_signatures(lines: pa.Array) -> pa.BinaryArray:
@@ -67,21 +69,44 @@ def _least_hashes_and_counts(
     """Per line, each range's least hash with its place in the low bits, and the counters."""
     size = len(lengths)
     # What follows the end of a ring is booked to a spare line.
-    lines = np.column_stack([np.arange(size), np.full(size, size)]).astype(np.int32)
-    owners = np.repeat(lines, np.column_stack([lengths + 1, np.full(size, _WIDEST)]).ravel())
+    lines = np.column_stack([np.arange(size), np.full(size, size)]).ravel()
+    spans = np.column_stack([lengths + 1, np.full(size, _WIDEST)]).ravel()
+    slots = np.repeat(lines * _COUNTERS, spans)
+    slots += characters & (_COUNTERS - 1)
+    counts = np.bincount(slots, minlength=(size + 1) * _COUNTERS)
+
+    hashes = _anchor_hashes(characters)
+    slots = np.repeat(lines * _ANCHORS, spans)[: len(hashes)]
+    slots += hashes.astype(np.uint16) // (2**16 // _ANCHORS)
+    hashes.view("<u4")[::2] = np.arange(len(hashes), dtype=np.uint32)
     least = np.full((size + 1) * _ANCHORS, _UNSET)
-    counts = np.zeros((size + 1) * _COUNTERS, np.int64)
-    for start in range(0, len(characters) - 2, _STRIDE):
-        some = characters[start : start + _STRIDE + 2].astype(np.uint64)
-        hashes = scramble(some[:-2] << 42 | some[1:-1] << 21 | some[2:])
-        owner = owners[start : start + len(hashes)].astype(np.int64)
-        ranges = ((hashes & 0xFFFF) // (2**16 // _ANCHORS)).view(np.int64)
-        ranked = hashes & (2**64 - 2**32) | np.arange(start, start + len(hashes), dtype=np.uint64)
-        np.minimum.at(least, owner * _ANCHORS + ranges, ranked)
-        np.add.at(counts, owner * _COUNTERS + (some[:-2] & (_COUNTERS - 1)).view(np.int64), 1)
+    np.minimum.at(least, slots, hashes)
     return least.reshape(-1, _ANCHORS)[:size], counts.reshape(-1, _COUNTERS)[:size]
 
 
+def _anchor_hashes(characters: np.ndarray) -> np.ndarray:
+    """The hash of the three characters from each place."""
+    code_of, table = _anchor_table()
+    codes = code_of.take(characters, mode="clip")
+    hashes = table.take((codes[:-2] * _UNTABLED + codes[1:-1]) * _UNTABLED + codes[2:], mode="clip")
+    is_other = codes == _UNTABLED
+    others = np.flatnonzero(is_other[:-2] | is_other[1:-1] | is_other[2:])
+    hashes[others] = _hash_of_three(*(characters[ahead:].take(others) for ahead in range(3)))
+    return hashes
+
+
+def _hash_of_three(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
+    return scramble((first.astype(np.uint64) << 21 | second) << 21 | third)
+
+
+@cache
+def _anchor_table() -> tuple[np.ndarray, np.ndarray]:
+    """The code of each ASCII character, and the hash for any three codes."""
+    code_of = np.full(128, _UNTABLED, np.uint16)
+    code_of[_TABLED] = np.arange(len(_TABLED))
+    return code_of, _hash_of_three(*np.ix_(_TABLED, _TABLED, _TABLED)).ravel()
+
+
 def _anchors(least: np.ndarray) -> np.ndarray:
     """For each line, where the first stretches of its blocks begin, then the second."""
     # A range without a hash borrows from the next one that has any.

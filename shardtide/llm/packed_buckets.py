@@ -5,7 +5,7 @@ shuffled in packed arrays, and only buckets with several members become rows.
 """
 
 from functools import partial
-from itertools import islice
+from itertools import islice, pairwise
 from math import ceil
 
 import numpy as np
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from shardtide.llm.batches import (
     Batches,
     as_bytes,
+    byte_lengths,
     byte_matrix,
     map_batches,
     run_starts,
@@ -26,8 +27,13 @@ PACKED_BAND_BYTES = 4
 # A crowded bucket comes in pieces from several tasks, each of at least so many members.
 LEAST_PIECE = 16
 
-_ENTRY = np.dtype([("value", "<u4"), ("node", "<i8"), ("weight", "<i4")])
+# Read as one number, an entry sorts by its value. The nodes of an array share their high bits.
+_ENTRY = np.dtype([("weight", "<u2"), ("low", "<u2"), ("value", "<u4")])
+_LOW_BITS = 16
+_HEAVIEST = 2**16 - 1
 _ENTRIES_PER_PART = 2**19
+# Smaller parts would arrive in arrays of a few entries, which are no cheaper than rows.
+_SMALLEST_PART = 2**17
 _PARTS_PER_PARTITION = 8
 _BATCHES_PACKED_TOGETHER = 8
 
@@ -38,12 +44,11 @@ def shared_buckets(items: DataFrame, bands: int) -> DataFrame:
     `items` have a `node`, a `weight` and a `signature` that begins with the bands. The nodes of a
     row ascend, and a row with fewer than `LEAST_PIECE` of them is a whole bucket.
     """
-    ranges = max(
-        ceil(items.count() / _ENTRIES_PER_PART),
-        ceil(shuffle_partitions(items) * _PARTS_PER_PARTITION / bands),
-    )
+    size = items.count()
+    for_balance = ceil(shuffle_partitions(items) * _PARTS_PER_PARTITION / bands)
+    ranges = max(ceil(size / _ENTRIES_PER_PART), min(for_balance, size // _SMALLEST_PART), 1)
     pack = partial(_pack, bands=bands, ranges=ranges)
-    parts = map_batches(items, pack, "part long, entries binary")
+    parts = map_batches(items, pack, "part long, high long, entries binary")
     return map_batches(
         parts.repartition("part").sortWithinPartitions("part"),
         partial(_shared, bands=bands),
@@ -55,19 +60,39 @@ def _pack(batches: Batches, bands: int, ranges: int) -> Batches:
     batches = iter(batches)
     while gathered := list(islice(batches, _BATCHES_PACKED_TOGETHER)):
         items = pa.concat_batches(gathered)
-        values = byte_matrix(items["signature"]).view("<u4")
-        entries = np.empty(len(items), _ENTRY)
-        entries["node"], entries["weight"] = items["node"].to_numpy(), items["weight"].to_numpy()
-        own_range = ranges + int(entries["node"][0]) % (2**31 - 1)
-        for band in range(bands):
-            entries["value"] = values[:, band]
-            ordered = entries.take(np.argsort(entries["value"]))
-            places = ordered["value"].astype(np.int64) * ranges >> 32
-            places[_is_surplus(ordered["value"])] = own_range
-            order = np.argsort(places, kind="stable")
-            starts = run_starts(places[order])
-            packed = [part.tobytes() for part in np.split(ordered.take(order), starts[1:])]
-            yield pa.record_batch({"part": places[order[starts]] * bands + band, "entries": packed})
+        starts = run_starts(items["node"].to_numpy() >> _LOW_BITS)
+        for start, end in pairwise([*starts, len(items)]):
+            yield from _pack_neighbours(items[start:end], bands, ranges)
+
+
+def _pack_neighbours(items: pa.RecordBatch, bands: int, ranges: int) -> Batches:
+    values, nodes = byte_matrix(items["signature"]).view("<u4"), items["node"].to_numpy()
+    entries = np.empty(len(items), _ENTRY)
+    entries["low"], entries["weight"] = nodes, items["weight"].to_numpy().clip(max=_HEAVIEST)
+    own_range = ranges + int(nodes[0]) % (2**31 - 1)
+    for band in range(bands):
+        entries["value"] = values[:, band]
+        ordered = np.sort(entries.view("<u8"))
+        ascending = (ordered >> 32).view(np.int64)
+        places = ascending * ranges >> 32
+        places[_is_surplus(ascending)] = own_range
+        order = np.argsort(places, kind="stable")
+        starts = run_starts(places[order])
+        yield pa.record_batch(
+            {
+                "part": places[order[starts]] * bands + band,
+                "high": np.full(len(starts), nodes[0] >> _LOW_BITS),
+                "entries": [part.tobytes() for part in np.split(ordered.take(order), starts[1:])],
+            }
+        )
+
+
+def _ascending(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted values and where each stood. Sorting both as one number beats `argsort`."""
+    both = np.empty((len(values), 2), "<u4")
+    both[:, 0], both[:, 1] = np.arange(len(values), dtype=np.uint32), values
+    both.view("<u8").ravel().sort()
+    return both[:, 1], both[:, 0]
 
 
 def _is_surplus(values: np.ndarray) -> np.ndarray:
@@ -86,23 +111,27 @@ def _shared(batches: Batches, bands: int) -> Batches:
         parts = batch["part"].to_numpy()
         starts = run_starts(parts)
         for start, end in zip(starts, [*starts[1:], len(parts)]):
-            entries = np.frombuffer(b"".join(as_bytes(batch["entries"][start:end])), _ENTRY)
-            yield _shared_in_part(entries, parts[start] % bands)
+            yield _shared_in_part(batch[start:end], parts[start] % bands)
 
 
-def _shared_in_part(entries: np.ndarray, band: int) -> pa.RecordBatch:
-    order = np.argsort(entries["value"])
-    values = entries["value"][order]
+def _shared_in_part(part: pa.RecordBatch, band: int) -> pa.RecordBatch:
+    entries = np.frombuffer(b"".join(as_bytes(part["entries"])), _ENTRY)
+    ends = np.cumsum(byte_lengths(part["entries"])) // _ENTRY.itemsize
+    values, order = _ascending(entries["value"])
     is_repeat = np.concatenate([[False], values[1:] == values[:-1], [False]])
-    members = entries.take(order[is_repeat[:-1] | is_repeat[1:]])
-    members = members.take(np.lexsort([members["node"], members["value"]]))
+    shared = order[is_repeat[:-1] | is_repeat[1:]]
+    members = entries.take(shared)
+    highs = part["high"].to_numpy()[ends.searchsorted(shared, "right")]
+    nodes = highs << _LOW_BITS | members["low"]
+    order = np.lexsort([nodes, members["value"]])
+    members, nodes = members.take(order), nodes.take(order)
     starts = run_starts(members["value"])
     offsets = np.append(starts, len(members)).astype(np.int32)
     return pa.record_batch(
         {
             "band": np.full(len(starts), band, np.int32),
             "value": members["value"][starts].astype(np.int64),
-            "nodes": pa.ListArray.from_arrays(offsets, members["node"].copy()),
-            "weights": pa.ListArray.from_arrays(offsets, members["weight"].copy()),
+            "nodes": pa.ListArray.from_arrays(offsets, nodes),
+            "weights": pa.ListArray.from_arrays(offsets, members["weight"].astype(np.int32)),
         }
     )

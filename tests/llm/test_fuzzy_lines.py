@@ -10,10 +10,11 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shardtide.llm import edit_distance, linking
+from shardtide.llm import edit_distance, fuzzy_lines, linking
+from shardtide.llm.batches import map_batches, scramble
 from shardtide.llm.edit_distance import edit_similar, edit_similar_pairs, levenshtein
 from shardtide.llm.fuzzy_lines import remove_similar_lines
-from shardtide.llm.line_signatures import BLOCKS, line_signatures, may_be_similar
+from shardtide.llm.line_signatures import BLOCKS, _anchor_hashes, line_signatures, may_be_similar
 from shardtide.llm.packed_buckets import LEAST_PIECE, shared_buckets
 from tests.llm.corpus import ODD, bag, changed, connect, documents, prose, rank, split
 
@@ -188,3 +189,71 @@ def test_a_mass_of_variants_in_sliced_buckets_gives_what_comparing_all_pairs_giv
     found = bag(remove_similar_lines(documents(session, rows)), "doc_id", "text", "n_removed")
     assert found == Counter(brute_force(rows))
     assert sum(removed for *_, removed in found.elements()) == 198
+
+
+def test_lines_of_the_same_words_in_another_order_are_not_measured(monkeypatch):
+    measured = []
+
+    def within(longs, shorts, allowed):
+        measured.extend(longs)
+        return np.zeros(len(longs), bool)
+
+    monkeypatch.setattr(edit_distance, "_within", within)
+    lines = [prose(n, 40 + n % 60) for n in range(500)]
+    pairs = [(line, " ".join(reversed(line.split()))) for line in lines]
+    assert not edit_similar_pairs(pairs, Fraction(85, 100)).any()
+    assert len(measured) < 25
+
+
+def test_pairs_that_use_up_their_edits_on_shifts_or_on_a_piece_each_stay_similar():
+    # The lines and the damage done to them are made up for the test.
+    chance = random.Random(0)
+    for length in range(20, 420, 20):
+        line, edits = "".join(chance.sample(list(map(chr, range(999))), length)), length * 3 // 20
+        half, spoilt = edits // 2, list(line)
+        spoilt[: 4 * edits : 4] = "😀" * edits
+        shifted = [line[edits:], line[half:] + "😀" * half, "😀" * half + line[:-half]]
+        for other in ["".join(spoilt), *shifted]:
+            assert edit_similar_pairs([(line, other)], Fraction(85, 100)).all()
+
+
+def test_hashes_from_the_table_equal_the_computed_ones():
+    text = "".join(random.Random(0).choices(f"{string.printable}\0\x7fé漢😀", k=50_000))
+    characters = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    wide = characters.astype(np.uint64)
+    expected = scramble(wide[:-2] << 42 | wide[1:-1] << 21 | wide[2:])
+    assert (_anchor_hashes(characters) == expected).all()
+
+
+def test_a_task_signs_a_common_line_once():
+    texts = [f"Common line!\n{prose(n, 9)}" for n in range(50)]
+    batch = pa.record_batch({"id": range(50), "fingerprint": range(50), "text": texts})
+    lines = pa.Table.from_batches(fuzzy_lines._sketch([batch[:20], batch[20:]]))
+    assert (len(lines), len(lines["signature"].drop_null())) == (100, 51)
+
+
+def test_the_first_occurrence_stays_although_a_task_reads_it_last(spark):
+    line = prose("common", 30)
+    rows = [(n, f"{changed(line, n % 3)}\n{prose(n % 7, 9)}") for n in reversed(range(60))] * 2
+    found = bag(remove_similar_lines(documents(spark, rows)), "doc_id", "text", "n_removed")
+    assert found == Counter(brute_force(rows))
+
+
+def test_buckets_give_back_nodes_of_any_size_with_their_weights(spark):
+    nodes = [0, 2**16 - 1, 2**16, 2**33, 2**33 + 2**16, 2**62 + 5]
+    rows = [(node, 250 + n, bytes(4)) for n, node in enumerate(nodes)]
+    items = spark.createDataFrame(rows, "node long, weight int, signature binary").coalesce(1)
+    (bucket,) = shared_buckets(items, 1).collect()
+    assert (bucket.nodes, bucket.weights) == (nodes, list(range(250, 256)))
+
+
+def test_many_partitions_do_not_splinter_the_packed_arrays(spark, monkeypatch):
+    session, steps = spark.newSession(), []
+    session.conf.set("spark.sql.shuffle.partitions", 200)
+    monkeypatch.setattr(
+        "shardtide.llm.packed_buckets.map_batches",
+        lambda *step: steps.append(map_batches(*step)) or steps[-1],
+    )
+    items = session.range(2000, numPartitions=4)
+    shared_buckets(items.selectExpr("id node", "1 weight", "unhex(md5(string(id))) signature"), 4)
+    assert steps[0].count() == 16
