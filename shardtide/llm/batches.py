@@ -33,9 +33,17 @@ def as_bytes(values: pa.Array) -> list[bytes]:
     return values.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
+def joined_bytes(values: pa.Array) -> np.ndarray:
+    """The bytes of one or more binary values, none of them null, without a copy."""
+    values = values.cast(pa.large_binary())
+    _, offsets, content = values.buffers()
+    start, end = np.frombuffer(offsets, np.int64)[[values.offset, values.offset + len(values)]]
+    return np.frombuffer(content, np.uint8)[start:end]
+
+
 def byte_matrix(values: pa.Array) -> np.ndarray:
     """One or more binary values of equal size, each as a row of bytes."""
-    return np.frombuffer(b"".join(as_bytes(values)), np.uint8).reshape(len(values), -1)
+    return joined_bytes(values).reshape(len(values), -1)
 
 
 def chunks(batches: Batches, column: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:

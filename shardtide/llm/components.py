@@ -2,8 +2,11 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Each
 step is an aggregate and a join here, never a list of neighbours, so a node may have any degree.
+A component that has become a star is set aside, so the few that need many steps take them alone.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +25,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+    stars = []
+    while not (tangled := materialize(_tangled_nodes(edges))).isEmpty():
+        moved = materialize(_large_star(edges, tangled))
+        stars.append(moved.where("is_settled").drop("is_settled"))
+        edges = materialize(_small_star(moved.where(~F.col("is_settled"))))
+    if stars:
+        edges = materialize(reduce(DataFrame.union, stars, edges))
     return edges.toDF("node", "component")
 
 
@@ -31,11 +39,17 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("least"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Every node hands its greater neighbours to the least node that it knows."""
-    least = _least_neighbours(edges).withColumnRenamed("high", "low")
-    moved = join_skewed(edges, least, ["low"], "left")
-    return moved.select("high", F.coalesce("least", "low").alias("low"))
+def _large_star(edges: DataFrame, tangled: DataFrame) -> DataFrame:
+    """Every node hands its greater neighbours to the least node that it knows.
+
+    An edge `is_settled` if neither its lesser end nor any neighbour of that is `tangled`.
+    """
+    beside = join_skewed(edges, tangled.select(F.col("node").alias("high")), ["high"])
+    known = tangled.toDF("low", "least").union(beside.select("low", "low"))
+    least = known.groupBy("low").agg(F.min("least").alias("least"))
+    return join_skewed(edges, least, ["low"], "left").select(
+        "high", F.coalesce("least", "low").alias("low"), F.isnull("least").alias("is_settled")
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -45,8 +59,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.select(tied.alias("high"), F.col("least").alias("low")).distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lesser neighbour has no other edge."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("n"))
-    return degrees.where((F.col("is_high") == 1) & (F.col("n") > 1)).isEmpty()
+def _tangled_nodes(edges: DataFrame) -> DataFrame:
+    """Each `node` with a lesser neighbour and another edge, which no star has, and its `least`."""
+    ends = edges.select("low", F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    degrees = ends.groupBy("node").agg(
+        F.max("is_high").alias("is_high"), F.count("*").alias("n"), F.min("low").alias("least")
+    )
+    return degrees.where((F.col("is_high") == 1) & (F.col("n") > 1)).select("node", "least")

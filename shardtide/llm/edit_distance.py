@@ -3,9 +3,12 @@
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from fractions import Fraction
-from itertools import compress
+from itertools import compress, pairwise
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from shardtide.llm.batches import scramble
 
 _ANCHOR = 12
 _GRAM = 5
@@ -24,6 +27,10 @@ _PIECE_MULTIPLIER = np.uint32(0x9E3779B1)
 # Lines are searched for pieces up to this length, so many characters at a time.
 _LONGEST_SEARCHED = 2**12
 _SEARCHED_AT_ONCE = 2**17
+# A walk along two lines compares a stride at a time. After a difference, it goes on where they
+# agree again in a foothold, and looks for one so far ahead.
+_STRIDE, _FOOTHOLD, _AHEAD = 96, 6, 32
+_WALKED_AT_ONCE = 2**21
 
 # A pair's number, its longer and its shorter line, and the edits that it is allowed.
 _Pair = tuple[int, str, str, int]
@@ -54,18 +61,34 @@ def edit_similar_pairs(pairs: Sequence[tuple[str, str]], threshold: Fraction) ->
         if len(long) - len(short) <= allowed:
             close.append((number, long, short, allowed))
 
+    close = _passing(close, _share_enough_pieces, _SEARCHED_AT_ONCE)
     is_similar, undecided = np.zeros(len(pairs), bool), []
-    for number, long, short, allowed in _passing(close, _share_enough_pieces, _SEARCHED_AT_ONCE):
+    is_similar[_plainly_similar(close)] = True
+    for number, long, short, allowed in close:
+        if is_similar[number]:
+            continue
         if long[:_ANCHOR] == short[:_ANCHOR] or long[-_ANCHOR:] == short[-_ANCHOR:]:
             long, short = _without_common_ends(long, short)
         if (len(long) if len(long) < _LONG else _aligned_cost(long, short)) <= allowed:
             is_similar[number] = True
         elif len(long) < _LONG or _share_enough_grams(long, short, allowed):
             undecided.append((number, long, short, allowed))
+    beginnings = [_beginning(*pair) for pair in undecided]
+    begin_alike = {pair[0] for pair in _passing(beginnings, _within, _CHARACTERS_AT_ONCE)}
+    undecided = [pair for pair in undecided if pair[0] in begin_alike]
     is_similar[[pair[0] for pair in _passing(undecided, _within, _CHARACTERS_AT_ONCE)]] = True
     return is_similar
 
 
+def _beginning(number: int, long: str, short: str, allowed: int) -> _Pair:
+    """As much of a pair as unrelated lines take to use up the `allowed` edits.
+
+    Both lines lose equally many characters at their ends, which never raises their distance.
+    """
+    kept = 7 * allowed // 4 + _PIECE
+    return number, long[: kept + len(long) - len(short)], short[:kept], allowed
+
+
 def _passing(pairs: list[_Pair], test: Callable[..., np.ndarray], characters: int) -> list[_Pair]:
     """The pairs that pass a test, which gets lines of like length, so many characters at a time."""
     by_length, found = defaultdict(list), []
@@ -114,6 +137,54 @@ def _piece_hashes(characters: bytes) -> np.ndarray:
     return (pieces * _PIECE_MULTIPLIER >> 16).astype(np.uint16)
 
 
+def _plainly_similar(pairs: list[_Pair]) -> list[int]:
+    """The numbers of the pairs that `_walk_within` proves similar, as it does most variants."""
+    filled = np.cumsum([len(pair[1]) + _STRIDE for pair in pairs])
+    _, starts = np.unique(filled // _WALKED_AT_ONCE, return_index=True)
+    found = []
+    for start, end in pairwise([*starts, len(pairs)]):
+        numbers, longs, shorts, allowed = zip(*pairs[start:end])
+        found += compress(numbers, _walk_within(longs, shorts, np.array(allowed)).tolist())
+    return found
+
+
+def _walk_within(longs: Sequence[str], shorts: Sequence[str], allowed: np.ndarray) -> np.ndarray:
+    """True only for pairs that need no more than the `allowed` edits.
+
+    Equal characters are passed for free, and whatever lies between them is replaced as a whole.
+    """
+    lines = [*longs, *shorts]
+    characters = np.frombuffer("".join([*lines, " " * _STRIDE]).encode("utf-32-le"), "<u4")
+    strides = sliding_window_view(characters, _STRIDE)
+    eights = sliding_window_view(characters.astype(np.uint8), 8).view("<u8")[:, 0]
+    ahead = sliding_window_view(eights, _AHEAD)
+    lengths = np.fromiter(map(len, lines), np.int64, len(lines)).reshape(2, -1)
+    ends = np.cumsum(lengths).reshape(2, -1)
+    places, pairs, is_within = ends - lengths, np.arange(len(longs)), np.zeros(len(longs), bool)
+    while len(pairs):
+        differs = np.not_equal(*strides[places])
+        is_stuck = differs.any(axis=1)
+        equal = np.where(is_stuck, differs.argmax(axis=1), _STRIDE)
+        places += np.minimum(equal, (ends - places).min(axis=0))
+        is_done = (ends - places).max(axis=0) <= allowed
+        is_within[pairs[is_done]] = True
+
+        skips = np.zeros_like(places)
+        skips[:, is_stuck] = _to_foothold(ahead[places[:, is_stuck]])
+        places, allowed = places + skips, allowed - skips.max(axis=0)
+        going = np.flatnonzero(~is_done & (allowed >= 0) & (places < ends).all(axis=0))
+        places, ends, pairs, allowed = (of[..., going] for of in (places, ends, pairs, allowed))
+    return is_within
+
+
+def _to_foothold(ahead: np.ndarray) -> np.ndarray:
+    """How far each line skips, given eight narrowed characters from each of its next places."""
+    ours, theirs = (scramble(ahead << 8 * (8 - _FOOTHOLD)) >> 32).astype(np.uint32)
+    agree = (ours[:, :, None] == theirs[:, None, :]).reshape(-1, _AHEAD**2)
+    agree[:, 0], agree[:, -1] = False, True
+    return np.array(np.divmod(agree.argmax(axis=1), _AHEAD))
+
+
 def _within(longs: Sequence[str], shorts: Sequence[str], allowed: np.ndarray) -> np.ndarray:
     """Whether each pair is at most `allowed` edits apart, given that its lengths are."""
     if len(longs) < _LEAST_PAIRS:

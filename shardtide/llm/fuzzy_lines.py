@@ -30,11 +30,11 @@ from shardtide.llm.documents import (
 from shardtide.llm.edit_distance import edit_similar, edit_similar_pairs
 from shardtide.llm.line_signatures import BLOCK_BYTES, BLOCKS, line_signatures, may_be_similar
 from shardtide.llm.linking import Likeness, linked_nodes, stored_as_nodes
+from shardtide.operators.skew import with_group_totals
 from shardtide.scratch import materialize
 
-_BLOCKS_PER_PASS = 16
 _CHUNK_BYTES = 2**16
-# A task remembers about so many lines, and does not sign them again.
+# A task remembers about so many lines, and does not sign their later occurrences.
 _REMEMBERED_LINES = 2**17
 
 _BLANKS = WHITE_SPACE.replace("\n", "")
@@ -46,6 +46,8 @@ _PUNCTUATION = string.punctuation.encode()
 _LINES = "id long, fingerprint long, line int, digest binary, n_bytes long, signature binary"
 _OCCURRENCE = [*KEY, "line"]
 
+_Occurrence = tuple[int, int, int]
+
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.85) -> DataFrame:
     """Of each group of similar lines, keep the first one in the document with the smallest id.
@@ -74,7 +76,7 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.85) -> DataFrame:
     kept = F.array_join(F.transform(staying, lambda line: F.col("lines")[line]), "\n")
     return unpack_rows(
         found,
-        text=F.when(F.col("row.text").isNotNull(), kept),
+        text=F.when(F.size("removed") > 0, kept).otherwise(F.col("row.text").cast("string")),
         n_lines=F.when(whole_text("row.text") != "", F.size("lines")).otherwise(0).cast("long"),
         n_removed=F.size("removed").cast("long"),
         removed_lines=F.col("removed"),
@@ -99,47 +101,39 @@ def _repeats(texts: DataFrame, threshold: float) -> DataFrame:
     )
     as_text = partial(bytes.decode, errors="replace")
     likeness = Likeness(
-        BLOCKS, BLOCK_BYTES, screen, as_text, confirm, _BLOCKS_PER_PASS, confirm_many
+        BLOCKS,
+        BLOCK_BYTES,
+        screen,
+        as_text,
+        confirm,
+        screen_reads_bands=False,
+        confirm_many=confirm_many,
     )
     lines = stored_as_nodes(_signed_once(map_batches(texts, _sketch, _LINES)))
     distinct, copies = lines.where(~F.col("is_copy")), lines.where("is_copy")
-    return _all_but_firsts(distinct, copies, linked_nodes(distinct, contents, likeness))
+    occurrence = F.struct(*_OCCURRENCE)
+    linked = linked_nodes(distinct.drop("is_copy"), contents, likeness)
+    linked = with_group_totals(linked, ["component"], first=F.min(occurrence))
+    variants = linked.where(occurrence != F.col("first"))
+    return copies.select(*_OCCURRENCE).union(variants.select(*_OCCURRENCE))
 
 
 def _signed_once(lines: DataFrame) -> DataFrame:
-    """One occurrence of each line keeps its signature. Any other `is_copy`.
+    """The first occurrence of each line keeps its signature. Any later one `is_copy`.
 
     Those without one are known to be copies, so a common line's need not meet in one task.
     """
     is_unsigned = F.col("signature").isNull()
     lines = lines.withColumn("spread", F.when(is_unsigned, F.spark_partition_id()))
-    is_later = F.row_number().over(Window.partitionBy("digest", "spread").orderBy(*_OCCURRENCE)) > 1
+    in_order = Window.partitionBy("digest", "spread").orderBy(*_OCCURRENCE)
+    is_later, number = F.rank().over(in_order) > 1, F.row_number().over(in_order)
+    # Repeated rows have the same occurrences, which are not copies of each other.
     return (
-        lines.withColumn("is_copy", is_unsigned | is_later)
+        lines.withColumns({"is_copy": is_unsigned | is_later, "number": number})
+        .where(F.col("is_copy") | (F.col("number") == 1))
         .withColumn("signature", F.when(~F.col("is_copy"), F.col("signature")))
-        .drop("spread")
-    )
-
-
-def _all_but_firsts(distinct: DataFrame, copies: DataFrame, linked: DataFrame) -> DataFrame:
-    """The occurrences, among distinct lines and copies, that are not the first of their group."""
-    occurrence = F.struct(*_OCCURRENCE)
-    copied = copies.groupBy("digest").agg(F.min(occurrence).alias("first_copy"))
-    repeated = materialize(
-        distinct.join(linked, "node", "left")
-        .join(copied, "digest", "left")
-        .where(F.col("component").isNotNull() | F.col("first_copy").isNotNull())
-        .select(
-            "digest",
-            *_OCCURRENCE,
-            F.coalesce("component", "node").alias("component"),
-            F.least(occurrence, "first_copy").alias("earliest"),
-        )
+        .drop("digest", "spread", "number")
     )
-    firsts = materialize(repeated.groupBy("component").agg(F.min("earliest").alias("first")))
-    grouped = materialize(repeated.join(firsts, "component").drop("component", "earliest"))
-    copies = copies.select("digest", *_OCCURRENCE).join(grouped.select("digest", "first"), "digest")
-    return grouped.unionByName(copies).where(occurrence != F.col("first"))
 
 
 def _normalised_lines(texts: list[bytes]) -> list[bytes]:
@@ -157,9 +151,10 @@ def _normalised_lines(texts: list[bytes]) -> list[bytes]:
 
 
 def _sketch(batches: Batches) -> Batches:
-    """Every occurrence of a line, with a signature unless this task has signed the line before."""
-    seen: set[bytes] = set()
+    """Every occurrence of a line, with a signature unless this task knows an earlier one."""
+    firsts: dict[bytes, _Occurrence] = {}
     for batch in chunks(batches, "text"):
+        batch = batch.sort_by([(name, "ascending") for name in KEY])
         texts = as_bytes(batch["text"])
         lines = _normalised_lines(texts)
         counts = np.array([text.count(b"\n") + 1 for text in texts])
@@ -168,28 +163,35 @@ def _sketch(batches: Batches) -> Batches:
         owners = np.repeat(np.arange(len(texts)), counts)[filled]
         lines = list(filter(None, lines))
         digests = [hashlib.sha256(line).digest()[:16] for line in lines]
-        is_new = _note_new(digests, seen)
-        signatures = _signatures(list(compress(lines, is_new)))
+        occurrences = {name: batch[name].to_numpy()[owners] for name in KEY}
+        occurrences["line"] = (filled - (np.cumsum(counts) - counts)[owners]).astype(np.int32)
+        listed = list(zip(*(column.tolist() for column in occurrences.values())))
+        is_first, is_later = _note_firsts(digests, listed, firsts)
+        signatures = _signatures(list(compress(lines, is_first.tolist())))
         yield pa.record_batch(
             {
-                **{name: batch[name].take(owners) for name in KEY},
-                "line": (filled - (np.cumsum(counts) - counts)[owners]).astype(np.int32),
+                **occurrences,
                 "digest": pa.array(digests, pa.binary()),
                 "n_bytes": sizes[filled],
-                "signature": signatures.take(pa.array(np.cumsum(is_new) - 1, mask=~is_new)),
+                "signature": signatures.take(pa.array(np.cumsum(is_first) - 1, mask=~is_first)),
             }
-        )
-
-
-def _note_new(digests: list[bytes], seen: set[bytes]) -> np.ndarray:
-    """Add the digests to `seen`, which is emptied when full, and say which were not in it."""
-    if len(seen) > _REMEMBERED_LINES:
-        seen.clear()
-    is_new = []
-    for digest in digests:
-        is_new.append(digest not in seen)
-        seen.add(digest)
-    return np.array(is_new, bool)
+        ).filter(is_first | is_later)
+
+
+def _note_firsts(
+    digests: list[bytes], occurrences: list[_Occurrence], firsts: dict[bytes, _Occurrence]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which occurrences go into `firsts`, which is emptied when full, and which come after one."""
+    if len(firsts) > _REMEMBERED_LINES:
+        firsts.clear()
+    is_first, is_later = np.ones(len(digests), bool), np.zeros(len(digests), bool)
+    for number, (digest, occurrence) in enumerate(zip(digests, occurrences)):
+        first = firsts.get(digest)
+        if first is None or occurrence < first:
+            firsts[digest] = occurrence
+        else:
+            is_first[number], is_later[number] = False, occurrence != first
+    return is_first, is_later
 
 
 def _signatures(lines: list[bytes]) -> pa.Array:

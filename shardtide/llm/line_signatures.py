@@ -22,7 +22,8 @@ BLOCKS, BLOCK_BYTES = 32, 4
 _ANCHORS = 2 * BLOCKS
 _NARROWEST, _WIDEST = 2, 10
 _COUNTERS = 32
-_LAYOUT = np.dtype([("blocks", "<u4", BLOCKS), ("length", "<i4"), ("counts", "u1", _COUNTERS)])
+_TALLY = np.dtype([("length", "<i4"), ("counts", "u1", _COUNTERS)])
+_LAYOUT = np.dtype([("blocks", "<u4", BLOCKS), *_TALLY.descr])
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_MULTIPLIER), -1, 2**64))
 _UNSET = np.uint64(2**64 - 1)
@@ -53,11 +54,16 @@ def line_signatures(lines: pa.Array) -> pa.BinaryArray:
 
 
 def may_be_similar(left: np.ndarray, right: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """Given signatures as rows of bytes, which pairs their lengths and counts do not rule out."""
-    left, right = left.view(_LAYOUT)[:, 0], right.view(_LAYOUT)[:, 0]
+    """Given signatures as rows of bytes, which pairs their lengths and counts do not rule out.
+
+    The blocks may be left out.
+    """
+    left, right = (rows[:, -_TALLY.itemsize :].view(_TALLY)[:, 0] for rows in (left, right))
     longer = np.maximum(left["length"], right["length"])
     growth = np.abs(left["length"] - right["length"])
-    unmatched = np.abs(left["counts"].astype(np.int16) - right["counts"]).sum(axis=1)
+    ours, theirs = np.ascontiguousarray(left["counts"]), np.ascontiguousarray(right["counts"])
+    differences = np.maximum(ours, theirs) - np.minimum(ours, theirs)
+    unmatched = np.einsum("pc->p", differences.astype(np.int16))
     # An edit changes two counts, or one count and the length. Half an edit allows for rounding.
     least_edits = np.maximum(growth, (unmatched + growth) // 2)
     return least_edits <= float(1 - threshold) * longer + 0.5

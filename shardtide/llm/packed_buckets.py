@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 
 from shardtide.llm.batches import (
     Batches,
-    as_bytes,
     byte_lengths,
     byte_matrix,
+    joined_bytes,
     map_batches,
     run_starts,
     whole_groups,
@@ -42,7 +42,8 @@ def shared_buckets(items: DataFrame, bands: int) -> DataFrame:
     """The `band` and `value` of each bucket with several members, their `nodes` and `weights`.
 
     `items` have a `node`, a `weight` and a `signature` that begins with the bands. The nodes of a
-    row ascend, and a row with fewer than `LEAST_PIECE` of them is a whole bucket.
+    row ascend, and a row with fewer than `LEAST_PIECE` of them is a whole bucket. Its `total` is
+    the sum of its weights.
     """
     size = items.count()
     for_balance = ceil(shuffle_partitions(items) * _PARTS_PER_PARTITION / bands)
@@ -52,7 +53,7 @@ def shared_buckets(items: DataFrame, bands: int) -> DataFrame:
     return map_batches(
         parts.repartition("part").sortWithinPartitions("part"),
         partial(_shared, bands=bands),
-        "band int, value long, nodes array<long>, weights array<int>",
+        "band int, value long, nodes array<long>, weights array<int>, total long",
     )
 
 
@@ -115,7 +116,7 @@ def _shared(batches: Batches, bands: int) -> Batches:
 
 
 def _shared_in_part(part: pa.RecordBatch, band: int) -> pa.RecordBatch:
-    entries = np.frombuffer(b"".join(as_bytes(part["entries"])), _ENTRY)
+    entries = joined_bytes(part["entries"]).view(_ENTRY)
     ends = np.cumsum(byte_lengths(part["entries"])) // _ENTRY.itemsize
     values, order = _ascending(entries["value"])
     is_repeat = np.concatenate([[False], values[1:] == values[:-1], [False]])
@@ -133,5 +134,6 @@ def _shared_in_part(part: pa.RecordBatch, band: int) -> pa.RecordBatch:
             "value": members["value"][starts].astype(np.int64),
             "nodes": pa.ListArray.from_arrays(offsets, nodes),
             "weights": pa.ListArray.from_arrays(offsets, members["weight"].astype(np.int32)),
+            "total": np.add.reduceat(members["weight"].astype(np.int64), starts),
         }
     )

@@ -257,3 +257,56 @@ def test_many_partitions_do_not_splinter_the_packed_arrays(spark, monkeypatch):
     items = session.range(2000, numPartitions=4)
     shared_buckets(items.selectExpr("id node", "1 weight", "unhex(md5(string(id))) signature"), 4)
     assert steps[0].count() == 16
+
+
+def test_links_from_divided_buckets_do_not_regroup_all_the_others(spark, monkeypatch):
+    sizes, grouping = [], linking.connected_components
+    monkeypatch.setattr(
+        linking, "connected_components", lambda ends: sizes.append(ends.count()) or grouping(ends)
+    )
+    stems = [f"{prose('shared', 20)} {prose(stem, 12)}" for stem in range(3)]
+    rows = [(n, f"{stems[n % 3]} {prose(f'own {n}', 2)}") for n in range(30)]
+    rows += [(n, f"{prose(n, 12)}\n{changed(prose(n, 12), 5)}") for n in range(100, 200)]
+    session = spark.newSession()
+    session.conf.set(linking.SLICE_SETTING, 2)
+    found = bag(remove_similar_lines(documents(session, rows)), "doc_id", "text", "n_removed")
+    assert found == Counter(brute_force(rows))
+    assert sizes[1] < 100 <= sizes[0]
+
+
+def test_lines_with_a_few_changed_words_are_not_measured(monkeypatch):
+    monkeypatch.setattr(edit_distance, "_within", lambda longs, *_: np.zeros(len(longs), bool))
+    lines = [prose(n, 40 + n % 60) for n in range(500)]
+    pairs = [(line, changed(line, 2, 17, 36, mark="é😀")) for line in lines]
+    assert edit_similar_pairs(pairs, Fraction(85, 100)).all()
+
+
+def test_lines_that_share_only_a_passage_are_not_measured_to_their_ends(monkeypatch):
+    measured, within = [], edit_distance._within
+    monkeypatch.setattr(
+        edit_distance, "_within", lambda *pairs: measured.extend(pairs[0]) or within(*pairs)
+    )
+    pairs = [
+        tuple(f"{prose(own, 30)} {prose('shared', 70)} {prose(own, 3)}" for own in (n, n + 200))
+        for n in range(200)
+    ]
+    expected = [100 * levenshtein(a, b) <= 15 * max(len(a), len(b)) for a, b in pairs]
+    assert edit_similar_pairs(pairs, Fraction(85, 100)).tolist() == expected
+    assert 0 < sum(map(len, measured)) < sum(len(one) for one, _ in pairs) / 2
+
+
+def test_the_walk_accepts_no_pair_that_needs_one_more_edit():
+    for alphabet in ["ab", "aš \0😀", string.ascii_lowercase]:
+        pairs = [pair for pair in damaged_pairs(range(600), alphabet) if pair[0] != pair[1]]
+        distances = np.array([levenshtein(*pair) for pair in pairs])
+        assert not edit_distance._walk_within(*zip(*pairs), distances - 1).any()
+
+
+def test_only_an_earlier_occurrence_is_signed_again_and_a_repeated_row_is_no_copy():
+    batches = [
+        pa.record_batch({"id": [n], "fingerprint": [0], "text": ["Common line"]})
+        for n in (5, 7, 5, 3, 4)
+    ]
+    lines = pa.Table.from_batches(fuzzy_lines._sketch(batches)).to_pylist()
+    is_signed = [(line["id"], line["signature"] is not None) for line in lines]
+    assert is_signed == [(5, True), (7, False), (3, True), (4, False)]

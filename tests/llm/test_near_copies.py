@@ -7,6 +7,7 @@ import pytest
 from shardtide.llm.components import connected_components
 from shardtide.llm.linking import SLICE_SETTING
 from shardtide.llm.near_copies import MinHash, drop_near_copies, find_near_copies
+from shardtide.scratch import materialize
 from tests.helpers import frame, settings
 from tests.llm.corpus import ODD, bag, changed, connect, documents, prose, rank
 
@@ -82,3 +83,16 @@ def test_components_of_a_long_path_a_hub_and_odd_links(spark):
     groups = connect({node for link in links for node in link}, links)
     expected = [(node, min(group)) for node, group in groups.items() if node != min(group)]
     assert bag(connected_components(table), "*") == Counter(expected)
+
+
+def test_finished_components_sit_out_the_steps_that_a_path_needs(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(
+        "shardtide.llm.components.materialize",
+        lambda rows: stored.append(materialize(rows)) or stored[-1],
+    )
+    pairs = [(node + 1, node) for node in range(100, 4100, 2)]
+    path = [(node + 1, node) for node in range(8)]
+    found = connected_components(frame(spark, "a long, b long", pairs + path))
+    assert bag(found, "*") == Counter(pairs + [(node, 0) for node, _ in path])
+    assert sum(table.count() for table in stored) < 4 * len(pairs)
