consume_text_log: compare with handled records without extra shuffles

Symptom: Once a log needed more than one micro-batch, CPU and shuffle grew faster than the log.
Evidence: From 0.05 to 0.53 GB (one batch to three), shuffle went from 180 to 3281 MB and CPU from 17 to 299 s. The comparison with handled records shuffled payloads an extra time, all keys of every overlapping batch, and all keys of the backlog.
Fix: That comparison now shares its shuffle with dropping repeats, leaves out old keys outside the overlap as it reads them, and judges a waiting file by its lowest and highest records unless one of them is a repeat.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 927 -> 896 s, shuffle 3.69 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 2.91 -> 2.20 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 268 -> 144 MB; at 6 GB of input CPU 5768 -> 3968 s, shuffle 37.65 -> 15.99 GB, spill 0.00 -> 0.00 GB, read 25.05 -> 18.94 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 606 -> 268 MB; with hot keys, at 1 GB of input CPU 1027 -> 880 s, shuffle 3.67 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 2.91 -> 2.20 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 302 -> 151 MB.

@@ -11,9 +11,9 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardtide.functions.sequence import is_after, lowest
+from shardtide.functions.sequence import highest, is_after, lowest
 from shardtide.schemas import SHARD
-from shardtide.scratch import intermediate_path
+from shardtide.scratch import intermediate_path, materialize
 from shardtide.sources.tables import read_table, read_table_or_empty, stream_table
 
 SOURCE_FILE = "source_file"
@@ -57,6 +57,21 @@ def _path_of(file: str) -> str:
     return urlsplit(file).path
 
 
+def files_of(rows: DataFrame) -> set[str]:
+    """The files from which the rows come."""
+    return {file for (file,) in rows.select(SOURCE_FILE).distinct().collect()}
+
+
+def file_ends(rows: DataFrame, *carried: str) -> DataFrame:
+    """The lowest and the highest record of each shard in each file, read once and stored.
+
+    They have the same files and ranges as the rows. `carried` columns must be constant in a shard.
+    """
+    group = [*SHARD, *carried, SOURCE_FILE]
+    ends = materialize(rows.groupBy(*group).agg(lowest().alias("low"), highest().alias("high")))
+    return ends.select(*group, F.explode(F.array("low", "high")).alias("sequence_number"))
+
+
 class Backlog:
     """The lowest waiting record of each shard in each file that a run has not read yet.
 
@@ -73,17 +88,19 @@ class Backlog:
 
     def advance(self, batch: DataFrame, waiting: Callable[[DataFrame], DataFrame]) -> None:
         """Take out the files of a batch, and add the `waiting` records of newly landed ones."""
-        read = self._files_of(batch)
+        read = files_of(batch)
         landed, files = self._source.landed(self._spark)
         new = files - self._seen - {_path_of(file) for file in read}
         if new:
             if self._seen:
                 names = [file.rpartition("/")[2] for file in new]
                 landed = landed.where(F.substring_index(SOURCE_FILE, "/", -1).isin(names))
+            else:
+                landed = landed.where(~F.col(SOURCE_FILE).isin(read))
             table = f"{self._folder}/{len(self._seen)}"
             per_file = waiting(landed).groupBy(SOURCE_FILE, *SHARD)
             per_file.agg(lowest().alias("sequence_number")).write.parquet(table)
-            self._unread[table] = self._files_of(self._spark.read.schema(_LOWEST).parquet(table))
+            self._unread[table] = files_of(self._spark.read.schema(_LOWEST).parquet(table))
         self._seen |= files
         self._unread = {table: left - read for table, left in self._unread.items() if left - read}
 
@@ -102,7 +119,3 @@ class Backlog:
         )
         is_below = F.col("barrier").isNull() | is_after("barrier", number)
         return rows.join(barriers, SHARD, "left").where(is_below).drop("barrier")
-
-    @staticmethod
-    def _files_of(rows: DataFrame) -> set[str]:
-        return {file for (file,) in rows.select(SOURCE_FILE).distinct().collect()}

@@ -19,17 +19,19 @@ from shardtide.operators.schemes import KEYED_SCHEME, Scheme
 from shardtide.operators.skew import join_groups
 from shardtide.options import ConsumerOptions
 from shardtide.schemas import LATEST, RECORD, SHARD
+from shardtide.scratch import materialize
 from shardtide.sources.journal import Journal
 from shardtide.sources.ledger import Ledger
 from shardtide.sources.state import CheckpointStore, ShardListStore
 from shardtide.sources.tables import default_batch_bytes
-from shardtide.streaming.backlog import SOURCE_FILE, Backlog, Source
+from shardtide.streaming.backlog import SOURCE_FILE, Backlog, Source, file_ends, files_of
 from shardtide.streaming.output import COPY, ConsumerOutput
-from shardtide.streaming.queries import DRAIN, every, for_each_batch
+from shardtide.streaming.queries import DRAIN, every, for_each_batch, splitting_hot_keys
 
 # `since` is the epoch in which a shard was last reset. What was handled before that does not count.
 _STARTS = "stream_name string, shard_id string, resumed_after string, start_after string, since int"
 _HANDLED = f"{COPY}, since int"
+_SAME_RECORD = [*RECORD, "since"]
 _FIRST_EPOCH = 1
 _POSITIONS_PER_BATCH = 2**36
 # A key may hold a third of a batch, and routing gives all of that to one worker.
@@ -209,13 +211,9 @@ class Consumer:
         Copies from raw pages may differ, and the one received first counts. If that one turns up
         after a later copy, it is delivered as well and takes the other's place in the output.
         """
-        batch, same_record = self._after_start(batch, epoch), [*RECORD, "since"]
-        handled = self._handled.near(batch, number - 1 if number else None)
-        is_handled = [batch[column] == handled[column] for column in same_record]
-        has_copy_order = COPY_ORDER in batch.columns
-        if has_copy_order:
-            is_handled.append(handled[COPY_ORDER] <= batch[COPY_ORDER])
-        fresh = batch.join(handled, is_handled, "left_anti").drop(SOURCE_FILE)
+        batch = self._after_start(batch, epoch).drop(SOURCE_FILE)
+        handled = self._handled.near(batch, number - 1 if number else None, trim=True)
+        fresh, has_copy_order = _unhandled(batch, handled), COPY_ORDER in batch.columns
         context = {
             "consumer": F.lit(self.name),
             "epoch": F.lit(epoch.number),
@@ -225,10 +223,10 @@ class Consumer:
         records = first_copies(fresh, RECORD) if has_copy_order else distinct_records(fresh)
         if self.options.task_count and not self.options.route_by_key:
             records = records.repartition(self.options.task_count, *RECORD)
-        with self.output.journal.publish(number) as draft:
+        with splitting_hot_keys(batch), self.output.journal.publish(number) as draft:
             self.output.deliver(draft, records.withColumns(context), number * _POSITIONS_PER_BATCH)
             if has_copy_order:
-                self.output.supersede(draft, handled.join(fresh, same_record, "left_semi"))
+                self.output.supersede(draft, handled.join(fresh, _SAME_RECORD, "left_semi"))
 
     def _remember(self, number: int, epoch: _Epoch) -> None:
         """Keep the keys of an output batch in the state folder, so that it can be archived."""
@@ -237,13 +235,24 @@ class Consumer:
             self._handled.record(draft, settled, number - 1 if number else None)
 
     def _waiting(self, landed: DataFrame, last_batch: int, epoch: _Epoch) -> DataFrame:
-        """The landed rows above the checkpoints that have not been handled yet."""
+        """Unhandled rows above the checkpoints, among them the lowest of each shard in each file.
+
+        The ends of a shard in a file are enough, unless one of them repeats a handled record.
+        """
         ahead = (
             join_groups(self._after_start(landed, epoch), self.checkpoints(), SHARD, "left")
             .where(is_after("sequence_number", "checkpoint_seq"))
             .select(*RECORD, "since", SOURCE_FILE)
         )
-        return ahead.join(self._handled.near(ahead, last_batch), [*RECORD, "since"], "left_anti")
+        ends, part = file_ends(ahead, "since"), [SOURCE_FILE, *SHARD]
+        handled = self._handled.near(ends, last_batch, trim=True)
+        repeating = materialize(ends.join(handled, _SAME_RECORD, "left_semi").select(*part))
+        files = files_of(repeating)
+        if not files:
+            return ends
+        in_files = ahead.where(F.col(SOURCE_FILE).isin(files))
+        reread = _unhandled(join_groups(in_files, repeating, part, "left_semi"), handled)
+        return ends.join(repeating, part, "left_anti").unionByName(reread)
 
     def _commit(self, spans: DataFrame, epoch: _Epoch) -> None:
         reached = (
@@ -255,6 +264,19 @@ class Consumer:
         self.checkpoint_store.advance(reached, epoch.commit_id)
 
 
+def _unhandled(rows: DataFrame, handled: DataFrame) -> DataFrame:
+    """The rows that were not handled since their shard's last reset, or only as a later copy.
+
+    `since` never falls, so it need not be a join key. Joined by record alone, the rows need
+    no further shuffle to drop their repeats.
+    """
+    is_handled = [rows[column] == handled[column] for column in RECORD]
+    is_handled.append(handled["since"] >= rows["since"])
+    if COPY_ORDER in rows.columns:
+        is_handled.append(handled[COPY_ORDER] <= rows[COPY_ORDER])
+    return rows.join(handled, is_handled, "left_anti")
+
+
 def _routed_by_key(scheme: Scheme, workers: int | None) -> Scheme:
     """Decode while the records are still spread evenly, and only then bring equal keys together."""
 

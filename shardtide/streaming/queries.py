@@ -25,6 +25,7 @@ _starting = Lock()
 STATE_STORES_SETTING = "spark.shardtide.stateStores"
 _COMBINED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_ALWAYS_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
 def every(interval_ms: int) -> Trigger:
@@ -99,6 +100,13 @@ def batch_in_tasks(batch: DataFrame, tasks: int) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def splitting_hot_keys(batch: DataFrame) -> Iterator[None]:
+    """Let Spark split hot keys in a micro-batch's joins, even at the price of another shuffle."""
+    with setting(batch.sparkSession, _ALWAYS_SPLIT, "true"):
+        yield
+
+
 def to_sink(
     rows: DataFrame,
     sink_format: str,

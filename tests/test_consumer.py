@@ -55,6 +55,23 @@ def reset(consumer, **checkpoints):
     consumer.checkpoint_store.commit(frame(spark, "checkpoint_commits", changes))
 
 
+def counting(spark):
+    """A counter, and a step that keeps all rows and counts each time that one of them is read."""
+    reads = spark.sparkContext.accumulator(0)
+    is_read = F.udf(lambda shard: reads.add(1) or True, "boolean", useArrow=False)
+    return reads, lambda table: table.where(is_read("shard_id"))
+
+
+def payload_shuffles_by_record(table):
+    steps, found = [table._jdf.queryExecution().executedPlan().initialPlan()], 0
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "Exchange" and "binary" in step.schema().catalogString():
+            found += "sequence_number" in step.outputPartitioning().toString()
+        steps += map(step.children().apply, range(step.children().size()))
+    return found
+
+
 def test_repeats_are_dropped_and_late_records_kept_across_restarts(spark, folder):
     for numbers, checkpoint in [((2, 9, 9), "9"), ((9, 10), "10"), ((2, 5), "10"), ((), "10")]:
         consumer = consumer_in(spark, folder)
@@ -101,6 +118,61 @@ def test_a_commit_waits_for_lower_records_that_land_during_its_batch(spark, fold
     assert commits(consumer.checkpoint_store) == ["1", "9"]
 
 
+def test_a_batch_that_overlaps_earlier_ones_shuffles_its_payloads_once(spark, folder):
+    land_numbers(folder, 1, 3)
+    consumer, shuffles = consumer_in(spark, folder, max_batch_bytes=1), []
+    deliver = consumer.output.deliver
+
+    def watched(draft, records, first_pos):
+        shuffles.append(payload_shuffles_by_record(records))
+        return deliver(draft, records, first_pos)
+
+    consumer.output.deliver = watched
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        consumer.drain(land_numbers(folder, 2, 2, 3, 4))
+    assert shuffles == [1, 1]
+    assert written(consumer, "batch") == [(0, 1), (0, 3), (1, 2), (1, 4)]
+
+
+def test_the_backlog_is_read_once(spark, folder):
+    land_numbers(folder, 1)
+    reads, counted = counting(spark)
+    consumer = consumer_in(spark, folder, scheme=breaking_at(2), max_batch_bytes=1)
+    waiting = consumer._waiting
+    consumer._waiting = lambda landed, *position: waiting(counted(landed), *position)
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        consumer.drain(land_numbers(folder, 2, 3, 4))
+    assert reads.value == 3
+
+
+def test_checkpoints_wait_for_a_record_between_repeats_in_an_unread_file(spark, folder):
+    land_numbers(folder, 1, 9)
+    (first,) = Path(folder, "log_records.parquet").iterdir()
+    first.rename(first.with_name("100% first.parquet"))
+    source = land_numbers(folder, 1, 5, 9)
+    (second,) = Path(source).glob("part*")
+    second.rename(second.with_name("100% second.parquet"))
+
+    doomed = consumer_in(spark, folder, scheme=breaking_at(5), max_batch_bytes=1)
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        doomed.drain(source)
+    assert (written(doomed), commits(doomed.checkpoint_store)) == ([(1, 1), (1, 9)], [])
+
+
+def test_nulls_repeats_and_empty_files_give_each_record_once_over_many_batches(spark, folder):
+    blank, plain = record(2, None, key=None, arrival=None), record("010", b"")
+    for records in [[blank, plain, blank], [], [plain, blank, record(7, shard=None)], [plain]]:
+        source = land(folder, "log_records", records)
+    consumer = consumer_in(spark, folder, max_batch_bytes=1)
+    consumer.drain(source)
+    found = rows(consumer.output.records(), "sequence_number", "partition_key", "text")
+    assert found == [("010", "k", ""), ("2", None, None), ("7", "k", "x")]
+    assert rows(consumer.checkpoints(), "shard_id", "checkpoint_seq") == [
+        (None, "7"),
+        ("shard-1", "010"),
+    ]
+
+
 def test_archiving_old_output_causes_no_repeats(spark, folder):
     consumer_in(spark, folder).drain(land_numbers(folder, 1, 2))
     copytree(f"{folder}/output-c", f"{folder}/recent", ignore=ignore_patterns("batch=0"))
