consume_stop_restart: read each batch and the shard listing less often

Symptom: A stop and restart read 21 times as many rows as the log holds.
Evidence: On 0.05 GB, 14.2 million rows were read in 24 passes of 300,000 rows or more. A later batch was read four times with its payloads (for its files, its state buckets, its ranges and its output), and the shard listing twice at each start.
Fix: One pass stores the ends of each shard in each file of a batch, and files, buckets and ranges come from that small table. The listing is reduced to its distinct shards once. An empty backlog is not compared with anything.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1656 -> 615 s, shuffle 5.27 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 7.16 -> 4.81 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 222 -> 220 MB; at 6 GB of input CPU 8980 -> 3649 s, shuffle 60.33 -> 35.54 GB, spill 0.07 -> 0.00 GB, read 57.00 -> 42.80 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 1009 -> 436 MB; with hot keys, at 1 GB of input CPU 876 -> 601 s, shuffle 5.09 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 7.02 -> 4.78 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 222 -> 220 MB.

@@ -16,10 +16,11 @@ from shardtide.operators.processing import Processor
 from shardtide.operators.records import distinct_records, shard_tips
 from shardtide.operators.routing import group_by_key
 from shardtide.operators.schemes import KEYED_SCHEME, Scheme
+from shardtide.operators.shards import listed_shards
 from shardtide.operators.skew import join_groups
 from shardtide.options import ConsumerOptions
 from shardtide.schemas import LATEST, RECORD, SHARD
-from shardtide.scratch import materialize
+from shardtide.scratch import materialize, scratch_scope
 from shardtide.sources.journal import Journal
 from shardtide.sources.ledger import Ledger
 from shardtide.sources.state import CheckpointStore, ShardListStore
@@ -119,18 +120,20 @@ class Consumer:
             log_so_far = source.landed_or_none(self._spark)
         epoch = self._current_epoch(log_so_far)
         if listing is not None:
-            streams = self._in_own_streams(listing).select("stream_name").distinct()
-            self.shard_lists.refresh(streams.withColumn("consumer", F.lit(self.name)), listing)
+            self._refresh_shards(listing)
         run, backlog = self._runs.mark(), Backlog(self._spark, source)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             number = epoch.first_batch + batch_id
+            # Each use of a batch reads it again, payloads included. One pass finds its files and
+            # its ranges; the very first batch has nothing to compare ranges with.
+            outline = file_ends(batch) if number else batch
             if not self._handled.journal.has(number):
                 if not self.output.journal.has(number):
-                    self._deliver(batch, number, epoch, run)
+                    self._deliver(batch, outline, number, epoch, run)
                 self._remember(number, epoch)
             before_commit(number)
-            backlog.advance(batch, lambda landed: self._waiting(landed, number, epoch))
+            backlog.advance(outline, lambda landed: self._waiting(landed, number, epoch))
             self._commit(backlog.below(self._handled.spans(number), "high"), epoch)
 
         tasks = _TASKS_PER_ROUTED_BATCH if options.route_by_key else options.task_count
@@ -153,6 +156,13 @@ class Consumer:
         chosen = self.options.stream_name
         return rows if chosen is None else rows.where(F.col("stream_name") == chosen)
 
+    def _refresh_shards(self, listing: DataFrame) -> None:
+        """The listing may be as large as a log, so it is read once."""
+        with scratch_scope(self._spark):
+            shards = materialize(listed_shards(self._in_own_streams(listing)))
+            streams = shards.select("stream_name").distinct()
+            self.shard_lists.refresh(streams.withColumn("consumer", F.lit(self.name)), shards)
+
     def _current_epoch(self, log_so_far: DataFrame) -> _Epoch:
         """The stored epoch, or a new one at the first start and after checkpoints were reset."""
         commit_id, in_force = self.checkpoint_store.in_force()
@@ -205,14 +215,19 @@ class Consumer:
         placed = self._with_starts(rows, epoch)
         return placed.where(is_after("sequence_number", "start_after")).drop("start_after")
 
-    def _deliver(self, batch: DataFrame, number: int, epoch: _Epoch, run: int) -> None:
+    def _deliver(
+        self, batch: DataFrame, outline: DataFrame, number: int, epoch: _Epoch, run: int
+    ) -> None:
         """Publish the records of a batch that no earlier one has handled.
 
+        `outline` has the same range of sequence numbers in each shard as the batch.
+
         Copies from raw pages may differ, and the one received first counts. If that one turns up
         after a later copy, it is delivered as well and takes the other's place in the output.
         """
         batch = self._after_start(batch, epoch).drop(SOURCE_FILE)
-        handled = self._handled.near(batch, number - 1 if number else None, trim=True)
+        outline = self._with_starts(outline, epoch)
+        handled = self._handled.near(outline, number - 1 if number else None, trim=True)
         fresh, has_copy_order = _unhandled(batch, handled), COPY_ORDER in batch.columns
         context = {
             "consumer": F.lit(self.name),
@@ -245,6 +260,8 @@ class Consumer:
             .select(*RECORD, "since", SOURCE_FILE)
         )
         ends, part = file_ends(ahead, "since"), [SOURCE_FILE, *SHARD]
+        if ends.isEmpty():
+            return ends
         handled = self._handled.near(ends, last_batch, trim=True)
         repeating = materialize(ends.join(handled, _SAME_RECORD, "left_semi").select(*part))
         files = files_of(repeating)

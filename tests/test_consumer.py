@@ -55,11 +55,14 @@ def reset(consumer, **checkpoints):
     consumer.checkpoint_store.commit(frame(spark, "checkpoint_commits", changes))
 
 
-def counting(spark):
-    """A counter, and a step that keeps all rows and counts each time that one of them is read."""
+def counting(spark, column="partition_key"):
+    """A counter, and a step that keeps all rows and counts each time that one of them is read.
+
+    The column must be no join key, or Spark applies the step to the other side as well.
+    """
     reads = spark.sparkContext.accumulator(0)
-    is_read = F.udf(lambda shard: reads.add(1) or True, "boolean", useArrow=False)
-    return reads, lambda table: table.where(is_read("shard_id"))
+    is_read = F.udf(lambda value: reads.add(1) or True, "boolean", useArrow=False)
+    return reads, lambda table: table.where(is_read(column))
 
 
 def payload_shuffles_by_record(table):
@@ -261,6 +264,31 @@ def test_a_restart_takes_up_new_shards_and_more_workers(spark, folder):
         assert {task for _, task in places} == set(range(workers))
 
 
+def test_a_restart_reads_its_batch_twice_and_older_files_once(spark, folder):
+    consumer_in(spark, folder).drain(land_numbers(folder, 1, 2))
+    reads, counted = counting(spark)
+    source = Source(land_numbers(folder, 1, 2, 3, 4, 5), to_records=counted)
+    consumer = consumer_in(spark, folder)
+    consumer.start(source, drain=True).awaitTermination()
+    assert reads.value == 2 * 5 + 2
+    assert written(consumer) == [(1, 1), (1, 2), (2, 3), (2, 4), (2, 5)]
+
+
+def test_a_listing_with_nulls_and_repeats_is_read_once(spark, folder):
+    source = land_numbers(folder, 1)
+    reads, counted = counting(spark, "parent_shard_id")
+    shards = [("s", "a"), ("s", "a"), ("s", None), (None, "b"), ("other", "c")]
+    listed = land(folder, "shard_listing", shards)
+    consumer = consumer_in(spark, folder)
+    consumer.drain(source, counted(spark.read.parquet(listed)))
+    assert reads.value == len(shards)
+    expected = [("c", "other", "c"), ("c", "s", None), ("c", "s", "a")]
+    assert rows(consumer.shard_lists.lists()) == expected
+
+    consumer.drain(source, frame(spark, "shard_listing", []))
+    assert rows(consumer.shard_lists.lists()) == expected
+
+
 def test_an_accepted_payload_is_written_once(spark, folder):
     payload = b"written exactly once"
     land(folder, "log_records", [record(1, payload), record(2, b"x" * 300)])
