consume_after_rewind: skip the count of reopened records when unused

Symptom: A rewind and restart read 15 times as many rows as the log holds.
Evidence: On 0.05 GB, 10.4 million rows were read in 16 large passes. Planning the rewind took three. One of them shuffled every key by shard (13 MB) to count reopened records, and ran even when only the new checkpoints were used.
Fix: The rewinds now come from the checkpoints that have passed their target, and the count is joined to them, so Spark leaves it out where it is not used. rewind_to_time still returns it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1355 -> 1232 s, shuffle 3.01 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 3.17 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 9691 -> 7318 s, shuffle 41.83 -> 20.21 GB, spill 0.11 -> 0.11 GB, read 38.15 -> 26.80 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 1281 -> 1287 s, shuffle 3.01 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 3.15 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -77,7 +77,8 @@ def plan_rewind(checkpoints: DataFrame, records: DataFrame, moment: datetime) ->
     """The checkpoints to move back so that everything since `moment` is read again.
 
     `new_checkpoint` is the last record before the shard's first one since `moment`, null if there
-    is none. `records_reopened` counts the records that the move uncovers.
+    is none. `records_reopened` counts the records that the move uncovers. That takes a pass over
+    the records, which Spark leaves out if the column is not used.
     """
     targets = reusable(first_since(records, moment))
     numbers = records.select(*RECORD)
@@ -88,17 +89,23 @@ def plan_rewind(checkpoints: DataFrame, records: DataFrame, moment: datetime) ->
         .groupBy(*SHARD)
         .agg(highest().alias("new_checkpoint"))
     )
-    passed = (
+    passed = reusable(
         checkpoints.withColumnRenamed("checkpoint_seq", "old_checkpoint")
         .join(targets, SHARD)
         .where(sequence_key("old_checkpoint") >= sequence_key("first_number"))
     )
-    return (
+    position = [*SHARD, "old_checkpoint"]
+    reopened = (
         join_groups(numbers, passed, SHARD)
         .where(~is_before_target & ~is_after("sequence_number", "old_checkpoint"))
-        .groupBy(*CONSUMER_SHARD, "old_checkpoint")
+        .groupBy(*position)
         .agg(F.count_distinct("sequence_number").alias("records_reopened"))
+    )
+    return (
+        passed.select("consumer", *position)
+        .distinct()
         .join(new_checkpoints, SHARD, "left")
+        .join(reopened, position, "left")
         .select(*CONSUMER_SHARD, "old_checkpoint", "new_checkpoint", "records_reopened")
     )
 

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from shardtide.operators.checkpoints import plan_rewind
 from shardtide.operators.records import order_records
 from shardtide.plans import auditing, checkpointing, decoding, delivery, insights, reading
 from shardtide.sources.tables import Tables
+from tests.helpers import NOON, frame, land, record, rows
 
 
 def plan_of(table):
@@ -74,6 +76,32 @@ def test_ordering_a_log_shuffles_its_payloads_once(spark, sample_dir):
     assert plan[: plan.index("FileScan")].count("Exchange") == 1
 
 
+@pytest.fixture
+def rewinds(spark, folder):
+    log = [record(1, arrival=None), record(2), record(2), record("03"), record(7, shard="b")]
+    land(folder, "log_records", [*log, record(8, shard=None), record(9, shard="c", arrival=None)])
+    held = [("c", "shard-1", "3")] * 2 + [(None, "shard-1", "2"), ("behind", "shard-1", "1")]
+    held += [("c", "b", "70"), ("new", "b", None), ("c", None, "8"), ("c", "c", "9")]
+    stored = frame(spark, "checkpoint_commits", [(who, "s", *where) for who, *where in held])
+    return plan_rewind(stored, Tables(spark, folder)["log_records"], NOON)
+
+
+def test_a_rewind_reads_the_log_for_its_count_only_if_that_is_used(rewinds):
+    def log_scans(table):
+        scans = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(table))
+        return sum("sequence_number" in columns for columns in scans)
+
+    assert (log_scans(rewinds), log_scans(rewinds.drop("records_reopened"))) == (2, 1)
+
+
+def test_a_rewind_of_nulls_and_repeats_lists_each_passed_checkpoint_once(rewinds):
+    assert rows(rewinds.drop("stream_name")) == [
+        (None, "shard-1", "2", "1", 1),
+        ("c", "b", "70", None, 1),
+        ("c", "shard-1", "3", "1", 2),
+    ]
+
+
 def test_safe_checkpoints_take_few_spark_jobs(spark, sample_dir):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "frontier")
